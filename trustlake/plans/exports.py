@@ -1,0 +1,125 @@
+"""A folder of raw exports, one Parquet table each, and the tables that follow from it."""
+
+from dataclasses import dataclass, replace
+from datetime import date
+from functools import cached_property
+from typing import Self
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from trustlake.entities.anchors import resolve
+from trustlake.entities.golden import master_records
+from trustlake.entities.graph import MatchGraph
+from trustlake.entities.review import standing_verdicts
+from trustlake.functions.dates import utc_midnight
+from trustlake.layers.feeds import CONTACTS, CUSTOMERS, FEEDS, TRANSACTIONS, Feed
+from trustlake.layers.gold import monthly_spend
+from trustlake.layers.silver import identified, silver_rows
+from trustlake.learning.labels import labelled_comparisons
+from trustlake.matching.best import best_matches
+from trustlake.matching.persons import CASE, CRM, PORTAL, person_table, record_key
+from trustlake.sources.scratch import materialize
+
+# The day on which ages are reported unless a job is given another.
+AS_OF = date(2026, 1, 1)
+
+# The export that holds each feed's raw rows.
+EXPORT_NAMES = {CUSTOMERS.name: "crm_customers", TRANSACTIONS.name: "crm_transactions", CONTACTS.name: "case_contacts"}
+
+
+def _text(*columns: str) -> str:
+    return ", ".join(f"{name} string" for name in columns)
+
+
+SCHEMAS = {
+    **{EXPORT_NAMES[feed.name]: f"{_text(*feed.raw_columns, 'source_file')}, ingested_at timestamp" for feed in FEEDS},
+    "landing_lines": "file_name string, line_no long, line string, landed_at timestamp",
+    "portal_members": f"{_text('member_id', 'member_name', 'birth_date', 'email', 'state')}, joined_at timestamp",
+    "person_details": f"detail_id long, {_text('source', 'source_id', 'phone', 'address')}, recorded_at timestamp",
+    "nicknames": _text("nickname", "given_name"),
+    "labelled_pairs": f"label_id long, {_text('crm_id', 'case_id')}, is_match boolean, labelled_at timestamp",
+    "review_decisions": f"decision_id long, {_text('crm_id', 'case_id', 'verdict')}, decided_at timestamp",
+    "search_requests": "request_id long, term string, requested_at timestamp",
+}
+
+
+@dataclass(frozen=True)
+class Exports:
+    """The exports in ``folder``, limited to the records that arrived from ``start`` and before ``end`` if given.
+
+    A table is planned when it is first asked for. Those that later steps read repeatedly are materialised once.
+    """
+
+    spark: SparkSession
+    folder: str
+    start: date | None = None
+    end: date | None = None
+
+    def between(self, start: date | None, end: date | None) -> Self:
+        return replace(self, start=start, end=end)
+
+    def table(self, name: str) -> DataFrame:
+        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+
+    def raw(self, feed: Feed) -> DataFrame:
+        return self._arrived(self.table(EXPORT_NAMES[feed.name]), "ingested_at")
+
+    def _arrived(self, rows: DataFrame, at: str) -> DataFrame:
+        rows = rows.where(F.col(at) >= utc_midnight(self.start)) if self.start else rows
+        return rows.where(F.col(at) < utc_midnight(self.end)) if self.end else rows
+
+    @cached_property
+    def customers(self) -> DataFrame:
+        return silver_rows(CUSTOMERS, self.raw(CUSTOMERS))
+
+    @cached_property
+    def customer_ids(self) -> DataFrame:
+        """The ids of the silver customers, found without cleaning their other columns."""
+        return identified(CUSTOMERS, self.raw(CUSTOMERS)).select(CUSTOMERS[CUSTOMERS.key].cleaned).distinct()
+
+    @cached_property
+    def transactions(self) -> DataFrame:
+        return silver_rows(TRANSACTIONS, self.raw(TRANSACTIONS), self.customer_ids)
+
+    @cached_property
+    def contacts(self) -> DataFrame:
+        return silver_rows(CONTACTS, self.raw(CONTACTS))
+
+    @cached_property
+    def fact(self) -> DataFrame:
+        return monthly_spend(self.transactions)
+
+    def person_rows(self) -> DataFrame:
+        return person_table({CRM: self.customers, CASE: self.contacts})
+
+    def all_person_rows(self) -> DataFrame:
+        members = self._arrived(self.table("portal_members"), "joined_at")
+        records = person_table({CRM: self.customers, CASE: self.contacts, PORTAL: members})
+        return records.select(record_key().alias("record_key"), "*")
+
+    @cached_property
+    def persons(self) -> DataFrame:
+        return materialize(self.person_rows())
+
+    @cached_property
+    def resolved(self) -> DataFrame:
+        """Customers and contacts with the entity that their best match gives them."""
+        return materialize(resolve(self.persons, best_matches(self.persons)))
+
+    @cached_property
+    def master(self) -> DataFrame:
+        return master_records(self.resolved)
+
+    @cached_property
+    def graph(self) -> MatchGraph:
+        """The matches among the records of all three systems."""
+        return MatchGraph(materialize(self.all_person_rows()))
+
+    @cached_property
+    def verdicts(self) -> DataFrame:
+        return materialize(standing_verdicts(self.table("review_decisions")))
+
+    @cached_property
+    def labelled(self) -> DataFrame:
+        return materialize(labelled_comparisons(self.table("labelled_pairs"), self.persons))
