@@ -7,6 +7,8 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from trustlake.functions.reuse import built_once
+
 # The date formats that the source systems use, in the order in which they are tried.
 ISO = "yyyy-MM-dd"
 DAY_FIRST = "dd/MM/yyyy"
@@ -61,19 +63,22 @@ def parse_instant(text: Column) -> Column:
     )
 
 
+@built_once
 def utc_day(instant: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))
 
 
+@built_once
 def utc_midnight(day: date) -> Column:
     """The instant at which the day begins in UTC."""
     return F.timestamp_seconds(F.lit((day - date(1970, 1, 1)).days * _SECONDS_PER_DAY))
 
 
-def age_band(dob: Column, as_of: date) -> Column:
+@built_once
+def age_band(dob: Column | str, as_of: date) -> Column:
     """The age band on a stated day, so that a report doesn't change with the day on which it is run."""
     age = F.datediff(F.lit(as_of), dob) / DAYS_PER_YEAR
-    band = F.when(dob.isNull(), UNKNOWN_BAND)
+    band = F.when(F.isnull(dob), UNKNOWN_BAND)
     for label, end in AGE_BANDS:
         band = band.when(age < end, label)
     return band.otherwise(OLDEST_BAND)

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from trustlake.functions.reuse import built_once
+
 AMOUNT_TYPE = "decimal(12,2)"
 TOTAL_TYPE = "decimal(22,2)"
 
@@ -20,6 +22,7 @@ def parse_amount(text: Column) -> Column:
     )
 
 
+@built_once
 def total(amount: Column | str) -> Column:
     """The exact sum in one type however often it is added up again; 0 with nothing to add."""
     return or_zero(F.sum(amount))

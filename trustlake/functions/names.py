@@ -4,7 +4,10 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from trustlake.functions.reuse import built_once
 
+
+@built_once
 def words(name: Column | str) -> Column:
     return F.regexp_extract_all(name, F.lit("[^ ]+"), 0)
 
@@ -13,11 +16,13 @@ def sorted_words(name_words: Column) -> Column:
     return F.array_join(F.sort_array(name_words), " ")
 
 
+@built_once
 def standard_name(raw: Column | str) -> Column:
     """ASCII letters in upper case with the words sorted, so that 'Smith, John' equals 'john smith'."""
     return sorted_words(_ascii_words(raw))
 
 
+@built_once
 def written_name(raw: Column | str) -> Column:
     """Like the standard name, but with the words left in their order."""
     return F.array_join(_ascii_words(raw), " ")
@@ -38,6 +43,7 @@ def folded_name(raw: Column | str) -> Column:
     return sorted_words(words(F.upper(F.regexp_replace(spaced, r"[^\p{L} ]", ""))))
 
 
+@built_once
 def sound_codes(name_std: Column | str) -> Column:
     """The distinct Soundex codes of a standard name's words. Null and empty names have none."""
     return F.array_distinct(F.transform(words(F.coalesce(name_std, F.lit(""))), F.soundex))

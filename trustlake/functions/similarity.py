@@ -7,11 +7,14 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from trustlake.functions.reuse import built_once
+
 # Winkler's bonus for a common prefix: its weight per character and the most characters that count.
 PREFIX_WEIGHT = 0.1
 LONGEST_PREFIX = 4
 
 
+@built_once
 def name_similarity(left: Column | str, right: Column | str) -> Column:
     """The share of the longer name that needs no edit, to three decimals with halves going up.
 
@@ -27,6 +30,7 @@ def edit_budget(length: Column, minimum: float) -> Column:
     return F.floor(length.cast("long") * (2001 - 2 * thousandths) / 2000).cast("int")
 
 
+@built_once
 def is_similar(left: Column | str, right: Column | str, minimum: float) -> Column:
     """``name_similarity >= minimum``, but the comparison stops as soon as the edit budget is spent."""
     longer = F.greatest(F.length(left), F.length(right))

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from trustlake.functions.reuse import built_once
+
 # A plausible email address: one @, with a dot somewhere inside the domain.
 EMAIL_PATTERN = r"[^@]+@[^@]+\.[^@]+"
 
@@ -10,16 +12,19 @@ EMAIL_PATTERN = r"[^@]+@[^@]+\.[^@]+"
 PHONE_DIGITS = 9
 
 
+@built_once
 def trimmed(text: Column | str) -> Column:
     """The text without outer spaces, or null if nothing else is left. Tabs and no-break spaces stay."""
     inner = F.trim(text)
     return F.when(inner != "", inner)
 
 
+@built_once
 def upper_code(text: Column | str) -> Column:
     return F.upper(trimmed(text))
 
 
+@built_once
 def lower_code(text: Column | str) -> Column:
     return F.lower(trimmed(text))
 
@@ -34,12 +39,14 @@ def valid_email(email: Column) -> Column:
     return F.when(email.rlike(rf"\A{EMAIL_PATTERN}\z"), email)
 
 
+@built_once
 def phone_key(phone: Column | str) -> Column:
     """The last nine digits; null if there are fewer, or if they are one digit repeated as a filler."""
     digits = F.substring(F.regexp_replace(phone, "[^0-9]+", ""), -PHONE_DIGITS, PHONE_DIGITS)
     return F.when((F.length(digits) == PHONE_DIGITS) & ~digits.rlike(r"\A(.)\1*\z"), digits)
 
 
+@built_once
 def address_key(address: Column | str) -> Column:
     """The address's words in upper case; null without a digit, which rules out 'No fixed address'."""
     words = F.upper(F.trim(F.regexp_replace(address, "[^A-Za-z0-9]+", " ")))

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cached_property, partial
 from typing import Self
 
 from pyspark.sql import Column
@@ -41,7 +41,7 @@ class Field:
     def raw(self) -> str:
         return self.sent_as or self.name
 
-    @property
+    @cached_property
     def cleaned(self) -> Column:
         return self.clean(F.col(self.raw)).alias(self.name)
 

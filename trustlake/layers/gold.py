@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from trustlake import tables
 from trustlake.functions.dates import age_band
-from trustlake.functions.money import or_zero, total
+from trustlake.functions.money import total
+from trustlake.functions.reuse import built_once
 from trustlake.functions.text import valid_email
 from trustlake.layers.feeds import CUSTOMERS, KNOWN_CUSTOMER, VALID_AMOUNT, VALID_DATE
-from trustlake.layers.silver import Revision, cleaned, identified
+from trustlake.layers.silver import versions
 from trustlake.operators.rules import broken_rules
-from trustlake.sources.lakehouse import Lakehouse
-from trustlake.sources.scratch import materialize
+from trustlake.sources.lakehouse import Lakehouse, Revision
 
 # What a transaction needs in order to count as spend, by the reason that is given if it doesn't.
 TRUST_RULES = {"unknown customer": KNOWN_CUSTOMER, "invalid amount": VALID_AMOUNT, "missing date": VALID_DATE}
@@ -21,15 +21,16 @@ TRUST_RULES = {"unknown customer": KNOWN_CUSTOMER, "invalid amount": VALID_AMOUN
 SPEND_GRAIN = tables.MONTHLY_SPEND.key
 
 
-def _reported_attributes() -> list[Column]:
+@built_once
+def _reported_attributes() -> tuple[Column, ...]:
     name = F.concat_ws(" ", "first_name", "last_name").alias("customer_name")
-    return [name, F.col("dob"), F.col("state"), valid_email(F.col("email")).alias("email")]
+    return name, F.col("dob"), F.col("state"), valid_email(F.col("email")).alias("email")
 
 
 def customer_dimension(customers: DataFrame, as_of: date) -> DataFrame:
     """Every silver customer as reports show them, with invalid emails withheld."""
     name, dob, *others = _reported_attributes()
-    return customers.select("customer_id", name, dob, age_band(dob, as_of).alias("age_band"), *others)
+    return customers.select("customer_id", name, dob, age_band("dob", as_of).alias("age_band"), *others)
 
 
 def customer_history(raw: DataFrame) -> DataFrame:
@@ -39,16 +40,16 @@ def customer_history(raw: DataFrame) -> DataFrame:
     """
     over_time = Window.partitionBy("customer_id").orderBy("valid_from")
     loads = (
-        cleaned(CUSTOMERS, identified(CUSTOMERS, raw))
+        versions(CUSTOMERS, raw)
         .groupBy("customer_id", F.col("ingested_at").alias("valid_from"))
         .agg(F.max(F.struct(*CUSTOMERS.version_order)).alias("delivered"))
         .withColumn("current", F.max("delivered").over(over_time))
         .select("customer_id", "valid_from", "current.*")
         .withColumn("reported", F.struct(*_reported_attributes()))
     )
-    versions = loads.withColumn("before", F.lag("reported").over(over_time)).where("NOT reported <=> before")
+    changes = loads.withColumn("before", F.lag("reported").over(over_time)).where("NOT reported <=> before")
     valid_to = F.lead("valid_from").over(over_time)
-    return versions.select(
+    return changes.select(
         "customer_id",
         F.row_number().over(over_time).alias("version"),
         "reported.*",
@@ -58,6 +59,7 @@ def customer_history(raw: DataFrame) -> DataFrame:
     )
 
 
+@built_once
 def is_trusted() -> Column:
     return F.expr(" AND ".join(f"({rule.condition})" for rule in TRUST_RULES.values()))
 
@@ -74,15 +76,23 @@ def rejected(transactions: DataFrame) -> DataFrame:
     return listed.where(F.size("reasons") > 0)
 
 
+def spend_entries(transactions: DataFrame, *also_by: str) -> DataFrame:
+    """Each trusted transaction as a fact row of its own.
+
+    A report that rolls the fact up further gets the same sums from these, and saves the fact's shuffle.
+    """
+    return trusted(transactions).selectExpr(*SPEND_GRAIN, *also_by, "1L AS txn_count", "amount AS total_spend")
+
+
 def monthly_spend(transactions: DataFrame, *also_by: str) -> DataFrame:
     """Trusted spend per customer, month and channel, and any further columns."""
-    groups = trusted(transactions).groupBy(*SPEND_GRAIN, *also_by)
-    return groups.agg(F.count("*").alias("txn_count"), total("amount").alias("total_spend"))
+    return spend_entries(transactions, *also_by).groupBy(*SPEND_GRAIN, *also_by).agg(*spend_totals())
 
 
-def spend_totals() -> list[Column]:
+@built_once
+def spend_totals() -> tuple[Column, Column]:
     """The aggregates that roll fact rows up to a coarser grain."""
-    return [F.sum("txn_count").alias("txn_count"), total("total_spend").alias("total_spend")]
+    return F.sum("txn_count").alias("txn_count"), total("total_spend").alias("total_spend")
 
 
 def spend_differences(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -100,25 +110,18 @@ def spend_differences(old: DataFrame, new: DataFrame) -> DataFrame:
 def refresh_spend(lake: Lakehouse, batch: str, transactions: Revision) -> DataFrame:
     """Apply a revision of the silver transactions to the stored fact, touching only the groups it affects.
 
-    Returns the rows inserted, updated and deleted, which are also kept in a change log.
+    New versions are added and those they replaced are taken out, so a hot account's history is never read again.
+    Returns the rows inserted, updated and deleted, with their old and new figures.
     """
-    taken_out = monthly_spend(transactions.replaced).withColumns(
-        {"txn_count": -F.col("txn_count"), "total_spend": or_zero(-F.col("total_spend"))}
+    taken_out = spend_entries(transactions.replaced).selectExpr(*SPEND_GRAIN, "-txn_count", "-total_spend")
+    movements = spend_entries(transactions.added).union(taken_out)
+    net = movements.groupBy(*SPEND_GRAIN).agg(*spend_totals()).where("txn_count != 0 OR total_spend != 0")
+    figures = ("txn_count", "total_spend")
+    sums = {figure: f"stored.{figure} + {figure}" for figure in figures}
+    revision = lake.merge(tables.MONTHLY_SPEND, batch, net, update=sums, delete="txn_count = 0", keys=movements)
+    return revision.changes.selectExpr(
+        *SPEND_GRAIN,
+        "CASE WHEN stored IS NULL THEN 'insert' WHEN _deleted THEN 'delete' ELSE 'update' END AS action",
+        *[f"stored.{figure} AS old_{figure}" for figure in figures],
+        *[f"if(_deleted, NULL, {figure}) AS new_{figure}" for figure in figures],
     )
-    movements = materialize(monthly_spend(transactions.added).unionByName(taken_out))
-    stored = movements.limit(0)
-    if lake.exists(tables.MONTHLY_SPEND, before=batch):
-        stored = materialize(lake.read(tables.MONTHLY_SPEND, before=batch, keys=movements))
-
-    differences = spend_differences(stored, stored.unionByName(movements))
-    present = {side: F.col(f"{side}_txn_count") > 0 for side in ("old", "new")}
-    action = F.when(~present["old"], "insert").when(~present["new"], "delete").otherwise("update").alias("action")
-    figures = [
-        F.when(is_present, F.col(f"{side}_{figure}")).alias(f"{side}_{figure}")
-        for side, is_present in present.items()
-        for figure in ("txn_count", "total_spend")
-    ]
-    changes = lake.append(tables.MONTHLY_SPEND_CHANGES, batch, differences.select(*SPEND_GRAIN, action, *figures))
-    groups = changes.selectExpr(*SPEND_GRAIN, "new_txn_count AS txn_count", "new_total_spend AS total_spend")
-    lake.merge(tables.MONTHLY_SPEND, batch, groups, delete=F.isnull("txn_count"))
-    return changes

@@ -1,23 +1,12 @@
 """The trusted layer: typed values, one row per id, and flags in place of deletions."""
 
-from typing import NamedTuple
-
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from trustlake.layers.feeds import LINEAGE, Feed
 from trustlake.operators.groups import latest_per_key
-from trustlake.operators.joins import salted_join
+from trustlake.operators.joins import key_filter, salted_join
 from trustlake.session import concurrently
-from trustlake.sources.lakehouse import Lakehouse, Table
-from trustlake.sources.scratch import materialize
-
-
-class Revision(NamedTuple):
-    """What a batch did to a table: the rows it put in, and the stored rows whose place they took."""
-
-    added: DataFrame
-    replaced: DataFrame
+from trustlake.sources.lakehouse import Lakehouse, Revision
 
 
 def cleaned(feed: Feed, raw: DataFrame, *keep: Column) -> DataFrame:
@@ -26,29 +15,41 @@ def cleaned(feed: Feed, raw: DataFrame, *keep: Column) -> DataFrame:
 
 
 def identified(feed: Feed, raw: DataFrame) -> DataFrame:
-    return raw.where(F.trim(feed[feed.key].raw) != "")
+    return raw.where(f"trim({feed[feed.key].raw}) != ''")
 
 
 def keyless(feed: Feed, raw: DataFrame) -> DataFrame:
     """The raw rows without an id. They can't be told from each other, so they are set aside and not merged."""
-    has_id = F.trim(feed[feed.key].raw) != ""
-    return raw.where(has_id.isNull() | ~has_id).select(*feed.raw_columns, *LINEAGE)
+    return raw.where(f"(trim({feed[feed.key].raw}) != '') IS NOT TRUE").selectExpr(*feed.raw_columns, *LINEAGE)
+
+
+def versions(feed: Feed, raw: DataFrame) -> DataFrame:
+    """The cleaned rows that have an id, repeats and replaced versions included."""
+    return cleaned(feed, identified(feed, raw))
+
 
+def latest(feed: Feed, rows: DataFrame) -> DataFrame:
+    return latest_per_key(rows, [feed.key], feed.version_order)
 
-def latest_versions(feed: Feed, raw: DataFrame) -> DataFrame:
-    return latest_per_key(cleaned(feed, identified(feed, raw)), [feed.key], feed.version_order)
+
+def is_newer(feed: Feed, *then_by: str) -> str:
+    """The condition under which an arriving version replaces the stored one."""
+    order = [*feed.version_order, *then_by]
+    return f"struct({', '.join(order)}) > struct({', '.join(f'stored.{name}' for name in order)})"
 
 
 def with_flags(feed: Feed, rows: DataFrame, parents: DataFrame | None, like: DataFrame | None = None) -> DataFrame:
     """Add the feed's quality flags. If it has a parent, ``parents`` holds one row for each key that is known."""
+    columns = rows.columns
     if feed.parent:
         key, flag = feed.parent.key, feed.parent.flag
-        rows = salted_join(rows, parents.select(key, F.lit(True).alias(flag)), [key], "left", like=like)
-    return rows.withColumns({rule.name: rule.holds for rule in feed.flags})
+        rows = salted_join(rows, parents.selectExpr(key, f"true AS {flag}"), [key], "left", like=like)
+    return rows.selectExpr(*columns, *[f"({rule.condition}) IS TRUE AS {rule.name}" for rule in feed.flags])
 
 
 def silver_rows(feed: Feed, raw: DataFrame, parents: DataFrame | None = None) -> DataFrame:
-    return with_flags(feed, latest_versions(feed, raw), parents, like=cleaned(feed, raw) if feed.parent else None)
+    delivered = versions(feed, raw)
+    return with_flags(feed, latest(feed, delivered), parents, like=delivered)
 
 
 def store_silver(lake: Lakehouse, feed: Feed, raw: DataFrame, parents: DataFrame | None = None) -> DataFrame:
@@ -61,18 +62,6 @@ def store_silver(lake: Lakehouse, feed: Feed, raw: DataFrame, parents: DataFrame
     return stored
 
 
-def newer_versions(lake: Lakehouse, table: Table, feed: Feed, batch: str, raw: DataFrame) -> Revision:
-    """The versions in a batch of raw rows that beat what the table held before it. Stale ones lose."""
-    arrivals = materialize(latest_versions(feed, raw))
-    if not lake.exists(table, before=batch):
-        return Revision(arrivals, arrivals.limit(0))
-    stored = materialize(lake.read(table, before=batch, keys=arrivals))
-    version = F.struct(*feed.version_order)
-    held = stored.select(F.col(feed.key).alias("held_key"), version.alias("held"))
-    winners = arrivals.join(held, (F.col(feed.key) == F.col("held_key")) & (version <= F.col("held")), "anti")
-    return Revision(winners, stored.join(winners, feed.key, "semi"))
-
-
 def upsert_silver(
     lake: Lakehouse,
     feed: Feed,
@@ -83,22 +72,20 @@ def upsert_silver(
 ) -> Revision:
     """Merge a batch of raw rows into the feed's silver table, reading no earlier raw row.
 
-    Stored orphans whose parent is among ``new_parents`` are flagged as known. The table ends the same however
-    the rows are cut into batches and in whatever order those come.
+    Stored orphans whose parent is among ``new_parents`` go through the checks again, and so are flagged as known.
+    The table ends the same however the rows are cut into batches and in whatever order those come.
     """
     table = feed.silver_table
-    (winners, replaced), _ = concurrently(
-        lake.spark,
-        lambda: newer_versions(lake, table, feed, batch, raw),
-        lambda: lake.append(feed.keyless_table, batch, keyless(feed, raw)),
-    )
-    changes = with_flags(feed, winners, parents)
-    if not lake.exists(table, before=batch):
-        replaced = changes.limit(0)
-    elif new_parents is not None:
-        key, flag = feed.parent.key, feed.parent.flag
-        orphans = lake.read(table, before=batch).where(~F.col(flag))
-        adopted = materialize(orphans.join(new_parents, key, "semi").join(winners, feed.key, "anti"))
-        changes = changes.unionByName(adopted.withColumn(flag, F.lit(True)))
-        replaced = replaced.unionByName(adopted)
-    return Revision(lake.merge(table, batch, changes), replaced)
+
+    def merge() -> Revision:
+        delivered = versions(feed, raw)
+        if new_parents is not None and lake.exists(table, before=batch):
+            orphans = lake.read(table, before=batch).where(f"NOT {feed.parent.flag}")
+            adopted = key_filter(new_parents, [feed.parent.key])(orphans)
+            delivered = delivered.union(adopted.selectExpr(*delivered.columns))
+        arrivals = with_flags(feed, latest(feed, delivered), parents, like=delivered)
+        wins = is_newer(feed, *[rule.name for rule in feed.flags])
+        return lake.merge(table, batch, arrivals, when=wins, keys=delivered)
+
+    revision, _ = concurrently(lake.spark, merge, lambda: lake.append(feed.keyless_table, batch, keyless(feed, raw)))
+    return revision

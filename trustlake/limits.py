@@ -21,6 +21,9 @@ class Limit:
 # Rows per side that one task pairs up within a block. Larger blocks are cut into tiles of this size.
 TILE_ROWS = Limit("spark.trustlake.tileRows", 500)
 
+# Pairs in all crowded blocks together up to which comparing them is cheaper than pruning them.
+DIRECT_PAIRS = Limit("spark.trustlake.directPairs", 5_000_000)
+
 # Rows of one key, or of one graph, that a single task may be given.
 TASK_ROWS = Limit("spark.trustlake.taskRows", 100_000)
 
@@ -28,3 +31,13 @@ TASK_ROWS = Limit("spark.trustlake.taskRows", 100_000)
 BROADCAST_BYTES = Limit("spark.trustlake.broadcastKeyBytes", 64 * 1024 * 1024)
 
 SHUFFLE_PARTITIONS = Limit("spark.sql.shuffle.partitions", 200)
+
+
+def fits_broadcast(rows: DataFrame, growth: int = 1) -> bool:
+    """Whether the rows are within ``spark.sql.autoBroadcastJoinThreshold``, by the size of the files behind them.
+
+    This is the check that Spark makes before it broadcasts, and it runs no job. Rows of unknown size never fit.
+    Spark doesn't see that exploding multiplies rows, so the caller states that ``growth``.
+    """
+    size = rows._jdf.queryExecution().analyzed().stats().sizeInBytes()
+    return int(size) * growth <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -3,23 +3,27 @@
 Only a shared email or birthday can make a match, so none of this needs the far larger audit log.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trustlake.functions.reuse import built_once
 from trustlake.functions.similarity import is_similar, name_similarity
 from trustlake.matching.blocking import BLOCK, by_block, shares
 from trustlake.matching.persons import sides
 from trustlake.matching.scoring import DOB_MATCH, RULES, MatchRules, scored
-from trustlake.operators.blocks import block_join, large_blocks, tiled_join
+from trustlake.operators.blocks import block_join, pruned_block_join
 from trustlake.operators.fuzzy import closest_join, similar_join
 from trustlake.operators.groups import top_per_group
 from trustlake.operators.joins import salted_join
 from trustlake.sources.scratch import materialize
 
 
-def preference() -> list[Column]:
+@built_once
+def preference() -> tuple[Column, ...]:
     """The order of a contact's matches: the more similar name, then an email match, then the smaller id."""
-    return [F.desc("name_sim"), F.col("match_decision") == DOB_MATCH, F.col("crm_id")]
+    return F.desc("name_sim"), F.col("match_decision") == DOB_MATCH, F.col("crm_id")
 
 
 def mailbox_pairs(persons: DataFrame, *carry: str) -> DataFrame:
@@ -41,19 +45,14 @@ def all_matches(persons: DataFrame, *carry: str, rules: MatchRules = RULES) -> D
 def best_matches(persons: DataFrame, rules: MatchRules = RULES, count: int = 1) -> DataFrame:
     """Each contact's first ``count`` matches as scored pairs, numbered from 1 in ``position``."""
     both = sides(by_block(persons, ("email", "dob")), on=BLOCK)
-    large = large_blocks(*both, BLOCK)
-    if large is None:
-        pairs = tiled_join(*both, BLOCK, None)
-    else:
-        ordinary = tiled_join(*[side.join(large, BLOCK, "anti") for side in both], BLOCK, None)
-        pairs = ordinary.unionByName(_contenders(*[side.join(large, BLOCK, "semi") for side in both], rules, count))
+    pairs = pruned_block_join(*both, BLOCK, partial(_contenders, rules=rules, count=count))
     by_birthday = ~shares("email") & is_similar("crm_name", "case_name", rules.with_dob)
     matches = scored(pairs.where((F.col("kind") == "email") | by_birthday).drop(*BLOCK), rules)
     return top_per_group(matches, ["case_id"], preference(), count)
 
 
 def _contenders(customers: DataFrame, contacts: DataFrame, rules: MatchRules, count: int) -> DataFrame:
-    """Of the pairs in large blocks, such as a filler birthday or mailbox, just those that can be among the best.
+    """Of the pairs in crowded blocks, such as a filler birthday or mailbox, those that can be among the best.
 
     The best are found once per distinct name. Close names come from a similarity join; only a name that has
     too few of those is compared with its whole mailbox, where any name makes a match.

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trustlake.functions.names import sound_codes
+from trustlake.functions.reuse import built_once
 from trustlake.matching.persons import PAIR, RECORD, sides
 from trustlake.operators.blocks import block_join, block_sizes, overlap_join
 from trustlake.sources.scratch import materialize
@@ -18,6 +19,7 @@ BLOCK = ["kind", "block_key"]
 COMPOUND_KEYS = (("email",), ("dob", "sound"), ("sound", "sound"))
 
 
+@built_once
 def key_values(kind: str) -> Column:
     """A person record's distinct keys of one kind: the sounds of its name, or the value of the column so named."""
     if kind == "sound":
@@ -25,6 +27,7 @@ def key_values(kind: str) -> Column:
     return F.when(F.isnotnull(kind), F.array(F.col(kind).cast("string"))).otherwise(F.array())
 
 
+@built_once
 def tagged_keys(kinds: Sequence[str] = KINDS) -> Column:
     """A record's keys as ``kind:value``, so that keys of different kinds never meet."""
 
@@ -36,14 +39,22 @@ def tagged_keys(kinds: Sequence[str] = KINDS) -> Column:
 
 def by_block(persons: DataFrame, kinds: Sequence[str] = KINDS) -> DataFrame:
     """Each record once for each of its keys, with ``kind`` and ``block_key`` added."""
-    per_kind = [F.struct(F.lit(kind).alias("kind"), key_values(kind).alias("keys")) for kind in kinds]
-    return persons.select("*", F.inline(F.array(*per_kind))).withColumn("block_key", F.explode("keys")).drop("keys")
+    return persons.select("*", _block_rows(tuple(kinds)))
+
+
+@built_once
+def _block_rows(kinds: Sequence[str]) -> Column:
+    def blocks(kind: str) -> Column:
+        return F.transform(key_values(kind), lambda key: F.struct(F.lit(kind).alias("kind"), key.alias("block_key")))
+
+    return F.inline(F.concat(*map(blocks, kinds)))
 
 
 def key_table(persons: DataFrame) -> DataFrame:
     return by_block(persons).select(*RECORD, *BLOCK)
 
 
+@built_once
 def shares(kind: str) -> Column:
     """Whether the two records of a pair share a key of this kind. Never null."""
     if kind == "sound":
@@ -51,6 +62,7 @@ def shares(kind: str) -> Column:
     return F.coalesce(F.col(f"crm_{kind}") == F.col(f"case_{kind}"), F.lit(False))
 
 
+@built_once
 def is_candidate() -> Column:
     return shares("email") | shares("dob") | shares("sound")
 
@@ -88,6 +100,7 @@ def compound_candidates(persons: DataFrame, combinations: Sequence[Sequence[str]
     return block_join(*sides(keyed, on=["key"]), ["key"]).drop("key").distinct()
 
 
+@built_once
 def _combined_keys(kinds: Sequence[str]) -> Column:
     """Every way to choose different keys of the given kinds, each as one text."""
 
@@ -101,5 +114,5 @@ def _combined_keys(kinds: Sequence[str]) -> Column:
     chosen = F.array(F.array().cast("array<string>"))
     for kind, count in Counter(kinds).items():
         for taken in range(count):
-            chosen = extended(chosen, tagged_keys([kind]), ascending=taken > 0)
+            chosen = extended(chosen, tagged_keys((kind,)), ascending=taken > 0)
     return F.transform(chosen, lambda keys: F.array_join(keys, " "))

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,10 +33,25 @@ class PersonSource:
     dob_formats: tuple[str, ...] = ()
     validate_email: bool = True
 
-    @property
+    @cached_property
     def owns_record(self) -> Column:
         return F.col("source") == self.tag
 
+    @cached_property
+    def person_columns(self) -> list[Column]:
+        """The common columns, made from those of the system's own table."""
+        name_parts = [trimmed(part) for part in self.name]
+        email = lower_code(self.email)
+        columns = {
+            "source": F.lit(self.tag),
+            "source_id": F.col(self.id),
+            "raw_name": F.concat_ws(" ", *name_parts) if len(name_parts) > 1 else name_parts[0],
+            "dob": parse_date(F.col(self.dob), self.dob_formats) if self.dob_formats else F.col(self.dob),
+            "email": valid_email(email) if self.validate_email else email,
+            "state": upper_code(self.state),
+        }
+        return [value.alias(name) for name, value in columns.items()]
+
 
 CRM = PersonSource("CRM", id="customer_id", name=("first_name", "last_name"))
 CASE = PersonSource("CASE", id="contact_id", name=("full_name",), validate_email=False)
@@ -44,24 +60,10 @@ PORTAL = PersonSource("PORTAL", id="member_id", name=("member_name",), dob="birt
 
 def person_table(systems: Mapping[PersonSource, DataFrame]) -> DataFrame:
     """The records of all systems in the same columns, with the name both as written and standardised."""
-    records = union_all(_conformed(source, rows) for source, rows in systems.items())
+    records = union_all(rows.select(source.person_columns) for source, rows in systems.items())
     return records.withColumn("name_std", standard_name("raw_name"))
 
 
-def _conformed(source: PersonSource, rows: DataFrame) -> DataFrame:
-    name_parts = [trimmed(part) for part in source.name]
-    email = lower_code(source.email)
-    columns = {
-        "source": F.lit(source.tag),
-        "source_id": F.col(source.id),
-        "raw_name": F.concat_ws(" ", *name_parts) if len(name_parts) > 1 else name_parts[0],
-        "dob": parse_date(F.col(source.dob), source.dob_formats) if source.dob_formats else F.col(source.dob),
-        "email": valid_email(email) if source.validate_email else email,
-        "state": upper_code(source.state),
-    }
-    return rows.select(*[value.alias(name) for name, value in columns.items()])
-
-
 def record_key(source: Column | str = "source", source_id: Column | str = "source_id") -> Column:
     """A key that is unique across systems."""
     return F.concat(source, F.lit(":"), source_id)

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trustlake.functions.reuse import built_once
 from trustlake.functions.similarity import name_similarity
 from trustlake.matching.blocking import candidate_pairs, shares
 
@@ -22,8 +23,10 @@ class MatchRules:
     with_dob: float = 0.70
     name_only: float = 0.85
 
-    def decide(self, similarity: Column) -> Column:
-        """The decision of the first rule that applies to a pair with this name similarity."""
+    @built_once
+    def decide(self, score: str = "name_sim") -> Column:
+        """The decision of the first rule that applies to a pair whose name similarity is in the column ``score``."""
+        similarity = F.col(score)
         rules = {
             EMAIL_MATCH: shares("email"),
             DOB_MATCH: shares("dob") & (similarity >= self.with_dob),
@@ -35,6 +38,7 @@ class MatchRules:
 RULES = MatchRules()
 
 
+@built_once
 def is_merge() -> Column:
     """Whether a scored pair's decision allows its records to be merged."""
     return F.col("match_decision").isin(EMAIL_MATCH, DOB_MATCH)
@@ -43,7 +47,7 @@ def is_merge() -> Column:
 def scored(pairs: DataFrame, rules: MatchRules = RULES) -> DataFrame:
     """Add ``name_sim`` and ``match_decision`` to pairs of a customer and a contact."""
     similar = pairs.withColumn("name_sim", name_similarity("crm_name", "case_name"))
-    return similar.withColumn("match_decision", rules.decide(F.col("name_sim")))
+    return similar.withColumn("match_decision", rules.decide())
 
 
 def audit_log(persons: DataFrame, rules: MatchRules = RULES) -> DataFrame:

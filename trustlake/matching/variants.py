@@ -103,12 +103,12 @@ def in_both_word_orders(persons: DataFrame, rules: MatchRules = RULES) -> DataFr
     )
     pairs = union_all(found).withColumns({"sorted_sim": sorted_sim, "written_sim": written_sim})
     order_only = (F.col("crm_name") == F.col("case_name")) & (F.col("crm_written") != F.col("case_written"))
-    return pairs.select(
+    return pairs.withColumn("better_sim", F.greatest("sorted_sim", "written_sim")).select(
         *PAIR,
         "sorted_sim",
         "written_sim",
-        rules.decide(F.col("sorted_sim")).alias("old_decision"),
-        rules.decide(F.greatest("sorted_sim", "written_sim")).alias("new_decision"),
+        rules.decide("sorted_sim").alias("old_decision"),
+        rules.decide("better_sim").alias("new_decision"),
         F.coalesce(order_only, F.lit(False)).alias("order_only"),
     )
 
@@ -118,6 +118,7 @@ def with_accents_folded(persons: DataFrame, rules: MatchRules = RULES) -> DataFr
     folded = materialize(persons.withColumns({"plain": F.col("name_std"), "name_std": folded_name("raw_name")}))
     return (
         all_matches(folded, "plain", rules=rules)
-        .withColumn("match_decision", rules.decide(name_similarity("crm_plain", "case_plain")))
+        .withColumn("plain_sim", name_similarity("crm_plain", "case_plain"))
+        .withColumn("match_decision", rules.decide("plain_sim"))
         .select(*PAIR, "crm_name", "case_name", F.col("name_sim").alias("folded_sim"), (~is_merge()).alias("is_new"))
     )

@@ -1,52 +1,51 @@
 """Many-to-many joins. A block is the rows of both sides that share a key; its pairs grow with its square."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trustlake.limits import SHUFFLE_PARTITIONS, TILE_ROWS
-from trustlake.sources.scratch import materialize_counted
+from trustlake.limits import DIRECT_PAIRS, SHUFFLE_PARTITIONS, TILE_ROWS, fits_broadcast
+from trustlake.sources.scratch import materialize, materialize_counted
+
+# Rows that a stored record becomes when it is exploded by its keys, as a rule.
+_KEYS_PER_ROW = 5
 
 
 def block_sizes(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """``left_rows`` and ``right_rows`` for every key that either side holds."""
-    sides = left.select(*on, F.lit(True).alias("_is_left")).union(right.select(*on, F.lit(False)))
-    is_left = F.col("_is_left")
-    return sides.groupBy(*on).agg(F.count_if(is_left).alias("left_rows"), F.count_if(~is_left).alias("right_rows"))
-
-
-def large_blocks(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame | None:
-    """The sizes of the blocks that are too large for one task, or None if there is no such block."""
-    sizes = block_sizes(left, right, on).dropna()
-    large, count = materialize_counted(sizes.where(F.greatest("left_rows", "right_rows") > TILE_ROWS.of(left)))
-    return large if count else None
-
-
-def block_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    """An inner equi-join in which no task gets a large block whole."""
-    return tiled_join(left, right, on, large_blocks(left, right, on))
+    sides = left.selectExpr(*on, "true AS _is_left").union(right.selectExpr(*on, "false"))
+    counts = ("count_if(_is_left) AS left_rows", "count_if(NOT _is_left) AS right_rows")
+    return sides.groupBy(*on).agg(*map(F.expr, counts))
 
 
-def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], large: DataFrame | None) -> DataFrame:
-    """Join with each of the ``large`` blocks cut into a grid of tiles.
+def block_join(left: DataFrame, right: DataFrame, on: Sequence[str], growth: int = _KEYS_PER_ROW) -> DataFrame:
+    """An inner equi-join in which no task gets a large block whole.
 
-    A left row goes to one row of the grid and a right row to one column, so every pair meets in exactly one
-    tile. The place is a hash of the row, so a task that is run again sends it to the same tiles.
+    A side that is small even if each stored row has become ``growth`` rows is broadcast, and the other is dealt
+    out evenly. Otherwise each large block is cut into a grid of tiles: a left row goes to one row of the grid
+    and a right row to one column, so every pair meets in exactly one tile.
     """
-    keys = list(on)
-    if large is not None:
+    keys, tasks = list(on), SHUFFLE_PARTITIONS.of(left)
+    if fits_broadcast(right, growth):
+        return left.repartition(tasks).join(F.broadcast(right), keys)
+    if fits_broadcast(left, growth):
+        return F.broadcast(left).join(right.repartition(tasks), keys)
+
+    sizes = block_sizes(left, right, on).dropna()
+    large, any_large = materialize_counted(sizes.where(f"greatest(left_rows, right_rows) > {TILE_ROWS.of(left)}"))
+    if any_large:
         left = _placed_on_grid(left, large, on, own="left", other="right")
         right = _placed_on_grid(right, large, on, own="right", other="left")
         keys += ["_left_tile", "_right_tile"]
     # Spark would size the tasks, and choose a broadcast, by the input. Here it is the output that is large.
-    tasks = SHUFFLE_PARTITIONS.of(left)
     pairs = left.repartition(tasks, *keys).join(right.repartition(tasks, *keys).hint("merge"), keys)
     return pairs.drop("_left_tile", "_right_tile")
 
 
 def _placed_on_grid(rows: DataFrame, large: DataFrame, on: Sequence[str], own: str, other: str) -> DataFrame:
-    tiles = {side: F.coalesce(F.ceil(F.col(f"{side}_rows") / TILE_ROWS.of(rows)), F.lit(1)) for side in (own, other)}
+    """The place is a hash of the row, so a task that is run again sends it to the same tiles."""
+    tiles = {side: F.expr(f"ifnull(ceil({side}_rows / {TILE_ROWS.of(rows)}), 1)") for side in (own, other)}
     return (
         rows.join(large, list(on), "left")
         .where(tiles[other] > 0)
@@ -58,6 +57,23 @@ def _placed_on_grid(rows: DataFrame, large: DataFrame, on: Sequence[str], own: s
     )
 
 
+def pruned_block_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], prune: Callable[[DataFrame, DataFrame], DataFrame]
+) -> DataFrame:
+    """A block join for callers that want only a few of the pairs, at a cost that stays near linear.
+
+    A block with a small side costs a bounded number of pairs per row, and is joined whole. The rows of crowded
+    blocks, which are large on both sides, go to ``prune``, which returns those of their pairs that can matter.
+    """
+    on = list(on)
+    crowded = block_sizes(left, right, on).dropna().where(f"least(left_rows, right_rows) > {TILE_ROWS.of(left)}")
+    if crowded.selectExpr("ifnull(sum(double(left_rows) * right_rows), 0)").first()[0] <= DIRECT_PAIRS.of(left):
+        return block_join(left, right, on)
+    crowded = materialize(crowded.select(*on))
+    ordinary = block_join(left.join(crowded, on, "anti"), right.join(crowded, on, "anti"), on)
+    return ordinary.unionByName(prune(left.join(crowded, on, "semi"), right.join(crowded, on, "semi")))
+
+
 def overlap_join(left: DataFrame, right: DataFrame, left_keys: str, right_keys: str) -> DataFrame:
     """Each pair of rows whose arrays of distinct keys overlap, once.
 
@@ -66,12 +82,12 @@ def overlap_join(left: DataFrame, right: DataFrame, left_keys: str, right_keys:
     """
 
     def by_key(rows: DataFrame, keys: str, greater: str) -> DataFrame:
-        ordered = rows.withColumn(greater, F.sort_array(keys, asc=False))
-        exploded = ordered.select("*", F.posexplode_outer(greater).alias("_place", "_key"))
-        return exploded.withColumn(greater, F.slice(greater, 1, F.col("_place"))).drop(keys, "_place")
+        ordered = rows.withColumn(keys, F.expr(f"sort_array({keys}, false)"))
+        exploded = ordered.selectExpr("*", f"posexplode_outer({keys}) AS (_place, _key)")
+        return exploded.selectExpr(f"* EXCEPT ({keys}, _place)", f"slice({keys}, 1, _place) AS {greater}")
 
     pairs = block_join(by_key(left, left_keys, "_left_keys"), by_key(right, right_keys, "_right_keys"), ["_key"])
-    return pairs.where(~F.arrays_overlap("_left_keys", "_right_keys")).drop("_key", "_left_keys", "_right_keys")
+    return pairs.where("NOT arrays_overlap(_left_keys, _right_keys)").drop("_key", "_left_keys", "_right_keys")
 
 
 def count_overlaps(left: DataFrame, right: DataFrame, keys: str, by: str, most_keys: int = 7) -> DataFrame:

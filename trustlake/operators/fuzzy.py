@@ -10,9 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trustlake.functions.reuse import built_once
 from trustlake.functions.similarity import edit_budget, is_similar, name_similarity
-from trustlake.limits import TILE_ROWS
-from trustlake.operators.blocks import block_join, large_blocks, tiled_join
+from trustlake.operators.blocks import block_join, pruned_block_join
 from trustlake.operators.joins import salted_join
 from trustlake.sources.scratch import materialize
 
@@ -20,6 +20,9 @@ from trustlake.sources.scratch import materialize
 # compared, whole, with every text of their block that is long enough to be similar.
 _LONGEST_SEGMENTED = 48
 
+# Signatures of a name of common length, at the lowest similarity that is of use.
+_SIGNATURES_PER_NAME = 50
+
 # Rows that `closest_join` compares a name with at a time, on average.
 _BUNDLE_ROWS = 64
 
@@ -40,23 +43,16 @@ def similar_join(
 
     if not on:
         return by_segments(left, right)
-    similar = is_similar(left_name, right_name, minimum)
-    large = large_blocks(left, right, on)
-    is_crowded = F.least("left_rows", "right_rows") > TILE_ROWS.of(left)
-    if large is None or large.where(is_crowded).isEmpty():
-        return tiled_join(left, right, on, large).where(similar)
-    crowded = large.where(is_crowded)
-    direct = tiled_join(left.join(crowded, on, "anti"), right.join(crowded, on, "anti"), on, large).where(similar)
-    return direct.unionByName(by_segments(left.join(crowded, on, "semi"), right.join(crowded, on, "semi")))
+    return pruned_block_join(left, right, on, by_segments).where(is_similar(left_name, right_name, minimum))
 
 
 def similar_names(
     left: DataFrame, right: DataFrame, left_name: str, right_name: str, minimum: float, on: Sequence[str] = ()
 ) -> DataFrame:
     """The distinct pairs of similar names within each value of ``on``, however many rows hold them."""
-    lefts = materialize(_signatures(left, left_name, minimum, on, side=0))
-    rights = materialize(_signatures(right, right_name, minimum, on, side=1))
-    candidates = block_join(lefts, rights, ["_signature", *on])
+    lefts = _signatures(left, left_name, minimum, on, side=0)
+    rights = _signatures(right, right_name, minimum, on, side=1)
+    candidates = block_join(lefts, rights, ["_signature", *on], growth=_SIGNATURES_PER_NAME)
     return candidates.where(is_similar(left_name, right_name, minimum)).select(*on, left_name, right_name).distinct()
 
 
@@ -86,34 +82,43 @@ def closest_join(
 
 
 def _signatures(rows: DataFrame, name: str, minimum: float, on: Sequence[str], side: int) -> DataFrame:
-    """A row for each segment of each distinct name, and for each piece that may be a longer name's segment."""
-    length, longer, edits, segment = F.length(name), F.col("_longer"), F.col("_edits"), F.col("_segment")
-    names = rows.select(*on, name).dropna().distinct()
-    cuts = (
-        names.where(length <= _LONGEST_SEGMENTED)
-        .withColumn("_longer", _each(F.greatest(length, F.lit(1)), F.lit(_LONGEST_SEGMENTED)))
-        .withColumn("_edits", edit_budget(longer, minimum))
-        .where(longer - length <= edits)
-        .withColumn("_segment", _each(F.lit(0), edits))
-    )
-    start = F.floor(segment * longer / (edits + 1)).cast("int")
-    width = F.floor((segment + 1) * longer / (edits + 1)).cast("int") - start
+    """Each distinct name with the ``_signature`` of each of its segments, and of each piece of it that may be a
+    segment of a name on the other side that is no shorter.
+    """
+    names = rows.selectExpr(*on, name).dropna().distinct()
+    return names.withColumn("_signature", _signature_rows(name, minimum, side))
+
+
+@built_once
+def _signature_rows(name: str, minimum: float, side: int) -> Column:
+    length = F.length(name)
+
+    def cut_as(longer: Column, longer_side: int) -> Column:
+        edits = edit_budget(longer, minimum)
+
+        def of_segment(segment: Column) -> Column:
+            start = F.floor(segment * longer / (edits + 1)).cast("int")
+            width = F.floor((segment + 1) * longer / (edits + 1)).cast("int") - start
+
+            def signature(place: Column) -> Column:
+                return F.xxhash64(F.lit(longer_side), longer, segment, F.substring(name, place + 1, width))
 
-    # At most `segment` edits lie before the first intact segment, and the rest of the budget after it.
-    from_end = start - (longer - length)
-    earliest = F.greatest(F.lit(0), start - segment, from_end - (edits - segment))
-    latest = F.least(length - width, start + segment, from_end + (edits - segment))
+            if longer_side == side:
+                return F.array(signature(start))
+            # At most `segment` edits lie before the first intact segment, and the rest of the budget after it.
+            from_end = start - (longer - length)
+            earliest = F.greatest(F.lit(0), start - segment, from_end - (edits - segment))
+            latest = F.least(length - width, start + segment, from_end + (edits - segment))
+            return _only_if(earliest <= latest, F.transform(F.sequence(earliest, latest), signature))
 
-    def signed(pieces: DataFrame, longer_side: int, place: Column) -> DataFrame:
-        signature = F.xxhash64(F.lit(longer_side), longer, segment, F.substring(name, place + 1, width))
-        return pieces.select(*on, name, signature.alias("_signature"))
+        return _only_if(longer - length <= edits, F.flatten(F.transform(F.sequence(F.lit(0), edits), of_segment)))
 
-    segments = signed(cuts.where(longer == length), side, start)
-    places = cuts.where(earliest <= latest).withColumn("_place", _each(earliest, latest))
+    pieces = F.transform(F.sequence(length, F.lit(_LONGEST_SEGMENTED)), lambda longer: cut_as(longer, 1 - side))
+    segmented = _only_if(length.between(1, _LONGEST_SEGMENTED), F.concat(cut_as(length, side), F.flatten(pieces)))
     shortest_uncut = F.lit(_LONGEST_SEGMENTED + 1)
-    uncut = names.where(length >= shortest_uncut - edit_budget(shortest_uncut, minimum))
-    return segments.union(signed(places, 1 - side, F.col("_place"))).union(uncut.select(*on, name, F.lit(0)))
+    uncut = _only_if(length >= shortest_uncut - edit_budget(shortest_uncut, minimum), F.expr("array(0L)"))
+    return F.explode(F.concat(segmented, uncut))
 
 
-def _each(first: Column, last: Column) -> Column:
-    return F.explode(F.sequence(first, last))
+def _only_if(condition: Column, items: Column) -> Column:
+    return F.when(condition, items).otherwise(F.array())

@@ -29,10 +29,10 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     The remaining columns settle ties, so the survivor never depends on row order. Being an aggregate, it
     reduces a hot key to one row per task before the shuffle.
     """
-    compared = [*order, *[name for name in rows.columns if name not in (*key, *order)]]
+    compared = ", ".join([*order, *[name for name in rows.columns if name not in (*key, *order)]])
     # Ids tend to share their first bytes. Leading with a hash lets the sort decide on its 8-byte prefix alone.
-    groups = rows.groupBy(F.xxhash64(*key), *key)
-    return groups.agg(F.max(F.struct(*compared)).alias("_latest")).select(*key, "_latest.*").select(rows.columns)
+    latest = rows.groupBy(F.xxhash64(*key), *key).agg(F.expr(f"max(struct({compared})) AS _latest"))
+    return latest.selectExpr(*[name if name in key else f"_latest.{name}" for name in rows.columns])
 
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:

@@ -1,13 +1,11 @@
-"""Joins of a large table with a table that has one row per key."""
+"""Joins of a large table with a table that has one row per key, or a few."""
 
 from collections.abc import Callable, Sequence
-from functools import reduce
-from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trustlake.limits import BROADCAST_BYTES, SHUFFLE_PARTITIONS, TASK_ROWS
+from trustlake.limits import BROADCAST_BYTES, SHUFFLE_PARTITIONS, TASK_ROWS, fits_broadcast
 
 # Keys that are salted at most. Any further key holds under a ten-thousandth of the rows and joins unsalted.
 _MOST_SALTED_KEYS = 10_000
@@ -20,35 +18,37 @@ def salted_join(
 
     Keys are counted first, and the lookup row of a hot one is copied once for each of its salts. If ``rows``
     is costly to compute twice, pass as ``like`` a cheaper frame whose keys are distributed much the same.
+    No salt is needed for a lookup that Spark broadcasts, nor for rows too few to overload a task.
     """
-    salts = F.least(F.ceil(F.count("*") / TASK_ROWS.of(rows)), F.lit(4 * SHUFFLE_PARTITIONS.of(rows)))
-    hot = (
-        (rows if like is None else like)
-        .groupBy(F.xxhash64(*on).alias("_key"))
-        .agg(salts.alias("_salts"))
-        .where("_salts > 1")
-        .orderBy(F.desc("_salts"), "_key")
-        .limit(_MOST_SALTED_KEYS)
-    )
+    counted = rows if like is None else like
+    if fits_broadcast(lookup) or fits_broadcast(counted):
+        return rows.join(lookup, list(on), how)
+
+    salts = f"least(ceil(count(*) / {TASK_ROWS.of(rows)}), {4 * SHUFFLE_PARTITIONS.of(rows)}) AS _salts"
+    key = F.xxhash64(*on)
+    hot = counted.groupBy(key.alias("_key")).agg(F.expr(salts)).where("_salts > 1")
+    hot = F.broadcast(hot.orderBy(F.desc("_salts"), "_key").limit(_MOST_SALTED_KEYS))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        return side.join(F.broadcast(hot), F.xxhash64(*on) == F.col("_key"), "left").select(*side.columns, salt)
+        return side.join(hot, key == F.col("_key"), "left").withColumn("_salt", salt).drop("_key", "_salts")
 
-    spread = F.coalesce("_salts", F.lit(1))
-    one_salt = F.pmod(F.xxhash64(*rows.columns), spread).alias("_salt")
-    every_salt = F.explode(F.sequence(F.lit(0), spread - 1)).alias("_salt")
+    # The task's number tells exact copies apart. Unlike a random salt, it is the same when the task is run again.
+    one_salt = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), F.expr("ifnull(_salts, 1)"))
+    every_salt = F.expr("explode(sequence(0, ifnull(_salts, 1) - 1))")
     return salted(rows, one_salt).join(salted(lookup, every_salt), [*on, "_salt"], how).drop("_salt")
 
 
 def key_filter(wanted: DataFrame, on: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
     """A function that keeps the rows whose key occurs in ``wanted``, a null being a value like any other.
 
-    The keys are measured. Few enough are broadcast, so that the large table is filtered as it is scanned;
-    more than that are joined by shuffling.
+    Few enough keys are broadcast, so that the large table is filtered as it is scanned; more than that are
+    joined by shuffling. The keys are measured unless the files behind them are small to begin with.
     """
-    keys = wanted.select(*[F.col(name).alias(f"_wanted_{name}") for name in on])
-    row_bytes = reduce(add, [F.coalesce(F.octet_length(key.cast("string")), F.lit(0)) + 16 for key in keys])
-    if (keys.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES.of(wanted):
-        keys = F.broadcast(keys)
-    same_key = [F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in on]
+    keys = wanted.selectExpr(*[f"{name} AS _wanted_{name}" for name in on])
+    if not fits_broadcast(keys):
+        keys = keys.distinct()
+        row_bytes = " + ".join(f"ifnull(octet_length(string({name})), 0) + 16" for name in keys.columns)
+        if keys.selectExpr(f"ifnull(sum({row_bytes}), 0)").first()[0] <= BROADCAST_BYTES.of(wanted):
+            keys = F.broadcast(keys)
+    same_key = F.expr(" AND ".join(f"{name} <=> _wanted_{name}" for name in on))
     return lambda rows: rows.join(keys, same_key, "semi")

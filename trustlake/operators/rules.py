@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ class Rule:
     condition: str
     column: str
 
-    @property
+    @cached_property
     def holds(self) -> Column:
         """Never null: a rule that can't be decided has failed."""
         return F.coalesce(F.expr(self.condition), F.lit(False))

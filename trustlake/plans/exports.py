@@ -14,7 +14,7 @@ from trustlake.entities.graph import MatchGraph
 from trustlake.entities.review import standing_verdicts
 from trustlake.functions.dates import utc_midnight
 from trustlake.layers.feeds import CONTACTS, CUSTOMERS, FEEDS, TRANSACTIONS, Feed
-from trustlake.layers.gold import monthly_spend
+from trustlake.layers.gold import monthly_spend, spend_entries
 from trustlake.layers.silver import identified, silver_rows
 from trustlake.learning.labels import labelled_comparisons
 from trustlake.matching.best import best_matches
@@ -90,6 +90,11 @@ class Exports:
     def fact(self) -> DataFrame:
         return monthly_spend(self.transactions)
 
+    @cached_property
+    def spend(self) -> DataFrame:
+        """The fact's rows before they are added up, for reports that add them up further anyway."""
+        return spend_entries(self.transactions)
+
     def person_rows(self) -> DataFrame:
         return person_table({CRM: self.customers, CASE: self.contacts})
 

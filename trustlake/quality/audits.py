@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from trustlake.functions.dates import DAY_FIRST, ISO, has_shape, parse_date, utc_day
 from trustlake.functions.text import trimmed
 from trustlake.layers.feeds import Feed
-from trustlake.layers.silver import cleaned, identified
+from trustlake.layers.silver import versions
 
 # 2^14 buckets put the standard error of a distinct count at 0.8%.
 DISTINCT_SKETCH_BITS = 14
@@ -21,12 +21,12 @@ def duplicate_ids(feed: Feed, raw: DataFrame) -> DataFrame:
 
     ``undecided`` marks those whose most recent rows disagree, where only the tie-break chose the survivor.
     """
-    rows = cleaned(feed, identified(feed, raw)).withColumnRenamed(feed.key, "record_id")
+    rows = versions(feed, raw).withColumnRenamed(feed.key, "record_id")
     age = F.struct(*[F.coalesce(-F.unix_micros(name), F.lit(_NEVER)) for name in feed.recency])
     # Nearly all ids come once. Finding the others by the id alone spares sorting every row by its content.
     repeated = rows.groupBy("record_id").count().where("count > 1")
     deliveries = rows.groupBy("record_id", *dict.fromkeys([*feed.content, *feed.recency])).count()
-    versions = (
+    contents = (
         deliveries.join(repeated.select("record_id"), "record_id")
         .groupBy("record_id", *feed.content)
         .agg(F.sum("count").alias("copies"), F.max(F.struct(*feed.recency)).alias("recency"), F.min(age).alias("age"))
@@ -35,7 +35,7 @@ def duplicate_ids(feed: Feed, raw: DataFrame) -> DataFrame:
     content = F.struct(*feed.content).alias("content")
     differing = [F.when(F.min(F.struct(name)) != F.max(F.struct(name)), name) for name in sorted(feed.content)]
     greatest_recent, least_recent = F.max(F.struct("recency", content)), F.min(F.struct("age", content))
-    return versions.groupBy(F.lit(feed.name).alias("feed"), "record_id").agg(
+    return contents.groupBy(F.lit(feed.name).alias("feed"), "record_id").agg(
         F.sum("copies").alias("row_count"),
         F.count("*").alias("version_count"),
         F.array_compact(F.array(*differing)).alias("differing_columns"),

@@ -18,18 +18,18 @@ def spend_dashboard(spark: SparkSession, data_dir: str, as_of: date = AS_OF) ->
 def spend_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paying customers and their trusted spend per state."""
     exports = Exports(spark, data_dir)
-    return spend.by_state(exports.fact, customer_dimension(exports.customers, AS_OF))
+    return spend.by_state(exports.spend, customer_dimension(exports.customers, AS_OF))
 
 
 def spend_by_month_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trusted spend over time, split by channel."""
-    return spend.over_time(Exports(spark, data_dir).fact)
+    return spend.over_time(Exports(spark, data_dir).spend)
 
 
 def customers_ranked_by_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """All paying customers ranked by their trusted spend; equal totals share a rank."""
     exports = Exports(spark, data_dir)
-    return spend.ranked_customers(exports.fact, customer_dimension(exports.customers, AS_OF))
+    return spend.ranked_customers(exports.spend, customer_dimension(exports.customers, AS_OF))
 
 
 def dashboard_filter_totals(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -45,7 +45,7 @@ def monthly_spend_by_currency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct paying customers by month and channel, with subtotals."""
-    return spend.active_customers(Exports(spark, data_dir).fact)
+    return spend.active_customers(Exports(spark, data_dir).spend)
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,13 +56,13 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def spend_per_entity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trusted spend per resolved person."""
     exports = Exports(spark, data_dir)
-    return people.entity_spend(exports.fact, exports.resolved, exports.master)
+    return people.entity_spend(exports.spend, exports.resolved, exports.master)
 
 
 def spend_per_person(spark: SparkSession, data_dir: str) -> DataFrame:
     """People ranked by the spend of all their accounts, found by following matches across three systems."""
     exports = Exports(spark, data_dir)
-    return people.ranked_people(exports.fact, exports.graph.entities)
+    return people.ranked_people(exports.spend, exports.graph.entities)
 
 
 def entity_profile(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from trustlake.functions.reuse import built_once
 from trustlake.operators.joins import salted_join
 from trustlake.sources.filesystem import literal_pattern
 from trustlake.sources.scratch import materialize
@@ -23,6 +24,7 @@ CSV_DIALECT = {
 }
 
 
+@built_once
 def file_name() -> Column:
     """The name of the file that a row is read from. Spark reports it percent-encoded."""
     return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))

@@ -1,27 +1,29 @@
 """Parquet tables under one root folder, one sub-folder per layer.
 
-A table is either overwritten whole or changed in named batches::
+Plain Parquet has no ``MERGE``, so a table is either overwritten whole or changed in named batches::
 
     <root>/<layer>/<table>/                        the rows of the last overwrite
     <root>/<layer>/<table>/_batches/<n>-<name>/    only the rows that batch added, changed or deleted
     <root>/<layer>/<table>/_snapshots/<n>/         all rows after batch n, written now and then
 
-So a batch costs what it changes, not what the table holds. A folder counts once Spark has marked it as
+So a batch writes what it changes, not what the table holds. A folder counts once Spark has marked it as
 complete, and a table takes each batch name once. A job that stopped part-way is therefore simply run again:
 it reads each table as it was ``before`` the batch and writes what is still missing. A table has one writer
 at a time.
 """
 
 import re
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from trustlake.limits import fits_broadcast
 from trustlake.operators.joins import key_filter
-from trustlake.sources.filesystem import glob
+from trustlake.sources.filesystem import glob, literal_pattern
 from trustlake.sources.scratch import scratch_folder
 
 
@@ -37,7 +39,24 @@ class Table:
         return f"{self.layer}.{self.name}"
 
 
+@dataclass(frozen=True)
+class Revision:
+    """What a merge did: its ``changes`` are the new rows, each with the row ``stored`` before and ``_deleted``."""
+
+    changes: DataFrame
+
+    @property
+    def added(self) -> DataFrame:
+        return self.changes.where("NOT _deleted").drop("stored", "_deleted")
+
+    @property
+    def replaced(self) -> DataFrame:
+        return self.changes.where("stored IS NOT NULL").selectExpr("stored.*")
+
+
 class _Folder(NamedTuple):
+    """The rows of the batch with this number and name or, without a name, all rows after that batch."""
+
     number: int
     batch: str
     path: str
@@ -59,47 +78,61 @@ class Lakehouse:
         """Where a stream saves its progress: beside the tables, since neither is valid without the other."""
         return f"{self.root}/progress/{job}"
 
+    def exists(self, table: Table, before: str | None = None) -> bool:
+        return any(self._current_folders(table, before))
+
+    def read(self, table: Table, before: str | None = None) -> DataFrame:
+        """The table's rows now, or as they were ``before`` a batch."""
+        return self._read(table, *self._current_folders(table, before))
+
     def overwrite(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace the table, its batches included, and return it as stored."""
         rows.write.parquet(self.path(table), mode="overwrite")
         self._schemas[table] = rows.schema
-        return self._scan(table, self.path(table))
-
-    def append(self, table: Table, batch: str, rows: DataFrame) -> DataFrame:
-        """Add the rows unless the table has this batch already, and return the batch as stored."""
-        return self._scan(table, self._write_batch(table, batch, rows, F.lit(False)).path)
+        return self._scan(table, [self.path(table)])
 
-    def merge(self, table: Table, batch: str, rows: DataFrame, delete: Column | None = None) -> DataFrame:
-        """Insert or replace one row per key, unless the table has this batch already.
+    def append(self, table: Table, batch: str, rows: DataFrame, delete: str = "false") -> DataFrame:
+        """Add the rows unless the table has this batch already, and return the batch as stored.
 
-        Rows for which ``delete`` holds remove their key instead. Returns the batch as stored.
+        In a table with a key each row takes the place of the stored one, or removes it if ``delete`` holds.
         """
-        written = self._write_batch(table, batch, rows, F.lit(False) if delete is None else delete)
-        batches = self._current_folders(table, None)[1]
-        if len(batches) >= self.snapshot_every:
-            self.read(table).write.parquet(f"{self.path(table)}/_snapshots/{batches[-1].number}", mode="overwrite")
-        return self._scan(table, written.path)
-
-    def exists(self, table: Table, before: str | None = None) -> bool:
-        return any(self._current_folders(table, before))
-
-    def read(self, table: Table, before: str | None = None, keys: DataFrame | None = None) -> DataFrame:
-        """The table's rows now, or ``before`` a batch; all of them, or those whose key is among ``keys``."""
-        base, batches = self._current_folders(table, before)
-        if not base and not batches:
-            raise FileNotFoundError(f"no complete table {table} under {self.root}")
-        parts = {"base": self._scan(table, base)} if base else {}
-        if batches:
-            parts["batches"] = self._scan(table, *[folder.path for folder in batches], bookkeeping=True)
-        if keys is not None:
-            only_wanted = key_filter(keys, table.key)
-            parts = {name: only_wanted(rows) for name, rows in parts.items()}
-        return self.spark.sql(self._current_rows_sql(table, base, batches), **parts) if batches else parts["base"]
+        self._schemas.setdefault(table, rows.schema)
+        return self._scan(table, [self._write_batch(table, batch, rows, delete)])
+
+    def merge(
+        self,
+        table: Table,
+        batch: str,
+        rows: DataFrame,
+        *,
+        when: str = "true",
+        update: Mapping[str, str] | None = None,
+        delete: str = "false",
+        keys: DataFrame | None = None,
+    ) -> Revision:
+        """Merge one row per key into the table, unless it has this batch already.
+
+        A row whose key is new is inserted. One that meets a ``stored`` row replaces it ``when`` the condition
+        holds, with the columns in ``update`` computed from both, or removes it if ``delete`` then holds. All
+        three are SQL. ``keys`` may name the rows' keys more cheaply than the rows themselves do.
+        """
+        schema = self._schemas.setdefault(table, rows.schema)
+        base, batches = self._current_folders(table, batch)
+        if base or batches:
+            stored = self._read(table, base, batches, keys=rows if keys is None else keys)
+            same_key = F.expr(" AND ".join(f"{name} <=> stored.{name}" for name in table.key))
+            rows = rows.join(stored.selectExpr("struct(*) AS stored"), same_key, "left")
+            updated = {
+                name: F.expr(f"if(stored IS NULL, {name}, {value})").cast(schema[name].dataType.simpleString())
+                for name, value in (update or {}).items()
+            }
+            rows = rows.where(f"stored IS NULL OR ({when})").withColumns(updated)
+        written = self._write_batch(table, batch, rows, delete)
+        return Revision(self._scan(table, [written], stored=schema, _deleted="boolean"))
 
     def publish(self, table: Table, schema_prefix: str = "") -> str:
         """Make the table as it is now available to SQL users as ``<layer>.<name>``, and return that name."""
-        base, batches = self._current_folders(table, None)
-        self.read(table)
+        base, batches = self._current_folders(table)
         names = ",".join(f"{folder.number}-{folder.batch}" for folder in batches)
         select = self._current_rows_sql(table, base, batches).format(
             base=f"parquet.`{base}`", batches=f"parquet.`{self.path(table)}/_batches/{{{names}}}`"
@@ -109,53 +142,70 @@ class Lakehouse:
         self.spark.sql(f"CREATE OR REPLACE VIEW {schema}.{table.name} AS {select}")
         return f"{schema}.{table.name}"
 
-    def _write_batch(self, table: Table, batch: str, rows: DataFrame, deleted: Column) -> _Folder:
+    def _write_batch(self, table: Table, batch: str, rows: DataFrame, delete: str) -> str:
         if not re.fullmatch(r"[\w.-]+", batch):
             raise ValueError(f"a batch name is made of letters, digits, '.', '_' and '-', unlike {batch!r}")
-        self._schemas.setdefault(table, rows.schema)
-        held = self._complete_folders(table, "_batches")
-        if repeated := [folder for folder in held if folder.batch == batch]:
+        held = self._complete_folders(table)
+        if repeated := [folder.path for folder in held if folder.batch == batch]:
             return repeated[0]
         number = held[-1].number + 1 if held else 1
-        folder = _Folder(number, batch, f"{self.path(table)}/_batches/{number}-{batch}")
-        rows.withColumns({"_batch": F.lit(number), "_deleted": deleted}).write.parquet(folder.path, mode="overwrite")
-        return folder
-
-    def _complete_folders(self, table: Table, kind: str) -> list[_Folder]:
+        path = f"{self.path(table)}/_batches/{number}-{batch}"
+        rows.selectExpr("*", f"{number} AS _batch", f"{delete} AS _deleted").write.parquet(path, mode="overwrite")
+        if table.key and number % self.snapshot_every == 0:
+            self.read(table).write.parquet(f"{self.path(table)}/_snapshots/{number}", mode="overwrite")
+        return path
+
+    def _complete_folders(self, table: Table) -> list[_Folder]:
+        markers = "{_SUCCESS,_batches/*/_SUCCESS,_snapshots/*/_SUCCESS}"
         folders = []
-        for marker in glob(self.spark, f"{self.path(table)}/{kind}/*/_SUCCESS"):
+        for marker in glob(self.spark, f"{literal_pattern(self.path(table))}/{markers}"):
             path = marker.removesuffix("/_SUCCESS")
-            number, _, batch = path.rpartition("/")[2].partition("-")
-            folders.append(_Folder(int(number), batch, path))
+            numbered = re.search(r"/_(?:batches|snapshots)/(\d+)-?([^/]*)$", path)
+            folders.append(_Folder(int(numbered[1]), numbered[2], path) if numbered else _Folder(0, "", path))
         return sorted(folders)
 
-    def _current_folders(self, table: Table, before: str | None) -> tuple[str | None, list[_Folder]]:
+    def _current_folders(self, table: Table, before: str | None = None) -> tuple[str | None, list[_Folder]]:
         """The newest folder that holds all rows, if there is one, and the batches that came after it."""
-        batches = self._complete_folders(table, "_batches")
-        end = next((folder.number for folder in batches if folder.batch == before), float("inf"))
-        snapshots = [folder for folder in self._complete_folders(table, "_snapshots") if folder.number < end]
-        if snapshots:
-            start, base = snapshots[-1].number, snapshots[-1].path
-        else:
-            start, base = 0, self.path(table) if glob(self.spark, f"{self.path(table)}/_SUCCESS") else None
-        return base, [folder for folder in batches if start < folder.number < end]
-
-    def _scan(self, table: Table, *paths: str, bookkeeping: bool = False) -> DataFrame:
-        if table not in self._schemas:
-            self._schemas[table] = self.spark.read.parquet(paths[0]).drop("_batch", "_deleted").schema
-        schema = StructType(list(self._schemas[table]))
-        if bookkeeping:
-            schema.add("_batch", "integer").add("_deleted", "boolean")
-        return self.spark.read.schema(schema).parquet(*paths)
+        folders = self._complete_folders(table)
+        end = next((folder.number for folder in folders if folder.batch == before), float("inf"))
+        whole = [folder for folder in folders if not folder.batch and folder.number < end]
+        start, base = (whole[-1].number, whole[-1].path) if whole else (0, None)
+        return base, [folder for folder in folders if folder.batch and start < folder.number < end]
+
+    def _read(self, table: Table, base: str | None, batches: list[_Folder], keys: DataFrame | None = None) -> DataFrame:
+        """The current rows. Given ``keys``, a large table is cut down to those while it is scanned."""
+        select = self._current_rows_sql(table, base, batches)
+        parts = {"base": self._scan(table, [base])} if base else {}
+        if batches:
+            paths = [folder.path for folder in batches]
+            parts["batches"] = self._scan(table, paths, _batch="integer", _deleted="boolean")
+        if keys is not None and not all(map(fits_broadcast, parts.values())):
+            only_wanted = key_filter(keys, table.key)
+            parts = {name: only_wanted(rows) for name, rows in parts.items()}
+        return self.spark.sql(select, **parts) if batches else parts["base"]
 
     def _current_rows_sql(self, table: Table, base: str | None, batches: list[_Folder]) -> str:
         """SQL over ``{base}`` and ``{batches}``, shared by DataFrame readers and published views."""
-        columns = ", ".join(f"`{name}`" for name in self._schemas[table].names)
-        older, newer = "{base}", "{batches}"
+        if not base and not batches:
+            raise FileNotFoundError(f"no complete table {table} under {self.root}")
+        columns = ", ".join(f"`{name}`" for name in self._schema(table, base or batches[0].path).names)
+        older, newer = "{base}", "{batches} WHERE NOT _deleted"
         if table.key and batches:
             same_key = " AND ".join(f"old.{name} <=> new.{name}" for name in table.key)
+            older = f"{{base}} AS old ANTI JOIN {{batches}} AS new ON {same_key}"
+        if table.key and len(batches) > 1:
             age = f"row_number() OVER (PARTITION BY {', '.join(table.key)} ORDER BY _batch DESC)"
-            older = f"{older} AS old ANTI JOIN {newer} AS new ON {same_key}"
-            newer = f"(SELECT *, {age} AS _age FROM {newer}) WHERE _age = 1 AND NOT _deleted"
+            newer = f"(SELECT *, {age} AS _age FROM {{batches}}) WHERE _age = 1 AND NOT _deleted"
         sources = [source for source, present in ((older, base), (newer, batches)) if present]
         return " UNION ALL ".join(f"SELECT {columns} FROM {source}" for source in sources)
+
+    def _schema(self, table: Table, path: str) -> StructType:
+        if table not in self._schemas:
+            self._schemas[table] = self.spark.read.parquet(path).drop("stored", "_batch", "_deleted").schema
+        return self._schemas[table]
+
+    def _scan(self, table: Table, paths: list[str], **bookkeeping: StructType | str) -> DataFrame:
+        schema = StructType(list(self._schema(table, paths[0])))
+        for name, data_type in bookkeeping.items():
+            schema.add(name, data_type)
+        return self.spark.read.schema(schema).parquet(*paths)

@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -9,10 +12,25 @@ from pyspark.sql import functions as F
 
 from trustlake.sources.filesystem import hadoop_path
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A fresh path that every executor can reach. It is removed when the application ends."""
-    return f"{_run_folder(spark)}/{uuid.uuid4().hex}"
+    """A fresh path that every executor can reach. It is removed when the scope or the application ends."""
+    return f"{_scope.get() or _run_folder(spark)}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate results of the block at its end, so that a stream doesn't pile them up."""
+    folder = scratch_folder(spark)
+    outer = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        system, own_folder = hadoop_path(spark, folder)
+        system.delete(own_folder, True)
 
 
 @cache

@@ -6,13 +6,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trustlake import tables
 from trustlake.layers.feeds import CUSTOMERS, TRANSACTIONS
-from trustlake.layers.silver import identified, newer_versions
+from trustlake.layers.silver import is_newer, latest, versions
 from trustlake.operators.joins import key_filter, salted_join
 from trustlake.session import concurrently
 from trustlake.sources.lakehouse import Lakehouse
-from trustlake.sources.scratch import materialize
 from trustlake.streaming.runner import start_batches
 
+_HELD = ("txn_id", "customer_id", "amount")
+
 
 def hold_orphans(lake: Lakehouse, raw: DataFrame, raw_customers: DataFrame, every: str | None = None) -> StreamingQuery:
     """Hold the transactions that were loaded before their customer, and release them when the customer comes.
@@ -35,23 +36,17 @@ def hold_orphans(lake: Lakehouse, raw: DataFrame, raw_customers: DataFrame, ever
 
 def _note_transactions(lake: Lakehouse, batch: str, raw: DataFrame) -> DataFrame:
     """Keep each transaction's latest version. Returns those that this batch changed."""
-    winners = newer_versions(lake, tables.LATEST_TRANSACTIONS, TRANSACTIONS, batch, raw).added
-    stored = lake.merge(tables.LATEST_TRANSACTIONS, batch, winners)
-    return stored.select("txn_id", "customer_id", "amount", F.col("ingested_at").alias("held_since"))
+    delivered = versions(TRANSACTIONS, raw)
+    arrivals = latest(TRANSACTIONS, delivered)
+    revision = lake.merge(tables.LATEST_TRANSACTIONS, batch, arrivals, when=is_newer(TRANSACTIONS), keys=delivered)
+    return revision.changes.selectExpr(*_HELD, "ingested_at AS held_since", "stored IS NOT NULL AS seen_before")
 
 
 def _note_arrivals(lake: Lakehouse, batch: str, raw_customers: DataFrame) -> DataFrame:
-    """Keep the time from which each customer is known. Returns it for the customers in this batch."""
-    table = tables.CUSTOMER_ARRIVALS
-
-    def earliest(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("customer_id").agg(F.min("known_at").alias("known_at"))
-
-    sightings = identified(CUSTOMERS, raw_customers).select(CUSTOMERS["customer_id"].cleaned, "ingested_at")
-    arrivals = materialize(earliest(sightings.toDF("customer_id", "known_at")))
-    if lake.exists(table, before=batch):
-        arrivals = earliest(arrivals.union(lake.read(table, before=batch, keys=arrivals)))
-    return lake.merge(table, batch, arrivals)
+    """Keep the time from which each customer is known. Returns the customers for which this batch changed it."""
+    sightings = raw_customers.select(CUSTOMERS["customer_id"].cleaned, "ingested_at").dropna()
+    arrivals = sightings.groupBy("customer_id").agg(F.expr("min(ingested_at) AS known_at"))
+    return lake.merge(tables.CUSTOMER_ARRIVALS, batch, arrivals, when="known_at < stored.known_at").added
 
 
 def _revise_holds(lake: Lakehouse, batch: str, changed: DataFrame, arrivals: DataFrame) -> None:
@@ -60,18 +55,16 @@ def _revise_holds(lake: Lakehouse, batch: str, changed: DataFrame, arrivals: Dat
     A customer only ever becomes known earlier, so no other transaction can come to be held.
     """
     table = tables.HELD_TRANSACTIONS
-    checked = changed.withColumn("was_held", F.lit(False))
+    checked = changed
     if lake.exists(table, before=batch):
-        held = lake.read(table, before=batch).select(*changed.columns, F.lit(True).alias("was_held"))
-        waiting = key_filter(arrivals, ["customer_id"])(held).join(changed, "txn_id", "anti")
-        checked = materialize(changed.join(held.select("txn_id", "was_held"), "txn_id", "left").unionByName(waiting))
+        held = lake.read(table, before=batch).selectExpr(*_HELD, "held_since", "true AS seen_before")
+        checked = changed.union(key_filter(arrivals, ["customer_id"])(held).join(changed, "txn_id", "anti"))
 
-    known_at = F.col("known_at")
-    is_waiting = known_at.isNull() & F.isnotnull("customer_id")
-    status = F.when(known_at > F.col("held_since"), "released").when(is_waiting, "waiting")
+    status = """CASE WHEN known_at > held_since THEN 'released'
+                     WHEN known_at IS NULL AND customer_id IS NOT NULL THEN 'waiting' END"""
     holds = (
         salted_join(checked, lake.read(tables.CUSTOMER_ARRIVALS), ["customer_id"], "left")
-        .where(status.isNotNull() | F.col("was_held"))
-        .select(*changed.columns, known_at.alias("released_at"), status.alias("status"))
+        .where(f"seen_before OR {status} IS NOT NULL")
+        .selectExpr(*_HELD, "held_since", "known_at AS released_at", f"{status} AS status")
     )
-    lake.merge(table, batch, holds, delete=F.isnull("status"))
+    lake.append(table, batch, holds, delete="status IS NULL")

@@ -71,7 +71,6 @@ def screen_transactions(
     lake: Lakehouse, raw: DataFrame, customers: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Quarantine the transactions that fail an intake rule, and keep the failures per rule and day of loading."""
-    table = tables.DAILY_RULE_FAILURES
     fails = F.size("failed_rules") > 0
     counted = {
         "row_count": F.lit(True),
@@ -81,10 +80,9 @@ def screen_transactions(
 
     def count(batch: str, checked: DataFrame) -> None:
         days = checked.groupBy(utc_day("ingested_at").alias("load_day"))
-        days = materialize(days.agg(*[F.count_if(condition).alias(name) for name, condition in counted.items()]))
-        if lake.exists(table, before=batch):
-            days = days.unionByName(lake.read(table, before=batch, keys=days))
-        lake.merge(table, batch, days.groupBy("load_day").agg(*[F.sum(name).alias(name) for name in counted]))
+        days = days.agg(*[F.count_if(condition).alias(name) for name, condition in counted.items()])
+        sums = {name: f"stored.{name} + {name}" for name in counted}
+        lake.merge(tables.DAILY_RULE_FAILURES, batch, days, update=sums)
 
     def apply(batch: str, rows: DataFrame) -> None:
         checked = materialize(check_intake(rows, customers, list(DAILY_COUNTS.values())))

@@ -18,7 +18,6 @@ HELD_TRANSACTIONS = Table("silver", "held_transactions", key=("txn_id",))
 DIM_CUSTOMER = Table("gold", "dim_customer", key=("customer_id",))
 DIM_CUSTOMER_HISTORY = Table("gold", "dim_customer_history", key=("customer_id", "version"))
 MONTHLY_SPEND = Table("gold", "fct_monthly_spend", key=("customer_id", "txn_month", "channel"))
-MONTHLY_SPEND_CHANGES = Table("gold", "fct_monthly_spend_changes")
 ENTITY_XREF = Table("gold", "entity_xref", key=("source", "source_id"))
 ENTITY_MASTER = Table("gold", "entity_master", key=("entity_id",))
 ENTITY_MASTER_HISTORY = Table("gold", "entity_master_history", key=("entity_id", "valid_from"))
