@@ -46,10 +46,10 @@ def translate_ids(rows: DataFrame, xref: DataFrame) -> DataFrame:
 
 def guard_shared_emails(persons: DataFrame, minimum: float, rules: MatchRules = RULES) -> DataFrame:
     """Each contact's entity if an email match needs this much name similarity, beside its plain entity."""
-    plain, similar_enough = concurrently(
+    plain, less_the_similar = concurrently(
         persons.sparkSession,
         lambda: materialize(best_matches(persons, rules)),
-        lambda: customers_alike(persons, ["email"], minimum),
+        lambda: customers_alike(persons, {("email",): -1}, minimum),
     )
     refused = (F.col("match_decision") == EMAIL_MATCH) & ~F.coalesce(F.col("name_sim") >= minimum, F.lit(False))
     guarded = plain.where(~refused)
@@ -62,6 +62,6 @@ def guard_shared_emails(persons: DataFrame, minimum: float, rules: MatchRules =
     def assigned(chosen: DataFrame, name: str) -> DataFrame:
         return resolve(persons, chosen).where(CASE.owns_record).select("source_id", "entity_id").toDF("case_id", name)
 
-    refusals = net_customers("refused_pairs", [customers_alike(persons, ["email"])], similar_enough)
+    refusals = net_customers("refused_pairs", customers_alike(persons, {("email",): 1}), less_the_similar)
     both = assigned(guarded, "entity_id").join(assigned(plain, "plain_entity_id"), "case_id")
     return both.join(refusals, "case_id", "left").fillna(0)

@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 
 from trustlake.entities.anchors import XREF, resolve
 from trustlake.entities.graph import MatchGraph, connected_records
+from trustlake.functions.similarity import is_similar
 from trustlake.functions.text import lower_code, upper_code
 from trustlake.matching.best import all_matches, best_matches, preference
 from trustlake.matching.blocking import is_candidate
-from trustlake.matching.persons import CASE, CRM, EVIDENCE, PAIR, record_key, sides
+from trustlake.matching.persons import CASE, CRM, EVIDENCE, NAMES, PAIR, record_key, sides
 from trustlake.matching.scoring import NEEDS_REVIEW, RULES, MatchRules, scored
-from trustlake.matching.variants import lookalike_names
+from trustlake.operators.blocks import block_join
 from trustlake.operators.constrained import accepted_edges
+from trustlake.operators.fuzzy import similar_join
 from trustlake.operators.groups import latest_per_key, top_per_group
 from trustlake.operators.joins import salted_join
 from trustlake.operators.ranking import with_rank
@@ -35,13 +37,25 @@ def standing_verdicts(decisions: DataFrame) -> DataFrame:
 def _on_known_records(verdicts: DataFrame, persons: DataFrame, verdict: str) -> DataFrame:
     customers, contacts = sides(persons)
     standing = verdicts.where(F.col("verdict") == verdict)
-    return standing.join(customers, "crm_id", "semi").join(contacts, "case_id", "semi")
+    of_customers = salted_join(standing, customers, ["crm_id"], "semi")
+    return salted_join(of_customers, contacts, ["case_id"], "semi", like=standing)
 
 
 def open_reviews(persons: DataFrame, verdicts: DataFrame, rules: MatchRules = RULES) -> DataFrame:
-    """The name-only pairs that nobody has settled, the most similar first."""
+    """The name-only pairs that nobody has settled, the most similar first.
+
+    Names and birthdays are paired before the records that hold them, so the copies of a record, which match
+    each other by birthday, are ruled out all at once.
+    """
+    customers, contacts = sides(persons)
+    known, asked = ["crm_name", "crm_born"], ["case_name", "case_born"]
+    customers = customers.selectExpr("*", "ifnull(string(crm_dob), '') AS crm_born")
+    contacts = contacts.selectExpr("*", "ifnull(string(case_dob), '') AS case_born")
+    likenesses = customers.select(*known).distinct(), contacts.select(*asked).distinct()
+    by_birthday = F.expr("crm_born = case_born AND crm_born != ''") & is_similar(*NAMES, rules.with_dob)
+    lookalikes = materialize(similar_join(*likenesses, *NAMES, rules.name_only).where(~by_birthday))
     pairs = (
-        scored(lookalike_names(persons, rules.name_only), rules)
+        scored(block_join(block_join(customers, lookalikes, known), contacts, asked), rules)
         .where((F.col("match_decision") == NEEDS_REVIEW) & is_candidate())
         .join(verdicts, PAIR, "left")
         .where(F.isnull("verdict") | (F.col("verdict") == UNSURE))
@@ -83,13 +97,15 @@ def constrained_records(graph: MatchGraph, verdicts: DataFrame) -> DataFrame:
 
     def within_entities(pairs: DataFrame, among: DataFrame) -> DataFrame:
         part_of = among.select("record_key", "entity_id")
-        return pairs.join(part_of.toDF("a", "part"), "a").join(part_of.toDF("b", "part"), ["b", "part"])
+        placed = salted_join(pairs, part_of.toDF("a", "part"), ["a"])
+        return salted_join(placed, part_of.toDF("b", "part"), ["b", "part"])
 
     apart, any_apart = materialize_counted(within_entities(separations, records))
     if not any_apart:
         return records
     disputed_ids = apart.select(F.col("part").alias("entity_id")).distinct()
-    disputed = _with_stand_ins(records.join(disputed_ids, "entity_id", "semi"), merges.union(apart.select("a", "b")))
+    disputed, undisputed = (salted_join(records, disputed_ids, ["entity_id"], how) for how in ("semi", "anti"))
+    disputed = _with_stand_ins(disputed, merges.union(apart.select("a", "b")))
     distinct = disputed.where("record_key = stand_in")
 
     links = MatchGraph(distinct, graph.rules).links()
@@ -99,7 +115,7 @@ def constrained_records(graph: MatchGraph, verdicts: DataFrame) -> DataFrame:
     edges = within_entities(priorities, distinct).withColumn("turn", F.struct(-F.col("priority"), "a", "b"))
     accepted = accepted_edges(edges, apart).union(disputed.select("record_key", "stand_in"))
     regrouped = connected_records(disputed.drop("entity_id", "stand_in"), accepted)
-    return records.join(disputed_ids, "entity_id", "anti").unionByName(regrouped)
+    return undisputed.unionByName(regrouped)
 
 
 def _with_stand_ins(records: DataFrame, ruled_on: DataFrame) -> DataFrame:

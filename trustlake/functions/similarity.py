@@ -1,6 +1,7 @@
 """How alike two names are, from 0 to 1."""
 
 import math
+from fractions import Fraction
 
 import numpy as np
 import pandas as pd
@@ -24,17 +25,22 @@ def name_similarity(left: Column | str, right: Column | str) -> Column:
     return F.floor(1000.5 - edited) / 1000
 
 
-def edit_budget(length: Column, minimum: float) -> Column:
+def _edits_per_character(minimum: float) -> Fraction:
+    """The greatest share of edits whose similarity still rounds to ``minimum``."""
+    return 1 - Fraction(2 * math.ceil(round(minimum * 1000, 6)) - 1, 2000)
+
+
+def edit_budget(length: int, minimum: float) -> int:
     """The most edits that leave a similarity of ``minimum`` when the longer name has this length."""
-    thousandths = math.ceil(round(minimum * 1000, 6))
-    return F.floor(length.cast("long") * (2001 - 2 * thousandths) / 2000).cast("int")
+    return math.floor(length * _edits_per_character(minimum))
 
 
 @built_once
 def is_similar(left: Column | str, right: Column | str, minimum: float) -> Column:
     """``name_similarity >= minimum``, but the comparison stops as soon as the edit budget is spent."""
-    longer = F.greatest(F.length(left), F.length(right))
-    return (longer > 0) & (F.call_function("levenshtein", left, right, edit_budget(longer, minimum)) >= 0)
+    longer, share = F.greatest(F.length(left), F.length(right)), _edits_per_character(minimum)
+    budget = F.floor(longer.cast("long") * share.numerator / share.denominator).cast("int")
+    return (longer > 0) & (F.call_function("levenshtein", left, right, budget) >= 0)
 
 
 def jaro_winkler(left: Column | str, right: Column | str) -> Column:

@@ -10,7 +10,7 @@ from trustlake import tables
 from trustlake.learning import classifier, evaluation, feedback, weights
 from trustlake.learning.labels import ATTRIBUTES, split_by_time, with_records
 from trustlake.matching.blocking import candidate_pairs
-from trustlake.matching.persons import PAIR
+from trustlake.matching.persons import PAIR, without_copies
 from trustlake.matching.scoring import scored
 from trustlake.plans.exports import Exports
 from trustlake.session import concurrently
@@ -93,7 +93,8 @@ def review_feedback_loop(
     """How the model fares, cycle by cycle, as it is retrained on verdicts about the pairs it is least sure of.
 
     The cycles draw on the pairs that stewards have looked at, so that their answers are at hand. The final model
-    then picks its least certain pairs among all other candidates, and those are stored as the next to review.
+    then picks its least certain pairs among all other candidates, one record standing for its exact copies, and
+    those are stored as the next to review.
     """
     lake, exports = Lakehouse(spark, target), Exports(spark, data_dir)
     training, held_out = split_by_time(exports.labelled, HELD_OUT_FROM)
@@ -103,6 +104,6 @@ def review_feedback_loop(
     model, report = feedback.learn_from_reviews(lake, pool, training, held_out, ask, cycles, pairs_per_cycle)
 
     seen = looked_at.union(exports.labelled.select(*PAIR))
-    unseen = scored(candidate_pairs(exports.persons, "state")).join(seen, PAIR, "anti")
+    unseen = scored(candidate_pairs(without_copies(exports.persons, "state"), "state")).join(seen, PAIR, "anti")
     lake.overwrite(tables.UNCERTAIN_PAIRS, feedback.least_certain(unseen, model, pairs_per_cycle))
     return report

@@ -10,6 +10,7 @@ from trustlake.functions.names import sound_codes
 from trustlake.functions.reuse import built_once
 from trustlake.matching.persons import PAIR, RECORD, sides
 from trustlake.operators.blocks import block_join, block_sizes, overlap_join
+from trustlake.operators.joins import salted_join
 from trustlake.sources.scratch import materialize
 
 KINDS = ("email", "dob", "sound")
@@ -67,9 +68,9 @@ def is_candidate() -> Column:
     return shares("email") | shares("dob") | shares("sound")
 
 
-def candidate_pairs(persons: DataFrame, *carry: str) -> DataFrame:
-    """Every customer and contact that share a key, once, however common the key."""
-    customers, contacts = sides(persons.withColumn("keys", tagged_keys()), "keys", *carry)
+def candidate_pairs(persons: DataFrame, *carry: str, kinds: Sequence[str] = KINDS) -> DataFrame:
+    """Every customer and contact that share a key of one of the ``kinds``, once, however common the key."""
+    customers, contacts = sides(persons.withColumn("keys", tagged_keys(kinds)), "keys", *carry)
     return overlap_join(customers, contacts, "crm_keys", "case_keys")
 
 
@@ -88,7 +89,7 @@ def block_report(persons: DataFrame) -> DataFrame:
 
 def pairs_in_blocks(persons: DataFrame, blocks: DataFrame) -> DataFrame:
     """The pairs that share one of the given blocks, with the kinds of key that they share among those."""
-    keyed = materialize(by_block(persons).join(blocks, BLOCK, "semi"))
+    keyed = materialize(salted_join(by_block(persons), blocks, BLOCK, "semi"))
     evidence = [F.bool_or(F.col("kind") == kind).alias(f"by_{kind}") for kind in KINDS]
     return block_join(*sides(keyed, on=BLOCK), BLOCK).groupBy(*PAIR).agg(*evidence)
 

@@ -15,6 +15,7 @@ from trustlake.sources.scratch import materialize
 
 RECORD = ["source", "source_id"]
 PAIR = ["crm_id", "case_id"]
+NAMES = ["crm_name", "case_name"]
 
 # The values by which the rules compare two records.
 EVIDENCE = ["name_std", "dob", "email"]

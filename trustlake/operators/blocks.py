@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trustlake.limits import DIRECT_PAIRS, SHUFFLE_PARTITIONS, TILE_ROWS, fits_broadcast
+from trustlake.operators.joins import salted_join
 from trustlake.sources.scratch import materialize, materialize_counted
 
-# Rows that a stored record becomes when it is exploded by its keys, as a rule.
+# Room for a stored record to have been exploded into one row for each of its keys.
 _KEYS_PER_ROW = 5
 
 
@@ -19,17 +20,17 @@ def block_sizes(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFra
     return sides.groupBy(*on).agg(*map(F.expr, counts))
 
 
-def block_join(left: DataFrame, right: DataFrame, on: Sequence[str], growth: int = _KEYS_PER_ROW) -> DataFrame:
+def block_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """An inner equi-join in which no task gets a large block whole.
 
-    A side that is small even if each stored row has become ``growth`` rows is broadcast, and the other is dealt
-    out evenly. Otherwise each large block is cut into a grid of tiles: a left row goes to one row of the grid
-    and a right row to one column, so every pair meets in exactly one tile.
+    If one side is small enough it is broadcast, and the other is dealt out evenly. Otherwise each large block
+    is cut into a grid of tiles: a left row goes to one row of the grid and a right row to one column, so every
+    pair meets in exactly one tile.
     """
     keys, tasks = list(on), SHUFFLE_PARTITIONS.of(left)
-    if fits_broadcast(right, growth):
+    if fits_broadcast(right, growth=_KEYS_PER_ROW):
         return left.repartition(tasks).join(F.broadcast(right), keys)
-    if fits_broadcast(left, growth):
+    if fits_broadcast(left, growth=_KEYS_PER_ROW):
         return F.broadcast(left).join(right.repartition(tasks), keys)
 
     sizes = block_sizes(left, right, on).dropna()
@@ -47,7 +48,7 @@ def _placed_on_grid(rows: DataFrame, large: DataFrame, on: Sequence[str], own: s
     """The place is a hash of the row, so a task that is run again sends it to the same tiles."""
     tiles = {side: F.expr(f"ifnull(ceil({side}_rows / {TILE_ROWS.of(rows)}), 1)") for side in (own, other)}
     return (
-        rows.join(large, list(on), "left")
+        salted_join(rows, large, on, "left")
         .where(tiles[other] > 0)
         .select(
             *rows.columns,
@@ -65,13 +66,12 @@ def pruned_block_join(
     A block with a small side costs a bounded number of pairs per row, and is joined whole. The rows of crowded
     blocks, which are large on both sides, go to ``prune``, which returns those of their pairs that can matter.
     """
-    on = list(on)
     crowded = block_sizes(left, right, on).dropna().where(f"least(left_rows, right_rows) > {TILE_ROWS.of(left)}")
     if crowded.selectExpr("ifnull(sum(double(left_rows) * right_rows), 0)").first()[0] <= DIRECT_PAIRS.of(left):
         return block_join(left, right, on)
     crowded = materialize(crowded.select(*on))
-    ordinary = block_join(left.join(crowded, on, "anti"), right.join(crowded, on, "anti"), on)
-    return ordinary.unionByName(prune(left.join(crowded, on, "semi"), right.join(crowded, on, "semi")))
+    outside, inside = ([salted_join(side, crowded, on, how) for side in (left, right)] for how in ("anti", "semi"))
+    return block_join(*outside, on).unionByName(prune(*inside))
 
 
 def overlap_join(left: DataFrame, right: DataFrame, left_keys: str, right_keys: str) -> DataFrame:

@@ -5,26 +5,23 @@ So similar names are found by an equi-join on segments (Li, Deng, Wang and Feng,
 partition-based method for similarity joins", VLDB 2011).
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trustlake.functions.reuse import built_once
 from trustlake.functions.similarity import edit_budget, is_similar, name_similarity
+from trustlake.limits import SHUFFLE_PARTITIONS, TILE_ROWS
 from trustlake.operators.blocks import block_join, pruned_block_join
-from trustlake.operators.joins import salted_join
+from trustlake.operators.groups import literal_rows, top_per_group
 from trustlake.sources.scratch import materialize
 
 # The places to look for a segment grow with the cube of a name's length. The rare longer texts are therefore
 # compared, whole, with every text of their block that is long enough to be similar.
 _LONGEST_SEGMENTED = 48
 
-# Signatures of a name of common length, at the lowest similarity that is of use.
-_SIGNATURES_PER_NAME = 50
-
-# Rows that `closest_join` compares a name with at a time, on average.
-_BUNDLE_ROWS = 64
+# Below this similarity segments have one or two letters, which most names share, so no name is cut.
+_LOWEST_SEGMENTED = 2 / 3
 
 
 def similar_join(
@@ -35,7 +32,6 @@ def similar_join(
     A block with a small side is compared directly, which costs a bounded number of comparisons per row.
     Crowded blocks, and the whole tables if there is no key, go through the segment join.
     """
-    on = list(on)
 
     def by_segments(lefts: DataFrame, rights: DataFrame) -> DataFrame:
         names = materialize(similar_names(lefts, rights, left_name, right_name, minimum, on))
@@ -50,75 +46,53 @@ def similar_names(
     left: DataFrame, right: DataFrame, left_name: str, right_name: str, minimum: float, on: Sequence[str] = ()
 ) -> DataFrame:
     """The distinct pairs of similar names within each value of ``on``, however many rows hold them."""
-    lefts = _signatures(left, left_name, minimum, on, side=0)
-    rights = _signatures(right, right_name, minimum, on, side=1)
-    candidates = block_join(lefts, rights, ["_signature", *on], growth=_SIGNATURES_PER_NAME)
-    return candidates.where(is_similar(left_name, right_name, minimum)).select(*on, left_name, right_name).distinct()
+    lefts = _signatures(left, left_name, minimum, on, is_left=True)
+    rights = _signatures(right, right_name, minimum, on, is_left=False)
+    candidates = block_join(lefts, rights, ["_signature", *on])
+    return candidates.where(is_similar(left_name, right_name, minimum)).drop("_signature").distinct()
 
 
 def closest_join(
     left: DataFrame, right: DataFrame, left_name: str, right_name: str, on: Sequence[str], count: int
 ) -> DataFrame:
-    """Pairs that include, for each right row, the ``count`` left rows of its block with the most similar name.
+    """Pairs that include, for each distinct right row, the ``count`` left rows of its block with the closest name.
 
-    Ties go to the smallest left row. With no minimum to prune by, each name has to meet its whole block; it
-    does so a bundle at a time and keeps the bundle's best, so that the pairs never become rows.
+    With no minimum to prune by, each name has to be compared with its whole block. It first meets a few of the
+    block's rows, which sets a bar that its closest are sure to reach, and only pairs that reach it become rows.
     """
-    on = list(on)
-    others = [name for name in left.columns if name not in on]
-    sizes = left.groupBy(*on).agg(F.ceil(F.count("*") / _BUNDLE_ROWS).alias("_bundles"))
-    bundles = (
-        salted_join(left, sizes, on)
-        .groupBy(*on, F.pmod(F.xxhash64(*others), "_bundles"))
-        .agg(F.sort_array(F.collect_list(F.struct(*others))).alias("_bundle"))
-        .select(*on, "_bundle")
-    )
-
-    def ranked(row: Column) -> Column:
-        return F.struct(-F.coalesce(name_similarity(row[left_name], right_name), F.lit(-1.0)), row.alias("row"))
-
-    best = F.slice(F.sort_array(F.transform("_bundle", ranked)), 1, count)
-    return block_join(materialize(bundles), right, on).select(*right.columns, F.inline(best["row"]))
-
-
-def _signatures(rows: DataFrame, name: str, minimum: float, on: Sequence[str], side: int) -> DataFrame:
-    """Each distinct name with the ``_signature`` of each of its segments, and of each piece of it that may be a
-    segment of a name on the other side that is no shorter.
+    similarity = F.coalesce(name_similarity(left_name, right_name), F.lit(-1.0))
+    few = top_per_group(left, on, [F.xxhash64(*left.columns)], max(count, TILE_ROWS.of(left) // 2)).drop("position")
+    bar = F.array_min(F.slice(F.sort_array(F.collect_list(similarity), asc=False), 1, count))
+    bars = materialize(block_join(right, few, on).groupBy(*right.columns).agg(bar.alias("_bar")))
+    return block_join(left, bars, on).where(similarity >= F.col("_bar")).drop("_bar")
+
+
+def _signatures(rows: DataFrame, name: str, minimum: float, on: Sequence[str], is_left: bool) -> DataFrame:
+    """Each distinct name once for each of its cuts. Two similar names are sure to share a ``_signature``."""
+    longest = _LONGEST_SEGMENTED if minimum >= _LOWEST_SEGMENTED else 0
+    columns = "_length int, _label string, _start int, _width int"
+    cuts = literal_rows(rows.sparkSession, list(_cuts(longest, minimum, is_left)), columns)
+    names = rows.selectExpr(*on, name).dropna().distinct().repartition(SHUFFLE_PARTITIONS.of(rows))
+    pieces = names.join(F.broadcast(cuts), F.expr(f"least(length({name}), {longest + 1}) = _length"))
+    return pieces.selectExpr(*on, name, f"xxhash64(_label, substring({name}, _start + 1, _width)) AS _signature")
+
+
+def _cuts(longest: int, minimum: float, is_left: bool) -> Iterator[tuple[int, str, int, int]]:
+    """Per length of a name the label, start and width of its segments, and of each piece of it that may be a
+    segment of a longer name on the other side. Of two equally long names the left counts as the longer.
     """
-    names = rows.selectExpr(*on, name).dropna().distinct()
-    return names.withColumn("_signature", _signature_rows(name, minimum, side))
-
-
-@built_once
-def _signature_rows(name: str, minimum: float, side: int) -> Column:
-    length = F.length(name)
-
-    def cut_as(longer: Column, longer_side: int) -> Column:
+    own, other = ("left", "right") if is_left else ("right", "left")
+    for longer in range(1, longest + 1):
         edits = edit_budget(longer, minimum)
-
-        def of_segment(segment: Column) -> Column:
-            start = F.floor(segment * longer / (edits + 1)).cast("int")
-            width = F.floor((segment + 1) * longer / (edits + 1)).cast("int") - start
-
-            def signature(place: Column) -> Column:
-                return F.xxhash64(F.lit(longer_side), longer, segment, F.substring(name, place + 1, width))
-
-            if longer_side == side:
-                return F.array(signature(start))
-            # At most `segment` edits lie before the first intact segment, and the rest of the budget after it.
-            from_end = start - (longer - length)
-            earliest = F.greatest(F.lit(0), start - segment, from_end - (edits - segment))
-            latest = F.least(length - width, start + segment, from_end + (edits - segment))
-            return _only_if(earliest <= latest, F.transform(F.sequence(earliest, latest), signature))
-
-        return _only_if(longer - length <= edits, F.flatten(F.transform(F.sequence(F.lit(0), edits), of_segment)))
-
-    pieces = F.transform(F.sequence(length, F.lit(_LONGEST_SEGMENTED)), lambda longer: cut_as(longer, 1 - side))
-    segmented = _only_if(length.between(1, _LONGEST_SEGMENTED), F.concat(cut_as(length, side), F.flatten(pieces)))
-    shortest_uncut = F.lit(_LONGEST_SEGMENTED + 1)
-    uncut = _only_if(length >= shortest_uncut - edit_budget(shortest_uncut, minimum), F.expr("array(0L)"))
-    return F.explode(F.concat(segmented, uncut))
-
-
-def _only_if(condition: Column, items: Column) -> Column:
-    return F.when(condition, items).otherwise(F.array())
+        for segment in range(edits + 1):
+            start = segment * longer // (edits + 1)
+            width = (segment + 1) * longer // (edits + 1) - start
+            yield longer, f"{own} {longer} {segment}", start, width
+            for missing in range(1 if is_left else 0, edits + 1):
+                # At most `segment` edits lie before the first intact segment, and the rest of the budget after it.
+                earliest = max(0, start - segment, start - missing - (edits - segment))
+                latest = min(longer - missing - width, start + segment, start - missing + (edits - segment))
+                for place in range(earliest, latest + 1):
+                    yield longer - missing, f"{other} {longer} {segment}", place, width
+    for missing in range(edit_budget(longest + 1, minimum) + 1):
+        yield longest + 1 - missing, "uncut", 0, 0

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from trustlake.functions.dates import DAY_FIRST, ISO, has_shape, parse_date, utc_day
 from trustlake.functions.text import trimmed
 from trustlake.layers.feeds import Feed
-from trustlake.layers.silver import versions
+from trustlake.layers.silver import cleaned, identified
+from trustlake.operators.joins import salted_join
+from trustlake.sources.scratch import materialize
 
 # 2^14 buckets put the standard error of a distinct count at 0.8%.
 DISTINCT_SKETCH_BITS = 14
@@ -21,15 +23,14 @@ def duplicate_ids(feed: Feed, raw: DataFrame) -> DataFrame:
 
     ``undecided`` marks those whose most recent rows disagree, where only the tie-break chose the survivor.
     """
-    rows = versions(feed, raw).withColumnRenamed(feed.key, "record_id")
+    # Nearly all ids come once. Finding the others by the id alone spares cleaning and sorting every row.
+    tagged = identified(feed, raw).withColumn("record_id", feed[feed.key].cleaned)
+    repeated = materialize(tagged.groupBy("record_id").count().where("count > 1").drop("count"))
     age = F.struct(*[F.coalesce(-F.unix_micros(name), F.lit(_NEVER)) for name in feed.recency])
-    # Nearly all ids come once. Finding the others by the id alone spares sorting every row by its content.
-    repeated = rows.groupBy("record_id").count().where("count > 1")
-    deliveries = rows.groupBy("record_id", *dict.fromkeys([*feed.content, *feed.recency])).count()
     contents = (
-        deliveries.join(repeated.select("record_id"), "record_id")
+        cleaned(feed, salted_join(tagged, repeated, ["record_id"]), F.col("record_id"))
         .groupBy("record_id", *feed.content)
-        .agg(F.sum("count").alias("copies"), F.max(F.struct(*feed.recency)).alias("recency"), F.min(age).alias("age"))
+        .agg(F.count("*").alias("copies"), F.max(F.struct(*feed.recency)).alias("recency"), F.min(age).alias("age"))
     )
 
     content = F.struct(*feed.content).alias("content")

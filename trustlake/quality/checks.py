@@ -36,7 +36,8 @@ def failures_with_evidence(feed: Feed, raw: DataFrame, parents: DataFrame | None
     # Raw rows that clean to the same version may differ in their text; the greatest is shown, column by column.
     best = [F.max(F.struct(*feed.version_order, sent[rule])).alias(f"for_{rule.name}") for rule in rules]
     texts = [f"for_{rule.name}.{sent[rule]}" for rule in rules[1:]]
-    survivors = rows.groupBy(F.xxhash64(feed.key), feed.key).agg(*best).select(feed.key, f"for_{rules[0].name}.*", *texts)
+    latest = rows.groupBy(F.xxhash64(feed.key), feed.key).agg(*best)
+    survivors = latest.select(feed.key, f"for_{rules[0].name}.*", *texts)
 
     def failure(rule: Rule) -> Column:
         return F.when(~rule.holds, F.struct(F.lit(rule.name).alias("rule"), F.col(sent[rule]).alias("raw_value")))

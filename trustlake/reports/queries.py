@@ -1,5 +1,6 @@
 """Spend reports over a folder of raw exports."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,10 +10,12 @@ from trustlake.plans.exports import AS_OF, Exports
 from trustlake.reports import people, spend
 
 
-def spend_dashboard(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Monthly spend by channel with each customer's name, state and age band."""
+def spend_dashboard(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, states: Sequence[str] = (), age_bands: Sequence[str] = ()
+) -> DataFrame:
+    """Monthly spend by channel with each customer's name, state and age band; by default without a filter."""
     exports = Exports(spark, data_dir)
-    return spend.dashboard(exports.fact, customer_dimension(exports.customers, as_of))
+    return spend.dashboard(exports.fact, customer_dimension(exports.customers, as_of), states, age_bands)
 
 
 def spend_by_state(spark: SparkSession, data_dir: str) -> DataFrame:

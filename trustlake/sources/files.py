@@ -23,6 +23,9 @@ CSV_DIALECT = {
     "enforceSchema": "false",
 }
 
+# By default a stream passes over files that are a week older than the newest, such as a backlog copied in late.
+_ANY_AGE = {"maxFileAge": "36500d"}
+
 
 @built_once
 def file_name() -> Column:
@@ -38,8 +41,8 @@ def read_csv(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 def watch_csv(spark: SparkSession, pattern: str, header: Sequence[str], files_per_batch: int = 1000) -> DataFrame:
     """Like ``read_csv``, as a stream of the files that land under a folder or pattern."""
     schema = StructType([StructField(name, StringType()) for name in header])
-    reader = spark.readStream.options(**CSV_DIALECT, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
-    return _with_load_lineage(reader.csv(pattern, schema))
+    reader = spark.readStream.options(**CSV_DIALECT, **_ANY_AGE, maxFilesPerTrigger=files_per_batch)
+    return _with_load_lineage(reader.csv(pattern, schema, recursiveFileLookup=True))
 
 
 def _with_load_lineage(rows: DataFrame) -> DataFrame:
@@ -48,7 +51,7 @@ def _with_load_lineage(rows: DataFrame) -> DataFrame:
 
 def watch_lines(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
     """A stream of the lines of the files that land in a folder. Pass each batch to ``number_lines``."""
-    reader = spark.readStream.options(lineSep="\n", maxFilesPerTrigger=files_per_batch)
+    reader = spark.readStream.options(**_ANY_AGE, lineSep="\n", maxFilesPerTrigger=files_per_batch)
     return reader.text(folder).select(
         file_name().alias("file_name"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
