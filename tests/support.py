@@ -1,25 +1,47 @@
 """Comparing results regardless of row order and of the engine that produced them."""
 
 from collections import Counter
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from trustlake.operators.groups import literal_rows
 
 
 def records(rows: DataFrame) -> list[dict]:
     return rows.toArrow().to_pylist()
 
 
+def tuples(rows: DataFrame) -> list[tuple]:
+    return [tuple(row.values()) for row in records(rows)]
+
+
+def evaluate(spark: SparkSession, function: Callable[..., Column], inputs: Sequence) -> dict:
+    """The function's value for each input, which is one text or a tuple of them."""
+    rows = [given if isinstance(given, tuple) else (given,) for given in inputs]
+    names = [f"text_{place}" for place in range(len(rows[0]))]
+    table = literal_rows(spark, rows, ", ".join(f"{name} string" for name in names))
+    # The shuffle keeps the optimizer from working the values out itself, in place of the generated code.
+    results = tuples(table.repartition(1).select(*names, function(*map(F.col, names)).alias("result")))
+    return {row[0] if len(names) == 1 else row[:-1]: row[-1] for row in results}
+
+
 def run_sql(sql: str, folder: str) -> list[dict]:
     """The result of DuckDB's SQL over a folder of Parquet tables."""
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"threads": 2}) as connection:
         for table in Path(folder).glob("*.parquet"):
-            connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
+            if table.stem in sql:
+                connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         result = connection.sql(sql)
-        return [dict(zip(result.columns, row)) for row in result.fetchall()]
+        columns = result.columns
+        return [dict(zip(columns, row)) for row in result.fetchall()]
 
 
 def _comparable(value):
@@ -45,13 +67,14 @@ def assert_same_rows(actual, expected) -> None:
 
 
 @contextmanager
-def settings(spark: SparkSession, values: dict[str, object]):
-    """Run with other settings, and restore the session afterwards."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, str(value))
+def started_together(request: pytest.FixtureRequest, run: Callable) -> Iterator[dict[Callable, Future]]:
+    """Start ``run`` on the ``job`` of every selected test that uses the requesting fixture.
+
+    On small tables a job is mostly planning, which takes one core, so running a few side by side saves minutes.
+    """
+    jobs = [test.callspec.params["job"] for test in request.session.items if request.fixturename in test.fixturenames]
+    pool = ThreadPoolExecutor(6)
     try:
-        yield
+        yield {job: pool.submit(run, job) for job in jobs}
     finally:
-        for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+        pool.shutdown(cancel_futures=True)

@@ -56,13 +56,18 @@ class Parent:
 
 @dataclass(frozen=True)
 class Feed:
-    """One kind of export. Its first field is the id, and ``recency`` says which version of an id is newer."""
+    """One kind of export. Its first field is the id, and ``recency`` says which version of an id is newer.
+
+    ``line_end`` is what ends a record in all its files. If it isn't stated it is detected file by file, at the
+    price that in a CRLF file a CRLF inside a quoted value is read as a line feed.
+    """
 
     name: str
     fields: tuple[Field, ...]
     recency: tuple[str, ...] = ("ingested_at",)
     flags: tuple[Rule, ...] = ()
     parent: Parent | None = None
+    line_end: str | None = None
 
     def __getitem__(self, name: str) -> Field:
         return {field.name: field for field in self.fields}[name]

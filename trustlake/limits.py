@@ -27,7 +27,7 @@ DIRECT_PAIRS = Limit("spark.trustlake.directPairs", 5_000_000)
 # Rows of one key, or of one graph, that a single task may be given.
 TASK_ROWS = Limit("spark.trustlake.taskRows", 100_000)
 
-# Measured size up to which a set of keys is broadcast to filter a large table in place.
+# Measured size up to which a set of keys is broadcast, to filter or mark a large table in place.
 BROADCAST_BYTES = Limit("spark.trustlake.broadcastKeyBytes", 64 * 1024 * 1024)
 
 SHUFFLE_PARTITIONS = Limit("spark.sql.shuffle.partitions", 200)

@@ -1,17 +1,23 @@
-"""Many-to-many joins. A block is the rows of both sides that share a key; its pairs grow with its square."""
+"""Many-to-many joins. A block is the rows of both sides that share a key; its pairs grow with its square.
+
+Key columns have the same names and types on both sides.
+"""
 
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trustlake.limits import DIRECT_PAIRS, SHUFFLE_PARTITIONS, TILE_ROWS, fits_broadcast
+from trustlake.limits import BROADCAST_BYTES, DIRECT_PAIRS, SHUFFLE_PARTITIONS, TILE_ROWS, fits_broadcast
 from trustlake.operators.joins import salted_join
-from trustlake.sources.scratch import materialize, materialize_counted
+from trustlake.sources.scratch import materialize_counted
 
 # Room for a stored record to have been exploded into one row for each of its keys.
 _KEYS_PER_ROW = 5
 
+# A block's hash and two counts, as a row of Spark's.
+_BYTES_PER_BLOCK = 32
+
 
 def block_sizes(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """``left_rows`` and ``right_rows`` for every key that either side holds."""
@@ -33,31 +39,16 @@ def block_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFram
     if fits_broadcast(left, growth=_KEYS_PER_ROW):
         return F.broadcast(left).join(right.repartition(tasks), keys)
 
-    sizes = block_sizes(left, right, on).dropna()
-    large, any_large = materialize_counted(sizes.where(f"greatest(left_rows, right_rows) > {TILE_ROWS.of(left)}"))
-    if any_large:
-        left = _placed_on_grid(left, large, on, own="left", other="right")
-        right = _placed_on_grid(right, large, on, own="right", other="left")
+    large, count = materialize_counted(_blocks_over_a_tile(left, right, on, side="greatest"))
+    if count:
+        left = _placed_on_grid(_join_blocks(left, on, large, count, "left"), own="left", other="right")
+        right = _placed_on_grid(_join_blocks(right, on, large, count, "left"), own="right", other="left")
         keys += ["_left_tile", "_right_tile"]
     # Spark would size the tasks, and choose a broadcast, by the input. Here it is the output that is large.
     pairs = left.repartition(tasks, *keys).join(right.repartition(tasks, *keys).hint("merge"), keys)
     return pairs.drop("_left_tile", "_right_tile")
 
 
-def _placed_on_grid(rows: DataFrame, large: DataFrame, on: Sequence[str], own: str, other: str) -> DataFrame:
-    """The place is a hash of the row, so a task that is run again sends it to the same tiles."""
-    tiles = {side: F.expr(f"ifnull(ceil({side}_rows / {TILE_ROWS.of(rows)}), 1)") for side in (own, other)}
-    return (
-        salted_join(rows, large, on, "left")
-        .where(tiles[other] > 0)
-        .select(
-            *rows.columns,
-            F.pmod(F.xxhash64(*rows.columns), tiles[own]).alias(f"_{own}_tile"),
-            F.explode(F.sequence(F.lit(0), tiles[other] - 1)).alias(f"_{other}_tile"),
-        )
-    )
-
-
 def pruned_block_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], prune: Callable[[DataFrame, DataFrame], DataFrame]
 ) -> DataFrame:
@@ -66,12 +57,38 @@ def pruned_block_join(
     A block with a small side costs a bounded number of pairs per row, and is joined whole. The rows of crowded
     blocks, which are large on both sides, go to ``prune``, which returns those of their pairs that can matter.
     """
-    crowded = block_sizes(left, right, on).dropna().where(f"least(left_rows, right_rows) > {TILE_ROWS.of(left)}")
+    crowded = _blocks_over_a_tile(left, right, on, side="least")
     if crowded.selectExpr("ifnull(sum(double(left_rows) * right_rows), 0)").first()[0] <= DIRECT_PAIRS.of(left):
         return block_join(left, right, on)
-    crowded = materialize(crowded.select(*on))
-    outside, inside = ([salted_join(side, crowded, on, how) for side in (left, right)] for how in ("anti", "semi"))
-    return block_join(*outside, on).unionByName(prune(*inside))
+    crowded, count = materialize_counted(crowded)
+    ordinary = block_join(*[_join_blocks(side, on, crowded, count, "anti") for side in (left, right)], on)
+    return ordinary.unionByName(prune(*[_join_blocks(side, on, crowded, count, "semi") for side in (left, right)]))
+
+
+def _blocks_over_a_tile(left: DataFrame, right: DataFrame, on: Sequence[str], side: str) -> DataFrame:
+    """The sizes of the blocks whose 'least' or 'greatest' side is larger than a tile.
+
+    A block goes by the hash of its key. Two with one hash are treated alike on both sides, which does no harm.
+    """
+    hashed = [rows.dropna(subset=list(on)).select(F.xxhash64(*on).alias("_block")) for rows in (left, right)]
+    return block_sizes(*hashed, ["_block"]).where(f"{side}(left_rows, right_rows) > {TILE_ROWS.of(left)}")
+
+
+def _join_blocks(rows: DataFrame, on: Sequence[str], blocks: DataFrame, count: int, how: str) -> DataFrame:
+    hashed = rows.withColumn("_block", F.xxhash64(*on))
+    if count * _BYTES_PER_BLOCK <= BROADCAST_BYTES.of(rows):
+        return hashed.join(F.broadcast(blocks), "_block", how).drop("_block")
+    return salted_join(hashed, blocks, ["_block"], how).drop("_block")
+
+
+def _placed_on_grid(rows: DataFrame, own: str, other: str) -> DataFrame:
+    """The place is a hash of the row, so a task that is run again sends it to the same tiles."""
+    tiles = {side: f"ifnull(ceil({side}_rows / {TILE_ROWS.of(rows)}), 1)" for side in (own, other)}
+    return rows.where(f"{tiles[own]} * {tiles[other]} > 0").selectExpr(
+        "* EXCEPT (left_rows, right_rows)",
+        f"pmod(xxhash64(*), {tiles[own]}) AS _{own}_tile",
+        f"explode(sequence(0, {tiles[other]} - 1)) AS _{other}_tile",
+    )
 
 
 def overlap_join(left: DataFrame, right: DataFrame, left_keys: str, right_keys: str) -> DataFrame:

@@ -26,11 +26,11 @@ def salted_join(
 
     salts = f"least(ceil(count(*) / {TASK_ROWS.of(rows)}), {4 * SHUFFLE_PARTITIONS.of(rows)}) AS _salts"
     key = F.xxhash64(*on)
-    hot = counted.groupBy(key.alias("_key")).agg(F.expr(salts)).where("_salts > 1")
-    hot = F.broadcast(hot.orderBy(F.desc("_salts"), "_key").limit(_MOST_SALTED_KEYS))
+    hot = counted.groupBy(key.alias("_hot_key")).agg(F.expr(salts)).where("_salts > 1")
+    hot = F.broadcast(hot.orderBy(F.desc("_salts"), "_hot_key").limit(_MOST_SALTED_KEYS))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        return side.join(hot, key == F.col("_key"), "left").withColumn("_salt", salt).drop("_key", "_salts")
+        return side.join(hot, key == F.col("_hot_key"), "left").withColumn("_salt", salt).drop("_hot_key", "_salts")
 
     # The task's number tells exact copies apart. Unlike a random salt, it is the same when the task is run again.
     one_salt = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), F.expr("ifnull(_salts, 1)"))

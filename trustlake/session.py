@@ -17,6 +17,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording a Python stack for every column expression dominates the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs share most of their generated code, and a stream repeats all of it with each batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

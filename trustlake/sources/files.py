@@ -8,7 +8,6 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from trustlake.functions.reuse import built_once
 from trustlake.operators.joins import salted_join
-from trustlake.sources.filesystem import literal_pattern
 from trustlake.sources.scratch import materialize
 
 # RFC 4180: a quote inside a value is doubled, and a quoted value may span lines. Spark can't split such
@@ -24,7 +23,7 @@ CSV_DIALECT = {
 }
 
 # By default a stream passes over files that are a week older than the newest, such as a backlog copied in late.
-_ANY_AGE = {"maxFileAge": "36500d"}
+_WATCHING = {"maxFileAge": "36500d", "maxFilesPerTrigger": "1000"}
 
 
 @built_once
@@ -33,15 +32,17 @@ def file_name() -> Column:
     return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
 
 
-def read_csv(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+def read_csv(spark: SparkSession, patterns: Sequence[str], line_end: str | None = None) -> DataFrame:
     """The columns that the files' header names, as text, with ``file_name`` and ``loaded_at`` added."""
-    return _with_load_lineage(spark.read.options(**CSV_DIALECT).csv([literal_pattern(path) for path in paths]))
+    # The header is read as a single line: in multi-line mode Spark trips over brackets in a file's name.
+    header = spark.read.csv(list(patterns), header=True, escape=CSV_DIALECT["escape"]).schema
+    return _with_load_lineage(spark.read.options(**CSV_DIALECT).csv(list(patterns), header, lineSep=line_end))
 
 
-def watch_csv(spark: SparkSession, pattern: str, header: Sequence[str], files_per_batch: int = 1000) -> DataFrame:
+def watch_csv(spark: SparkSession, pattern: str, header: Sequence[str], line_end: str | None = None) -> DataFrame:
     """Like ``read_csv``, as a stream of the files that land under a folder or pattern."""
     schema = StructType([StructField(name, StringType()) for name in header])
-    reader = spark.readStream.options(**CSV_DIALECT, **_ANY_AGE, maxFilesPerTrigger=files_per_batch)
+    reader = spark.readStream.options(**CSV_DIALECT, **_WATCHING, **({"lineSep": line_end} if line_end else {}))
     return _with_load_lineage(reader.csv(pattern, schema, recursiveFileLookup=True))
 
 
@@ -49,9 +50,9 @@ def _with_load_lineage(rows: DataFrame) -> DataFrame:
     return rows.select("*", file_name().alias("file_name"), F.now().alias("loaded_at"))
 
 
-def watch_lines(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
+def watch_lines(spark: SparkSession, folder: str) -> DataFrame:
     """A stream of the lines of the files that land in a folder. Pass each batch to ``number_lines``."""
-    reader = spark.readStream.options(**_ANY_AGE, lineSep="\n", maxFilesPerTrigger=files_per_batch)
+    reader = spark.readStream.options(**_WATCHING, lineSep="\n")
     return reader.text(folder).select(
         file_name().alias("file_name"),
         F.col("_metadata.file_modification_time").alias("landed_at"),

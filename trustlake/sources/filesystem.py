@@ -11,10 +11,18 @@ def hadoop_path(spark: SparkSession, path: str):
     return handle.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), handle
 
 
+def _matches(spark: SparkSession, pattern: str):
+    system, handle = hadoop_path(spark, pattern)
+    return system.globStatus(handle) or ()
+
+
+def matches_any(spark: SparkSession, pattern: str) -> bool:
+    return len(_matches(spark, pattern)) > 0
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that match a pattern, in order."""
-    system, handle = hadoop_path(spark, pattern)
-    return sorted(status.getPath().toString() for status in system.globStatus(handle) or ())
+    return sorted(status.getPath().toString() for status in _matches(spark, pattern))
 
 
 def literal_pattern(path: str) -> str:
