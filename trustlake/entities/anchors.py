@@ -26,16 +26,14 @@ def resolve(persons: DataFrame, chosen: DataFrame, *carry: str) -> DataFrame:
     Contacts also get the pair's ``crm_id`` and its columns in ``carry``. A lone contact whose id a customer
     uses too is marked in its entity id, so that equal ids alone never merge two people.
     """
-    customers = persons.where(CRM.owns_record)
-    taken = customers.select("source_id", F.lit("case-").alias("mark"))
-    contacts = (
-        persons.where(CASE.owns_record)
-        .join(chosen.select(F.col("case_id").alias("source_id"), "crm_id", *carry), "source_id", "left")
-        .join(taken, "source_id", "left")
-        .withColumn("anchor", F.coalesce("crm_id", F.concat_ws("", "mark", "source_id")))
-    )
-    records = contacts.unionByName(customers.withColumn("anchor", F.col("source_id")), allowMissingColumns=True)
-    return records.select(entity_id("anchor").alias("entity_id"), *persons.columns, "crm_id", *carry)
+    # With the source as a constant, Spark leaves out all matching for a reader that wants only the customers.
+    customers, contacts = (persons.where(s.owns_record).withColumn("source", F.lit(s.tag)) for s in (CRM, CASE))
+    pairs = chosen.selectExpr("case_id AS source_id", "crm_id", *carry)
+    taken = customers.selectExpr("source_id", "'case-' AS mark")
+    contacts = contacts.join(pairs, "source_id", "left").join(taken, "source_id", "left")
+    anchor = F.expr("ifnull(crm_id, concat_ws('', mark, source_id))")
+    records = contacts.unionByName(customers, allowMissingColumns=True).withColumn("entity_id", entity_id(anchor))
+    return records.selectExpr("entity_id", *persons.columns, "crm_id", *carry)
 
 
 def translate_ids(rows: DataFrame, xref: DataFrame) -> DataFrame:

@@ -68,6 +68,11 @@ def duplicate_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.surplus_accounts(Exports(spark, data_dir).graph.entities)
 
 
+def source_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many distinct people the systems hold, and which of the systems know them."""
+    return audits.system_overlap(Exports(spark, data_dir).graph.entities)
+
+
 def cluster_conflicts(spark: SparkSession, data_dir: str, most_records: int = 10) -> DataFrame:
     """Entities that probably merge different people: too large, or holding several birthdays."""
     return audits.suspicious_entities(Exports(spark, data_dir).graph, most_records)

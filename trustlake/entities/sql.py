@@ -129,6 +129,12 @@ SELECT source_id AS customer_id, min(source_id) OVER person AS main_customer_id,
 FROM connected WHERE source = 'CRM' WINDOW person AS (PARTITION BY entity_id) QUALIFY customer_id != main_customer_id
 """)
 
+SYSTEM_OVERLAP = _with_graph("""
+SELECT sources, count(*) AS people, sum(record_count)::BIGINT AS records
+FROM (SELECT entity_id, record_count, list_sort(list_distinct(list(source))) AS sources FROM connected GROUP BY ALL)
+GROUP BY sources
+""")
+
 SUSPICIOUS_ENTITIES = _with_graph("""
 SELECT entity_id, record_count, count(DISTINCT dob) AS dob_count, count(DISTINCT nullif(name_std, '')) AS name_count,
        count(left_key) AS link_count, link_count / (record_count * (record_count - 1) / 2) AS density

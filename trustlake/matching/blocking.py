@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from trustlake.functions.names import sound_codes
 from trustlake.functions.reuse import built_once
-from trustlake.matching.persons import PAIR, RECORD, sides
+from trustlake.matching.persons import EVIDENCE, PAIR, RECORD, sides
 from trustlake.operators.blocks import block_join, block_sizes, overlap_join
 from trustlake.operators.joins import salted_join
 from trustlake.sources.scratch import materialize
@@ -97,13 +97,14 @@ def pairs_in_blocks(persons: DataFrame, blocks: DataFrame) -> DataFrame:
 def compound_candidates(persons: DataFrame, combinations: Sequence[Sequence[str]] = COMPOUND_KEYS) -> DataFrame:
     """The pairs that share different keys of all the kinds in one of the ``combinations``, once."""
     keys = F.concat(*[_combined_keys(kinds) for kinds in combinations])
-    keyed = materialize(persons.withColumn("key", F.explode(keys)).drop("raw_name", "state"))
+    single = persons.withColumns({f"{kind}_keys": tagged_keys((kind,)) for kinds in combinations for kind in kinds})
+    keyed = materialize(single.select(*RECORD, *EVIDENCE, F.explode(keys).alias("key")))
     return block_join(*sides(keyed, on=["key"]), ["key"]).drop("key").distinct()
 
 
 @built_once
 def _combined_keys(kinds: Sequence[str]) -> Column:
-    """Every way to choose different keys of the given kinds, each as one text."""
+    """Every way to choose different keys of the given kinds from the columns ``<kind>_keys``, each as one text."""
 
     def extended(chosen: Column, keys: Column, ascending: bool) -> Column:
         def choices(so_far: Column) -> Column:
@@ -115,5 +116,5 @@ def _combined_keys(kinds: Sequence[str]) -> Column:
     chosen = F.array(F.array().cast("array<string>"))
     for kind, count in Counter(kinds).items():
         for taken in range(count):
-            chosen = extended(chosen, tagged_keys((kind,)), ascending=taken > 0)
+            chosen = extended(chosen, F.col(f"{kind}_keys"), ascending=taken > 0)
     return F.transform(chosen, lambda keys: F.array_join(keys, " "))

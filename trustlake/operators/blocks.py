@@ -18,6 +18,10 @@ _KEYS_PER_ROW = 5
 # A block's hash and two counts, as a row of Spark's.
 _BYTES_PER_BLOCK = 32
 
+# A tiled join gets more tasks than the session's shuffle partitions if its pairs call for them.
+_PAIRS_PER_TASK = 20_000_000
+_MOST_TASKS = 200_000
+
 
 def block_sizes(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """``left_rows`` and ``right_rows`` for every key that either side holds."""
@@ -44,6 +48,7 @@ def block_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFram
         left = _placed_on_grid(_join_blocks(left, on, large, count, "left"), own="left", other="right")
         right = _placed_on_grid(_join_blocks(right, on, large, count, "left"), own="right", other="left")
         keys += ["_left_tile", "_right_tile"]
+        tasks = max(tasks, min(int(_pairs_in(large) / _PAIRS_PER_TASK), _MOST_TASKS))
     # Spark would size the tasks, and choose a broadcast, by the input. Here it is the output that is large.
     pairs = left.repartition(tasks, *keys).join(right.repartition(tasks, *keys).hint("merge"), keys)
     return pairs.drop("_left_tile", "_right_tile")
@@ -58,7 +63,7 @@ def pruned_block_join(
     blocks, which are large on both sides, go to ``prune``, which returns those of their pairs that can matter.
     """
     crowded = _blocks_over_a_tile(left, right, on, side="least")
-    if crowded.selectExpr("ifnull(sum(double(left_rows) * right_rows), 0)").first()[0] <= DIRECT_PAIRS.of(left):
+    if _pairs_in(crowded) <= DIRECT_PAIRS.of(left):
         return block_join(left, right, on)
     crowded, count = materialize_counted(crowded)
     ordinary = block_join(*[_join_blocks(side, on, crowded, count, "anti") for side in (left, right)], on)
@@ -71,7 +76,12 @@ def _blocks_over_a_tile(left: DataFrame, right: DataFrame, on: Sequence[str], si
     A block goes by the hash of its key. Two with one hash are treated alike on both sides, which does no harm.
     """
     hashed = [rows.dropna(subset=list(on)).select(F.xxhash64(*on).alias("_block")) for rows in (left, right)]
-    return block_sizes(*hashed, ["_block"]).where(f"{side}(left_rows, right_rows) > {TILE_ROWS.of(left)}")
+    sizes = block_sizes(*hashed, ["_block"]).toDF("_block", "_left_rows", "_right_rows")
+    return sizes.where(f"{side}(_left_rows, _right_rows) > {TILE_ROWS.of(left)}")
+
+
+def _pairs_in(blocks: DataFrame) -> float:
+    return blocks.selectExpr("ifnull(sum(double(_left_rows) * _right_rows), 0)").first()[0]
 
 
 def _join_blocks(rows: DataFrame, on: Sequence[str], blocks: DataFrame, count: int, how: str) -> DataFrame:
@@ -83,9 +93,9 @@ def _join_blocks(rows: DataFrame, on: Sequence[str], blocks: DataFrame, count: i
 
 def _placed_on_grid(rows: DataFrame, own: str, other: str) -> DataFrame:
     """The place is a hash of the row, so a task that is run again sends it to the same tiles."""
-    tiles = {side: f"ifnull(ceil({side}_rows / {TILE_ROWS.of(rows)}), 1)" for side in (own, other)}
+    tiles = {side: f"ifnull(ceil(_{side}_rows / {TILE_ROWS.of(rows)}), 1)" for side in (own, other)}
     return rows.where(f"{tiles[own]} * {tiles[other]} > 0").selectExpr(
-        "* EXCEPT (left_rows, right_rows)",
+        "* EXCEPT (_left_rows, _right_rows)",
         f"pmod(xxhash64(*), {tiles[own]}) AS _{own}_tile",
         f"explode(sequence(0, {tiles[other]} - 1)) AS _{other}_tile",
     )

@@ -110,7 +110,7 @@ class Exports:
     @cached_property
     def resolved(self) -> DataFrame:
         """Customers and contacts with the entity that their best match gives them."""
-        return materialize(resolve(self.persons, best_matches(self.persons)))
+        return resolve(self.persons, best_matches(self.persons))
 
     @cached_property
     def master(self) -> DataFrame:

@@ -92,6 +92,16 @@ def file_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.file_contributions(exports.raw(TRANSACTIONS), exports.transactions)
 
 
+def unknown_customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers to ask the CRM for: ids that only transactions know, and the spend withheld for them."""
+    return monitoring.unknown_customers(Exports(spark, data_dir).transactions)
+
+
+def late_spend_by_month(spark: SparkSession, data_dir: str, days_to_close: int = 7) -> DataFrame:
+    """How much of each month's spend was delivered over ``days_to_close`` after its end, so may restate a report."""
+    return monitoring.late_spend(Exports(spark, data_dir).transactions, days_to_close)
+
+
 def run_metrics(spark: SparkSession, data_dir: str, target: str | None = None, run: str | None = None) -> DataFrame:
     """Write the three silver tables and append to the metrics table, as ``run``, where every raw row went."""
     lake, exports = Lakehouse(spark, target), Exports(spark, data_dir)

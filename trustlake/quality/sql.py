@@ -10,6 +10,7 @@ from trustlake.layers.sql import (
     SILVER_CONTACTS,
     SILVER_CUSTOMERS,
     SILVER_TRANSACTIONS,
+    TRUSTED_TRANSACTIONS,
 )
 from trustlake.sqltext import money, ratio, real_date, trimmed, union, using, utc
 
@@ -133,6 +134,20 @@ FROM (SELECT source_file, {utc("max(ingested_at)")} AS loaded_at, count(*) AS de
 LEFT JOIN ({SILVER_TRANSACTIONS}) USING (source_file) GROUP BY ALL
 """
 
+UNKNOWN_CUSTOMERS = f"""
+SELECT customer_id, count(*) AS txn_count,
+       {money("sum(amount) FILTER (is_valid_amount AND txn_date IS NOT NULL)")} AS withheld_spend,
+       min(ingested_at) AS first_seen, max(ingested_at) AS last_seen
+FROM ({SILVER_TRANSACTIONS}) WHERE NOT has_known_customer AND customer_id IS NOT NULL GROUP BY customer_id
+"""
+
+LATE_SPEND = f"""
+SELECT txn_month, count(*) AS txn_count, {money("sum(amount)")} AS total_spend,
+       count(*) FILTER (delay > 7) AS late_txn_count, {money("sum(amount) FILTER (delay > 7)")} AS late_spend,
+       max(delay)::INT AS last_load_after_days
+FROM (SELECT *, ingested_at::DATE - last_day(txn_month) AS delay FROM ({TRUSTED_TRANSACTIONS})) GROUP BY txn_month
+"""
+
 
 def _row_accounting(feed: str, unflagged: str) -> str:
     key = _KEY[feed]

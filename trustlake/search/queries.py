@@ -43,4 +43,4 @@ def entity_search_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def entity_search_fuzzy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to three people for each name in the search log, tolerating typos and word order."""
     exports = Exports(spark, data_dir)
-    return suggest_entities(exports.resolved, exports.table("search_requests"))
+    return suggest_entities(materialize(exports.resolved), exports.table("search_requests"))
