@@ -22,6 +22,7 @@ DAYS_PER_YEAR = 365.25
 
 _DIGITS = {"yyyy": "[0-9]{4}", "MM": "[0-9]{2}", "dd": "[0-9]{2}"}
 _INSTANT = r"\A *((?!0000)\d{4}-\d\d-\d\d)(?:[ T](\d\d:\d\d)(:\d\d(?:\.\d+)?)?(Z|[+-]\d\d(?::?\d\d)?)?)? *\z"
+_TO_THE_SECOND = r"\A(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d+)?"
 _SECONDS_PER_DAY = 86_400
 
 
@@ -56,8 +57,10 @@ def parse_instant(text: Column) -> Column:
         return F.when(found != "", found).otherwise(default)
 
     complete = F.concat(part(1, ""), F.lit("T"), part(2, "00:00"), part(3, ":00"), part(4, "Z"))
+    # Nearly all values are complete, and need not be taken apart.
     return (
-        F.when(text.rlike(r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"), F.concat(text, F.lit("Z")))
+        F.when(text.rlike(_TO_THE_SECOND + r"\z"), F.concat(text, F.lit("Z")))
+        .when(text.rlike(_TO_THE_SECOND + r"(?:Z|[+-]\d\d:\d\d)\z"), text)
         .when(text.rlike(_INSTANT), complete)
         .try_cast("timestamp_ltz")
     )

@@ -1,12 +1,14 @@
 """The trusted layer: typed values, one row per id, and flags in place of deletions."""
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from trustlake.layers.feeds import LINEAGE, Feed
-from trustlake.operators.groups import latest_per_key
+from trustlake.operators.groups import latest_per_key, spread_if_small
 from trustlake.operators.joins import key_filter, salted_join
 from trustlake.session import concurrently
 from trustlake.sources.lakehouse import Lakehouse, Revision
+from trustlake.sources.scratch import materialize
 
 
 def cleaned(feed: Feed, raw: DataFrame, *keep: Column) -> DataFrame:
@@ -18,14 +20,20 @@ def identified(feed: Feed, raw: DataFrame) -> DataFrame:
     return raw.where(f"trim({feed[feed.key].raw}) != ''")
 
 
+def ids(feed: Feed, raw: DataFrame) -> DataFrame:
+    """The cleaned id of every raw row that has one."""
+    return identified(feed, raw).select(feed[feed.key].cleaned)
+
+
 def keyless(feed: Feed, raw: DataFrame) -> DataFrame:
     """The raw rows without an id. They can't be told from each other, so they are set aside and not merged."""
     return raw.where(f"(trim({feed[feed.key].raw}) != '') IS NOT TRUE").selectExpr(*feed.raw_columns, *LINEAGE)
 
 
-def versions(feed: Feed, raw: DataFrame) -> DataFrame:
-    """The cleaned rows that have an id, repeats and replaced versions included."""
-    return cleaned(feed, identified(feed, raw))
+def versions(feed: Feed, raw: DataFrame, *keep: Column) -> DataFrame:
+    """Like ``cleaned``, for the rows that have an id. Repeats and replaced versions are still among them."""
+    rows = spread_if_small(identified(feed, raw).withColumn("_id", feed[feed.key].cleaned), "_id")
+    return rows.select(F.col("_id").alias(feed.key), *[feed[name].cleaned for name in feed.content], *LINEAGE, *keep)
 
 
 def latest(feed: Feed, rows: DataFrame) -> DataFrame:
@@ -78,14 +86,14 @@ def upsert_silver(
     table = feed.silver_table
 
     def merge() -> Revision:
-        delivered = versions(feed, raw)
+        delivered, keys = versions(feed, raw), ids(feed, raw)
         if new_parents is not None and lake.exists(table, before=batch):
-            orphans = lake.read(table, before=batch).where(f"NOT {feed.parent.flag}")
-            adopted = key_filter(new_parents, [feed.parent.key])(orphans)
-            delivered = delivered.union(adopted.selectExpr(*delivered.columns))
+            orphans = lake.read(table, before=batch).where(f"NOT {feed.parent.flag}").selectExpr(*delivered.columns)
+            adopted = materialize(key_filter(new_parents, [feed.parent.key])(orphans))
+            delivered, keys = delivered.union(adopted), keys.union(adopted.select(feed.key))
         arrivals = with_flags(feed, latest(feed, delivered), parents, like=delivered)
         wins = is_newer(feed, *[rule.name for rule in feed.flags])
-        return lake.merge(table, batch, arrivals, when=wins, keys=delivered)
+        return lake.merge(table, batch, arrivals, when=wins, keys=keys)
 
     revision, _ = concurrently(lake.spark, merge, lambda: lake.append(feed.keyless_table, batch, keyless(feed, raw)))
     return revision

@@ -33,11 +33,14 @@ BROADCAST_BYTES = Limit("spark.trustlake.broadcastKeyBytes", 64 * 1024 * 1024)
 SHUFFLE_PARTITIONS = Limit("spark.sql.shuffle.partitions", 200)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's own figure for the rows' size, from the files behind them. It runs no job, and is huge if unknown."""
+    return int(rows._jdf.queryExecution().analyzed().stats().sizeInBytes())
+
+
 def fits_broadcast(rows: DataFrame, growth: int = 1) -> bool:
-    """Whether the rows are within ``spark.sql.autoBroadcastJoinThreshold``, by the size of the files behind them.
+    """Whether the rows pass the check against ``spark.sql.autoBroadcastJoinThreshold`` that Spark itself makes.
 
-    This is the check that Spark makes before it broadcasts, and it runs no job. Rows of unknown size never fit.
     Spark doesn't see that exploding multiplies rows, so the caller states that ``growth``.
     """
-    size = rows._jdf.queryExecution().analyzed().stats().sizeInBytes()
-    return int(size) * growth <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) * growth <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()

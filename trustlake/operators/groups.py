@@ -11,6 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from trustlake.limits import SHUFFLE_PARTITIONS, estimated_bytes, fits_broadcast
+
+# Compressed input that takes longer to clean than a task takes to start.
+_BYTES_WORTH_A_TASK = 256 * 1024
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
@@ -23,6 +28,15 @@ def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Dat
     return spark.createDataFrame(table, columns)
 
 
+def spread_if_small(rows: DataFrame, *by: str) -> DataFrame:
+    """Deal out, ahead of costly work on each row, an input so small that Spark would read it in a task or two.
+
+    Larger inputs are split by the scan, and are left as they are.
+    """
+    tasks = min(estimated_bytes(rows) // _BYTES_WORTH_A_TASK, SHUFFLE_PARTITIONS.of(rows))
+    return rows.repartition(tasks, *(by or rows.columns)) if tasks > 1 and fits_broadcast(rows) else rows
+
+
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One whole row per key: the greatest by ``order``, with nulls lowest.
 

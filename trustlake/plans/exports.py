@@ -15,7 +15,7 @@ from trustlake.entities.review import standing_verdicts
 from trustlake.functions.dates import utc_midnight
 from trustlake.layers.feeds import CONTACTS, CUSTOMERS, FEEDS, TRANSACTIONS, Feed
 from trustlake.layers.gold import monthly_spend, spend_entries
-from trustlake.layers.silver import identified, silver_rows
+from trustlake.layers.silver import ids, silver_rows
 from trustlake.learning.labels import labelled_comparisons
 from trustlake.matching.best import best_matches
 from trustlake.matching.persons import CASE, CRM, PORTAL, person_table, record_key
@@ -76,7 +76,7 @@ class Exports:
     @cached_property
     def customer_ids(self) -> DataFrame:
         """The ids of the silver customers, found without cleaning their other columns."""
-        return identified(CUSTOMERS, self.raw(CUSTOMERS)).select(CUSTOMERS[CUSTOMERS.key].cleaned).distinct()
+        return ids(CUSTOMERS, self.raw(CUSTOMERS)).distinct()
 
     @cached_property
     def transactions(self) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from trustlake import tables
 from trustlake.layers import feeds
 from trustlake.layers.feeds import CUSTOMERS, LINEAGE, TRANSACTIONS, Feed
-from trustlake.layers.silver import cleaned, identified, with_flags
+from trustlake.layers.silver import cleaned, versions, with_flags
+from trustlake.operators.groups import spread_if_small
 from trustlake.operators.rules import Rule, broken_rules, failure_counts
 from trustlake.session import concurrently
 from trustlake.sources.lakehouse import Lakehouse
@@ -32,7 +33,7 @@ def failures_with_evidence(feed: Feed, raw: DataFrame, parents: DataFrame | None
     The raw text rides along through the deduplication, so the raw rows are read once and never joined back.
     """
     sent = {rule: f"sent_{rule.column}" for rule in rules}
-    rows = cleaned(feed, identified(feed, raw), *[F.col(feed[rule.column].raw).alias(sent[rule]) for rule in rules])
+    rows = versions(feed, raw, *[F.col(feed[rule.column].raw).alias(sent[rule]) for rule in rules])
     # Raw rows that clean to the same version may differ in their text; the greatest is shown, column by column.
     best = [F.max(F.struct(*feed.version_order, sent[rule])).alias(f"for_{rule.name}") for rule in rules]
     texts = [f"for_{rule.name}.{sent[rule]}" for rule in rules[1:]]
@@ -49,7 +50,7 @@ def failures_with_evidence(feed: Feed, raw: DataFrame, parents: DataFrame | None
 
 def check_intake(raw: DataFrame, customers: DataFrame, rules: Sequence[Rule] = INTAKE_RULES) -> DataFrame:
     """Every raw transaction untouched, repeats included, with the names of the rules it fails in ``failed_rules``."""
-    rows = cleaned(TRANSACTIONS, raw, F.struct(*TRANSACTIONS.raw_columns).alias("sent"))
+    rows = cleaned(TRANSACTIONS, spread_if_small(raw), F.struct(*TRANSACTIONS.raw_columns).alias("sent"))
     failed = broken_rules({rule.name: rule for rule in rules}).alias("failed_rules")
     return with_flags(TRANSACTIONS, rows, customers).select("sent.*", *LINEAGE, failed)
 

@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,7 +47,7 @@ def rule_quarantine(
 def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that came more than once, and in which columns their versions disagree."""
     exports = Exports(spark, data_dir)
-    return union_all(audits.duplicate_ids(feed, exports.raw(feed)) for feed in FEEDS)
+    return union_all(concurrently(spark, *[partial(audits.duplicate_ids, feed, exports.raw(feed)) for feed in FEEDS]))
 
 
 def vocabulary_audit(spark: SparkSession, data_dir: str) -> DataFrame:

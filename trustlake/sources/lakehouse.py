@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from trustlake.limits import fits_broadcast
 from trustlake.operators.joins import key_filter
 from trustlake.sources.filesystem import glob, literal_pattern
 from trustlake.sources.scratch import scratch_folder
@@ -173,13 +172,13 @@ class Lakehouse:
         return base, [folder for folder in folders if folder.batch and start < folder.number < end]
 
     def _read(self, table: Table, base: str | None, batches: list[_Folder], keys: DataFrame | None = None) -> DataFrame:
-        """The current rows. Given ``keys``, a large table is cut down to those while it is scanned."""
+        """The current rows. Given ``keys``, the table is cut down to those while it is scanned."""
         select = self._current_rows_sql(table, base, batches)
         parts = {"base": self._scan(table, [base])} if base else {}
         if batches:
             paths = [folder.path for folder in batches]
             parts["batches"] = self._scan(table, paths, _batch="integer", _deleted="boolean")
-        if keys is not None and not all(map(fits_broadcast, parts.values())):
+        if keys is not None:
             only_wanted = key_filter(keys, table.key)
             parts = {name: only_wanted(rows) for name, rows in parts.items()}
         return self.spark.sql(select, **parts) if batches else parts["base"]

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trustlake import tables
 from trustlake.layers.feeds import CUSTOMERS, TRANSACTIONS
-from trustlake.layers.silver import is_newer, latest, versions
+from trustlake.layers.silver import ids, is_newer, latest, versions
 from trustlake.operators.joins import key_filter, salted_join
 from trustlake.session import concurrently
 from trustlake.sources.lakehouse import Lakehouse
@@ -36,9 +36,8 @@ def hold_orphans(lake: Lakehouse, raw: DataFrame, raw_customers: DataFrame, ever
 
 def _note_transactions(lake: Lakehouse, batch: str, raw: DataFrame) -> DataFrame:
     """Keep each transaction's latest version. Returns those that this batch changed."""
-    delivered = versions(TRANSACTIONS, raw)
-    arrivals = latest(TRANSACTIONS, delivered)
-    revision = lake.merge(tables.LATEST_TRANSACTIONS, batch, arrivals, when=is_newer(TRANSACTIONS), keys=delivered)
+    arrivals, keys = latest(TRANSACTIONS, versions(TRANSACTIONS, raw)), ids(TRANSACTIONS, raw)
+    revision = lake.merge(tables.LATEST_TRANSACTIONS, batch, arrivals, when=is_newer(TRANSACTIONS), keys=keys)
     return revision.changes.selectExpr(*_HELD, "ingested_at AS held_since", "stored IS NOT NULL AS seen_before")
 
 
