@@ -21,7 +21,6 @@ from trustlake.matching.sql import PERSONS, PERSONS_OF_THREE_SYSTEMS, SCORED_PAI
 from trustlake.plans.exports import Exports
 from trustlake.quality import queries as quality
 from trustlake.reports import queries as reports
-from trustlake.sources.lakehouse import Lakehouse
 
 
 def pair_of(row: dict) -> tuple[str, str]:

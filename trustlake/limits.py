@@ -18,7 +18,7 @@ class Limit:
         return int(rows.sparkSession.conf.get(self.setting, str(self.default)))
 
 
-# Rows per side that one task pairs up within a block. Larger blocks are cut into tiles of this size.
+# Rows per side beyond which a block counts as large. It is then cut into tiles of at least this size.
 TILE_ROWS = Limit("spark.trustlake.tileRows", 500)
 
 # Pairs in all crowded blocks together up to which comparing them is cheaper than pruning them.

@@ -4,6 +4,7 @@ Key columns have the same names and types on both sides.
 """
 
 from collections.abc import Callable, Sequence
+from math import isqrt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ _BYTES_PER_BLOCK = 32
 # A tiled join gets more tasks than the session's shuffle partitions if its pairs call for them.
 _PAIRS_PER_TASK = 20_000_000
 _MOST_TASKS = 200_000
+_TILES_PER_TASK = 32
 
 
 def block_sizes(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -45,10 +47,13 @@ def block_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFram
 
     large, count = materialize_counted(_blocks_over_a_tile(left, right, on, side="greatest"))
     if count:
-        left = _placed_on_grid(_join_blocks(left, on, large, count, "left"), own="left", other="right")
-        right = _placed_on_grid(_join_blocks(right, on, large, count, "left"), own="right", other="left")
+        pair_count = _pairs_in(large)
+        tasks = max(tasks, min(pair_count // _PAIRS_PER_TASK, _MOST_TASKS))
+        # A row is copied once per tile that it meets, so tiles are no smaller than an even load calls for.
+        tile = max(TILE_ROWS.of(left), isqrt(pair_count // (tasks * _TILES_PER_TASK)))
+        left = _placed_on_grid(_join_blocks(left, on, large, count, "left"), tile, own="left", other="right")
+        right = _placed_on_grid(_join_blocks(right, on, large, count, "left"), tile, own="right", other="left")
         keys += ["_left_tile", "_right_tile"]
-        tasks = max(tasks, min(int(_pairs_in(large) / _PAIRS_PER_TASK), _MOST_TASKS))
     # Spark would size the tasks, and choose a broadcast, by the input. Here it is the output that is large.
     pairs = left.repartition(tasks, *keys).join(right.repartition(tasks, *keys).hint("merge"), keys)
     return pairs.drop("_left_tile", "_right_tile")
@@ -80,8 +85,8 @@ def _blocks_over_a_tile(left: DataFrame, right: DataFrame, on: Sequence[str], si
     return sizes.where(f"{side}(_left_rows, _right_rows) > {TILE_ROWS.of(left)}")
 
 
-def _pairs_in(blocks: DataFrame) -> float:
-    return blocks.selectExpr("ifnull(sum(double(_left_rows) * _right_rows), 0)").first()[0]
+def _pairs_in(blocks: DataFrame) -> int:
+    return int(blocks.selectExpr("ifnull(sum(double(_left_rows) * _right_rows), 0)").first()[0])
 
 
 def _join_blocks(rows: DataFrame, on: Sequence[str], blocks: DataFrame, count: int, how: str) -> DataFrame:
@@ -91,9 +96,9 @@ def _join_blocks(rows: DataFrame, on: Sequence[str], blocks: DataFrame, count: i
     return salted_join(hashed, blocks, ["_block"], how).drop("_block")
 
 
-def _placed_on_grid(rows: DataFrame, own: str, other: str) -> DataFrame:
+def _placed_on_grid(rows: DataFrame, tile: int, own: str, other: str) -> DataFrame:
     """The place is a hash of the row, so a task that is run again sends it to the same tiles."""
-    tiles = {side: f"ifnull(ceil(_{side}_rows / {TILE_ROWS.of(rows)}), 1)" for side in (own, other)}
+    tiles = {side: f"ifnull(ceil(_{side}_rows / {tile}), 1)" for side in (own, other)}
     return rows.where(f"{tiles[own]} * {tiles[other]} > 0").selectExpr(
         "* EXCEPT (_left_rows, _right_rows)",
         f"pmod(xxhash64(*), {tiles[own]}) AS _{own}_tile",
