@@ -8,7 +8,7 @@ from typing import NamedTuple
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from trustlake.plans.exports import SCHEMAS
+from trustlake.exports import SCHEMAS
 
 FILLER_EMAIL, FILLER_DOB = "desk@office.example", "1900-01-01"
 

@@ -13,11 +13,11 @@ from tests.samples import at
 from tests.support import assert_same_rows, run_sql, started_together, tuples
 from trustlake import tables
 from trustlake.entities.sql import CROSS_REFERENCE
+from trustlake.exports import AS_OF, EXPORT_NAMES, Exports
 from trustlake.layers import sql as layers_sql
 from trustlake.layers.feeds import CONTACTS, CUSTOMERS, TRANSACTIONS, Feed
 from trustlake.layers.silver import keyless
 from trustlake.plans import increments
-from trustlake.plans.exports import AS_OF, EXPORT_NAMES, Exports
 from trustlake.quality.sql import QUARANTINED_TRANSACTIONS
 from trustlake.sources.lakehouse import Lakehouse, Table
 from trustlake.sources.scratch import materialize

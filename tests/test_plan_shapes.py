@@ -4,9 +4,9 @@ import re
 
 import pytest
 
+from trustlake.exports import Exports
 from trustlake.layers.gold import monthly_spend
 from trustlake.matching.scoring import audit_log
-from trustlake.plans.exports import Exports
 from trustlake.reports import queries as reports
 from trustlake.sources.scratch import materialize
 

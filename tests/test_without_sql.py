@@ -12,13 +12,13 @@ from tests.support import assert_same_rows, records, run_sql, tuples
 from trustlake import tables
 from trustlake.entities import sql as entities_sql
 from trustlake.entities.queries import constrained_entities
+from trustlake.exports import Exports
 from trustlake.layers import sql as layers_sql
 from trustlake.learning import classifier, weights
 from trustlake.learning import queries as learning
 from trustlake.learning.sql import LABELLED_COMPARISONS
 from trustlake.matching import queries as matching
 from trustlake.matching.sql import PERSONS, PERSONS_OF_THREE_SYSTEMS, SCORED_PAIRS
-from trustlake.plans.exports import Exports
 from trustlake.quality import queries as quality
 from trustlake.reports import queries as reports
 

@@ -9,10 +9,10 @@ from trustlake import tables
 from trustlake.entities import anchors, audits, golden, review
 from trustlake.entities.graph import with_record_count
 from trustlake.entities.paths import shortest_paths
+from trustlake.exports import Exports
 from trustlake.matching.best import best_matches
 from trustlake.matching.persons import RECORD
 from trustlake.matching.scoring import RULES, MatchRules
-from trustlake.plans.exports import Exports
 from trustlake.session import concurrently
 from trustlake.sources.lakehouse import Lakehouse
 

@@ -7,11 +7,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from trustlake import tables
+from trustlake.exports import AS_OF, Exports
 from trustlake.functions.dates import DAY_FIRST, ISO, parse_date
 from trustlake.layers import gold, landing
 from trustlake.layers.feeds import CONTACTS, CUSTOMERS, TRANSACTIONS
 from trustlake.layers.silver import store_silver
-from trustlake.plans.exports import AS_OF, Exports
 from trustlake.session import concurrently
 from trustlake.sources.lakehouse import Lakehouse
 from trustlake.sources.scratch import materialize

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trustlake import tables
+from trustlake.exports import Exports
 from trustlake.learning import classifier, evaluation, feedback, weights
 from trustlake.learning.labels import ATTRIBUTES, split_by_time, with_records
 from trustlake.matching.blocking import candidate_pairs
 from trustlake.matching.persons import PAIR, without_copies
 from trustlake.matching.scoring import scored
-from trustlake.plans.exports import Exports
 from trustlake.session import concurrently
 from trustlake.sources.lakehouse import Lakehouse
 from trustlake.sources.scratch import materialize

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trustlake import tables
+from trustlake.exports import Exports
 from trustlake.functions.similarity import jaro_winkler
 from trustlake.matching import blocking, summaries, variants
 from trustlake.matching.best import best_matches
 from trustlake.matching.persons import PAIR
 from trustlake.matching.scoring import RULES, MatchRules, audit_log, scored
-from trustlake.plans.exports import Exports
 from trustlake.sources.lakehouse import Lakehouse
 from trustlake.sources.scratch import materialize
 

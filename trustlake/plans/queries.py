@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 
 from trustlake import tables
 from trustlake.entities.anchors import XREF, resolve
+from trustlake.exports import Exports
 from trustlake.layers.feeds import CONTACTS, CUSTOMERS, TRANSACTIONS, Feed
 from trustlake.layers.gold import monthly_spend, refresh_spend
 from trustlake.layers.silver import store_silver, upsert_silver
 from trustlake.matching.best import best_matches
 from trustlake.matching.persons import CASE, CRM, RECORD, person_table
 from trustlake.plans import increments
-from trustlake.plans.exports import Exports
 from trustlake.session import concurrently
 from trustlake.sources.lakehouse import Lakehouse
 from trustlake.sources.scratch import materialize

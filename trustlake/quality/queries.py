@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trustlake import tables
+from trustlake.exports import EXPORT_NAMES, Exports
 from trustlake.layers.feeds import CHANNELS, CONTACTS, CUSTOMERS, FEEDS, TRANSACTIONS
 from trustlake.layers.gold import monthly_spend
 from trustlake.layers.silver import store_silver
 from trustlake.operators.groups import union_all
 from trustlake.operators.rules import Rule
-from trustlake.plans.exports import EXPORT_NAMES, Exports
 from trustlake.quality import audits, checks, monitoring
 from trustlake.session import concurrently
 from trustlake.sources.lakehouse import Lakehouse

@@ -5,8 +5,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trustlake.exports import AS_OF, Exports
 from trustlake.layers.gold import customer_dimension
-from trustlake.plans.exports import AS_OF, Exports
 from trustlake.reports import people, spend
 
 

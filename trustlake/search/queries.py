@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trustlake import tables
+from trustlake.exports import Exports
 from trustlake.operators.groups import union_all
-from trustlake.plans.exports import Exports
 from trustlake.search import lookup
 from trustlake.search.suggestions import suggest_entities
 from trustlake.sources.lakehouse import Lakehouse

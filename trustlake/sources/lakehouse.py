@@ -90,10 +90,14 @@ class Lakehouse:
         self._schemas[table] = rows.schema
         return self._scan(table, [self.path(table)])
 
-    def append(self, table: Table, batch: str, rows: DataFrame, delete: str = "false") -> DataFrame:
-        """Add the rows unless the table has this batch already, and return the batch as stored.
+    def append(self, table: Table, batch: str, rows: DataFrame) -> DataFrame:
+        """Add the rows to a table without a key, unless it has this batch already. Returns the batch as stored."""
+        return self.upsert(table, batch, rows)
 
-        In a table with a key each row takes the place of the stored one, or removes it if ``delete`` holds.
+    def upsert(self, table: Table, batch: str, rows: DataFrame, delete: str = "false") -> DataFrame:
+        """Like ``append``, but each row takes the place of the one with its key, or removes it if ``delete`` holds.
+
+        Unlike a merge it doesn't look at the stored rows.
         """
         self._schemas.setdefault(table, rows.schema)
         return self._scan(table, [self._write_batch(table, batch, rows, delete)])
@@ -136,8 +140,8 @@ class Lakehouse:
         select = self._current_rows_sql(table, base, batches).format(
             base=f"parquet.`{base}`", batches=f"parquet.`{self.path(table)}/_batches/{{{names}}}`"
         )
-        schema = f"{schema_prefix}{table.layer}"
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION '{self.root}/{table.layer}'")
+        schema, location = f"{schema_prefix}{table.layer}", f"{self.root}/{table.layer}".replace("'", r"\'")
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION '{location}'")
         self.spark.sql(f"CREATE OR REPLACE VIEW {schema}.{table.name} AS {select}")
         return f"{schema}.{table.name}"
 

@@ -66,4 +66,4 @@ def _revise_holds(lake: Lakehouse, batch: str, changed: DataFrame, arrivals: Dat
         .where(f"seen_before OR {status} IS NOT NULL")
         .selectExpr(*_HELD, "held_since", "known_at AS released_at", f"{status} AS status")
     )
-    lake.append(table, batch, holds, delete="status IS NULL")
+    lake.upsert(table, batch, holds, delete="status IS NULL")

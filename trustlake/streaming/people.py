@@ -37,7 +37,7 @@ def match_contacts(
         changed = person_table({CASE: upsert_silver(lake, CONTACTS, batch, rows).added})
         assigned = assign_contacts(changed, anchors, rules).withColumnRenamed("source_id", "case_id")
         assigned = assigned.select("case_id", "entity_id", "crm_id", "name_sim", "match_decision")
-        stored = lake.append(tables.CONTACT_ASSIGNMENTS, batch, assigned)
-        lake.append(tables.ENTITY_XREF, batch, stored.select("entity_id", F.lit(CASE.tag), "case_id").toDF(*XREF))
+        stored = lake.upsert(tables.CONTACT_ASSIGNMENTS, batch, assigned)
+        lake.upsert(tables.ENTITY_XREF, batch, stored.select("entity_id", F.lit(CASE.tag), "case_id").toDF(*XREF))
 
     return start_batches(lake, "contacts", raw, apply, every)
