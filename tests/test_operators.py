@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests import by_hand
 from tests.support import assert_same_rows, tuples
-from trustlake.operators import blocks, fuzzy
+from trustlake.operators import blocks, fuzzy, overlaps
 from trustlake.operators.components import connected_components
 from trustlake.operators.constrained import accepted_edges
 from trustlake.operators.containment import containment_join
@@ -64,15 +64,15 @@ def test_overlaps_are_paired_and_counted_once(session):
     left = literal_rows(session, lefts, "a int, scope string, keys array<string>")
     right = literal_rows(session, rights, "b int, scope string, keys array<string>")
     expected = [(a, b) for a, _, ones in lefts for b, _, others in rights if set(ones) & set(others)]
-    assert_same_rows(tuples(blocks.overlap_join(left, right, "keys", "keys").select("a", "b")), expected)
-    assert tuples(blocks.count_overlaps(left, right, "keys", by="scope", most_keys=3)) == [("all", len(expected))]
+    assert_same_rows(tuples(overlaps.overlap_join(left, right, "keys", "keys").select("a", "b")), expected)
+    assert tuples(overlaps.count_overlaps(left, right, "keys", by="scope", most_keys=3)) == [("all", len(expected))]
 
 
 def mutated_names(seed: int) -> list[tuple]:
     """Names of every length up to beyond where they are cut into segments, a few edits away from common stems."""
     stems, draw = random.Random(0), random.Random(seed)
     names = [None, ""]
-    for length in [*range(1, 22), 30, 40, 44, 47, 48, 49, 52, 70]:
+    for length in [*range(1, 22), 30, 40, 44, 47, 48, 49, 52, 64, 70]:
         stem = stems.choices("ABCD", k=length)
         for _ in range(3):
             name = list(stem)
@@ -99,7 +99,7 @@ def test_similar_join_finds_exactly_the_similar_pairs(cramped, minimum, on):
 
 
 def test_closest_join_includes_every_tie_for_the_best_two(cramped):
-    lefts, rights = mutated_names(1)[:40], mutated_names(2)[:20]
+    lefts, rights = mutated_names(1), mutated_names(2)
     left = literal_rows(cramped, lefts, "a int, key string, one string")
     right = literal_rows(cramped, rights, "b int, key string, other string")
     found = set(tuples(fuzzy.closest_join(left, right, "one", "other", ["key"], 2).select("a", "b")))

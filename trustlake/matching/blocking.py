@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from trustlake.functions.names import sound_codes
 from trustlake.functions.reuse import built_once
 from trustlake.matching.persons import EVIDENCE, PAIR, RECORD, sides
-from trustlake.operators.blocks import block_join, block_sizes, overlap_join
+from trustlake.operators.blocks import block_join, block_sizes
 from trustlake.operators.joins import salted_join
+from trustlake.operators.overlaps import overlap_join
 from trustlake.sources.scratch import materialize
 
 KINDS = ("email", "dob", "sound")

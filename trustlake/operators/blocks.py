@@ -3,9 +3,11 @@
 Key columns have the same names and types on both sides.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from math import isqrt
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,30 +37,46 @@ def block_sizes(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFra
 def block_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """An inner equi-join in which no task gets a large block whole.
 
-    If one side is small enough it is broadcast, and the other is dealt out evenly. Otherwise each large block
-    is cut into a grid of tiles: a left row goes to one row of the grid and a right row to one column, so every
-    pair meets in exactly one tile.
+    If one side is small enough it is broadcast, and the other is dealt out evenly. Otherwise blocks are tiled.
     """
-    keys, tasks = list(on), SHUFFLE_PARTITIONS.of(left)
+    tasks = SHUFFLE_PARTITIONS.of(left)
     if fits_broadcast(right, growth=_KEYS_PER_ROW):
-        return left.repartition(tasks).join(F.broadcast(right), keys)
+        return left.repartition(tasks).join(F.broadcast(right), list(on))
     if fits_broadcast(left, growth=_KEYS_PER_ROW):
-        return F.broadcast(left).join(right.repartition(tasks), keys)
-
-    large, count = materialize_counted(_blocks_over_a_tile(left, right, on, side="greatest"))
-    if count:
-        pair_count = _pairs_in(large)
-        tasks = max(tasks, min(pair_count // _PAIRS_PER_TASK, _MOST_TASKS))
-        # A row is copied once per tile that it meets, so tiles are no smaller than an even load calls for.
-        tile = max(TILE_ROWS.of(left), isqrt(pair_count // (tasks * _TILES_PER_TASK)))
-        left = _placed_on_grid(_join_blocks(left, on, large, count, "left"), tile, own="left", other="right")
-        right = _placed_on_grid(_join_blocks(right, on, large, count, "left"), tile, own="right", other="left")
-        keys += ["_left_tile", "_right_tile"]
+        return F.broadcast(left).join(right.repartition(tasks), list(on))
+    left, right, keys, tasks = _tiled(left, right, on, TILE_ROWS.of(left))
     # Spark would size the tasks, and choose a broadcast, by the input. Here it is the output that is large.
     pairs = left.repartition(tasks, *keys).join(right.repartition(tasks, *keys).hint("merge"), keys)
     return pairs.drop("_left_tile", "_right_tile")
 
 
+def pick_in_tiles(
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    pick: Callable[[pa.StructArray, pa.StructArray], Iterable[np.ndarray]],
+) -> DataFrame:
+    """The pairs that ``pick`` chooses. Given one tile's rows, it yields for each right row the places of left rows."""
+
+    def chosen_pairs(tile: pa.Table) -> pa.Table:
+        lefts, rights = (tile[side].combine_chunks().drop_null() for side in ("_left", "_right"))
+        if not len(lefts) or not len(rights):
+            return tile[:0]
+        places = list(pick(lefts, rights))
+        owners = np.repeat(np.arange(len(rights)), [len(chosen) for chosen in places])
+        pairs = tile.select(keys).take(np.zeros_like(owners)).append_column("_left", lefts.take(np.concatenate(places)))
+        return pairs.append_column("_right", rights.take(owners))
+
+    def as_struct(rows: DataFrame, side: str) -> DataFrame:
+        return rows.dropna(subset=keys).selectExpr(*keys, f"struct(* EXCEPT ({', '.join(keys)})) AS {side}")
+
+    # Arrays only pay off on larger tiles than those of a join.
+    left, right, keys, tasks = _tiled(left, right, on, 4 * TILE_ROWS.of(left))
+    both = as_struct(left, "_left").unionByName(as_struct(right, "_right"), allowMissingColumns=True)
+    tiles = both.repartition(tasks, *keys).groupBy(*keys)
+    return tiles.applyInArrow(chosen_pairs, both.schema).selectExpr(*on, "_left.*", "_right.*")
+
+
 def pruned_block_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], prune: Callable[[DataFrame, DataFrame], DataFrame]
 ) -> DataFrame:
@@ -75,6 +93,26 @@ def pruned_block_join(
     return ordinary.unionByName(prune(*[_join_blocks(side, on, crowded, count, "semi") for side in (left, right)]))
 
 
+def _tiled(
+    left: DataFrame, right: DataFrame, on: Sequence[str], smallest_tile: int
+) -> tuple[DataFrame, DataFrame, list[str], int]:
+    """Cut each large block into a grid. Returns both sides, the keys of a tile, and the tasks that the pairs need.
+
+    A left row goes to one row of the grid and a right row to one column, so every pair meets in exactly one tile.
+    """
+    tasks = SHUFFLE_PARTITIONS.of(left)
+    large, count = materialize_counted(_blocks_over_a_tile(left, right, on, side="greatest"))
+    if not count:
+        return left, right, list(on), tasks
+    pairs = _pairs_in(large)
+    tasks = max(tasks, min(pairs // _PAIRS_PER_TASK, _MOST_TASKS))
+    # A row is copied once per tile that it meets, so tiles are no smaller than an even load calls for.
+    tile = max(smallest_tile, isqrt(pairs // (tasks * _TILES_PER_TASK)))
+    left = _placed_on_grid(_join_blocks(left, on, large, count, "left"), tile, own="left", other="right")
+    right = _placed_on_grid(_join_blocks(right, on, large, count, "left"), tile, own="right", other="left")
+    return left, right, [*on, "_left_tile", "_right_tile"], tasks
+
+
 def _blocks_over_a_tile(left: DataFrame, right: DataFrame, on: Sequence[str], side: str) -> DataFrame:
     """The sizes of the blocks whose 'least' or 'greatest' side is larger than a tile.
 
@@ -104,46 +142,3 @@ def _placed_on_grid(rows: DataFrame, tile: int, own: str, other: str) -> DataFra
         f"pmod(xxhash64(*), {tiles[own]}) AS _{own}_tile",
         f"explode(sequence(0, {tiles[other]} - 1)) AS _{other}_tile",
     )
-
-
-def overlap_join(left: DataFrame, right: DataFrame, left_keys: str, right_keys: str) -> DataFrame:
-    """Each pair of rows whose arrays of distinct keys overlap, once.
-
-    The rows meet under every key they share and are kept under the greatest. Each task can tell that by
-    itself, so the pairs are never shuffled to remove repeats.
-    """
-
-    def by_key(rows: DataFrame, keys: str, greater: str) -> DataFrame:
-        ordered = rows.withColumn(keys, F.expr(f"sort_array({keys}, false)"))
-        exploded = ordered.selectExpr("*", f"posexplode_outer({keys}) AS (_place, _key)")
-        return exploded.selectExpr(f"* EXCEPT ({keys}, _place)", f"slice({keys}, 1, _place) AS {greater}")
-
-    pairs = block_join(by_key(left, left_keys, "_left_keys"), by_key(right, right_keys, "_right_keys"), ["_key"])
-    return pairs.where("NOT arrays_overlap(_left_keys, _right_keys)").drop("_key", "_left_keys", "_right_keys")
-
-
-def count_overlaps(left: DataFrame, right: DataFrame, keys: str, by: str, most_keys: int = 7) -> DataFrame:
-    """Per value of ``by``, the number of ``pairs`` whose arrays of distinct keys overlap, without forming them.
-
-    By inclusion and exclusion: pairs that share one given key, less those that share two, and so on. A row
-    adds one count for each subset of its keys, so the rare rows with over ``most_keys`` are paired instead.
-    """
-    few = F.size(keys) <= most_keys
-
-    def subsets(rows: DataFrame) -> DataFrame:
-        masks = F.sequence(F.lit(1), F.pow(F.lit(2), F.size(keys)).cast("int") - 1)
-        masked = rows.where(few & (F.size(keys) > 0)).select(by, F.sort_array(keys).alias(keys))
-        chosen = F.filter(keys, lambda _, place: F.bit_get(F.col("_mask"), place) == 1)
-        return masked.withColumn("_mask", F.explode(masks)).select(by, chosen.alias(keys))
-
-    def paired(lefts: DataFrame, rights: DataFrame) -> DataFrame:
-        scoped = F.transform(keys, lambda key: F.struct(F.col(by), key.alias("key")))
-        lefts = lefts.groupBy(by, keys).agg(F.count("*").alias("left_rows")).withColumn(keys, scoped)
-        rights = rights.groupBy(by, keys).agg(F.count("*").alias("right_rows")).withColumn(keys, scoped)
-        return overlap_join(lefts, rights.drop(by), keys, keys).select(by, product.alias("pairs"))
-
-    product = F.col("left_rows").cast("decimal(18,0)") * F.col("right_rows").cast("decimal(18,0)")
-    signed = F.when(F.bit_get(F.size(keys), F.lit(0)) == 1, product).otherwise(-product)
-    counted = block_sizes(subsets(left), subsets(right), [by, keys]).select(by, signed.alias("pairs"))
-    counts = counted.union(paired(left.where(~few), right)).union(paired(left.where(few), right.where(~few)))
-    return counts.groupBy(by).agg(F.sum("pairs").cast("long").alias("pairs"))

@@ -7,13 +7,15 @@ partition-based method for similarity joins", VLDB 2011).
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trustlake.functions.similarity import edit_budget, is_similar, name_similarity
-from trustlake.limits import SHUFFLE_PARTITIONS, TILE_ROWS
+from trustlake.functions.similarity import edit_budget, is_similar
+from trustlake.limits import SHUFFLE_PARTITIONS
 from trustlake.operators.blocks import block_join, pruned_block_join
-from trustlake.operators.groups import literal_rows, top_per_group
+from trustlake.operators.groups import literal_rows
+from trustlake.operators.sweep import sweep_join
 from trustlake.sources.scratch import materialize
 
 # The places to look for a segment grow with the cube of a name's length. The rare longer texts are therefore
@@ -48,23 +50,18 @@ def similar_names(
     """The distinct pairs of similar names within each value of ``on``, however many rows hold them."""
     lefts = _signatures(left, left_name, minimum, on, is_left=True)
     rights = _signatures(right, right_name, minimum, on, is_left=False)
-    candidates = block_join(lefts, rights, ["_signature", *on])
+    if minimum >= _LOWEST_SEGMENTED:
+        candidates = block_join(lefts, rights, ["_signature", *on])
+    else:
+        candidates = sweep_join(lefts, rights, left_name, right_name, ["_signature", *on], bar=lambda _: minimum)
     return candidates.where(is_similar(left_name, right_name, minimum)).drop("_signature").distinct()
 
 
 def closest_join(
     left: DataFrame, right: DataFrame, left_name: str, right_name: str, on: Sequence[str], count: int
 ) -> DataFrame:
-    """Pairs that include, for each distinct right row, the ``count`` left rows of its block with the closest name.
-
-    With no minimum to prune by, each name has to be compared with its whole block. It first meets a few of the
-    block's rows, which sets a bar that its closest are sure to reach, and only pairs that reach it become rows.
-    """
-    similarity = F.coalesce(name_similarity(left_name, right_name), F.lit(-1.0))
-    few = top_per_group(left, on, [F.xxhash64(*left.columns)], max(count, TILE_ROWS.of(left) // 2)).drop("position")
-    bar = F.array_min(F.slice(F.sort_array(F.collect_list(similarity), asc=False), 1, count))
-    bars = materialize(block_join(right, few, on).groupBy(*right.columns).agg(bar.alias("_bar")))
-    return block_join(left, bars, on).where(similarity >= F.col("_bar")).drop("_bar")
+    """Pairs that include, for each right row, the ``count`` closest names of its block and all that tie with them."""
+    return sweep_join(left, right, left_name, right_name, on, bar=lambda scores: np.sort(scores)[-count:][0])
 
 
 def _signatures(rows: DataFrame, name: str, minimum: float, on: Sequence[str], is_left: bool) -> DataFrame:

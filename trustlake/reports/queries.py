@@ -2,12 +2,15 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from trustlake.exports import AS_OF, Exports
 from trustlake.layers.gold import customer_dimension
 from trustlake.reports import people, spend
+from trustlake.session import concurrently
+from trustlake.sources.scratch import materialize
 
 
 def spend_dashboard(
@@ -56,19 +59,27 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return spend.amount_quantiles(Exports(spark, data_dir).transactions)
 
 
+def _accounts(exports: Exports) -> DataFrame:
+    return materialize(spend.per_customer(exports.spend))
+
+
 def spend_per_entity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trusted spend per resolved person."""
     exports = Exports(spark, data_dir)
-    return people.entity_spend(exports.spend, exports.resolved, exports.master)
+    accounts, master = concurrently(spark, partial(_accounts, exports), lambda: exports.master)
+    return people.entity_spend(accounts, exports.resolved, master)
 
 
 def spend_per_person(spark: SparkSession, data_dir: str) -> DataFrame:
     """People ranked by the spend of all their accounts, found by following matches across three systems."""
     exports = Exports(spark, data_dir)
-    return people.ranked_people(exports.spend, exports.graph.entities)
+    return people.ranked_people(*concurrently(spark, partial(_accounts, exports), lambda: exports.graph.entities))
 
 
 def entity_profile(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """One view of each person across both systems: identity, known suburbs and spending behaviour."""
     exports = Exports(spark, data_dir)
-    return people.profiles(exports.transactions, exports.contacts, exports.resolved, exports.master, as_of)
+    habits, master = concurrently(
+        spark, lambda: materialize(people.channel_habits(exports.transactions)), lambda: exports.master
+    )
+    return people.profiles(habits, exports.contacts, exports.resolved, master, as_of)
