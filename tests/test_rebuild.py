@@ -1,17 +1,20 @@
 """A small business from CSV files to reports, with the results worked out by hand. All its people are made up."""
 
 import csv
+import os
 from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 
 import pytest
 
+from tests.samples import at
 from tests.support import assert_same_rows, tuples
 from trustlake import cli, tables
 from trustlake.layers import gold
 from trustlake.layers.bronze import MissingFeedError, landed_files, load_feed
 from trustlake.layers.feeds import CONTACTS, CUSTOMERS, TRANSACTIONS
+from trustlake.layers.silver import latest, versions
 from trustlake.plans import rebuild
 from trustlake.quality.monitoring import ReconciliationError, reconcile
 from trustlake.search.lookup import call_search, search_entities
@@ -160,3 +163,15 @@ def test_line_ends_may_differ_between_files_if_none_is_stated(spark, tmp_path):
     for name, line_end in {"a.csv": "\r\n", "b.csv": "\n"}.items():
         (tmp_path / name).write_bytes(line_end.join(["\ufeffnote,id", '"two', 'lines",1', ""]).encode())
     assert tuples(read_csv(spark, [str(tmp_path)]).select("note", "id")) == [("two\nlines", "1")] * 2
+
+
+def test_the_later_file_wins_and_a_malformed_record_keeps_its_text(spark, lake, tmp_path):
+    header = ",".join(TRANSACTIONS.raw_columns)
+    for day, line in {"2024-04-03": "P1,K1,2024-04-02,9,000,AUD,online", "2024-04-04": "P1,K1,2024-04-02,5,,"}.items():
+        (file := tmp_path / f"transactions_{day}.csv").write_text(f"{header}\n{line}\n")
+        os.utime(file, (at(day).timestamp(),) * 2)
+    raw = load_feed(lake, TRANSACTIONS, [f"{tmp_path}/*.csv"])
+    extras = dict(tuples(raw.select("amount", "extras")))
+    assert extras == {"9": ["malformed_record=P1,K1,2024-04-02,9,000,AUD,online"], "5": []}
+    survivors = latest(TRANSACTIONS, versions(TRANSACTIONS, raw))
+    assert tuples(survivors.select("amount", "ingested_at")) == [(5, at("2024-04-04"))]

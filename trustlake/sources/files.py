@@ -25,37 +25,49 @@ CSV_DIALECT = {
 # By default a stream passes over files that are a week older than the newest, such as a backlog copied in late.
 _WATCHING = {"maxFileAge": "36500d", "maxFilesPerTrigger": "1000"}
 
-
-@built_once
-def file_name() -> Column:
-    """The name of the file that a row is read from. Spark reports it percent-encoded."""
-    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+# What is read beside a file's own columns: the whole text of a record that has too few or too many fields,
+# the file's name, when it landed, and when it was read.
+MALFORMED = "malformed_record"
+READ_COLUMNS = (MALFORMED, "file_name", "landed_at", "loaded_at")
 
 
 def read_csv(spark: SparkSession, patterns: Sequence[str], line_end: str | None = None) -> DataFrame:
-    """The columns that the files' header names, as text, with ``file_name`` and ``loaded_at`` added."""
+    """The columns that the files' header names, as text, followed by the ``READ_COLUMNS``."""
     # The header is read as a single line: in multi-line mode Spark trips over brackets in a file's name.
-    header = spark.read.csv(list(patterns), header=True, escape=CSV_DIALECT["escape"]).schema
-    return _with_load_lineage(spark.read.options(**CSV_DIALECT).csv(list(patterns), header, lineSep=line_end))
+    header = spark.read.csv(list(patterns), header=True, escape=CSV_DIALECT["escape"]).columns
+    return _with_lineage(spark.read.options(**_options(line_end)).csv(list(patterns), _text_schema(header)))
 
 
 def watch_csv(spark: SparkSession, pattern: str, header: Sequence[str], line_end: str | None = None) -> DataFrame:
     """Like ``read_csv``, as a stream of the files that land under a folder or pattern."""
-    schema = StructType([StructField(name, StringType()) for name in header])
-    reader = spark.readStream.options(**CSV_DIALECT, **_WATCHING, **({"lineSep": line_end} if line_end else {}))
-    return _with_load_lineage(reader.csv(pattern, schema, recursiveFileLookup=True))
+    reader = spark.readStream.options(**_options(line_end), **_WATCHING, recursiveFileLookup=True)
+    return _with_lineage(reader.csv(pattern, _text_schema(header)))
+
+
+def _options(line_end: str | None) -> dict[str, str]:
+    return CSV_DIALECT | {"columnNameOfCorruptRecord": MALFORMED} | ({"lineSep": line_end} if line_end else {})
+
 
+def _text_schema(header: Sequence[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in (*header, MALFORMED)])
 
-def _with_load_lineage(rows: DataFrame) -> DataFrame:
-    return rows.select("*", file_name().alias("file_name"), F.now().alias("loaded_at"))
+
+def _with_lineage(rows: DataFrame) -> DataFrame:
+    return rows.select("*", *_file_lineage(), F.now().alias("loaded_at"))
+
+
+@built_once
+def _file_lineage() -> tuple[Column, Column]:
+    # Spark reports a file's name percent-encoded.
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    return name.alias("file_name"), F.col("_metadata.file_modification_time").alias("landed_at")
 
 
 def watch_lines(spark: SparkSession, folder: str) -> DataFrame:
     """A stream of the lines of the files that land in a folder. Pass each batch to ``number_lines``."""
     reader = spark.readStream.options(**_WATCHING, lineSep="\n")
     return reader.text(folder).select(
-        file_name().alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("landed_at"),
+        *_file_lineage(),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.regexp_replace("value", r"\r\z", "").alias("line"),
     )
