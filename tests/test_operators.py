@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -98,6 +99,13 @@ def test_similar_join_finds_exactly_the_similar_pairs(cramped, minimum, on):
     assert_same_rows(tuples(pairs.select("a", "b")), expected)
 
 
+def test_a_self_join_finds_each_pair_in_both_directions(spark):
+    names = {name for _, _, name in mutated_names(1)}
+    rows = literal_rows(spark, [(name,) for name in names], "one string")
+    pairs = fuzzy.similar_names(rows, rows.toDF("other"), "one", "other", 0.7, self_join=True)
+    assert_same_rows(tuples(pairs), [pair for pair in product(names, names) if by_hand.reaches(*pair, 0.7)])
+
+
 def test_closest_join_includes_every_tie_for_the_best_two(cramped):
     lefts, rights = mutated_names(1), mutated_names(2)
     left = literal_rows(cramped, lefts, "a int, key string, one string")

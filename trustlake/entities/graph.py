@@ -105,7 +105,8 @@ class MatchGraph:
         return by_email.union(by_name("dob")).union(by_name("dob", "email").selectExpr("left_hub", "-links"))
 
     def _similar(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
-        return similar_join(*as_both_sides(rows, on), "left_name", "right_name", self.rules.with_dob, on)
+        both = as_both_sides(rows, on)
+        return similar_join(*both, "left_name", "right_name", self.rules.with_dob, on, self_join=True)
 
 
 def connected_records(persons: DataFrame, edges: DataFrame) -> DataFrame:

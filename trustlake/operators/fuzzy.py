@@ -6,6 +6,7 @@ partition-based method for similarity joins", VLDB 2011).
 """
 
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -26,17 +27,34 @@ _LONGEST_SEGMENTED = 48
 _LOWEST_SEGMENTED = 2 / 3
 
 
+class _Cut(NamedTuple):
+    """The characters to take from names of one length. Only cuts with equal labels are compared."""
+
+    length: int
+    label: str
+    start: int
+    width: int
+
+
 def similar_join(
-    left: DataFrame, right: DataFrame, left_name: str, right_name: str, minimum: float, on: Sequence[str] = ()
+    left: DataFrame,
+    right: DataFrame,
+    left_name: str,
+    right_name: str,
+    minimum: float,
+    on: Sequence[str] = (),
+    *,
+    self_join: bool = False,
 ) -> DataFrame:
     """Each pair of rows with equal ``on`` columns and a name similarity of at least ``minimum``, once.
 
     A block with a small side is compared directly, which costs a bounded number of comparisons per row.
-    Crowded blocks, and the whole tables if there is no key, go through the segment join.
+    Crowded blocks, and the whole tables if there is no key, go through the segment join. That takes half the
+    work in a ``self_join``, whose sides hold the same rows.
     """
 
     def by_segments(lefts: DataFrame, rights: DataFrame) -> DataFrame:
-        names = materialize(similar_names(lefts, rights, left_name, right_name, minimum, on))
+        names = materialize(similar_names(lefts, rights, left_name, right_name, minimum, on, self_join=self_join))
         return block_join(block_join(lefts, names, [*on, left_name]), rights, [*on, right_name])
 
     if not on:
@@ -45,16 +63,28 @@ def similar_join(
 
 
 def similar_names(
-    left: DataFrame, right: DataFrame, left_name: str, right_name: str, minimum: float, on: Sequence[str] = ()
+    left: DataFrame,
+    right: DataFrame,
+    left_name: str,
+    right_name: str,
+    minimum: float,
+    on: Sequence[str] = (),
+    *,
+    self_join: bool = False,
 ) -> DataFrame:
     """The distinct pairs of similar names within each value of ``on``, however many rows hold them."""
-    lefts = _signatures(left, left_name, minimum, on, is_left=True)
-    rights = _signatures(right, right_name, minimum, on, is_left=False)
-    if minimum >= _LOWEST_SEGMENTED:
+    longest = _LONGEST_SEGMENTED if minimum >= _LOWEST_SEGMENTED else 0
+    left_cuts, right_cuts = _cuts(longest, minimum, self_join)
+    lefts, rights = _signatures(left, left_name, on, left_cuts), _signatures(right, right_name, on, right_cuts)
+    if longest:
         candidates = block_join(lefts, rights, ["_signature", *on])
     else:
         candidates = sweep_join(lefts, rights, left_name, right_name, ["_signature", *on], bar=lambda _: minimum)
-    return candidates.where(is_similar(left_name, right_name, minimum)).drop("_signature").distinct()
+    pairs = candidates.where(is_similar(left_name, right_name, minimum)).drop("_signature")
+    if self_join:
+        mirrored = f"struct({right_name} AS {left_name}, {left_name} AS {right_name})"
+        pairs = pairs.selectExpr(*on, f"inline(array(struct({left_name}, {right_name}), {mirrored}))")
+    return pairs.distinct()
 
 
 def closest_join(
@@ -64,32 +94,40 @@ def closest_join(
     return sweep_join(left, right, left_name, right_name, on, bar=lambda scores: np.sort(scores)[-count:][0])
 
 
-def _signatures(rows: DataFrame, name: str, minimum: float, on: Sequence[str], is_left: bool) -> DataFrame:
+def _signatures(rows: DataFrame, name: str, on: Sequence[str], cuts: list[_Cut]) -> DataFrame:
     """Each distinct name once for each of its cuts. Two similar names are sure to share a ``_signature``."""
-    longest = _LONGEST_SEGMENTED if minimum >= _LOWEST_SEGMENTED else 0
-    columns = "_length int, _label string, _start int, _width int"
-    cuts = literal_rows(rows.sparkSession, list(_cuts(longest, minimum, is_left)), columns)
+    table = literal_rows(rows.sparkSession, cuts, "_length int, _label string, _start int, _width int")
     names = rows.selectExpr(*on, name).dropna().distinct().repartition(SHUFFLE_PARTITIONS.of(rows))
-    pieces = names.join(F.broadcast(cuts), F.expr(f"least(length({name}), {longest + 1}) = _length"))
-    return pieces.selectExpr(*on, name, f"xxhash64(_label, substring({name}, _start + 1, _width)) AS _signature")
-
-
-def _cuts(longest: int, minimum: float, is_left: bool) -> Iterator[tuple[int, str, int, int]]:
-    """Per length of a name the label, start and width of its segments, and of each piece of it that may be a
-    segment of a longer name on the other side. Of two equally long names the left counts as the longer.
-    """
-    own, other = ("left", "right") if is_left else ("right", "left")
-    for longer in range(1, longest + 1):
-        edits = edit_budget(longer, minimum)
-        for segment in range(edits + 1):
-            start = segment * longer // (edits + 1)
-            width = (segment + 1) * longer // (edits + 1) - start
-            yield longer, f"{own} {longer} {segment}", start, width
-            for missing in range(1 if is_left else 0, edits + 1):
-                # At most `segment` edits lie before the first intact segment, and the rest of the budget after it.
-                earliest = max(0, start - segment, start - missing - (edits - segment))
-                latest = min(longer - missing - width, start + segment, start - missing + (edits - segment))
-                for place in range(earliest, latest + 1):
-                    yield longer - missing, f"{other} {longer} {segment}", place, width
-    for missing in range(edit_budget(longest + 1, minimum) + 1):
-        yield longest + 1 - missing, "uncut", 0, 0
+    fits = F.expr(f"least(length({name}), {max(cut.length for cut in cuts)}) = _length")
+    signature = f"xxhash64(_label, substring({name}, _start + 1, _width)) AS _signature"
+    return names.join(F.broadcast(table), fits).selectExpr(*on, name, signature)
+
+
+def _cuts(longest: int, minimum: float, self_join: bool) -> tuple[list[_Cut], list[_Cut]]:
+    """The cuts for left and for right names. Names beyond ``longest`` count as one character longer than that."""
+    uncut = [_Cut(longest + 1 - missing, "uncut", 0, 0) for missing in range(edit_budget(longest + 1, minimum) + 1)]
+    lefts, rights = list(uncut), list(uncut)
+    for segment, pieces in _segments(longest, minimum, side="left"):
+        lefts.append(segment)
+        rights += pieces
+    # That finds the pairs whose left name is no shorter. In a self-join the others are their mirror images.
+    if not self_join:
+        for segment, pieces in _segments(longest, minimum, side="right"):
+            rights.append(segment)
+            lefts += [piece for piece in pieces if piece.length < segment.length]
+    return lefts, rights
+
+
+def _segments(longest: int, minimum: float, side: str) -> Iterator[tuple[_Cut, list[_Cut]]]:
+    """Each segment of a name of each length, with the pieces of no longer names where it may have ended up."""
+    for length in range(1, longest + 1):
+        edits = edit_budget(length, minimum)
+        for number in range(edits + 1):
+            start, end = (bound * length // (edits + 1) for bound in (number, number + 1))
+            segment, pieces = _Cut(length, f"{side} {length} {number}", start, end - start), []
+            for missing in range(edits + 1):
+                # At most `number` edits lie before the first intact segment, and the rest of the budget after it.
+                earliest = max(0, start - number, start - missing - (edits - number))
+                latest = min(length - missing - segment.width, start + number, start - missing + (edits - number))
+                pieces += [segment._replace(length=length - missing, start=at) for at in range(earliest, latest + 1)]
+            yield segment, pieces

@@ -4,6 +4,8 @@ import re
 
 from pyspark.sql import SparkSession
 
+_MOST_NAMED_FILES = 200
+
 
 def hadoop_path(spark: SparkSession, path: str):
     """The JVM's handles for a path: its file system and the path itself."""
@@ -16,8 +18,14 @@ def _matches(spark: SparkSession, pattern: str):
     return system.globStatus(handle) or ()
 
 
-def matches_any(spark: SparkSession, pattern: str) -> bool:
-    return len(_matches(spark, pattern)) > 0
+def paths_to_read(spark: SparkSession, pattern: str) -> list[str]:
+    """What to give a reader for a pattern: nothing if no file matches, a few files by name, or else the pattern.
+
+    Spark logs a stack trace for a lone pattern, but a long list of names is slow to hand over.
+    """
+    if len(_matches(spark, pattern)) > _MOST_NAMED_FILES:
+        return [pattern]
+    return [literal_pattern(path) for path in glob(spark, pattern)]
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
