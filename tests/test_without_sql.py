@@ -17,6 +17,7 @@ from trustlake.layers import sql as layers_sql
 from trustlake.learning import classifier, weights
 from trustlake.learning import queries as learning
 from trustlake.learning.sql import LABELLED_COMPARISONS
+from trustlake.limits import TILE_ROWS
 from trustlake.matching import queries as matching
 from trustlake.matching.sql import PERSONS, PERSONS_OF_THREE_SYSTEMS, SCORED_PAIRS
 from trustlake.quality import queries as quality
@@ -59,7 +60,10 @@ def test_accent_folded_matches(spark, messy_dir, scored, persons):
     assert_same_rows(tuples(matching.accent_folded_matches(spark, messy_dir)), expected)
 
 
-def test_constrained_entities(spark, messy_dir):
+@pytest.mark.parametrize("tile_rows", [500, 6], ids=["all links at once", "band by band"])
+def test_constrained_entities(spark, messy_dir, tile_rows):
+    session = spark.newSession()
+    session.conf.set(TILE_ROWS.setting, tile_rows)
     keys = {row["record_key"] for row in run_sql(PERSONS_OF_THREE_SYSTEMS, messy_dir)}
     verdicts = defaultdict(list)
     for row in sorted(run_sql(entities_sql.STANDING_VERDICTS, messy_dir), key=pair_of):
@@ -71,7 +75,7 @@ def test_constrained_entities(spark, messy_dir):
     groups = by_hand.groups(keys, edges, verdicts["separate"])
     assert groups != by_hand.groups(keys, edges)
     expected = [(key, f"E-{min(group)}", len(group)) for key, group in groups.items()]
-    assert_same_rows(tuples(constrained_entities(spark, messy_dir)), expected)
+    assert_same_rows(tuples(constrained_entities(session, messy_dir)), expected)
 
 
 def test_match_weights_without_labels(spark, messy_dir, scored, persons):

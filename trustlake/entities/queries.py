@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trustlake import tables
 from trustlake.entities import anchors, audits, golden, review
+from trustlake.entities.constraints import constrained_records
 from trustlake.entities.graph import with_record_count
 from trustlake.entities.paths import shortest_paths
 from trustlake.exports import Exports
@@ -105,5 +106,5 @@ def entity_xref_reviewed(spark: SparkSession, data_dir: str, target: str | None
 def constrained_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three systems clustered so that no chain of matches rejoins people whom a steward separated."""
     exports = Exports(spark, data_dir)
-    records = review.constrained_records(exports.graph, exports.verdicts)
+    records = constrained_records(exports.graph, exports.verdicts)
     return with_record_count(records.select("record_key", "entity_id"))

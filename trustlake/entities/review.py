@@ -1,23 +1,21 @@
-"""Pairs that need a data steward's verdict, and entities that honour the verdicts given."""
+"""Pairs that need a data steward's verdict, and a cross-reference that honours the verdicts given."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trustlake.entities.anchors import XREF, resolve
-from trustlake.entities.graph import MatchGraph, connected_records
 from trustlake.functions.similarity import is_similar
 from trustlake.functions.text import lower_code, upper_code
 from trustlake.matching.best import all_matches, best_matches, preference
 from trustlake.matching.blocking import is_candidate
-from trustlake.matching.persons import CASE, CRM, EVIDENCE, NAMES, PAIR, record_key, sides
+from trustlake.matching.persons import CASE, CRM, NAMES, PAIR, sides
 from trustlake.matching.scoring import NEEDS_REVIEW, RULES, MatchRules, scored
 from trustlake.operators.blocks import block_join
-from trustlake.operators.constrained import accepted_edges
 from trustlake.operators.fuzzy import similar_join
 from trustlake.operators.groups import latest_per_key, top_per_group
 from trustlake.operators.joins import salted_join
 from trustlake.operators.ranking import with_rank
-from trustlake.sources.scratch import materialize, materialize_counted
+from trustlake.sources.scratch import materialize
 
 MERGE, SEPARATE, UNSURE = "merge", "separate", "unsure"
 _RECENCY = ["decided_at", "decision_id"]
@@ -34,7 +32,8 @@ def standing_verdicts(decisions: DataFrame) -> DataFrame:
     )
 
 
-def _on_known_records(verdicts: DataFrame, persons: DataFrame, verdict: str) -> DataFrame:
+def on_known_records(verdicts: DataFrame, persons: DataFrame, verdict: str) -> DataFrame:
+    """The pairs with this standing verdict whose customer and contact both exist."""
     customers, contacts = sides(persons)
     standing = verdicts.where(F.col("verdict") == verdict)
     of_customers = salted_join(standing, customers, ["crm_id"], "semi")
@@ -68,7 +67,7 @@ def open_reviews(persons: DataFrame, verdicts: DataFrame, rules: MatchRules = RU
 
 def reviewed_xref(persons: DataFrame, verdicts: DataFrame, rules: MatchRules = RULES) -> DataFrame:
     """The cross-reference in which verdicts overrule the match rules, with the ``basis`` of each assignment."""
-    merged = latest_per_key(_on_known_records(verdicts, persons, MERGE), ["case_id"], _RECENCY).select(*PAIR)
+    merged = latest_per_key(on_known_records(verdicts, persons, MERGE), ["case_id"], _RECENCY).select(*PAIR)
     separated = verdicts.where(F.col("verdict") == SEPARATE)
     best = materialize(best_matches(persons, rules).select(*PAIR).join(merged, "case_id", "anti"))
 
@@ -82,49 +81,3 @@ def reviewed_xref(persons: DataFrame, verdicts: DataFrame, rules: MatchRules = R
     chosen = merged.withColumn("basis", F.lit("reviewer")).unionByName(by_rule.withColumn("basis", F.lit("rule")))
     unassigned = F.when(CRM.owns_record, "anchor").otherwise("alone")
     return resolve(persons, chosen, "basis").select(*XREF, F.coalesce("basis", unassigned).alias("basis"))
-
-
-def constrained_records(graph: MatchGraph, verdicts: DataFrame) -> DataFrame:
-    """The records with an ``entity_id`` such that no chain of matches rejoins a separated pair.
-
-    Merge verdicts are applied first, then matches from the most similar down, each unless it would bring a
-    separated pair together. That order only matters in the entities that hold such a pair, so only there are
-    the matches spelled out.
-    """
-    ends = [record_key(F.lit(CRM.tag), "crm_id").alias("a"), record_key(F.lit(CASE.tag), "case_id").alias("b")]
-    merges, separations = (_on_known_records(verdicts, graph.persons, kind).select(*ends) for kind in (MERGE, SEPARATE))
-    records = materialize(connected_records(graph.persons, graph.edges.union(merges)))
-
-    def within_entities(pairs: DataFrame, among: DataFrame) -> DataFrame:
-        part_of = among.select("record_key", "entity_id")
-        placed = salted_join(pairs, part_of.toDF("a", "part"), ["a"])
-        return salted_join(placed, part_of.toDF("b", "part"), ["b", "part"])
-
-    apart, any_apart = materialize_counted(within_entities(separations, records))
-    if not any_apart:
-        return records
-    disputed_ids = apart.select(F.col("part").alias("entity_id")).distinct()
-    disputed, undisputed = (salted_join(records, disputed_ids, ["entity_id"], how) for how in ("semi", "anti"))
-    disputed = _with_stand_ins(disputed, merges.union(apart.select("a", "b")))
-    distinct = disputed.where("record_key = stand_in")
-
-    links = MatchGraph(distinct, graph.rules).links()
-    priorities = merges.withColumn("priority", F.lit(2.0)).union(
-        links.select("left_key", "right_key", F.coalesce("name_sim", F.lit(-1.0)))
-    )
-    edges = within_entities(priorities, distinct).withColumn("turn", F.struct(-F.col("priority"), "a", "b"))
-    accepted = accepted_edges(edges, apart).union(disputed.select("record_key", "stand_in"))
-    regrouped = connected_records(disputed.drop("entity_id", "stand_in"), accepted)
-    return undisputed.unionByName(regrouped)
-
-
-def _with_stand_ins(records: DataFrame, ruled_on: DataFrame) -> DataFrame:
-    """Add each record's ``stand_in``: the smallest of its copies, unless a verdict names the record.
-
-    Copies match the same records in the same order, so they are sure to end in one group, and one can act for all.
-    """
-    named = ruled_on.select(F.explode(F.array("a", "b")).alias("named")).distinct()
-    marked = records.join(named, F.col("record_key") == F.col("named"), "left")
-    marked = materialize(marked.select(*records.columns, F.struct("entity_id", *EVIDENCE, "named").alias("likeness")))
-    stand_ins = marked.groupBy("likeness").agg(F.min("record_key").alias("stand_in"))
-    return materialize(salted_join(marked, stand_ins, ["likeness"]).drop("likeness"))

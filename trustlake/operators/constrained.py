@@ -13,17 +13,20 @@ from trustlake.operators.joins import salted_join
 from trustlake.sources.scratch import materialize, materialize_counted
 
 
-def accepted_edges(edges: DataFrame, apart: DataFrame) -> DataFrame:
+def accepted_edges(edges: DataFrame, apart: DataFrame, groups: DataFrame | None = None) -> DataFrame:
     """Edges ``(a, b)`` that connect the groups which the following sequence ends with.
 
     ``edges`` (part, a, b, turn) are taken by ascending, distinct ``turn``. Each joins the groups of its ends,
     unless the result would hold both ends of a row of ``apart`` (part, a, b). No node lies in two parts.
+    Nodes start alone, or with their root in ``groups`` (node, root).
 
     A part that fits a task is walked through in that order. A larger one is first shrunk, by deciding in
     parallel all edges whose outcome no other edge can change.
     """
     # A pair to keep apart is an edge without a turn, and so sorts before all others.
     graph = materialize(edges.unionByName(apart, allowMissingColumns=True).select("part", "a", "b", "turn"))
+    if groups is not None:
+        graph = materialize(_contracted(graph, groups))
     accepted = graph.select("a", "b").limit(0)
     while True:
         sizes = graph.groupBy("part").count()

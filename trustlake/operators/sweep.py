@@ -10,10 +10,14 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from trustlake.operators.blocks import pick_in_tiles
 
+# Stands for a null similarity, below every other.
+NO_SCORE = -1.0
+
 _WORD_BITS = 64
 
 
@@ -24,18 +28,27 @@ def sweep_join(
     right_name: str,
     on: Sequence[str],
     bar: Callable[[np.ndarray], float],
+    one_per: tuple[str, str] | None = None,
 ) -> DataFrame:
     """The pairs whose name similarity reaches the ``bar`` set for a right row's similarities within one tile.
 
-    A null similarity counts as -1. The rare left names that don't fit a machine word are paired unscored.
+    ``one_per`` may name two left columns: of a tile's rows that are equal in the first, only the most similar is
+    then paired, and ties go to the smallest in the second. The rare left names that don't fit a machine word are
+    always paired, unscored.
     """
 
     def pick(lefts: pa.StructArray, rights: pa.StructArray) -> Iterator[np.ndarray]:
         names = lefts.field(left_name).to_pylist()
-        unscored = np.array([len(name or "") > _WORD_BITS for name in names])
-        scored = [None if skipped else name for name, skipped in zip(names, unscored)]
+        fits = np.array([len(name or "") <= _WORD_BITS for name in names])
+        if one_per:
+            group, rank = (pc.rank(lefts.field(column), tiebreaker="dense").to_numpy() for column in one_per)
+        scored = [name if is_short else None for name, is_short in zip(names, fits)]
         for scores in _similarities(scored, rights.field(right_name).to_pylist()):
-            yield np.flatnonzero(unscored | (scores >= bar(scores)))
+            chosen = np.flatnonzero(fits & (scores >= bar(scores)))
+            if one_per:
+                chosen = chosen[np.lexsort((rank[chosen], -scores[chosen]))]
+                chosen = chosen[np.unique(group[chosen], return_index=True)[1]]
+            yield np.concatenate([chosen, np.flatnonzero(~fits)])
 
     return pick_in_tiles(left, right, on, pick)
 
@@ -61,4 +74,4 @@ def _similarities(names: list[str | None], others: list[str | None]) -> Iterator
         edits = len(other or "") + np.bitwise_count(up & in_name).astype(int) - np.bitwise_count(down & in_name)
         longer = np.maximum(lengths, len(other or ""))
         scores = np.floor(1000.5 - edits * 1000 / np.maximum(longer, 1)) / 1000
-        yield np.where(is_known & (other is not None) & (longer > 0), scores, -1.0)
+        yield np.where(is_known & (other is not None) & (longer > 0), scores, NO_SCORE)
