@@ -159,6 +159,22 @@ def landed_files(exports: Exports, folder: Path) -> None:
     assert tuples(lake.read(CUSTOMERS.raw_table).select("extras", "ingested_at")) == [(["tier=gold"], at("2026-01-01"))]
 
 
+def raw_stream(exports: Exports, folder: Path) -> None:
+    """Equal files are all appended once, and so is one that a stream finds after starting over without its progress."""
+    lake = FragileLakehouse(exports.spark, folder, CONTACTS.raw_table)
+
+    def land(landing: Path, *names: str) -> Iterator[list]:
+        landing.mkdir()
+        for name in names:
+            (landing / name).write_text(",".join(CONTACTS.raw_columns) + "\nW1,,,,,\n")
+            yield [CONTACTS, files.watch_feed(lake, CONTACTS, str(landing))]
+
+    run_through_a_crash(files.append_raw_rows, lake, land(folder / "landing", "a.csv", "b.csv"))
+    lake.progress_folder = lambda job: str(folder / "new progress")
+    files.append_raw_rows(lake, *next(land(folder / "new landing", "c.csv"))).awaitTermination()
+    assert_same_rows(tuples(lake.read(CONTACTS.raw_table).select("file_name")), [("a.csv",), ("b.csv",), ("c.csv",)])
+
+
 SCENARIOS = [
     entity_increments,
     landed_files,
@@ -169,6 +185,7 @@ SCENARIOS = [
     screening_stream,
     resend_stream,
     customer_stream,
+    raw_stream,
 ]
 
 

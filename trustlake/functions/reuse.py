@@ -3,14 +3,23 @@
 from collections.abc import Callable, Hashable
 from functools import cache, wraps
 
+from pyspark import SparkContext
+
 
 def built_once[**P, T](build: Callable[P, T]) -> Callable[P, T]:
-    """Remember what is built from column names and other plain values. Calls with a Column are passed through."""
-    remembered = cache(build)
+    """Remember what is built from column names and other plain values. Calls with a Column are passed through.
+
+    An expression lives in the JVM that built it, so a new Spark context starts afresh.
+    """
+
+    @cache
+    def remembered(_context: SparkContext, *args: P.args, **kwargs: P.kwargs) -> T:
+        return build(*args, **kwargs)
 
     @wraps(build)
     def expression(*args: P.args, **kwargs: P.kwargs) -> T:
-        is_plain = all(isinstance(value, Hashable) for value in (*args, *kwargs.values()))
-        return (remembered if is_plain else build)(*args, **kwargs)
+        if all(isinstance(value, Hashable) for value in (*args, *kwargs.values())):
+            return remembered(SparkContext._active_spark_context, *args, **kwargs)
+        return build(*args, **kwargs)
 
     return expression

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
-from functools import cached_property, partial
+from functools import partial
 from typing import Self
 
 from pyspark.sql import Column
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from trustlake.functions.dates import ISO, parse_date, parse_instant
 from trustlake.functions.money import parse_amount
+from trustlake.functions.reuse import built_once
 from trustlake.functions.text import EMAIL_PATTERN, capitalised, lower_code, trimmed, upper_code
 from trustlake.operators.rules import Rule
 from trustlake.sources.lakehouse import Table
@@ -41,7 +42,8 @@ class Field:
     def raw(self) -> str:
         return self.sent_as or self.name
 
-    @cached_property
+    @property
+    @built_once
     def cleaned(self) -> Column:
         return self.clean(F.col(self.raw)).alias(self.name)
 

@@ -2,13 +2,13 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trustlake.functions.dates import SOURCE_FORMATS, parse_date
 from trustlake.functions.names import standard_name
+from trustlake.functions.reuse import built_once
 from trustlake.functions.text import lower_code, trimmed, upper_code, valid_email
 from trustlake.operators.groups import union_all
 from trustlake.sources.scratch import materialize
@@ -34,11 +34,13 @@ class PersonSource:
     dob_formats: tuple[str, ...] = ()
     validate_email: bool = True
 
-    @cached_property
+    @property
+    @built_once
     def owns_record(self) -> Column:
         return F.col("source") == self.tag
 
-    @cached_property
+    @property
+    @built_once
     def person_columns(self) -> list[Column]:
         """The common columns, made from those of the system's own table."""
         name_parts = [trimmed(part) for part in self.name]

@@ -2,11 +2,12 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trustlake.functions.reuse import built_once
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -16,7 +17,8 @@ class Rule:
     condition: str
     column: str
 
-    @cached_property
+    @property
+    @built_once
     def holds(self) -> Column:
         """Never null: a rule that can't be decided has failed."""
         return F.coalesce(F.expr(self.condition), F.lit(False))
