@@ -96,9 +96,11 @@ class Exports:
         return spend_entries(self.transactions)
 
     def person_rows(self) -> DataFrame:
+        """Customers and contacts as person records, not materialised, for a job that reads them once."""
         return person_table({CRM: self.customers, CASE: self.contacts})
 
     def all_person_rows(self) -> DataFrame:
+        """Like ``person_rows``, with the portal's members and a key that is unique across systems."""
         members = self._arrived(self.table("portal_members"), "joined_at")
         records = person_table({CRM: self.customers, CASE: self.contacts, PORTAL: members})
         return records.select(record_key().alias("record_key"), "*")
@@ -127,4 +129,5 @@ class Exports:
 
     @cached_property
     def labelled(self) -> DataFrame:
+        """The hand-labelled pairs with their records and comparisons."""
         return materialize(labelled_comparisons(self.table("labelled_pairs"), self.persons))

@@ -61,6 +61,7 @@ def customer_history(raw: DataFrame) -> DataFrame:
 
 @built_once
 def is_trusted() -> Column:
+    """Whether a silver transaction meets all ``TRUST_RULES``, in a form that Spark pushes down to the scan."""
     return F.expr(" AND ".join(f"({rule.condition})" for rule in TRUST_RULES.values()))
 
 

@@ -37,6 +37,7 @@ def versions(feed: Feed, raw: DataFrame, *keep: Column) -> DataFrame:
 
 
 def latest(feed: Feed, rows: DataFrame) -> DataFrame:
+    """Of the ``versions`` of each id, the one that survives."""
     return latest_per_key(rows, [feed.key], feed.version_order)
 
 
@@ -56,6 +57,7 @@ def with_flags(feed: Feed, rows: DataFrame, parents: DataFrame | None, like: Dat
 
 
 def silver_rows(feed: Feed, raw: DataFrame, parents: DataFrame | None = None) -> DataFrame:
+    """The feed's silver table as it follows from all its raw rows."""
     delivered = versions(feed, raw)
     return with_flags(feed, latest(feed, delivered), parents, like=delivered)
 

@@ -66,6 +66,7 @@ def shares(kind: str) -> Column:
 
 @built_once
 def is_candidate() -> Column:
+    """Whether a pair, however it was formed, would be in the audit log."""
     return shares("email") | shares("dob") | shares("sound")
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trustlake.functions.dates import DAY_FIRST, ISO, has_shape, parse_date, utc_day
@@ -80,7 +80,7 @@ def date_forms(feed: Feed, raw: DataFrame, column: str) -> DataFrame:
 def column_profile(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per text column its missing values, its longest value and an estimate of its distinct values, in one pass."""
 
-    def profile(name: str):
+    def profile(name: str) -> Column:
         # The sketch would skip empty text, which is a value here, so it is given hashes.
         sketch = F.hll_sketch_agg(F.when(F.isnotnull(name), F.xxhash64(name)), DISTINCT_SKETCH_BITS)
         return F.struct(

@@ -23,6 +23,7 @@ INTAKE_RULES = (feeds.HAS_ID, feeds.KNOWN_CUSTOMER, feeds.VALID_DATE, feeds.VALI
 
 
 def failure_shares(feed: Feed, silver: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Per rule, how many of a feed's silver rows fail it, and what share of them that is."""
     share = F.try_divide("failed", "checked").alias("failed_share")
     return failure_counts(silver, rules).select(F.lit(feed.name).alias("feed"), "*", share)
 
