@@ -15,17 +15,17 @@ from trustlake.sources.scratch import materialize, materialize_counted
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each ``node`` of the edges (two text columns) with its ``root``, the smallest node connected to it.
+    """Each ``node`` of the edges (two columns of one type) with its ``root``, the smallest node connected to it.
 
     The edges are cut into slices of bounded size, and each task contracts its slice into pieces. A node that
     lies in several pieces joins them, which gives a smaller graph of pieces to treat the same way. A node's
     edges mostly share a slice, so even a chain shrinks by a constant factor each time.
     """
-    levels = []
+    levels, kind = [], edges.dtypes[0][1]
     edges, count = materialize_counted(edges.toDF("a", "b"))
     while True:
         slices = max(ceil(count / TASK_ROWS.of(edges)), 1)
-        pieces = materialize(_sliced(edges, slices, len(levels)).mapInArrow(_contract, "node string, root string"))
+        pieces = materialize(_sliced(edges, slices, len(levels)).mapInArrow(_contract, f"node {kind}, root {kind}"))
         if slices == 1:
             break
         smallest = materialize(pieces.groupBy("node").agg(F.min("root").alias("piece")))

@@ -12,20 +12,29 @@ _MOST_SALTED_KEYS = 10_000
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", *, like: DataFrame | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    *,
+    like: DataFrame | None = None,
+    counted_in: str | None = None,
 ) -> DataFrame:
     """A many-to-one join in which the rows of a hot key are spread over many tasks.
 
     Keys are counted first, and the lookup row of a hot one is copied once for each of its salts. If ``rows``
-    is costly to compute twice, pass as ``like`` a cheaper frame whose keys are distributed much the same.
+    is costly to compute twice, pass as ``like`` a cheaper frame whose keys are distributed much the same. If
+    the lookup already tells how many rows have each key, name that column as ``counted_in``.
     No salt is needed for a lookup that Spark broadcasts, nor for rows too few to overload a task.
     """
     counted = rows if like is None else like
     if fits_broadcast(lookup) or fits_broadcast(counted):
         return rows.join(lookup, list(on), how)
 
-    salts = f"least(ceil(count(*) / {TASK_ROWS.of(rows)}), {4 * SHUFFLE_PARTITIONS.of(rows)}) AS _salts"
-    key = F.xxhash64(*on)
+    key, most = F.xxhash64(*on), TASK_ROWS.of(rows)
+    if counted_in:
+        counted = lookup.where(F.col(counted_in) > most)
+    salts = f"least(ceil(sum({counted_in or 1}) / {most}), {4 * SHUFFLE_PARTITIONS.of(rows)}) AS _salts"
     hot = counted.groupBy(key.alias("_hot_key")).agg(F.expr(salts)).where("_salts > 1")
     hot = F.broadcast(hot.orderBy(F.desc("_salts"), "_hot_key").limit(_MOST_SALTED_KEYS))
 
