@@ -1,5 +1,6 @@
 """Language identification by compression: a text is shortest when compressed against a sample of its language."""
 
+from collections import Counter
 from dataclasses import dataclass
 from typing import Self
 
@@ -22,12 +23,19 @@ _VERDICT = pa.struct({"lang": pa.string(), "margin": pa.float64(), "accepted": p
 # A long text would mostly match itself, so it is compressed in pieces of this many bytes, which are added up.
 _PIECE_BYTES = 2048
 
+# Shorter matches occur by chance in any language, and cost about as much as the letters they replace.
+_SHORTEST_MATCH = 5
+
 _ASCII_LETTERS_ONLY = bytes(code if code > 127 or chr(code).isalpha() else ord(" ") for code in range(256))
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A raw-content Zstandard dictionary for each language, the most common language first."""
+    """A raw-content Zstandard dictionary for each language, the most common language first.
+
+    A dictionary lists distinct words, not running text. So a passage that a sampled document quotes in another
+    language isn't learned by heart, and can't decide for every text that quotes it too.
+    """
 
     dictionaries: dict[str, bytes]
 
@@ -47,13 +55,14 @@ class LanguageModel:
 
         middle = f"substring(text, int(greatest(length(text) - {excerpt}, 0) div 2 + 1), {excerpt}) AS text"
         excerpts = rows.selectExpr("lang", middle).where(F.col("text").rlike(r"\p{L}"))
-        sample = top_per_group(excerpts, ["lang"], [F.xxhash64("text"), "text"], samples).toArrow().sort_by("position")
-        content = {row.lang: {} for row in languages}
-        for language, words in zip(sample["lang"].to_pylist(), _normalised(sample["text"].combine_chunks())):
-            content[language][words] = None
-        return cls({language: b"".join(distinct) for language, distinct in content.items() if distinct})
-
-    def identify(self, text: Column | str, *, min_margin: float = 0.02, level: int = 3) -> Column:
+        sample = top_per_group(excerpts, ["lang"], [F.xxhash64("text"), "text"], samples).toArrow()
+        counts = {row.lang: Counter() for row in languages}
+        for language, words in zip(sample["lang"].to_pylist(), _vocabularies(sample["text"].combine_chunks())):
+            counts[language].update(words)
+        # The most common words go last, where they are cheapest to refer to.
+        return cls({language: b" ".join(sorted(sorted(seen), key=seen.get)) for language, seen in counts.items() if seen})
+
+    def identify(self, text: Column | str, *, min_margin: float = 0.01, level: int = 6) -> Column:
         """A struct of ``lang``, ``margin`` and ``accepted`` for each whole text.
 
         The margin, from 0 to 1, is the share of bytes that the best language saves over the second best. A text
@@ -66,16 +75,16 @@ class LanguageModel:
         def verdicts(texts: pa.Array) -> pa.Array:
             lettered = pc.match_substring_regex(texts, r"\pL").to_pylist()
             best = judge.get().best
-            found = [best(words) if has_letter else None for words, has_letter in zip(_normalised(texts), lettered)]
+            found = [best(words) if has_letter else None for words, has_letter in zip(_vocabularies(texts), lettered)]
             rows = [(*choice, choice[1] >= min_margin) if choice else (UNDETERMINED, 0.0, False) for choice in found]
             return pa.array(rows, _VERDICT)
 
         return map_texts(text, verdicts, _VERDICT)
 
 
-def _normalised(texts: pa.Array) -> list[bytes]:
-    """Lower-case words between single spaces. Digits, punctuation and layout say nothing about a language."""
-    return [b" %b " % b" ".join(text.translate(_ASCII_LETTERS_ONLY).split()) for text in utf8(pc.utf8_lower(texts))]
+def _vocabularies(texts: pa.Array) -> list[list[bytes]]:
+    """Each text's distinct words in lower case. Digits, punctuation and repetition say nothing about a language."""
+    return [list(dict.fromkeys(text.translate(_ASCII_LETTERS_ONLY).split())) for text in utf8(pc.utf8_lower(texts))]
 
 
 class _Judge:
@@ -83,17 +92,18 @@ class _Judge:
         self._languages, self._compressors = list(dictionaries), []
         for content in dictionaries.values():
             settings = zstandard.ZstdCompressionParameters.from_level(
-                level, source_size=_PIECE_BYTES, dict_size=len(content), min_match=4
+                level, source_size=_PIECE_BYTES, dict_size=len(content), min_match=_SHORTEST_MATCH
             )
             dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
             dictionary.precompute_compress(compression_params=settings)
             self._compressors.append(zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings))
 
-    def best(self, words: bytes) -> tuple[str, float] | None:
+    def best(self, words: list[bytes]) -> tuple[str, float] | None:
         """The language under which the words are smallest, and its margin."""
         if len(self._languages) < 2:
             return (self._languages[0], 1.0) if self._languages else None
-        pieces = [words[start : start + _PIECE_BYTES] for start in range(0, len(words), _PIECE_BYTES)]
+        text = b" ".join([b"", *words, b""])
+        pieces = [text[start : start + _PIECE_BYTES] for start in range(0, len(text), _PIECE_BYTES)]
         sizes = [sum(map(len, map(compressor.compress, pieces))) for compressor in self._compressors]
         smallest, second = sorted(sizes)[:2]
         return self._languages[sizes.index(smallest)], 1 - smallest / second
