@@ -8,15 +8,17 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import StreamingQuery
 
 from tests.samples import at
 from tests.support import assert_same_rows, run_sql, started_together, tuples
 from trustlake import tables
-from trustlake.entities.sql import CROSS_REFERENCE
+from trustlake.entities.sql import CROSS_REFERENCE, GOLDEN_RECORDS
 from trustlake.exports import AS_OF, EXPORT_NAMES, Exports
 from trustlake.layers import sql as layers_sql
 from trustlake.layers.feeds import CONTACTS, CUSTOMERS, TRANSACTIONS, Feed
 from trustlake.layers.silver import keyless
+from trustlake.matching.sql import SCORED_PAIRS
 from trustlake.plans import increments
 from trustlake.quality.sql import QUARANTINED_TRANSACTIONS
 from trustlake.sources.lakehouse import Lakehouse, Table
@@ -52,12 +54,14 @@ def deliveries(exports: Exports, folder: Path, *feeds: Feed) -> Iterator[list]:
         yield [exports.spark.readStream.schema(exports.raw(f).schema).parquet(str(folder / f.name)) for f in feeds]
 
 
-def run_through_a_crash(job, lake: Lakehouse, landed: Iterator[list], *static) -> None:
+def run_through_a_crash(job, lake: Lakehouse, landed: Iterator[list], *static) -> StreamingQuery:
     job(lake, *next(landed), *static).awaitTermination()
     streams = next(landed)
     with pytest.raises(StreamingQueryException, match="Crash"):
         job(lake, *streams, *static).awaitTermination()
-    job(lake, *streams, *static).awaitTermination()
+    resumed = job(lake, *streams, *static)
+    resumed.awaitTermination()
+    return resumed
 
 
 def apply_newest_first_through_a_crash(apply, exports: Exports) -> None:
@@ -82,6 +86,16 @@ def entity_increments(exports: Exports, folder: Path) -> None:
     assert_holds(lake, exports, {tables.ENTITY_XREF: CROSS_REFERENCE})
 
 
+def people_increments(exports: Exports, folder: Path) -> None:
+    lake = FragileLakehouse(exports.spark, folder, tables.ENTITY_MASTER)
+    older, newer = exports.between(None, date(2025, 1, 1)), exports.between(date(2025, 1, 1), None)
+    increments.update_people(lake, "older", older.raw(CUSTOMERS), older.raw(CONTACTS))
+    with pytest.raises(Crash):
+        increments.update_people(lake, "newer", newer.raw(CUSTOMERS), newer.raw(CONTACTS))
+    increments.update_people(lake, "newer", newer.raw(CUSTOMERS), newer.raw(CONTACTS))
+    assert_holds(lake, exports, {tables.SCORED_PAIRS: SCORED_PAIRS, tables.ENTITY_MASTER: GOLDEN_RECORDS})
+
+
 def spend_increments(exports: Exports, folder: Path) -> None:
     lake = FragileLakehouse(exports.spark, folder, tables.MONTHLY_SPEND)
 
@@ -127,7 +141,10 @@ def screening_stream(exports: Exports, folder: Path) -> None:
 
 def resend_stream(exports: Exports, folder: Path) -> None:
     lake = FragileLakehouse(exports.spark, folder, tables.TRANSACTION_VERSIONS)
-    run_through_a_crash(transactions.drop_resends, lake, deliveries(exports, folder, TRANSACTIONS))
+    resumed = run_through_a_crash(transactions.drop_resends, lake, deliveries(exports, folder, TRANSACTIONS))
+    [state] = resumed.lastProgress.stateOperators
+    assert state.numRowsTotal == lake.read(tables.TRANSACTION_VERSIONS).count()
+    assert "rocksdbPutCount" in state.customMetrics
     assert_holds(lake, exports, {tables.TRANSACTION_VERSIONS: sql.TRANSACTION_VERSIONS})
     assert_same_rows(lake.read(TRANSACTIONS.keyless_table), keyless(TRANSACTIONS, exports.raw(TRANSACTIONS)))
 
@@ -176,6 +193,7 @@ def raw_stream(exports: Exports, folder: Path) -> None:
 
 
 SCENARIOS = [
+    people_increments,
     entity_increments,
     landed_files,
     spend_increments,
@@ -201,3 +219,7 @@ def outcomes(request, spark, messy_dir, tmp_path_factory):
 @pytest.mark.parametrize("job", SCENARIOS)
 def test_a_job_ends_right_after_a_crash(job, outcomes):
     outcomes[job].result()
+
+
+def test_a_stream_as_planned_for_large_tables(cramped, messy_dir, tmp_path):
+    spend_stream(Exports(cramped, messy_dir), tmp_path)

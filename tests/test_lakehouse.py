@@ -34,7 +34,7 @@ def test_snapshots_change_nothing_that_a_reader_sees(spark, tmp_path):
     for batch, rows in {"a": [("x", 1), ("y", 1)], "b": [("x", -1), ("z", 1)], "c": [("x", 5), ("y", 1)]}.items():
         lake.merge(BALANCES, batch, balances(spark, *rows), **ADDING)
     reopened = Lakehouse(spark, root)
-    assert any("_snapshots" in file for file in reopened.read(BALANCES).inputFiles())
+    assert any("/3.all/" in file for file in reopened.read(BALANCES).inputFiles())
     assert_same_rows(tuples(spark.table(reopened.publish(BALANCES, "test_"))), [("x", 5), ("y", 2), ("z", 1)])
     assert_same_rows(tuples(reopened.read(BALANCES, before="b")), [("x", 1), ("y", 1)])
 
@@ -54,6 +54,38 @@ def test_an_overwrite_forgets_earlier_batches(spark, lake):
     assert tuples(lake.read(LOG)) == [("y", 2)]
 
 
+def test_a_failed_overwrite_leaves_the_table_and_its_sql_name_as_they_were(spark, lake):
+    lake.overwrite(BALANCES, balances(spark, ("x", 1)))
+    lake.upsert(BALANCES, "may", balances(spark, ("y", 2)))
+    name = lake.publish(BALANCES, "failing_")
+    partly = spark.range(4, numPartitions=4).selectExpr("'z' account", "if(id < 3, 1, raise_error('disk full')) balance")
+    with pytest.raises(Exception, match="disk full"):
+        lake.overwrite(BALANCES, partly)
+    assert sorted(tuples(Lakehouse(spark, lake.root).read(BALANCES))) == [("x", 1), ("y", 2)]
+    assert sorted(tuples(spark.table(name))) == [("x", 1), ("y", 2)]
+    Lakehouse(spark, lake.root).overwrite(BALANCES, balances(spark, ("new", 3)))
+    assert tuples(spark.table(name)) == [("new", 3)]
+
+
+def test_a_run_removes_the_superseded_folders_that_it_wrote_and_lists_the_others(spark, lake):
+    Lakehouse(spark, lake.root).overwrite(LOG, balances(spark, ("earlier run", 0)))
+    *_, previous, _ = [lake.overwrite(LOG, balances(spark, ("x", number))) for number in range(4)]
+    assert sorted(folder.name for folder in Path(lake.path(LOG)).iterdir()) == ["1", "4", "5"]
+    assert [Path(folder).name for folder in lake.superseded(LOG)] == ["1"]
+    assert tuples(previous) == [("x", 2)]
+
+
+def test_a_partitioned_table_keeps_its_columns_even_when_empty(cramped, tmp_path):
+    lake, table = Lakehouse(cramped, str(tmp_path)), Table("gold", "by_flag", ("flag", "id"), partition="flag")
+    lake.overwrite(table, literal_rows(cramped, [], "flag boolean, id int, value int"))
+    name = lake.publish(table, "parted_")
+    assert cramped.table(name).dtypes == lake.read(table).dtypes and not tuples(cramped.table(name))
+    rows = literal_rows(cramped, [(True, 1, 1), (False, 1, 2), (None, 1, 3)], "flag boolean, id int, value int")
+    lake.overwrite(table, rows)
+    lake.merge(table, "more", rows.where("value > 1"), update={"value": "stored.value + value"})
+    assert_same_rows(tuples(cramped.table(name)), [(True, 1, 1), (False, 1, 4), (None, 1, 6)])
+
+
 def test_mistakes_are_named(spark, lake):
     with pytest.raises(FileNotFoundError, match="gold.balances"):
         lake.read(BALANCES)

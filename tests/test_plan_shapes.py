@@ -4,10 +4,13 @@ import re
 
 import pytest
 
+from trustlake import tables
 from trustlake.exports import Exports
+from trustlake.layers.feeds import TRANSACTIONS
 from trustlake.layers.gold import monthly_spend
 from trustlake.matching.scoring import audit_log
 from trustlake.reports import queries as reports
+from trustlake.sources.lakehouse import Lakehouse
 from trustlake.sources.scratch import materialize
 
 
@@ -41,3 +44,19 @@ def test_a_report_shuffles_the_transactions_once_while_the_customers_are_few(spa
 
 def test_the_customer_check_is_salted_once_the_customers_are_many(cramped, messy_dir, plan_of):
     assert re.search(r"hashpartitioning\(customer_id#\d+, _salt", plan_of(Exports(cramped, messy_dir).transactions))
+
+
+def test_a_merge_reads_only_the_months_orphans_and_ids_that_it_touches(cramped, messy_dir, tmp_path, plan_of):
+    lake, silver = Lakehouse(cramped, str(tmp_path)), TRANSACTIONS.silver_table
+    transactions = lake.overwrite(silver, Exports(cramped, messy_dir).transactions)
+    fact = lake.overwrite(tables.MONTHLY_SPEND, monthly_spend(transactions))
+    payment = lake.upsert(silver, "one", transactions.limit(1))
+    group = lake.upsert(tables.MONTHLY_SPEND, "one", fact.limit(1))
+
+    month, txn_id = group.first().txn_month, payment.first().txn_id
+    assert re.search(f"PartitionFilters.*txn_month#\\d+ = {month}", plan_of(lake.read(tables.MONTHLY_SPEND, keys=group)))
+    assert re.search("PartitionFilters.*NOT has_known", plan_of(lake.read(silver).where("NOT has_known_customer")))
+    pushed = re.findall("PushedFilters.*", plan_of(lake.read(silver, keys=payment)))[0]
+    assert f"GreaterThanOrEqual(txn_id,{txn_id})" in pushed and f"LessThanOrEqual(txn_id,{txn_id})" in pushed
+    by_sql = cramped.table(lake.publish(tables.MONTHLY_SPEND, "pruned_")).where(f"txn_month = '{month}'")
+    assert re.search(f"PartitionFilters.*{month}", plan_of(by_sql))

@@ -1,6 +1,7 @@
 """A small business from CSV files to reports, with the results worked out by hand. All its people are made up."""
 
 import csv
+import gzip
 import os
 from dataclasses import replace
 from datetime import date
@@ -18,7 +19,6 @@ from trustlake.layers.silver import latest, versions
 from trustlake.plans import rebuild
 from trustlake.quality.monitoring import ReconciliationError, reconcile
 from trustlake.search.lookup import call_search, search_entities
-from trustlake.sources.files import read_csv
 from trustlake.sources.lakehouse import Lakehouse
 
 FILES = {
@@ -146,7 +146,7 @@ def test_nothing_is_written_if_a_feed_is_missing(spark, tmp_path):
     assert not (tmp_path / "lake").exists()
 
 
-@pytest.mark.parametrize(("line_end", "stated"), [("\n", None), ("\r\n", "\r\n")])
+@pytest.mark.parametrize(("line_end", "stated"), [("\n", None), ("\r\n", None), ("\r\n", "\r\n")])
 def test_raw_text_survives_loading_twice(spark, lake, tmp_path, line_end, stated):
     texts = [" a,b ", 'say "hi"', '"', "back\\", '\\"', "two\nlines", "cr\rcrlf\r\nend", "#1", "李🙂", "NULL", "\t"]
     rows = [(text, None, text, "x", text, text) for text in texts] * 2 + [(None,) * 6, tuple(CONTACTS.raw_columns)]
@@ -159,19 +159,21 @@ def test_raw_text_survives_loading_twice(spark, lake, tmp_path, line_end, stated
     assert_same_rows(tuples(loaded), [(*row, ["note=new"], name) for row in rows])
 
 
-def test_line_ends_may_differ_between_files_if_none_is_stated(spark, tmp_path):
-    for name, line_end in {"a.csv": "\r\n", "b.csv": "\n"}.items():
-        (tmp_path / name).write_bytes(line_end.join(["\ufeffnote,id", '"two', 'lines",1', ""]).encode())
-    assert tuples(read_csv(spark, [str(tmp_path)]).select("note", "id")) == [("two\nlines", "1")] * 2
+def test_each_file_is_read_by_its_own_header_and_line_end(spark, lake, tmp_path):
+    (tmp_path / "contacts_a.csv").write_bytes('\ufeff"SUBURB", contact_id\r\n"two\r\nlines",1\r\n'.encode())
+    (tmp_path / "contacts_b.csv.gz").write_bytes(gzip.compress(b'contact_id,a.b,suburb,suburb\n2,x,"two\nlines",y\n'))
+    (tmp_path / "contacts_c.csv").write_bytes(b"")
+    raw = load_feed(lake, CONTACTS, landed_files(spark, str(tmp_path), [CONTACTS])[CONTACTS])
+    expected = [("1", "two\r\nlines", None, []), ("2", "two\nlines", None, ["a.b=x", "suburb_3=y"])]
+    assert_same_rows(tuples(raw.select("contact_id", "suburb", "email", "extras")), expected)
 
 
-def test_the_later_file_wins_and_a_malformed_record_keeps_its_text(spark, lake, tmp_path):
-    header = ",".join(TRANSACTIONS.raw_columns)
-    for day, line in {"2024-04-03": "P1,K1,2024-04-02,9,000,AUD,online", "2024-04-04": "P1,K1,2024-04-02,5,,"}.items():
-        (file := tmp_path / f"transactions_{day}.csv").write_text(f"{header}\n{line}\n")
+def test_the_later_file_wins_and_a_malformed_record_keeps_only_its_text(spark, lake, tmp_path):
+    header, surplus = ",".join(TRANSACTIONS.raw_columns), "P2,K1,2024-04-02,9,000,AUD,online"
+    for day, lines in {"2024-04-03": f"P1,K1,2024-04-02,7,,\n{surplus}", "2024-04-04": "P1,K1,2024-04-02,5,,"}.items():
+        (file := tmp_path / f"transactions_{day}.csv").write_text(f"{header}\n{lines}\n")
         os.utime(file, (at(day).timestamp(),) * 2)
     raw = load_feed(lake, TRANSACTIONS, [f"{tmp_path}/*.csv"])
-    extras = dict(tuples(raw.select("amount", "extras")))
-    assert extras == {"9": ["malformed_record=P1,K1,2024-04-02,9,000,AUD,online"], "5": []}
+    assert dict(tuples(raw.select("amount", "extras"))) == {"7": [], "5": [], None: [f"malformed_record={surplus}"]}
     survivors = latest(TRANSACTIONS, versions(TRANSACTIONS, raw))
     assert tuples(survivors.select("amount", "ingested_at")) == [(5, at("2024-04-04"))]

@@ -14,7 +14,7 @@ from trustlake.learning import queries as learning
 from trustlake.matching import queries as matching
 from trustlake.matching.scoring import in_reading_order
 from trustlake.plans import queries as plans
-from trustlake.plans.rebuild import rebuild_all
+from trustlake.plans.rebuild import BUILT_TABLES, rebuild_all
 from trustlake.quality import queries as quality
 from trustlake.reports import queries as reports
 from trustlake.search import queries as search
@@ -37,7 +37,7 @@ def _rebuild(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
 
 
 def _merge(spark: SparkSession, given: argparse.Namespace) -> None:
-    """Bring newly landed customer and transaction files into the stored tables."""
+    """Bring the landed files that are not loaded yet into the stored tables."""
     merge_landed_files(Lakehouse(spark, given.target), given.landing, given.as_of, given.every).awaitTermination()
 
 
@@ -51,6 +51,14 @@ def _audit(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     return in_reading_order(Lakehouse(spark, given.target).read(tables.SCORED_PAIRS))
 
 
+def _superseded(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Print the folders that earlier builds left and that no reader needs any more."""
+    lake = Lakehouse(spark, given.target)
+    for table in BUILT_TABLES:
+        for folder in lake.superseded(table):
+            print(folder)
+
+
 def _query(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     """Run one query over a folder of raw exports."""
     return QUERIES[given.name](spark, given.data_dir, **({"target": given.target} if given.target else {}))
@@ -77,6 +85,7 @@ def _parser() -> argparse.ArgumentParser:
     merge.add_argument("--every", help="keep running and look for files at this interval, such as '5 minutes'")
     command(_search, "target", "term")
     command(_audit, "target")
+    command(_superseded, "target", has_rows=False)
 
     query = command(_query, "name", "data_dir")
     query.add_argument("--target", help="where a query that stores tables keeps them")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from trustlake.entities.anchors import entity_id
 from trustlake.functions.similarity import name_similarity
 from trustlake.functions.text import valid_email
+from trustlake.matching.persons import RECORD
 from trustlake.matching.scoring import DOB_MATCH, EMAIL_MATCH, RULES, MatchRules
 from trustlake.operators.blocks import block_join
 from trustlake.operators.components import connected_components
@@ -78,6 +79,14 @@ class MatchGraph:
         """The person records with the ``entity_id`` that their matches give them."""
         return connected_records(self.persons, self.edges)
 
+    def cross_reference(self) -> DataFrame:
+        """Each record's keys, ``entity_id`` and the entity's ``record_count``. Only linked records need counting."""
+        roots = connected_components(self.edges).withColumnRenamed("node", "record_key")
+        sizes = roots.groupBy("root").agg(F.count("*").alias("record_count"))
+        records = self.persons.join(salted_join(roots, sizes, ["root"], counted_in="record_count"), "record_key", "left")
+        entity = entity_id(F.coalesce("root", "record_key")).alias("entity_id")
+        return records.select("record_key", *RECORD, entity, "record_count").fillna(1, "record_count")
+
     def links(self) -> DataFrame:
         """Every matching pair spelled out, the smaller key on the left, with its score and decision."""
         by_email = block_join(*as_both_sides(self.records.drop("dob"), ["email"]), ["email"])

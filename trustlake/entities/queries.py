@@ -12,10 +12,11 @@ from trustlake.entities.graph import with_record_count
 from trustlake.entities.paths import shortest_paths
 from trustlake.exports import Exports
 from trustlake.matching.best import best_matches
-from trustlake.matching.persons import RECORD
+from trustlake.matching.persons import CRM, RECORD, person_table
 from trustlake.matching.scoring import RULES, MatchRules
 from trustlake.session import concurrently
 from trustlake.sources.lakehouse import Lakehouse
+from trustlake.sources.scratch import materialize
 
 
 def entity_xref(spark: SparkSession, data_dir: str, target: str | None = None, rules: MatchRules = RULES) -> DataFrame:
@@ -48,8 +49,7 @@ def person_links(spark: SparkSession, data_dir: str, target: str | None = None)
 
 def connected_entities(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The records of three systems grouped into people, by following matches through any number of steps."""
-    records = Exports(spark, data_dir).graph.entities.select("record_key", *RECORD, "entity_id")
-    return Lakehouse(spark, target).overwrite(tables.CONNECTED_XREF, with_record_count(records))
+    return Lakehouse(spark, target).overwrite(tables.CONNECTED_XREF, Exports(spark, data_dir).graph.cross_reference())
 
 
 def golden_record_by_priority(
@@ -65,12 +65,16 @@ def golden_record_by_priority(
 
 
 def duplicate_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customer accounts that duplicate another of the same person, as a work list for tidying the CRM."""
-    return audits.surplus_accounts(Exports(spark, data_dir).graph.entities)
+    """The customer accounts that duplicate another of the same person, with the evidence: a work list for the CRM."""
+    return audits.surplus_accounts(materialize(person_table({CRM: Exports(spark, data_dir).customers})))
 
 
 def source_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many distinct people the systems hold, and which of the systems know them."""
+    """How many distinct people the systems hold, and which of the systems know them.
+
+    A person is a connected entity here, so strangers who share a filler mailbox count as one. ``cluster_conflicts``
+    lists such entities.
+    """
     return audits.system_overlap(Exports(spark, data_dir).graph.entities)
 
 

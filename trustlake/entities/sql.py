@@ -123,11 +123,18 @@ SURVIVING_RECORDS = _with_graph(
     """,
 )
 
-SURPLUS_ACCOUNTS = _with_graph("""
-SELECT source_id AS customer_id, min(source_id) OVER person AS main_customer_id, entity_id,
-       count(*) OVER person AS accounts
-FROM connected WHERE source = 'CRM' WINDOW person AS (PARTITION BY entity_id) QUALIFY customer_id != main_customer_id
-""")
+SURPLUS_ACCOUNTS = using(
+    f"""
+    SELECT copy.source_id AS customer_id, main.source_id AS main_customer_id,
+           {similarity("main.name_std", "copy.name_std")} AS name_sim,
+           coalesce(main.dob = copy.dob, false) AS same_dob, coalesce(main.email = copy.email, false) AS same_email
+    FROM accounts AS copy JOIN accounts AS main ON main.dob = copy.dob OR main.email = copy.email
+    WHERE main.source_id < copy.source_id AND coalesce(main.dob = copy.dob, true)
+      AND name_sim >= if(same_email, 0.70, 0.85)
+    QUALIFY main.source_id = min(main.source_id) OVER (PARTITION BY copy.source_id)
+    """,
+    accounts=f"FROM ({PERSONS_OF_THREE_SYSTEMS}) WHERE source = 'CRM'",
+)
 
 SYSTEM_OVERLAP = _with_graph("""
 SELECT sources, count(*) AS people, sum(record_count)::BIGINT AS records

@@ -60,8 +60,8 @@ class Parent:
 class Feed:
     """One kind of export. Its first field is the id, and ``recency`` says which version of an id is newer.
 
-    ``line_end`` is what ends a record in all its files. If it isn't stated it is detected file by file, at the
-    price that in a CRLF file a CRLF inside a quoted value is read as a line feed.
+    ``line_end`` is what ends a record in all its files. A build finds it file by file if it isn't stated. A
+    stream of CRLF files needs it, or a CRLF inside a quoted value is read as a line feed.
     """
 
     name: str
@@ -102,7 +102,8 @@ class Feed:
 
     @property
     def silver_table(self) -> Table:
-        return Table("silver", self.name, key=(self.key,))
+        """Orphans lie apart, so that looking for those whose parent has come doesn't read the other rows."""
+        return Table("silver", self.name, (self.key,), partition=self.parent and self.parent.flag, sorted_by=self.key)
 
     @property
     def keyless_table(self) -> Table:

@@ -72,8 +72,13 @@ def is_candidate() -> Column:
 
 def candidate_pairs(persons: DataFrame, *carry: str, kinds: Sequence[str] = KINDS) -> DataFrame:
     """Every customer and contact that share a key of one of the ``kinds``, once, however common the key."""
-    customers, contacts = sides(persons.withColumn("keys", tagged_keys(kinds)), "keys", *carry)
-    return overlap_join(customers, contacts, "crm_keys", "case_keys")
+    return candidates_between(persons, persons, *carry, kinds=kinds)
+
+
+def candidates_between(customers: DataFrame, contacts: DataFrame, *carry: str, kinds: Sequence[str] = KINDS) -> DataFrame:
+    """Like ``candidate_pairs``, with the customers taken from one person table and the contacts from another."""
+    left, right = (sides(rows.withColumn("keys", tagged_keys(kinds)), "keys", *carry) for rows in (customers, contacts))
+    return overlap_join(left[0], right[1], "crm_keys", "case_keys")
 
 
 def pairs_per_block(persons: DataFrame) -> DataFrame:

@@ -99,8 +99,9 @@ def unknown_customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_spend_by_month(spark: SparkSession, data_dir: str, days_to_close: int = 7) -> DataFrame:
-    """How much of each month's spend was delivered over ``days_to_close`` after its end, so may restate a report."""
-    return monitoring.late_spend(Exports(spark, data_dir).transactions, days_to_close)
+    """How much of each month's spend was new or corrected over ``days_to_close`` after its end, and so restates it."""
+    exports = Exports(spark, data_dir)
+    return monitoring.late_spend(exports.raw(TRANSACTIONS), exports.customer_ids, days_to_close)
 
 
 def run_metrics(spark: SparkSession, data_dir: str, target: str | None = None, run: str | None = None) -> DataFrame:

@@ -1,7 +1,6 @@
 """Person search over a folder of raw exports."""
 
-from collections.abc import Callable, Sequence
-from functools import partial
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,23 +14,27 @@ from trustlake.sources.lakehouse import Lakehouse
 from trustlake.sources.scratch import materialize
 
 
-def _for_each(terms: Sequence[str], search: Callable[[str], DataFrame]) -> DataFrame:
-    return union_all(search(term).select(F.lit(term).cast("string").alias("term"), "*") for term in terms)
-
-
 def entity_search(spark: SparkSession, data_dir: str, terms: Sequence[str] = ("smith", "nguyen", "king")) -> DataFrame:
     """The people who have one of the ``terms`` in any of their names or emails."""
-    return _for_each(terms, partial(lookup.search_entities, materialize(Exports(spark, data_dir).master)))
+    return lookup.search_terms(Exports(spark, data_dir).master, terms)
 
 
 def entity_search_sql(
     spark: SparkSession, data_dir: str, target: str | None = None, terms: Sequence[str] = ("", "SMITH", "o'", "%")
 ) -> DataFrame:
-    """Store the golden records, register the search over them, and call it from SQL with each term bound."""
-    lake = Lakehouse(spark, target)
-    lake.overwrite(tables.ENTITY_MASTER, Exports(spark, data_dir).master)
-    lookup.register_search(spark, lake.publish(tables.ENTITY_MASTER))
-    return _for_each(terms, partial(lookup.call_search, spark))
+    """Store the golden records, register the search over them, and call it from SQL with each term bound.
+
+    Without a ``target`` the records and the search get temporary names of their own, and no published one changes.
+    """
+    lake, function = Lakehouse(spark, target), lookup.SEARCH_FUNCTION if target else "trial_search_entities"
+    master = lake.overwrite(tables.ENTITY_MASTER, Exports(spark, data_dir).master)
+    if target:
+        lookup.register_search(spark, lake.publish(tables.ENTITY_MASTER), function)
+    else:
+        master.createOrReplaceTempView("trial_entity_master")
+        lookup.register_search(spark, "trial_entity_master", function, temporary=True)
+    found = [(F.lit(term).cast("string"), lookup.call_search(spark, term, function)) for term in terms]
+    return union_all(hits.select(term.alias("term"), "*") for term, hits in found)
 
 
 def entity_search_batch(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """A Spark session with the settings the jobs run best under. Results don't depend on any of them."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
@@ -29,6 +30,22 @@ def build_session(name: str = "trustlake", settings: Mapping[str, str] | None =
     return SparkSession.builder.appName(name).config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change some of the session's settings for a block. A stream that starts in it keeps them."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def concurrently[T](spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Run independent steps side by side, so that the tail of one doesn't leave the cluster idle."""
     with ThreadPoolExecutor(len(steps)) as pool:

@@ -1,5 +1,8 @@
 """Landed files as DataFrames. Values are text, exactly as they were sent."""
 
+import csv
+import re
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -8,6 +11,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from trustlake.functions.reuse import built_once
 from trustlake.operators.joins import salted_join
+from trustlake.sources.filesystem import files_in, literal_pattern, read_starts
 from trustlake.sources.scratch import materialize
 
 # RFC 4180: a quote inside a value is doubled, and a quoted value may span lines. Spark can't split such
@@ -18,12 +22,14 @@ CSV_DIALECT = {
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    # A file whose header differs from the others stops the load, instead of being read into the wrong columns.
-    "enforceSchema": "false",
 }
 
+# A file's first record with its line end, which is looked for in so many bytes.
+_HEADER = re.compile(rb'[\r\n]*(?:"[^"]*"|[^\r\n])*(?:\r\n?|\n)?')
+_LONGEST_HEADER = 16 * 1024
+
 # By default a stream passes over files that are a week older than the newest, such as a backlog copied in late.
-_WATCHING = {"maxFileAge": "36500d", "maxFilesPerTrigger": "1000"}
+_WATCHING = {"maxFileAge": "36500d", "maxFilesPerTrigger": "1000", "recursiveFileLookup": "true"}
 
 # What is read beside a file's own columns: the whole text of a record that has too few or too many fields,
 # the file's name, when it landed, and when it was read.
@@ -31,16 +37,35 @@ MALFORMED = "malformed_record"
 READ_COLUMNS = (MALFORMED, "file_name", "landed_at", "loaded_at")
 
 
-def read_csv(spark: SparkSession, patterns: Sequence[str], line_end: str | None = None) -> DataFrame:
-    """The columns that the files' header names, as text, followed by the ``READ_COLUMNS``."""
-    # The header is read as a single line: in multi-line mode Spark trips over brackets in a file's name.
-    header = spark.read.csv(list(patterns), header=True, escape=CSV_DIALECT["escape"]).columns
-    return _with_lineage(spark.read.options(**_options(line_end)).csv(list(patterns), _text_schema(header)))
+def read_csv(spark: SparkSession, patterns: Sequence[str], line_end: str | None = None) -> list[DataFrame]:
+    """For each header among the files, the columns that it names, as text, followed by the ``READ_COLUMNS``.
+
+    Spark takes one header for all the files of a scan, and rewrites line ends inside values unless it is told what
+    ends a record. So the files are first grouped by their header and its line end.
+    """
+    paths, groups = [path for pattern in patterns for path in files_in(spark, pattern)], defaultdict(list)
+    for path, header in zip(paths, read_starts(spark, paths, _LONGEST_HEADER, _HEADER)):
+        groups[header.decode("utf-8-sig", "replace").lstrip("\r\n")].append(literal_pattern(path))
+
+    def read(header: str, files: list[str]) -> DataFrame:
+        line = header.rstrip("\r\n")
+        reader = spark.read.options(**_options(line_end or header.removeprefix(line)))
+        return _with_lineage(reader.csv(files, _text_schema(_distinct_names(next(csv.reader([line]))))))
+
+    return [read(header, files) for header, files in groups.items()]
+
+
+def _distinct_names(header: Sequence[str]) -> list[str]:
+    """The names trimmed and in lower case. One that is empty or taken gets its place added."""
+    names = []
+    for place, name in enumerate(name.strip(" ").lower() for name in header or [""]):
+        names.append(f"{name}_{place}" if name in ("", *names, *READ_COLUMNS) else name)
+    return names
 
 
 def watch_csv(spark: SparkSession, pattern: str, header: Sequence[str], line_end: str | None = None) -> DataFrame:
-    """Like ``read_csv``, as a stream of the files that land under a folder or pattern."""
-    reader = spark.readStream.options(**_options(line_end), **_WATCHING, recursiveFileLookup=True)
+    """Like ``read_csv``, as a stream of files with one header. A file with another stops the stream."""
+    reader = spark.readStream.options(**_options(line_end), **_WATCHING, enforceSchema=False)
     return _with_lineage(reader.csv(pattern, _text_schema(header)))
 
 
@@ -63,21 +88,22 @@ def _file_lineage() -> tuple[Column, Column]:
     return name.alias("file_name"), F.col("_metadata.file_modification_time").alias("landed_at")
 
 
-def watch_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """A stream of the lines of the files that land in a folder. Pass each batch to ``number_lines``."""
-    reader = spark.readStream.options(**_WATCHING, lineSep="\n")
-    return reader.text(folder).select(
-        *_file_lineage(),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.regexp_replace("value", r"\r\z", "").alias("line"),
-    )
+def watch_paths(spark: SparkSession, pattern: str) -> DataFrame:
+    """A stream of the ``path`` of each file that lands, a thousand at most in a batch. No file is opened."""
+    listing = "path string, modificationTime timestamp, length long, content binary"
+    return spark.readStream.options(**_WATCHING).load(pattern, "binaryFile", listing).select("path")
 
 
-def number_lines(scanned: DataFrame) -> DataFrame:
-    """Give freshly scanned lines their ``line_no``, without bringing any file together in one task.
+def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The files' lines with their ``line_no``, without bringing any file together in one task.
 
     Lines are counted within each split of a file, and only the splits' sizes are added up per file.
     """
+    scanned = spark.read.text(list(map(literal_pattern, paths)), lineSep="\n").select(
+        *_file_lineage(),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.regexp_replace("value", r"\r\z", "").alias("line"),
+    )
     split = ["file_name", "split_start"]
     lines = materialize(scanned.withColumn("read_as", F.monotonically_increasing_id()))
     lines_so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split_start"))

@@ -1,38 +1,72 @@
-"""File listings through Hadoop's client, so that local, HDFS and object-store paths all work."""
+"""Listings and small reads through Hadoop's client, so that local, HDFS and object-store paths all work."""
 
 import re
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
-_MOST_NAMED_FILES = 200
+# Files that are opened at once. An object store answers slowly, but many requests at a time.
+_OPEN_FILES = 16
 
 
 def hadoop_path(spark: SparkSession, path: str):
     """The JVM's handles for a path: its file system and the path itself."""
-    handle = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return handle.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), handle
+    handle = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
+    return handle.getFileSystem(_hadoop_settings(spark)), handle
 
 
-def _matches(spark: SparkSession, pattern: str):
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that match a pattern, in order."""
     system, handle = hadoop_path(spark, pattern)
-    return system.globStatus(handle) or ()
-
-
-def paths_to_read(spark: SparkSession, pattern: str) -> list[str]:
-    """What to give a reader for a pattern: nothing if no file matches, a few files by name, or else the pattern.
-
-    Spark logs a stack trace for a lone pattern, but a long list of names is slow to hand over.
-    """
-    if len(_matches(spark, pattern)) > _MOST_NAMED_FILES:
-        return [pattern]
-    return [literal_pattern(path) for path in glob(spark, pattern)]
+    return sorted(status.getPath().toString() for status in system.globStatus(handle) or ())
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The files and folders that match a pattern, in order."""
-    return sorted(status.getPath().toString() for status in _matches(spark, pattern))
+def files_in(spark: SparkSession, pattern: str) -> list[str]:
+    """The files that match a pattern or lie in a folder that does, but for the hidden ones."""
+    system, handle = hadoop_path(spark, pattern)
+    files = []
+    for status in system.globStatus(handle) or ():
+        path = status.getPath().toString()
+        files += [path] if status.isFile() else files_in(spark, f"{literal_pattern(path)}/[^_.]*")
+    return files
 
 
 def literal_pattern(path: str) -> str:
     """A pattern that matches only this path. Spark's readers take every path as a pattern."""
     return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    system, handle = hadoop_path(spark, path)
+    with closing(system.create(handle)) as file:
+        file.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    system, handle = hadoop_path(spark, path)
+    with closing(system.open(handle)) as file:
+        return file.readAllBytes().decode()
+
+
+def read_starts(spark: SparkSession, paths: Sequence[str], length: int, keep: re.Pattern[bytes]) -> list[bytes]:
+    """What ``keep`` matches in the first ``length`` bytes of each file, unpacked if its name says it is compressed."""
+    codecs = _java_class(spark, "org.apache.hadoop.io.compress.CompressionCodecFactory")(_hadoop_settings(spark))
+
+    def start_of(path: str) -> bytes:
+        system, handle = hadoop_path(spark, path)
+        codec, packed = codecs.getCodec(handle), system.open(handle)
+        with closing(codec.createInputStream(packed) if codec else packed) as file:
+            return keep.match(bytes(file.readNBytes(length)))[0]
+
+    with ThreadPoolExecutor(_OPEN_FILES) as pool:
+        return list(pool.map(start_of, paths))
+
+
+def _java_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)
+
+
+def _hadoop_settings(spark: SparkSession):
+    return spark._jsparkSession.sessionState().newHadoopConf()

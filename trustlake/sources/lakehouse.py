@@ -1,38 +1,48 @@
 """Parquet tables under one root folder, one sub-folder per layer.
 
-Plain Parquet has no ``MERGE``, so a table is either overwritten whole or changed in named batches::
+Plain Parquet has no ``MERGE`` and no safe overwrite, so every write goes to a new, numbered folder::
 
-    <root>/<layer>/<table>/                        the rows of the last overwrite
-    <root>/<layer>/<table>/_batches/<n>-<name>/    only the rows that batch added, changed or deleted
-    <root>/<layer>/<table>/_snapshots/<n>/         all rows after batch n, written now and then
+    <root>/<layer>/<table>/<n>/           all rows, from an overwrite
+    <root>/<layer>/<table>/<n>-<name>/    only the rows that a named batch added, changed or deleted
+    <root>/<layer>/<table>/<n>.all/       all rows after the batches so far, written when those have grown large
 
-So a batch writes what it changes, not what the table holds. A folder counts once Spark has marked it as
-complete, and a table takes each batch name once. A job that stopped part-way is therefore simply run again:
-it reads each table as it was ``before`` the batch and writes what is still missing. A table has one writer
-at a time.
+A folder counts once Spark has marked it as complete, so a write that fails leaves the table as it was. A table
+takes each batch name once. A job that stopped part-way is therefore simply run again: it reads each table as it
+was ``before`` the batch and writes what is still missing. A table has one writer at a time.
 """
 
+import json
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from trustlake.limits import estimated_bytes, fits_broadcast
 from trustlake.operators.joins import key_filter
-from trustlake.sources.filesystem import glob, literal_pattern
+from trustlake.sources.filesystem import glob, hadoop_path, literal_pattern, read_text, write_text
 from trustlake.sources.scratch import scratch_folder
 
+# A table is rewritten only when its batches have this share of its size, so a row is rewritten a few times at most.
+_SNAPSHOT_SHARE = 0.25
+
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. Batches are merged into it on ``key``, or appended if it has none."""
+    """A stored table. Batches are merged into it on ``key``, or appended if it has none.
+
+    It has a folder for each value of ``partition``, and its files are in the order of ``sorted_by``. A merge reads
+    only the partitions and the range of a key column that its rows touch.
+    """
 
     layer: str
     name: str
     key: tuple[str, ...] = ()
+    partition: str | None = None
+    sorted_by: str | None = None
 
     def __str__(self) -> str:
         return f"{self.layer}.{self.name}"
@@ -54,7 +64,7 @@ class Revision:
 
 
 class _Folder(NamedTuple):
-    """The rows of the batch with this number and name or, without a name, all rows after that batch."""
+    """The rows of the batch with this name or, without a name, all rows."""
 
     number: int
     batch: str
@@ -68,7 +78,7 @@ class Lakehouse:
         self.spark = spark
         self.root = (root or scratch_folder(spark)).rstrip("/")
         self.snapshot_every = snapshot_every
-        self._schemas: dict[Table, StructType] = {}
+        self._written: set[tuple[Table, int]] = set()
 
     def path(self, table: Table) -> str:
         return f"{self.root}/{table.layer}/{table.name}"
@@ -77,18 +87,29 @@ class Lakehouse:
         """Where a stream saves its progress: beside the tables, since neither is valid without the other."""
         return f"{self.root}/progress/{job}"
 
+    def generation(self, table: Table) -> int:
+        """A number that changes whenever the table is overwritten; 0 if it never was."""
+        return _generation(self._complete_folders(table))
+
     def exists(self, table: Table, before: str | None = None) -> bool:
         return any(self._current_folders(table, before))
 
-    def read(self, table: Table, before: str | None = None) -> DataFrame:
-        """The table's rows now, or as they were ``before`` a batch."""
-        return self._read(table, *self._current_folders(table, before))
+    def read(self, table: Table, before: str | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The table's rows now, or as they were ``before`` a recent batch. Given ``keys``, only those rows."""
+        base, batches = self._current_folders(table, before)
+        select = self._current_rows_sql(table, base, batches)
+        parts = {"base": self._scan([base])} if base else {}
+        if batches:
+            parts["batches"] = self._scan([folder.path for folder in batches], _batch="integer", _deleted="boolean")
+        if keys is not None:
+            near = F.lit(True) if all(map(fits_broadcast, parts.values())) else _touched_by(keys, table)
+            only_wanted = key_filter(keys, table.key)
+            parts = {name: only_wanted(rows.where(near)) for name, rows in parts.items()}
+        return self.spark.sql(select, **parts) if batches else parts["base"]
 
     def overwrite(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Replace the table, its batches included, and return it as stored."""
-        rows.write.parquet(self.path(table), mode="overwrite")
-        self._schemas[table] = rows.schema
-        return self._scan(table, [self.path(table)])
+        """Replace the table, its batches included, and return it as stored. If that fails, nothing has changed."""
+        return self._scan([self._write_whole(table, rows, "")])
 
     def append(self, table: Table, batch: str, rows: DataFrame) -> DataFrame:
         """Add the rows to a table without a key, unless it has this batch already. Returns the batch as stored."""
@@ -99,8 +120,7 @@ class Lakehouse:
 
         Unlike a merge it doesn't look at the stored rows.
         """
-        self._schemas.setdefault(table, rows.schema)
-        return self._scan(table, [self._write_batch(table, batch, rows, delete)])
+        return self._scan([self._write_batch(table, batch, rows, delete)])
 
     def merge(
         self,
@@ -119,10 +139,9 @@ class Lakehouse:
         holds, with the columns in ``update`` computed from both, or removes it if ``delete`` then holds. All
         three are SQL. ``keys`` may name the rows' keys more cheaply than the rows themselves do.
         """
-        schema = self._schemas.setdefault(table, rows.schema)
-        base, batches = self._current_folders(table, batch)
-        if base or batches:
-            stored = self._read(table, base, batches, keys=rows if keys is None else keys)
+        schema = rows.schema
+        if self.exists(table, before=batch):
+            stored = self.read(table, before=batch, keys=rows if keys is None else keys)
             same_key = F.expr(" AND ".join(f"{name} <=> stored.{name}" for name in table.key))
             rows = rows.join(stored.selectExpr("struct(*) AS stored"), same_key, "left")
             updated = {
@@ -131,67 +150,105 @@ class Lakehouse:
             }
             rows = rows.where(f"stored IS NULL OR ({when})").withColumns(updated)
         written = self._write_batch(table, batch, rows, delete)
-        return Revision(self._scan(table, [written], stored=schema, _deleted="boolean"))
+        return Revision(self._scan([written], stored=schema, _deleted="boolean"))
 
     def publish(self, table: Table, schema_prefix: str = "") -> str:
-        """Make the table as it is now available to SQL users as ``<layer>.<name>``, and return that name."""
+        """Make the table available to SQL users as ``<layer>.<name>``, and return that name.
+
+        The table remembers it, so whichever job writes to it later also brings the name up to date.
+        """
+        write_text(self.spark, f"{self.path(table)}/_published_{schema_prefix}", "")
+        return self._define_view(table, schema_prefix)
+
+    def superseded(self, table: Table) -> list[str]:
+        """The table's folders that no reader needs any more. Those of earlier runs are left for their owner to delete."""
+        needed = {folder.path for folder in self._needed_folders(table)}
+        return [path for path in self._glob(table, "[0-9]*") if path not in needed]
+
+    def _write_whole(self, table: Table, rows: DataFrame, suffix: str) -> str:
+        order = [name for name in (table.partition, table.sorted_by) if name]
+        rows = rows.hint("rebalance", table.partition) if table.partition in table.key else rows
+        path = self._new_folder(table, suffix, rows.schema)
+        self._write(table, rows.sortWithinPartitions(*order) if order else rows, path, table.partition)
+        self._remove_own_superseded(table)
+        return path
+
+    def _write_batch(self, table: Table, batch: str, rows: DataFrame, delete: str) -> str:
+        if not re.fullmatch(r"[\w.-]+", batch):
+            raise ValueError(f"a batch name is made of letters, digits, '.', '_' and '-', unlike {batch!r}")
+        if repeated := [folder.path for folder in _since_overwrite(self._complete_folders(table)) if folder.batch == batch]:
+            self._refresh_views(table)
+            return repeated[0]
+        path = self._new_folder(table, f"-{batch}", rows.drop("stored").schema)
+        self._write(table, rows.selectExpr("*", f"{_parsed(path).number} AS _batch", f"{delete} AS _deleted"), path)
+        base, batches = self._current_folders(table)
+        if table.key and len(batches) % self.snapshot_every == 0:
+            changed = estimated_bytes(self._scan([folder.path for folder in batches]))
+            if not base or changed >= _SNAPSHOT_SHARE * estimated_bytes(self._scan([base])):
+                self._write_whole(table, self.read(table), ".all")
+        return path
+
+    def _new_folder(self, table: Table, suffix: str, schema: StructType) -> str:
+        number = max([0, *[_parsed(path).number for path in self._glob(table, "[0-9]*")]]) + 1
+        write_text(self.spark, f"{self.path(table)}/{number}{suffix}/_schema", schema.json())
+        self._written.add((table, number))
+        return f"{self.path(table)}/{number}{suffix}"
+
+    def _write(self, table: Table, rows: DataFrame, path: str, partition: str | None = None) -> None:
+        rows.write.parquet(path, mode="append", partitionBy=partition)
+        self._refresh_views(table)
+
+    def _remove_own_superseded(self, table: Table) -> None:
+        for path in self.superseded(table):
+            if (table, _parsed(path).number) in self._written:
+                system, own_folder = hadoop_path(self.spark, path)
+                system.delete(own_folder, True)
+
+    def _refresh_views(self, table: Table) -> None:
+        for marker in self._glob(table, "_published_*"):
+            self._define_view(table, marker.rpartition("/_published_")[2])
+
+    def _define_view(self, table: Table, schema_prefix: str) -> str:
         base, batches = self._current_folders(table)
+        select, whole = self._current_rows_sql(table, base, batches), None
+        if base:
+            # Partition values are read as text, and an empty table with partitions has no file at all.
+            stored = self._scan([base])
+            source = f"FROM parquet.`{base}`" if estimated_bytes(stored) > 1 else None
+            typed = [f"CAST({f'`{name}`' if source else 'NULL'} AS {kind}) AS `{name}`" for name, kind in stored.dtypes]
+            whole = f"(SELECT {', '.join(typed)} {source or 'WHERE false'})"
         names = ",".join(f"{folder.number}-{folder.batch}" for folder in batches)
-        select = self._current_rows_sql(table, base, batches).format(
-            base=f"parquet.`{base}`", batches=f"parquet.`{self.path(table)}/_batches/{{{names}}}`"
-        )
+        select = select.format(base=whole, batches=f"parquet.`{self.path(table)}/{{{names}}}`")
         schema, location = f"{schema_prefix}{table.layer}", f"{self.root}/{table.layer}".replace("'", r"\'")
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION '{location}'")
         self.spark.sql(f"CREATE OR REPLACE VIEW {schema}.{table.name} AS {select}")
         return f"{schema}.{table.name}"
 
-    def _write_batch(self, table: Table, batch: str, rows: DataFrame, delete: str) -> str:
-        if not re.fullmatch(r"[\w.-]+", batch):
-            raise ValueError(f"a batch name is made of letters, digits, '.', '_' and '-', unlike {batch!r}")
-        held = self._complete_folders(table)
-        if repeated := [folder.path for folder in held if folder.batch == batch]:
-            return repeated[0]
-        number = held[-1].number + 1 if held else 1
-        path = f"{self.path(table)}/_batches/{number}-{batch}"
-        rows.selectExpr("*", f"{number} AS _batch", f"{delete} AS _deleted").write.parquet(path, mode="overwrite")
-        if table.key and number % self.snapshot_every == 0:
-            self.read(table).write.parquet(f"{self.path(table)}/_snapshots/{number}", mode="overwrite")
-        return path
+    def _glob(self, table: Table, pattern: str) -> list[str]:
+        return glob(self.spark, f"{literal_pattern(self.path(table))}/{pattern}")
 
     def _complete_folders(self, table: Table) -> list[_Folder]:
-        markers = "{_SUCCESS,_batches/*/_SUCCESS,_snapshots/*/_SUCCESS}"
-        folders = []
-        for marker in glob(self.spark, f"{literal_pattern(self.path(table))}/{markers}"):
-            path = marker.removesuffix("/_SUCCESS")
-            numbered = re.search(r"/_(?:batches|snapshots)/(\d+)-?([^/]*)$", path)
-            folders.append(_Folder(int(numbered[1]), numbered[2], path) if numbered else _Folder(0, "", path))
-        return sorted(folders)
+        return sorted(_parsed(marker.removesuffix("/_SUCCESS")) for marker in self._glob(table, "[0-9]*/_SUCCESS"))
+
+    def _needed_folders(self, table: Table) -> list[_Folder]:
+        """The current rows, the version before them for readers that are under way, and the batch names in use."""
+        folders = self._complete_folders(table)
+        previous, generation = [0, 0, *[folder.number for folder in folders if not folder.batch]][-2], _generation(folders)
+        return [folder for folder in folders if folder.number >= previous or folder.batch and folder.number > generation]
 
     def _current_folders(self, table: Table, before: str | None = None) -> tuple[str | None, list[_Folder]]:
         """The newest folder that holds all rows, if there is one, and the batches that came after it."""
-        folders = self._complete_folders(table)
+        folders = _since_overwrite(self._complete_folders(table))
         end = next((folder.number for folder in folders if folder.batch == before), float("inf"))
         whole = [folder for folder in folders if not folder.batch and folder.number < end]
         start, base = (whole[-1].number, whole[-1].path) if whole else (0, None)
         return base, [folder for folder in folders if folder.batch and start < folder.number < end]
 
-    def _read(self, table: Table, base: str | None, batches: list[_Folder], keys: DataFrame | None = None) -> DataFrame:
-        """The current rows. Given ``keys``, the table is cut down to those while it is scanned."""
-        select = self._current_rows_sql(table, base, batches)
-        parts = {"base": self._scan(table, [base])} if base else {}
-        if batches:
-            paths = [folder.path for folder in batches]
-            parts["batches"] = self._scan(table, paths, _batch="integer", _deleted="boolean")
-        if keys is not None:
-            only_wanted = key_filter(keys, table.key)
-            parts = {name: only_wanted(rows) for name, rows in parts.items()}
-        return self.spark.sql(select, **parts) if batches else parts["base"]
-
     def _current_rows_sql(self, table: Table, base: str | None, batches: list[_Folder]) -> str:
         """SQL over ``{base}`` and ``{batches}``, shared by DataFrame readers and published views."""
         if not base and not batches:
             raise FileNotFoundError(f"no complete table {table} under {self.root}")
-        columns = ", ".join(f"`{name}`" for name in self._schema(table, base or batches[0].path).names)
+        columns = ", ".join(f"`{name}`" for name in self._schema(base or batches[0].path).names)
         older, newer = "{base}", "{batches} WHERE NOT _deleted"
         if table.key and batches:
             same_key = " AND ".join(f"old.{name} <=> new.{name}" for name in table.key)
@@ -202,13 +259,40 @@ class Lakehouse:
         sources = [source for source, present in ((older, base), (newer, batches)) if present]
         return " UNION ALL ".join(f"SELECT {columns} FROM {source}" for source in sources)
 
-    def _schema(self, table: Table, path: str) -> StructType:
-        if table not in self._schemas:
-            self._schemas[table] = self.spark.read.parquet(path).drop("stored", "_batch", "_deleted").schema
-        return self._schemas[table]
+    def _schema(self, path: str) -> StructType:
+        return StructType.fromJson(json.loads(read_text(self.spark, f"{path}/_schema")))
 
-    def _scan(self, table: Table, paths: list[str], **bookkeeping: StructType | str) -> DataFrame:
-        schema = StructType(list(self._schema(table, paths[0])))
+    def _scan(self, paths: list[str], **bookkeeping: StructType | str) -> DataFrame:
+        schema = self._schema(paths[0])
         for name, data_type in bookkeeping.items():
             schema.add(name, data_type)
-        return self.spark.read.schema(schema).parquet(*paths)
+        rows = self.spark.read.schema(schema).parquet(*paths)
+        return rows if rows.columns == schema.names else rows.select(schema.names)
+
+
+def _parsed(path: str) -> _Folder:
+    name = re.search(r"/(\d+)(?:-([^/]+)|[^/]*)$", path)
+    return _Folder(int(name[1]), name[2] or "", path)
+
+
+def _generation(folders: list[_Folder]) -> int:
+    return max((folder.number for folder in folders if folder.path.endswith(f"/{folder.number}")), default=0)
+
+
+def _since_overwrite(folders: list[_Folder]) -> list[_Folder]:
+    generation = _generation(folders)
+    return [folder for folder in folders if folder.number >= generation]
+
+
+def _touched_by(keys: DataFrame, table: Table) -> Column:
+    """A condition in literals that the rows with these keys meet, by which a scan skips folders or pages."""
+    if table.partition in table.key:
+        column = F.col(table.partition)
+        values = [value for (value,) in keys.select(column).distinct().collect()]
+        listed = column.isin([value for value in values if value is not None])
+        return listed | column.isNull() if None in values else listed
+    if table.sorted_by in table.key:
+        column = F.col(table.sorted_by)
+        lowest, highest, nulls = keys.agg(F.min(column), F.max(column), F.count_if(column.isNull())).first()
+        return column.between(lowest, highest) | column.isNull() if nulls else column.between(lowest, highest)
+    return F.lit(True)

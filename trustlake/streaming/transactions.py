@@ -9,9 +9,9 @@ from trustlake.functions.dates import utc_day
 from trustlake.layers import feeds
 from trustlake.layers.feeds import LINEAGE, TRANSACTIONS
 from trustlake.layers.gold import refresh_spend
-from trustlake.layers.silver import cleaned, upsert_silver
+from trustlake.layers.silver import cleaned, identified, keyless, upsert_silver
 from trustlake.quality.checks import check_intake
-from trustlake.session import concurrently
+from trustlake.session import concurrently, with_settings
 from trustlake.sources.lakehouse import Lakehouse
 from trustlake.sources.scratch import materialize
 from trustlake.streaming.runner import start_batches
@@ -25,37 +25,44 @@ DAILY_COUNTS = {
     "bad_channel": feeds.ALLOWED_CHANNEL,
 }
 
+# State outside the heap, of which a batch saves only what it changed.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def drop_resends(lake: Lakehouse, raw: DataFrame, every: str | None = None) -> StreamingQuery:
     """Append each version of a transaction to a table once: resends are dropped and corrections passed on.
 
     The versions seen are the state of an aggregation. Unlike ``dropDuplicates`` it combines copies within each
-    task, so a flood of one row doesn't land on one state partition. The state grows with the versions, so a large
-    stream should use the RocksDB state store.
+    task, so a flood of one row doesn't land on one state partition. A resend may come at any time, so the state
+    only grows, and is kept in RocksDB. Rows without an id are no version of anything and go past it.
     """
     version, sent = [TRANSACTIONS.key, *TRANSACTIONS.content], [*TRANSACTIONS.raw_columns, *LINEAGE]
     # Spark fixes the time once per micro-batch, and keeps it if the batch is run again.
-    stamped = raw.withColumn("seen_at", F.current_timestamp())
-    # A row without an id is no version of anything. It is grouped by all it holds, to come out as it went in.
-    unidentified = F.when(TRANSACTIONS["txn_id"].cleaned.isNull(), F.struct(*sent, "seen_at"))
     first_seen = (
-        cleaned(TRANSACTIONS, stamped, F.col("seen_at"), unidentified.alias("keyless"))
-        .groupBy(*version, "keyless")
-        .agg((F.min("seen_at") == F.max("seen_at")).alias("is_new"), F.count("*").alias("copies"))
+        cleaned(TRANSACTIONS, identified(TRANSACTIONS, raw), F.current_timestamp().alias("seen_at"))
+        .groupBy(*version)
+        .agg((F.min("seen_at") == F.max("seen_at")).alias("is_new"))
         .where("is_new")
     )
+    set_aside = keyless(TRANSACTIONS, raw).select(F.struct(*sent).alias("keyless"))
 
     def apply(batch: str, rows: DataFrame) -> None:
         # Reading the rows is what saves the state, so it must happen even if the tables have the batch.
         rows = materialize(rows)
-        keyless = rows.dropna(subset="keyless").select("keyless.*", F.explode(F.sequence(F.lit(1), "copies")))
         concurrently(
             lake.spark,
-            lambda: lake.append(tables.TRANSACTION_VERSIONS, batch, rows.select(*version).dropna(subset="txn_id")),
-            lambda: lake.append(TRANSACTIONS.keyless_table, batch, keyless.select(*sent)),
+            lambda: lake.append(tables.TRANSACTION_VERSIONS, batch, rows.where("is_new").select(*version)),
+            lambda: lake.append(TRANSACTIONS.keyless_table, batch, rows.dropna(subset="keyless").select("keyless.*")),
         )
 
-    return start_batches(lake, "transaction_versions", first_seen, apply, every)
+    passed = first_seen.unionByName(set_aside, allowMissingColumns=True)
+    with with_settings(lake.spark, _STATE_ON_DISK):
+        return start_batches(lake, "transaction_versions", passed, apply, every)
 
 
 def maintain_spend(lake: Lakehouse, raw: DataFrame, customers: DataFrame, every: str | None = None) -> StreamingQuery:
