@@ -2,10 +2,13 @@
 
 A name cut into k + 1 segments keeps at least one of them intact under k edits, and close to its old place.
 So similar names are found by an equi-join on segments (Li, Deng, Wang and Feng, "Pass-Join: a
-partition-based method for similarity joins", VLDB 2011).
+partition-based method for similarity joins", VLDB 2011). One segment is often just a common given name, so where
+k is small a name is cut into k + 2 segments instead, and two of them must agree at once.
 """
 
 from collections.abc import Iterator, Sequence
+from functools import cache
+from itertools import combinations, pairwise, product
 from typing import NamedTuple
 
 import numpy as np
@@ -20,9 +23,12 @@ from trustlake.operators.sweep import sweep_join
 from trustlake.sources.scratch import materialize
 
 # The places to look for a segment grow with the cube of a name's length. The rare longer texts are therefore
-# compared, whole, with every text of their block that is long enough to be similar.
+# compared, whole, with the texts of their block that are of about their length.
 _LONGEST_SEGMENTED = 48
 
+# With more edits than this, two segments can lie in too many places.
+_MOST_EDITS_FOR_TWO = 3
+
 # Below this similarity segments have one or two letters, which most names share, so no name is cut.
 _LOWEST_SEGMENTED = 2 / 3
 
@@ -32,8 +38,11 @@ class _Cut(NamedTuple):
 
     length: int
     label: str
-    start: int
-    width: int
+    start: int = 0
+    width: int = 0
+    second_start: int = 0
+    second_width: int = 0
+    band_step: int | None = None
 
 
 def similar_join(
@@ -75,7 +84,8 @@ def similar_names(
     """The distinct pairs of similar names within each value of ``on``, however many rows hold them."""
     longest = _LONGEST_SEGMENTED if minimum >= _LOWEST_SEGMENTED else 0
     left_cuts, right_cuts = _cuts(longest, minimum, self_join)
-    lefts, rights = _signatures(left, left_name, on, left_cuts), _signatures(right, right_name, on, right_cuts)
+    lefts = _signatures(left, left_name, on, left_cuts, minimum)
+    rights = _signatures(right, right_name, on, right_cuts, minimum)
     if longest:
         candidates = block_join(lefts, rights, ["_signature", *on])
     else:
@@ -94,19 +104,25 @@ def closest_join(
     return sweep_join(left, right, left_name, right_name, on, bar=lambda scores: np.sort(scores)[-count:][0])
 
 
-def _signatures(rows: DataFrame, name: str, on: Sequence[str], cuts: list[_Cut]) -> DataFrame:
-    """Each distinct name once for each of its cuts. Two similar names are sure to share a ``_signature``."""
-    table = literal_rows(rows.sparkSession, cuts, "_length int, _label string, _start int, _width int")
+def _signatures(rows: DataFrame, name: str, on: Sequence[str], cuts: list[_Cut], minimum: float) -> DataFrame:
+    """Each distinct name once for each of its cuts. Two similar names are sure to share a ``_signature``.
+
+    An uncut name is known by its band of length. Bands are so wide that a similar name lies in the same or the next.
+    """
+    columns = ", ".join(f"_{field} {'string' if field == 'label' else 'int'}" for field in _Cut._fields)
     names = rows.selectExpr(*on, name).dropna().distinct().repartition(SHUFFLE_PARTITIONS.of(rows))
     fits = F.expr(f"least(length({name}), {max(cut.length for cut in cuts)}) = _length")
-    signature = f"xxhash64(_label, substring({name}, _start + 1, _width)) AS _signature"
-    return names.join(F.broadcast(table), fits).selectExpr(*on, name, signature)
+    taken = [f"substring({name}, _{which}start + 1, _{which}width)" for which in ("", "second_")]
+    band = f"floor(log({1 / max(minimum - 0.001, 1e-9)}, length({name}))) + _band_step"
+    signature = f"xxhash64(_label, {', '.join(taken)}, {band}) AS _signature"
+    return names.join(F.broadcast(literal_rows(rows.sparkSession, cuts, columns)), fits).selectExpr(*on, name, signature)
 
 
 def _cuts(longest: int, minimum: float, self_join: bool) -> tuple[list[_Cut], list[_Cut]]:
     """The cuts for left and for right names. Names beyond ``longest`` count as one character longer than that."""
-    uncut = [_Cut(longest + 1 - missing, "uncut", 0, 0) for missing in range(edit_budget(longest + 1, minimum) + 1)]
-    lefts, rights = list(uncut), list(uncut)
+    uncut = range(longest + 1 - edit_budget(longest + 1, minimum), longest + 2)
+    lefts = [_Cut(length, "uncut", band_step=0) for length in uncut]
+    rights = [_Cut(length, "uncut", band_step=step) for length in uncut for step in (-1, 0, 1)[: 2 if self_join else 3]]
     for segment, pieces in _segments(longest, minimum, side="left"):
         lefts.append(segment)
         rights += pieces
@@ -119,15 +135,34 @@ def _cuts(longest: int, minimum: float, self_join: bool) -> tuple[list[_Cut], li
 
 
 def _segments(longest: int, minimum: float, side: str) -> Iterator[tuple[_Cut, list[_Cut]]]:
-    """Each segment of a name of each length, with the pieces of no longer names where it may have ended up."""
+    """Each choice of a name's first intact segments, with the pieces of no longer names where they may have ended up."""
     for length in range(1, longest + 1):
         edits = edit_budget(length, minimum)
-        for number in range(edits + 1):
-            start, end = (bound * length // (edits + 1) for bound in (number, number + 1))
-            segment, pieces = _Cut(length, f"{side} {length} {number}", start, end - start), []
-            for missing in range(edits + 1):
-                # At most `number` edits lie before the first intact segment, and the rest of the budget after it.
-                earliest = max(0, start - number, start - missing - (edits - number))
-                latest = min(length - missing - segment.width, start + number, start - missing + (edits - number))
-                pieces += [segment._replace(length=length - missing, start=at) for at in range(earliest, latest + 1)]
-            yield segment, pieces
+        intact = 2 if 0 < edits <= min(_MOST_EDITS_FOR_TWO, length - 2) else 1
+        bounds = [number * length // (edits + intact) for number in range(edits + intact + 1)]
+        for numbers in combinations(range(edits + intact), intact):
+            spans = [(bounds[number], bounds[number + 1] - bounds[number]) for number in numbers]
+            label, pieces = f"{side} {length} {numbers}", []
+            for missing, shifts in _shifts(numbers, edits):
+                moved = [(start + shift, width) for (start, width), shift in zip(spans, shifts)]
+                if all(0 <= start <= length - missing - width for start, width in moved):
+                    pieces.append(_Cut(length - missing, label, *sum(moved, ())))
+            yield _Cut(length, label, *sum(spans, ())), pieces
+
+
+@cache
+def _shifts(numbers: tuple[int, ...], edits: int) -> list[tuple[int, tuple[int, ...]]]:
+    """How much shorter the other name may be, and how far the intact segments with these numbers may then have moved."""
+
+    def is_possible(missing: int, shifts: tuple[int, ...]) -> bool:
+        if len(numbers) == 1:
+            # Some intact segment has at most as many edits before it as segments, and the rest of the budget after it.
+            return abs(shifts[0]) <= numbers[0] and abs(missing + shifts[0]) <= edits - numbers[0]
+        # Each other segment before the second holds an edit, and only a segment with an edit can change its length.
+        gaps = [after - before - 1 for before, after in pairwise((-1, *numbers, edits + 2))]
+        growths = [abs(after - before) for before, after in pairwise((0, *shifts, -missing))]
+        needed = sum(map(max, (*gaps[:2], 0), growths))
+        return needed <= edits and all(gap or not growth for gap, growth in zip(gaps, growths))
+
+    tried = product(range(edits + 1), product(range(-edits, edits + 1), repeat=len(numbers)))
+    return [(missing, shifts) for missing, shifts in tried if is_possible(missing, shifts)]
