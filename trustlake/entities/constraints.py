@@ -17,7 +17,7 @@ from trustlake.matching.scoring import MatchRules
 from trustlake.operators.components import connected_components
 from trustlake.operators.constrained import accepted_edges
 from trustlake.operators.joins import salted_join
-from trustlake.operators.sweep import NO_SCORE, sweep_join
+from trustlake.operators.sweep import NO_SCORE, closest_in_groups
 from trustlake.sources.scratch import materialize, materialize_counted
 
 # A merge verdict goes before a match of any similarity.
@@ -91,15 +91,14 @@ def _listed_links(records: DataFrame, merges: DataFrame, rules: MatchRules) -> D
 
 
 def _first_links(crowd: DataFrame, groups: DataFrame, floor: float) -> DataFrame:
-    """Matches by email down to ``floor`` that include each record's first with every other group."""
+    """Matches by email down to ``floor`` that include the first between any two groups."""
     members = crowd.join(groups, F.col("record_key") == F.col("node"))
-    members = members.selectExpr("entity_id AS part", "email", "record_key AS key", "name_std AS name", "root")
+    members = members.selectExpr("entity_id AS part", "email", "record_key AS key", "name_std AS name", "root AS group")
     mailbox = ["part", "email"]
-    both = as_both_sides(members, mailbox)
-    pairs = sweep_join(*both, "left_name", "right_name", mailbox, lambda _: floor, one_per=("left_root", "left_key"))
+    pairs = closest_in_groups(*as_both_sides(members, mailbox), mailbox, floor)
     ends = [F.least("left_key", "right_key").alias("a"), F.greatest("left_key", "right_key").alias("b")]
     score = name_similarity("left_name", "right_name").alias("score")
-    return _in_turn(pairs.where("left_root != right_root").select("part", *ends, score))
+    return _in_turn(pairs.select("part", *ends, score))
 
 
 def _in_turn(links: DataFrame) -> DataFrame:

@@ -15,29 +15,35 @@ from trustlake.operators.groups import map_small_groups, union_all
 from trustlake.operators.joins import salted_join
 from trustlake.sources.scratch import materialize, materialize_counted
 
-_STEP = "record_key string, hops int, via_key string, by_dob boolean"
+_STEP = "key string, hops int, via_key string, by_dob boolean"
 
 
 def shortest_paths(graph: MatchGraph) -> DataFrame:
     """Each record's ``hops`` from its root, the smallest record one hop nearer, and the rule that links the two.
 
-    Both searches are breadth first over cliques. An entity that fits a task is searched there, however long
-    its chains. Larger ones are searched together, by one distributed step per hop.
+    The search is breadth first over cliques. One join finds the records next to a root, which finishes most
+    entities. Any other that fits a task is searched there, however long its chains. Larger ones go on together,
+    by one distributed step per hop.
     """
-    entities = materialize(graph.entities.select("record_key", "entity_id"))
-    with_others = entities.where(F.col("entity_id") != entity_id("record_key")).select("entity_id").distinct()
-    linked = salted_join(entities.withColumnRenamed("record_key", "key"), with_others, ["entity_id"])
+    entities = materialize(graph.cross_reference().select("record_key", "entity_id", "record_count"))
+    linked = entities.where("record_count > 1").selectExpr("record_key AS key", "entity_id")
     bridges = graph.bridges.selectExpr("left_hub AS key", "left_clique AS clique", "right_clique AS neighbour")
     rows = graph.members.select("key", "clique").unionByName(bridges, allowMissingColumns=True)
     rows = materialize(rows.join(linked, "key").select("entity_id", "key", "clique", "neighbour"))
 
+    is_root = F.col("entity_id") == entity_id("key")
+    first = materialize(_next_hop(rows, linked.where(is_root), linked.where(is_root), 1))
+    unfinished = linked.where(~is_root).join(first, "key", "anti").select("entity_id").distinct()
+    rows = materialize(salted_join(rows, unfinished, ["entity_id"], "semi"))
+
     large, any_large = materialize_counted(rows.groupBy("entity_id").count().where(f"count > {TASK_ROWS.of(rows)}"))
-    steps = [map_small_groups(rows.join(large, "entity_id", "anti"), "entity_id", [], _search_in_task, _STEP)]
+    small = map_small_groups(rows.join(large, "entity_id", "anti"), "entity_id", [], _search_in_task, _STEP)
+    steps = [first, small.where("hops > 1")]
     if any_large:
-        steps += _search_hop_by_hop(rows.join(large, "entity_id", "semi"))
+        steps += _search_hop_by_hop(materialize(rows.join(large, "entity_id", "semi")), linked.where(is_root), first)
 
     decision = F.when(F.col("by_dob"), DOB_MATCH).when(~F.col("by_dob"), EMAIL_MATCH).alias("match_decision")
-    paths = entities.join(union_all(steps), "record_key", "left").fillna(0)
+    paths = entities.join(union_all(steps).withColumnRenamed("key", "record_key"), "record_key", "left").fillna(0)
     return paths.select("record_key", "entity_id", "hops", "via_key", decision)
 
 
@@ -64,25 +70,23 @@ def _search_in_task(rows: list[tuple]) -> Iterator[tuple]:
                     yield from ((key, hops, via, by_dob) for key in reached)
 
 
-def _search_hop_by_hop(rows: DataFrame) -> Iterator[DataFrame]:
-    bridges = rows.select("clique", "neighbour").dropna()
-    bridges = materialize(bridges.union(bridges.select("neighbour", "clique")))
-    is_root = F.col("entity_id") == entity_id("key")
-    members = materialize(rows.where("neighbour IS NULL").select("key", "clique", is_root.alias("reached")))
-    best_offer = F.min(F.struct("via_key", (~F.col("clique").startswith(MAILBOX)).alias("by_dob")))
-    for hops in count(1):
-        entered = members.where("reached").groupBy("clique").agg(F.min("key").alias("via_key"))
-        beyond = entered.join(bridges, "clique").select("neighbour", "via_key")
-        offers = entered.union(beyond).groupBy("clique").agg(F.min("via_key").alias("via_key"))
-        waiting = members.where("NOT reached").drop("reached")
-        found, any_found = materialize_counted(
-            salted_join(waiting, offers, ["clique"])
-            .groupBy("key")
-            .agg(best_offer.alias("offer"))
-            .select(F.col("key").alias("record_key"), F.lit(hops).alias("hops"), "offer.*")
-        )
+def _search_hop_by_hop(rows: DataFrame, nearer: DataFrame, frontier: DataFrame) -> Iterator[DataFrame]:
+    """The steps from the second on. A link spans one hop at most, so only the last two frontiers can be met again."""
+    for hops in count(2):
+        seen = nearer.select("key").union(frontier.select("key"))
+        found, any_found = materialize_counted(_next_hop(rows, frontier, seen, hops))
         if not any_found:
             return
         yield found
-        marked = waiting.join(found, F.col("key") == F.col("record_key"), "left")
-        members = materialize(marked.select("key", "clique", F.isnotnull("hops").alias("reached")))
+        nearer, frontier = frontier, found
+
+
+def _next_hop(rows: DataFrame, frontier: DataFrame, seen: DataFrame, hops: int) -> DataFrame:
+    """The records linked to the ``frontier`` that aren't ``seen``, each with its best link back."""
+    members, bridges = rows.where("neighbour IS NULL").select("key", "clique"), rows.select("clique", "neighbour").dropna()
+    entered = members.join(frontier, "key", "semi").groupBy("clique").agg(F.min("key").alias("via_key"))
+    beyond = entered.join(bridges.union(bridges.select("neighbour", "clique")), "clique").select("neighbour", "via_key")
+    offers = entered.union(beyond).groupBy("clique").agg(F.min("via_key").alias("via_key"))
+    best_offer = F.min(F.struct("via_key", (~F.col("clique").startswith(MAILBOX)).alias("by_dob")))
+    reached = salted_join(members, offers, ["clique"]).join(seen, "key", "anti")
+    return reached.groupBy("key").agg(best_offer.alias("offer")).select("key", F.lit(hops).alias("hops"), "offer.*")

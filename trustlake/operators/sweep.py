@@ -6,7 +6,8 @@ as a join that scores row by row, and only the pairs that are wanted ever become
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -28,33 +29,50 @@ def sweep_join(
     right_name: str,
     on: Sequence[str],
     bar: Callable[[np.ndarray], float],
-    one_per: tuple[str, str] | None = None,
 ) -> DataFrame:
     """The pairs whose name similarity reaches the ``bar`` set for a right row's similarities within one tile.
 
-    ``one_per`` may name two left columns: of a tile's rows that are equal in the first, only the most similar is
-    then paired, and ties go to the smallest in the second. The rare left names that don't fit a machine word are
-    always paired, unscored.
+    The rare left names that don't fit a machine word are always paired, unscored.
     """
 
     def pick(lefts: pa.StructArray, rights: pa.StructArray) -> Iterator[np.ndarray]:
-        names = lefts.field(left_name).to_pylist()
-        fits = np.array([len(name or "") <= _WORD_BITS for name in names])
-        if one_per:
-            group, rank = (pc.rank(lefts.field(column), tiebreaker="dense").to_numpy() for column in one_per)
-        scored = [name if is_short else None for name, is_short in zip(names, fits)]
-        for scores in _similarities(scored, rights.field(right_name).to_pylist()):
-            chosen = np.flatnonzero(fits & (scores >= bar(scores)))
-            if one_per:
-                chosen = chosen[np.lexsort((rank[chosen], -scores[chosen]))]
-                chosen = chosen[np.unique(group[chosen], return_index=True)[1]]
-            yield np.concatenate([chosen, np.flatnonzero(~fits)])
+        names, fits = _scorable(lefts.field(left_name))
+        for scores in _similarities(names, rights.field(right_name).to_pylist(), repeat(len(names))):
+            yield np.flatnonzero(~fits | (scores >= bar(scores)))
 
     return pick_in_tiles(left, right, on, pick)
 
 
-def _similarities(names: list[str | None], others: list[str | None]) -> Iterator[np.ndarray]:
-    """For each of the ``others`` its ``name_similarity`` to all the ``names``."""
+def closest_in_groups(left: DataFrame, right: DataFrame, on: Sequence[str], floor: float) -> DataFrame:
+    """Pairs that include, for each right row, the most similar row of every smaller group, if that reaches ``floor``.
+
+    Rows have a ``group``, a ``key`` and a ``name``, prefixed with their side. Ties go to the smallest key. If both
+    sides hold the same rows, two rows of different groups are scored once, and two of one group never.
+    """
+
+    def pick(lefts: pa.StructArray, rights: pa.StructArray) -> Iterator[np.ndarray]:
+        order = pc.sort_indices(lefts, [("left_group", "ascending"), ("left_key", "ascending")]).to_numpy().astype(int)
+        lefts = lefts.take(order)
+        both = pa.concat_arrays([lefts.field("left_group"), rights.field("right_group")])
+        groups, own_groups = np.split(pc.rank(both, tiebreaker="dense").to_numpy(), [len(lefts)])
+        names, fits = _scorable(lefts.field("left_name"))
+        for scores in _similarities(names, rights.field("right_name").to_pylist(), groups.searchsorted(own_groups)):
+            chosen = np.flatnonzero(fits[: len(scores)] & (scores >= floor))
+            chosen = chosen[np.argsort(-scores[chosen], kind="stable")]
+            chosen = chosen[np.unique(groups[chosen], return_index=True)[1]]
+            yield order[np.concatenate([chosen, np.flatnonzero(~fits[: len(scores)])])]
+
+    return pick_in_tiles(left, right, on, pick)
+
+
+def _scorable(names: pa.Array) -> tuple[list[str | None], np.ndarray]:
+    """The names with the overlong ones blanked, and which of them fit."""
+    fits = pc.less_equal(pc.utf8_length(names), _WORD_BITS).fill_null(True)
+    return pc.if_else(fits, names, None).to_pylist(), fits.to_numpy(zero_copy_only=False)
+
+
+def _similarities(names: list[str | None], others: list[str | None], counts: Iterable[int]) -> Iterator[np.ndarray]:
+    """For each of the ``others`` its ``name_similarity`` to the first so many of the ``names``."""
     is_known = np.array([name is not None for name in names])
     lengths = np.array([len(name or "") for name in names])
     in_name = np.array([(1 << length) - 1 for length in lengths.tolist()], np.uint64)
@@ -63,15 +81,16 @@ def _similarities(names: list[str | None], others: list[str | None]) -> Iterator
         for place, letter in enumerate(name or ""):
             places[letter][number] |= 1 << place
 
-    for other in others:
+    for other, count in zip(others, counts):
         # Where the latest column of the edit distance table goes up by one, and where down.
-        up, down = in_name, np.zeros_like(in_name)
+        inside = up = in_name[:count]
+        down = np.zeros_like(up)
         for letter in other or "":
-            equal = places[letter] | down
+            equal = places[letter][:count] | down
             free = (((equal & up) + up) ^ up) | equal
             rises = (down | ~(free | up)) << 1 | 1
             up, down = (up & free) << 1 | ~(free | rises), rises & free
-        edits = len(other or "") + np.bitwise_count(up & in_name).astype(int) - np.bitwise_count(down & in_name)
-        longer = np.maximum(lengths, len(other or ""))
+        edits = len(other or "") + np.bitwise_count(up & inside).astype(int) - np.bitwise_count(down & inside)
+        longer = np.maximum(lengths[:count], len(other or ""))
         scores = np.floor(1000.5 - edits * 1000 / np.maximum(longer, 1)) / 1000
-        yield np.where(is_known & (other is not None) & (longer > 0), scores, NO_SCORE)
+        yield np.where(is_known[:count] & (other is not None) & (longer > 0), scores, NO_SCORE)
