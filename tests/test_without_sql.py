@@ -3,11 +3,12 @@
 import unicodedata
 from collections import Counter, defaultdict
 from math import prod
+from operator import itemgetter
 
 import pytest
 
 from tests import by_hand
-from tests.samples import labelled_tables, write_exports
+from tests.samples import at, labelled_tables, write_exports
 from tests.support import assert_same_rows, records, run_sql, tuples
 from trustlake import tables
 from trustlake.entities import sql as entities_sql
@@ -19,7 +20,10 @@ from trustlake.learning import queries as learning
 from trustlake.learning.sql import LABELLED_COMPARISONS
 from trustlake.limits import TILE_ROWS
 from trustlake.matching import queries as matching
+from trustlake.matching import scoring
+from trustlake.matching.blocking import candidate_pairs
 from trustlake.matching.sql import PERSONS, PERSONS_OF_THREE_SYSTEMS, SCORED_PAIRS
+from trustlake.operators.groups import literal_rows
 from trustlake.quality import queries as quality
 from trustlake.reports import queries as reports
 
@@ -139,13 +143,46 @@ def test_training_ignores_row_order_and_merges_nobody_without_labels(spark, mess
     assert untrained.intercept < 0 and not any(untrained.coefficients)
 
 
-def test_the_feedback_loop_asks_about_new_pairs_and_learns_from_the_answers(spark, lake, labelled_dir, held_out):
-    report = records(learning.review_feedback_loop(spark, labelled_dir, lake.root, cycles=2, pairs_per_cycle=10))
-    first, *later = sorted(report, key=lambda row: row["cycle"])
-    assert later[-1]["training_pairs"] - first["training_pairs"] == sum(row["answered"] for row in later) > 10
-    assert later[-1]["precision"] > 0.9 and later[-1]["recall"] > 0.9
-    asked = records(lake.read(tables.REVIEW_REQUESTS)) + records(lake.read(tables.UNCERTAIN_PAIRS))
-    assert len(set(map(pair_of, asked)) - set(map(pair_of, held_out))) == 30
+def test_the_feedback_loop_asks_among_all_candidates_and_learns_every_verdict(spark, lake, tmp_path, labelled_dir):
+    def run(folder: str) -> tuple[list[dict], list[tuple], set[tuple]]:
+        report = records(learning.review_feedback_loop(spark, folder, lake.root, cycles=1, pairs_per_cycle=10))
+        asked, queued = lake.read(tables.REVIEW_REQUESTS).orderBy("cycle"), lake.read(tables.UNCERTAIN_PAIRS)
+        return sorted(report, key=itemgetter("cycle")), [*map(pair_of, records(asked))], {*map(pair_of, records(queued))}
+
+    exports, given = Exports(spark, labelled_dir), labelled_tables()
+    model = classifier.train(exports.labelled.where("labelled_at < '2025-10-01'"))
+    candidates = records(scoring.scored(candidate_pairs(exports.persons, "state")).select("*", model.probability))
+    unlabelled = {pair_of(row): abs(row["probability"] - 0.5) for row in candidates}
+    for label in given["labelled_pairs"]:
+        unlabelled.pop(label[1:3], None)
+    decided = {decision[1:3] for decision in given["review_decisions"] if decision[3] != "unsure"}
+
+    (first, last), asked, queued = run(labelled_dir)
+    assert set(asked[:10]) == set(sorted(unlabelled, key=lambda pair: (unlabelled[pair], pair))[:10])
+    assert len(set(asked) & set(unlabelled)) == 20 and queued == set(asked) - decided
+    assert last["training_pairs"] == first["training_pairs"] + len(decided)
+    assert last["precision"] > 0.9 and last["recall"] > 0.9
+
+    answered = next(pair for pair in asked[:10] if pair in queued)
+    given["review_decisions"].append((10_000, *answered, "separate", at("2025-07-01")))
+    (_, later), _, still_queued = run(write_exports(tmp_path, **given))
+    assert (later["answered"], later["training_pairs"]) == (last["answered"] + 1, last["training_pairs"] + 1)
+    assert answered not in still_queued
+
+
+@pytest.mark.parametrize("name_bits", [(2.5, 1, -1), (4, 2.5, -1), (4, 3, 2.5)], ids=["high", "middle", "low"])
+def test_weighted_matches_miss_no_pair_whichever_name_level_is_enough(spark, messy_dir, scored, persons, name_bits):
+    bits = dict.fromkeys(weights.OUTCOMES, 0) | {("state", "same"): 1}
+    bits |= {("name", level): weight for level, weight in zip(weights.LEVELS["name"], name_bits)}
+    table = literal_rows(spark, [(*level, float(bits[level])) for level in bits], "feature string, level string, weight double")
+
+    def weight_of(pair: dict) -> float:
+        states, score = [side[key]["state"] for side, key in zip(persons, pair_of(pair))], pair["name_sim"]
+        by_name = 0 if score is None else name_bits[(score < 0.85) + (score < 0.7)]
+        return by_name + (states[0] is not None and states[0] == states[1])
+
+    found = weights.weighted_matches(Exports(spark, messy_dir).persons, table, 3).drop("match_decision", "is_best")
+    assert_same_rows(tuples(found), [(*pair_of(pair), weight_of(pair)) for pair in scored if weight_of(pair) >= 3])
 
 
 def is_close(estimate: int, exact: int) -> bool:

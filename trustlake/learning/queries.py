@@ -9,13 +9,10 @@ from pyspark.sql import functions as F
 from trustlake import tables
 from trustlake.exports import Exports
 from trustlake.learning import classifier, evaluation, feedback, weights
-from trustlake.learning.labels import ATTRIBUTES, split_by_time, with_records
-from trustlake.matching.blocking import candidate_pairs
-from trustlake.matching.persons import PAIR, without_copies
-from trustlake.matching.scoring import scored
+from trustlake.learning.labels import ATTRIBUTES, split_by_time
+from trustlake.matching.persons import PAIR
 from trustlake.session import concurrently
 from trustlake.sources.lakehouse import Lakehouse
-from trustlake.sources.scratch import materialize
 
 # Pairs labelled from this day on are kept for testing.
 HELD_OUT_FROM = date(2025, 10, 1)
@@ -90,20 +87,11 @@ def learned_entity_xref(
 def review_feedback_loop(
     spark: SparkSession, data_dir: str, target: str | None = None, cycles: int = 3, pairs_per_cycle: int = 25
 ) -> DataFrame:
-    """How the model fares, cycle by cycle, as it is retrained on verdicts about the pairs it is least sure of.
+    """How the model fares, cycle by cycle, as it queues the pairs it is least sure of and learns from new verdicts.
 
-    The cycles draw on the pairs that stewards have looked at, so that their answers are at hand. The final model
-    then picks its least certain pairs among all other candidates, one record standing for its exact copies, and
-    those are stored as the next to review.
+    The stewards' decisions are taken in over ``cycles`` equal periods, so the last model has learned them all.
     """
-    lake, exports = Lakehouse(spark, target), Exports(spark, data_dir)
-    training, held_out = split_by_time(exports.labelled, HELD_OUT_FROM)
-    looked_at = exports.verdicts.select(*PAIR)
-    pool = materialize(scored(with_records(looked_at, exports.persons)))
-    ask = feedback.recorded_answers(exports.verdicts)
-    model, report = feedback.learn_from_reviews(lake, pool, training, held_out, ask, cycles, pairs_per_cycle)
-
-    seen = looked_at.union(exports.labelled.select(*PAIR))
-    unseen = scored(candidate_pairs(without_copies(exports.persons, "state"), "state")).join(seen, PAIR, "anti")
-    lake.overwrite(tables.UNCERTAIN_PAIRS, feedback.least_certain(unseen, model, pairs_per_cycle))
-    return report
+    exports = Exports(spark, data_dir)
+    pool, (training, held_out) = feedback.ReviewPool(exports.persons), split_by_time(exports.labelled, HELD_OUT_FROM)
+    decisions = feedback.in_periods(exports.table("review_decisions"), cycles)
+    return feedback.learn_from_reviews(Lakehouse(spark, target), pool, training, held_out, decisions, pairs_per_cycle)
