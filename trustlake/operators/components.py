@@ -42,6 +42,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _sliced(edges: DataFrame, slices: int, seed: int) -> DataFrame:
     """Each edge goes with whichever end hashes lower. Ranges, unlike hash buckets, also divide a hub's edges."""
+    if slices == 1:
+        return edges.coalesce(1)
     ends = [F.xxhash64(F.lit(seed), end) for end in ("a", "b")]
     return edges.repartitionByRange(slices, F.least(*ends), F.greatest(*ends))
 
