@@ -1,4 +1,5 @@
 import random
+from math import sqrt
 
 import pytest
 
@@ -46,13 +47,14 @@ def test_evidence_is_shared_within_a_domain_and_weighed_by_its_amount(cramped):
 
 
 def test_a_posterior_worked_out_by_hand(spark):
-    # One host tells nothing about how hosts differ, so each prior weighs 10 pages, around one half.
+    # One host tells nothing about how hosts differ, so each level has a strength of 10, and passing a weight of w
+    # down leaves 10w / (w + 11). The uniform prior's 2 becomes 1.5385, 1.2270 for the domain and 1.0035 for the host.
     outcomes = literal_rows(spark, [("http://a.one.test/", page < 27) for page in range(30)], OUTCOMES)
     pages = literal_rows(spark, [(1, "http://a.one.test/"), (2, "http://b.one.test/")], PAGES)
-    own, sibling = records(UrlFilter().judge(pages, outcomes).orderBy("page_id"))
-    assert (own["bad_share"], sibling["bad_share"]) == (pytest.approx(32 / 40), pytest.approx(32 / 40))
-    assert own["bad_share_low"] == pytest.approx(0.8 - 1.644854 * (0.16 / 41) ** 0.5)
-    assert sibling["bad_share_low"] == pytest.approx(0.8 - 1.644854 * (0.16 / 11) ** 0.5)
+    own, sibling = (27.5018 / 31.0035, 31.0035), (27.6135 / 31.2270, 312.270 / 42.2270)
+    for row, (share, weight) in zip(records(UrlFilter().judge(pages, outcomes).orderBy("page_id")), (own, sibling)):
+        low = share - 1.64485 * sqrt(share * (1 - share) / (weight + 1))
+        assert (row["bad_share"], row["bad_share_low"]) == pytest.approx((share, low), abs=1e-5)
 
 
 def test_no_pages(spark):

@@ -121,17 +121,23 @@ class UrlFilter:
         rows = materialize(rows)
 
         strengths = [_prior_strength(rows, parent, level) for parent, level in zip(("all", *_LEVELS), _LEVELS)]
-        mean = F.lit(0.5)
-        for level, member, strength in zip(("all", *_LEVELS), _LEVELS, (_WEAKEST, *strengths)):
-            others, bad_others = (F.col(f"{level}_{name}") - F.col(f"{member}_{name}") for name in ("pages", "bad"))
-            mean = (mean * strength + bad_others) / (others + strength)
-        weight = F.col("host_pages") + strengths[-1]
-        rows = rows.withColumn("bad_share", (mean * strengths[-1] + F.col("host_bad")) / weight)
-        deviation = F.sqrt(F.expr("bad_share * (1 - bad_share)") / (weight + 1))
+        rows = rows.withColumns({"bad_share": F.lit(0.5), "weight": F.lit(2.0)})
+        for level, member, strength in zip(("all", *_LEVELS), _LEVELS, strengths):
+            rows = _updated(rows, *[F.col(f"{level}_{name}") - F.col(f"{member}_{name}") for name in ("pages", "bad")])
+            # A member varies around a share that is itself uncertain. This beta has both variances together.
+            rows = rows.withColumn("weight", F.col("weight") * strength / (F.col("weight") + strength + 1))
+        rows = _updated(rows, F.col("host_pages"), F.col("host_bad"))
+        deviation = F.expr("sqrt(bad_share * (1 - bad_share) / (weight + 1))")
         low = F.greatest(F.col("bad_share") - NormalDist().inv_cdf(self.confidence) * deviation, F.lit(0.0))
         return rows.select("host", "asked", "bad_share", (low if pages else F.lit(0.0)).alias("bad_share_low"))
 
 
+def _updated(beliefs: DataFrame, pages: Column, bad: Column) -> DataFrame:
+    """A beta distribution, as its mean ``bad_share`` and its ``weight`` in pages, after seeing more pages."""
+    weight = F.col("weight") + pages
+    return beliefs.withColumns({"bad_share": (F.expr("bad_share * weight") + bad) / weight, "weight": weight})
+
+
 def _prior_strength(rows: DataFrame, parent: str, level: str) -> float:
     """The sum of a beta prior's two parameters, from the variance between and within the members of each parent.
 
