@@ -37,7 +37,8 @@ def test_permutations_are_one_to_one(size):
 
 def test_shards_are_even_mixed_and_independent_of_row_order(spark, cramped):
     rng = random.Random(4)
-    rows = [(id, rng.choices(["big", "mid", None], [20, 5, 1])[0], prose(rng, rng.randint(1, 20))) for id in range(1500)]
+    sources = ["big", "mid", None]
+    rows = [(id, rng.choices(sources, [20, 5, 1])[0], prose(rng, rng.randint(1, 20))) for id in range(1500)]
     mixer = Mixer({"big": 1, "mid": 1, None: 1}, block_words=40, shard_words=2000)
     mixed = records(mixer.mix(literal_rows(spark, rows, SCHEMA)))
     assert_same_rows(mixer.mix(literal_rows(cramped, rows[::-1], SCHEMA).repartition(5)), mixed)
@@ -64,7 +65,7 @@ def test_odd_rows_and_clashing_columns(spark):
     expected = [(1, 2, 4, 12.0, 6), (1, 1, 4, 12.0, 3), (None, 1, 4, 12.0, 3), (2, 0, 4, 12.0, 0), (3, 0, 0, 0.0, 0)]
     expected += [(4, 200_000, 200_000, 199_992.0, 200_000)]
     assert_same_rows(tuples(mixer.account(docs).drop("copies", "source")), expected)
-    drawn = tuples(mixer.mix(docs).select("doc_id", "key", "size", "shard"))
+    drawn = tuples(mixer.mix(docs.selectExpr("*", "map(1, 2) AS row")).select("doc_id", "key", "size", "shard"))
     assert_same_rows(drawn, [(id, 1, None, 0) for id in [1, 1, None] * 3 + [4]])
 
 
@@ -82,5 +83,5 @@ def test_the_documents_table_meets_each_target_to_the_word(spark, data_dir):
         assert sum(row["taken"] for row in rows) == round(rows[0]["target"])
         assert all(row["taken"] <= 3 * row["size"] for row in rows)
     assert sum(rows[0]["target"] for rows in members) == pytest.approx(sum(row["size"] for row in result))
-    uncapped = [(place, rows[0]) for place, rows in enumerate(members) if rows[0]["target"] < 3 * rows[0]["source_size"]]
+    uncapped = [(place, row) for place, (row, *_) in enumerate(members) if row["target"] < 3 * row["source_size"]]
     assert len({round(row["target"] / (place % 3 + 1), 6) for place, row in uncapped}) == 1

@@ -1,4 +1,6 @@
 import random
+import struct
+from itertools import product
 
 import pytest
 import sentencepiece
@@ -50,8 +52,27 @@ def test_the_n_best_are_the_top_of_all_segmentations(spark, codec, library, n_be
         assert {library.decode(path["ids"]) for path in found} == {text}
 
 
+def test_a_unigram_model_gives_the_n_best_of_the_library(spark, tmp_path):
+    def field(number: int, content: bytes) -> bytes:
+        return bytes([number << 3 | 2, len(content)]) + content
+
+    # A made-up model in the library's file format: each piece with its score and its kind, normal or unknown.
+    rng = random.Random(23)
+    pieces = ["".join(letters) for length in (1, 2, 3) for letters in product("▁ab", repeat=length)]
+    entries = [("<unk>", 0, 2), *[(piece, rng.uniform(-9, -1), 1) for piece in pieces]]
+    stored = [field(1, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind) for text, score, kind in entries]
+    (file := tmp_path / "unigram.model").write_bytes(b"".join(field(1, entry) for entry in stored))
+
+    unigram = sentencepiece.SentencePieceProcessor(model_file=str(file))
+    texts = [" ".join("".join(rng.choices("ab", k=4)) for _ in range(words)) for words in (1, 2, 5, 15)]
+    for text, found, _ in written_out(spark, PieceCodec(spark, str(file)), texts, 8):
+        expected = [sum(map(unigram.get_score, ids)) for ids in unigram.nbest_encode_as_ids(text, 8)]
+        assert [path["score"] for path in found] == pytest.approx(expected, abs=1e-3)
+
+
 def test_odd_texts(spark, codec, library):
-    texts = ["", " ", "\n\t\x00", "a𓀀b 🧿 梦", "<s> </s>", "twice", "twice", "x" * 20_000, prose(random.Random(6), 100_000)]
+    texts = ["", " ", "\n\t\x00", "a𓀀b 🧿 梦", "<s> </s>", "twice", "twice"]
+    texts += ["x" * 20_000, prose(random.Random(6), 100_000)]
     found = written_out(spark, codec, [*texts, None, "a▁b"], 3)
     assert [(text, round_trip) for text, _, round_trip in found[-2:]] == [(None, None), ("a▁b", False)]
     assert found[0][1] == [{"score": 0.0, "ids": []}] and found[5] == found[6]

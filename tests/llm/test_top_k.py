@@ -33,7 +33,8 @@ def test_equals_scoring_all_pairs(spark, metric, kind):
 def test_odd_rows_and_clashing_columns(spark):
     vectors = [(1, [1.0, 2.0]), (2, [3.0]), (2, [3.0]), (2, [0.0]), (3, []), (4, [1.0] * 50_000), (None, [9.0])]
     vectors += [(5, None), (6, [1.0, None]), (7, [float("nan")]), (8, [float("-inf")])]
-    rows = literal_rows(spark, [(*row, 1, None) for row in vectors], "vec_id int, embedding array<float>, id int, score int")
+    schema = "vec_id int, embedding array<float>, id int, score int"
+    rows = literal_rows(spark, [(*row, 1, None) for row in vectors], schema)
     found = top_k(rows.where("vec_id IN (1, 5, 6, 7, 8)"), rows, 10)
     assert_same_rows(tuples(found), [(1, 1, 2, 3.0), (1, 2, 4, 3.0), (1, 3, 3, 0.0)])
     assert tuples(top_k(rows.limit(0), rows, 3)) == tuples(top_k(rows, rows.limit(0), 3)) == []

@@ -1,5 +1,6 @@
 """DataFrame steps that several corpus operators share."""
 
+import re
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from itertools import count
@@ -7,9 +8,10 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from trustlake.session import with_settings
 from trustlake.sources.scratch import scratch_folder, scratch_scope
 
-_DROP_FINISHED_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_DROP_FINISHED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @contextmanager
@@ -25,13 +27,15 @@ def working_space(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFra
         rows.write.parquet(folder)
         return spark.read.schema(rows.schema).parquet(folder)
 
-    before = spark.conf.get(_DROP_FINISHED_SHUFFLES)
-    spark.conf.set(_DROP_FINISHED_SHUFFLES, True)
-    try:
-        with scratch_scope(spark):
-            yield keep
-    finally:
-        spark.conf.set(_DROP_FINISHED_SHUFFLES, before)
+    with with_settings(spark, _DROP_FINISHED_SHUFFLES), scratch_scope(spark):
+        yield keep
+
+
+def one_row_per(packed: DataFrame, key: str) -> DataFrame:
+    """For each ``key`` the greatest of its ``row`` structs. Rows that hold a map have no order, and compare as text."""
+    unordered = re.search("map<|variant", packed.schema["row"].dataType.simpleString())
+    greatest = F.max_by("row", F.col("row").cast("string")) if unordered else F.max("row")
+    return packed.groupBy(key).agg(greatest.alias("row"))
 
 
 def hash_range(hashed: str, ranges: int) -> Column:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from trustlake.limits import TILE_ROWS
 from trustlake.llm.batches import offsets_of, ranges, slices, utf8
-from trustlake.llm.frames import working_space
+from trustlake.llm.frames import one_row_per, working_space
 from trustlake.llm.words import Words, gram_hashes
 from trustlake.operators.components import connected_components
 from trustlake.operators.joins import key_filter, salted_join
@@ -82,7 +82,7 @@ class JaccardJoin:
         """One whole row of each component, that of its smallest id, and the rows without an id."""
         leaders = self.components(docs).where(F.col(self.id) == F.col("component_id")).selectExpr("component_id AS id")
         rows = docs.select(F.col(self.id).alias("id"), F.struct("*").alias("row"))
-        kept = rows.join(leaders, "id", "semi").groupBy("id").agg(F.max("row").alias("row"))
+        kept = one_row_per(rows.join(leaders, "id", "semi"), "id")
         return kept.unionByName(rows.where("id IS NULL")).select("row.*")
 
     @property
@@ -162,7 +162,7 @@ class JaccardJoin:
         for attempt in count():
             merit = F.xxhash64(F.lit(attempt), "id") if attempt else F.col("own")
             found = materialize(self._verified(_pairs_with_hubs(postings, merit), sets).drop("jaccard"))
-            edges = connected_components(edges.union(found) if edges else found)
+            edges = connected_components(edges.union(found) if attempt else found)
             labelled = postings.drop("component").join(edges.toDF("id", "component"), "id", "left")
             postings, entries, pairs = _unsettled(labelled.withColumn("component", F.coalesce("component", "id")))
             if pairs <= _PAIRS_PER_POSTING * entries or pairs > waiting / 2:

@@ -60,7 +60,7 @@ class LanguageModel:
         for language, words in zip(sample["lang"].to_pylist(), _vocabularies(sample["text"].combine_chunks())):
             counts[language].update(words)
         # The most common words go last, where they are cheapest to refer to.
-        return cls({language: b" ".join(sorted(sorted(seen), key=seen.get)) for language, seen in counts.items() if seen})
+        return cls({name: b" ".join(sorted(sorted(seen), key=seen.get)) for name, seen in counts.items() if seen})
 
     def identify(self, text: Column | str, *, min_margin: float = 0.01, level: int = 6) -> Column:
         """A struct of ``lang``, ``margin`` and ``accepted`` for each whole text.

@@ -103,7 +103,8 @@ class Lattice:
                 second[cells] = np.maximum(second[cells], np.minimum(held, offered))
                 wins = np.flatnonzero(offered >= held)
                 cells = cells[wins]
-                best[cells], last_id[cells], last_length[cells] = offered[wins], self._step_ids[pieces[wins]], end - start
+                best[cells] = offered[wins]
+                last_id[cells], last_length[cells] = self._step_ids[pieces[wins]], end - start
                 if start == end - 1:
                     known[: widths[end]] &= best[column[end] : column[end + 1]] > IMPOSSIBLE
                 if not len(texts):

@@ -36,7 +36,7 @@ def license_matches(
     window: int = 4,
     band: int = 16,
 ) -> Column:
-    """An array, in text order, of the ``license``, template ``kind``, ``coverage``, ``start`` and ``end`` of each match.
+    """The matches in text order, each with its ``license``, template ``kind``, ``coverage``, ``start`` and ``end``.
 
     Words are runs of ASCII letters and digits in any case, so punctuation, comment marks and wrapping don't matter.
     Coverage is the share of the template's words that the alignment matches; it may stray ``band`` words from its
@@ -112,8 +112,8 @@ class _Scanner:
         grams = gram_hashes(words.hashes, self._gram_words)
         places = np.flatnonzero(self._maybe.take((grams >> 44).view(np.int64)))
         owners = np.searchsorted(words.bounds, places, side="right") - 1
-        seeds = defaultdict(Counter)
-        for gram, owner, place in zip(grams[places].tolist(), owners.tolist(), (places - words.bounds[owners]).tolist()):
+        seeds, in_text = defaultdict(Counter), places - words.bounds[owners]
+        for gram, owner, place in zip(grams[places].tolist(), owners.tolist(), in_text.tolist()):
             for template, offset in self._index.get(gram, ()):
                 seeds[owner][template, place - offset] += 1
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from trustlake.limits import SHUFFLE_PARTITIONS
 from trustlake.llm.batches import ranges, scramble
-from trustlake.llm.frames import hash_range, running_total
+from trustlake.llm.frames import hash_range, one_row_per, running_total
 from trustlake.operators.groups import literal_rows
 from trustlake.sources.scratch import materialize
 
@@ -86,7 +86,7 @@ class Mixer:
         """
         _, draws = self._draw(docs)
         rows = docs.select(self._key(), F.struct("*").alias("row")).repartition("key")
-        drawn = rows.groupBy("key").agg(F.max("row").alias("row")).join(draws, "key")
+        drawn = one_row_per(rows, "key").join(draws, "key")
         shuffled = Window.partitionBy("shard").orderBy(F.xxhash64("key", "pass"), "key", "pass")
         drawn, row = drawn.withColumn("position", F.row_number().over(shuffled) - 1), F.col("row")
         for name in ("shard", "position", "words"):

@@ -79,10 +79,8 @@ def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 highest inner products of every twentieth embedding, with components quantised to 64ths."""
-    finite = "forall(embedding, x -> abs(double(x)) < double('inf'))"
-    quantised = "transform(embedding, x -> floor(64 * double(x))) AS embedding"
-    vectors = read_table(spark, folder, "embeddings").selectExpr("vec_id", f"if({finite}, embedding, NULL) AS embedding")
-    vectors = vectors.selectExpr("vec_id", quantised)
+    quantised = "transform(embedding, x -> if(abs(x) < double('inf'), floor(64 * double(x)), NULL)) AS embedding"
+    vectors = read_table(spark, folder, "embeddings").selectExpr("vec_id", quantised)
     return top_k(vectors.where("vec_id % 20 = 0"), vectors, 20)
 
 

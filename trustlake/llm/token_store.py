@@ -112,9 +112,11 @@ class TokenStore:
         def locate(matrix: WaveletMatrix, shard: dict) -> Iterator[dict]:
             positions, bounds = matrix.locate(token), offsets_of(shard["doc_lengths"].values.to_numpy())
             docs = np.searchsorted(bounds, positions, side="right") - 1
-            yield {"position": positions, "doc_id": shard["doc_ids"].values.take(docs), "offset": positions - bounds[docs]}
+            doc_ids = shard["doc_ids"].values.take(docs)
+            yield {"position": positions, "doc_id": doc_ids, "offset": positions - bounds[docs]}
 
-        return self._in_corpus(_ask_shards(self._shards(), locate, "position long, doc_id long, offset long"), "position")
+        located = _ask_shards(self._shards(), locate, "position long, doc_id long, offset long")
+        return self._in_corpus(located, "position")
 
     def tokens_at(self, positions: DataFrame) -> DataFrame:
         """The ``token`` at each distinct ``position``. Those that are null or outside the corpus give no row."""

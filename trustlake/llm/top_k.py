@@ -96,7 +96,7 @@ def segment_summaries(vectors: np.ndarray, width: int) -> np.ndarray:
 def _search_tile(
     queries: pa.Table, candidates: pa.Table, k: int, euclidean: bool, skip_own_id: bool, widths: Sequence[int]
 ) -> pa.Table:
-    schema = pa.schema({"query_id": pa.int64(), "id": pa.int64(), "score": queries.schema.field("vector").type.value_type})
+    schema = pa.schema({"query_id": pa.int64(), "id": pa.int64(), "score": queries["vector"].type.value_type})
     if not len(queries) or not len(candidates):
         return schema.empty_table()
     dimensions = max(1, *[pc.max(pc.list_value_length(side["vector"])).as_py() for side in (queries, candidates)])

@@ -49,7 +49,7 @@ class WaveletMatrix:
             above, low, packed = np.empty_like(values), 0, plane.reshape(-1).view(np.uint8)
             for start in range(0, self.length, _STEP):
                 part = above[start : start + _STEP]
-                is_set = np.unpackbits(packed[start // 8 :][: _STEP // 8], count=len(part), bitorder="little").view(bool)
+                is_set = np.unpackbits(packed[start // 8 :], count=len(part), bitorder="little").view(bool)
                 unset_at, set_at = np.flatnonzero(~is_set), np.flatnonzero(is_set)
                 part[unset_at], part[set_at] = values[low : low + len(unset_at)], values[high : high + len(set_at)]
                 low, high = low + len(unset_at), high + len(set_at)
