@@ -58,7 +58,7 @@ def test_a_failed_overwrite_leaves_the_table_and_its_sql_name_as_they_were(spark
     lake.overwrite(BALANCES, balances(spark, ("x", 1)))
     lake.upsert(BALANCES, "may", balances(spark, ("y", 2)))
     name = lake.publish(BALANCES, "failing_")
-    partly = spark.range(4, numPartitions=4).selectExpr("'z' account", "if(id < 3, 1, raise_error('disk full')) balance")
+    partly = spark.range(0, 4, 1, 4).selectExpr("'z' account", "if(id < 3, 1, raise_error('disk full')) balance")
     with pytest.raises(Exception, match="disk full"):
         lake.overwrite(BALANCES, partly)
     assert sorted(tuples(Lakehouse(spark, lake.root).read(BALANCES))) == [("x", 1), ("y", 2)]

@@ -54,7 +54,8 @@ def test_a_merge_reads_only_the_months_orphans_and_ids_that_it_touches(cramped,
     group = lake.upsert(tables.MONTHLY_SPEND, "one", fact.limit(1))
 
     month, txn_id = group.first().txn_month, payment.first().txn_id
-    assert re.search(f"PartitionFilters.*txn_month#\\d+ = {month}", plan_of(lake.read(tables.MONTHLY_SPEND, keys=group)))
+    touched = lake.read(tables.MONTHLY_SPEND, keys=group)
+    assert re.search(rf"PartitionFilters.*txn_month#\d+ = {month}", plan_of(touched))
     assert re.search("PartitionFilters.*NOT has_known", plan_of(lake.read(silver).where("NOT has_known_customer")))
     pushed = re.findall("PushedFilters.*", plan_of(lake.read(silver, keys=payment)))[0]
     assert f"GreaterThanOrEqual(txn_id,{txn_id})" in pushed and f"LessThanOrEqual(txn_id,{txn_id})" in pushed

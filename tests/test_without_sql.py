@@ -147,7 +147,8 @@ def test_the_feedback_loop_asks_among_all_candidates_and_learns_every_verdict(sp
     def run(folder: str) -> tuple[list[dict], list[tuple], set[tuple]]:
         report = records(learning.review_feedback_loop(spark, folder, lake.root, cycles=1, pairs_per_cycle=10))
         asked, queued = lake.read(tables.REVIEW_REQUESTS).orderBy("cycle"), lake.read(tables.UNCERTAIN_PAIRS)
-        return sorted(report, key=itemgetter("cycle")), [*map(pair_of, records(asked))], {*map(pair_of, records(queued))}
+        report.sort(key=itemgetter("cycle"))
+        return report, [*map(pair_of, records(asked))], {*map(pair_of, records(queued))}
 
     exports, given = Exports(spark, labelled_dir), labelled_tables()
     model = classifier.train(exports.labelled.where("labelled_at < '2025-10-01'"))
@@ -174,7 +175,8 @@ def test_the_feedback_loop_asks_among_all_candidates_and_learns_every_verdict(sp
 def test_weighted_matches_miss_no_pair_whichever_name_level_is_enough(spark, messy_dir, scored, persons, name_bits):
     bits = dict.fromkeys(weights.OUTCOMES, 0) | {("state", "same"): 1}
     bits |= {("name", level): weight for level, weight in zip(weights.LEVELS["name"], name_bits)}
-    table = literal_rows(spark, [(*level, float(bits[level])) for level in bits], "feature string, level string, weight double")
+    schema = "feature string, level string, weight double"
+    table = literal_rows(spark, [(*level, float(weight)) for level, weight in bits.items()], schema)
 
     def weight_of(pair: dict) -> float:
         states, score = [side[key]["state"] for side, key in zip(persons, pair_of(pair))], pair["name_sim"]

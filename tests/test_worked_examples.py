@@ -77,8 +77,9 @@ def run_metrics_are_appended_and_show_a_lost_row(lake, folder):
 
 
 def the_quarantine_keeps_passed_rows_and_counts_per_rule(lake, folder):
-    assert_same_rows(tuples(quality.rule_quarantine(lake.spark, folder, lake.root).select("amount")), zip(["-80", "30", "1"]))
-    assert_same_rows(tuples(lake.read(tables.PASSED_TRANSACTIONS).select("txn_id")), zip(["P1", "p1", "P2", "P2", "P3"]))
+    held, passed = quality.rule_quarantine(lake.spark, folder, lake.root), lake.read(tables.PASSED_TRANSACTIONS)
+    assert_same_rows(tuples(held.select("amount")), zip(["-80", "30", "1"]))
+    assert_same_rows(tuples(passed.select("txn_id")), zip(["P1", "p1", "P2", "P2", "P3"]))
     failures = lake.read(tables.RULE_FAILURES).where("failed > 0").select("rule", "failed")
     assert dict(tuples(failures)) == {"has_id": 1, "has_known_customer": 1, "is_valid_amount": 1}
 

@@ -83,7 +83,8 @@ class MatchGraph:
         """Each record's keys, ``entity_id`` and the entity's ``record_count``. Only linked records need counting."""
         roots = connected_components(self.edges).withColumnRenamed("node", "record_key")
         sizes = roots.groupBy("root").agg(F.count("*").alias("record_count"))
-        records = self.persons.join(salted_join(roots, sizes, ["root"], counted_in="record_count"), "record_key", "left")
+        linked = salted_join(roots, sizes, ["root"], counted_in="record_count")
+        records = self.persons.join(linked, "record_key", "left")
         entity = entity_id(F.coalesce("root", "record_key")).alias("entity_id")
         return records.select("record_key", *RECORD, entity, "record_count").fillna(1, "record_count")
 

@@ -83,7 +83,8 @@ def _search_hop_by_hop(rows: DataFrame, nearer: DataFrame, frontier: DataFrame)
 
 def _next_hop(rows: DataFrame, frontier: DataFrame, seen: DataFrame, hops: int) -> DataFrame:
     """The records linked to the ``frontier`` that aren't ``seen``, each with its best link back."""
-    members, bridges = rows.where("neighbour IS NULL").select("key", "clique"), rows.select("clique", "neighbour").dropna()
+    members = rows.where("neighbour IS NULL").select("key", "clique")
+    bridges = rows.select("clique", "neighbour").dropna()
     entered = members.join(frontier, "key", "semi").groupBy("clique").agg(F.min("key").alias("via_key"))
     beyond = entered.join(bridges.union(bridges.select("neighbour", "clique")), "clique").select("neighbour", "via_key")
     offers = entered.union(beyond).groupBy("clique").agg(F.min("via_key").alias("via_key"))

@@ -75,7 +75,9 @@ def candidate_pairs(persons: DataFrame, *carry: str, kinds: Sequence[str] = KIND
     return candidates_between(persons, persons, *carry, kinds=kinds)
 
 
-def candidates_between(customers: DataFrame, contacts: DataFrame, *carry: str, kinds: Sequence[str] = KINDS) -> DataFrame:
+def candidates_between(
+    customers: DataFrame, contacts: DataFrame, *carry: str, kinds: Sequence[str] = KINDS
+) -> DataFrame:
     """Like ``candidate_pairs``, with the customers taken from one person table and the contacts from another."""
     left, right = (sides(rows.withColumn("keys", tagged_keys(kinds)), "keys", *carry) for rows in (customers, contacts))
     return overlap_join(left[0], right[1], "crm_keys", "case_keys")

@@ -80,10 +80,11 @@ def pick_in_tiles(
 def pruned_block_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], prune: Callable[[DataFrame, DataFrame], DataFrame]
 ) -> DataFrame:
-    """A block join for callers that want only a few of the pairs, at a cost that stays near linear.
+    """A block join for callers that want only a few of the pairs.
 
     A block with a small side costs a bounded number of pairs per row, and is joined whole. The rows of crowded
     blocks, which are large on both sides, go to ``prune``, which returns those of their pairs that can matter.
+    That saves a large factor, but its cost may still grow with the square of a crowded block.
     """
     crowded = _blocks_over_a_tile(left, right, on, side="least")
     if _pairs_in(crowded) <= DIRECT_PAIRS.of(left):

@@ -115,7 +115,8 @@ def _signatures(rows: DataFrame, name: str, on: Sequence[str], cuts: list[_Cut],
     taken = [f"substring({name}, _{which}start + 1, _{which}width)" for which in ("", "second_")]
     band = f"floor(log({1 / max(minimum - 0.001, 1e-9)}, length({name}))) + _band_step"
     signature = f"xxhash64(_label, {', '.join(taken)}, {band}) AS _signature"
-    return names.join(F.broadcast(literal_rows(rows.sparkSession, cuts, columns)), fits).selectExpr(*on, name, signature)
+    table = literal_rows(rows.sparkSession, cuts, columns)
+    return names.join(F.broadcast(table), fits).selectExpr(*on, name, signature)
 
 
 def _cuts(longest: int, minimum: float, self_join: bool) -> tuple[list[_Cut], list[_Cut]]:
@@ -135,7 +136,7 @@ def _cuts(longest: int, minimum: float, self_join: bool) -> tuple[list[_Cut], li
 
 
 def _segments(longest: int, minimum: float, side: str) -> Iterator[tuple[_Cut, list[_Cut]]]:
-    """Each choice of a name's first intact segments, with the pieces of no longer names where they may have ended up."""
+    """Each choice of a name's first intact segments, with the pieces of no longer names where they may now be."""
     for length in range(1, longest + 1):
         edits = edit_budget(length, minimum)
         intact = 2 if 0 < edits <= min(_MOST_EDITS_FOR_TWO, length - 2) else 1
@@ -152,7 +153,7 @@ def _segments(longest: int, minimum: float, side: str) -> Iterator[tuple[_Cut, l
 
 @cache
 def _shifts(numbers: tuple[int, ...], edits: int) -> list[tuple[int, tuple[int, ...]]]:
-    """How much shorter the other name may be, and how far the intact segments with these numbers may then have moved."""
+    """How much shorter the other name may be, and how far these intact segments may then have moved."""
 
     def is_possible(missing: int, shifts: tuple[int, ...]) -> bool:
         if len(numbers) == 1:

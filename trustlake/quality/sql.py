@@ -147,7 +147,8 @@ SELECT txn_month, count(*) AS txn_count, {money("sum(amount)")} AS total_spend,
        max(delay)::INT AS last_load_after_days
 FROM (
     SELECT kept.txn_id, txn_month, kept.amount, min(copy.ingested_at)::DATE - last_day(txn_month) AS delay
-    FROM ({TRUSTED_TRANSACTIONS}) AS kept JOIN ({CLEAN_TRANSACTIONS}) AS copy USING (txn_id, customer_id, txn_date, amount)
+    FROM ({TRUSTED_TRANSACTIONS}) AS kept
+    JOIN ({CLEAN_TRANSACTIONS}) AS copy USING (txn_id, customer_id, txn_date, amount)
     WHERE kept.currency IS NOT DISTINCT FROM copy.currency AND kept.channel IS NOT DISTINCT FROM copy.channel
     GROUP BY kept.txn_id, txn_month, kept.amount
 ) GROUP BY txn_month

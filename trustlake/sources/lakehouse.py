@@ -1,33 +1,27 @@
 """Parquet tables under one root folder, one sub-folder per layer.
 
-Plain Parquet has no ``MERGE`` and no safe overwrite, so every write goes to a new, numbered folder::
-
-    <root>/<layer>/<table>/<n>/           all rows, from an overwrite
-    <root>/<layer>/<table>/<n>-<name>/    only the rows that a named batch added, changed or deleted
-    <root>/<layer>/<table>/<n>.all/       all rows after the batches so far, written when those have grown large
-
-A folder counts once Spark has marked it as complete, so a write that fails leaves the table as it was. A table
-takes each batch name once. A job that stopped part-way is therefore simply run again: it reads each table as it
-was ``before`` the batch and writes what is still missing. A table has one writer at a time.
+Plain Parquet has no ``MERGE``, so a table is either overwritten whole or changed in named batches, each of which
+writes only what it changes. A table takes each batch name once. A job that stopped part-way is therefore simply run
+again: it reads each table as it was ``before`` the batch and writes what is still missing. A table has one writer
+at a time.
 """
 
-import json
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from trustlake.limits import estimated_bytes, fits_broadcast
 from trustlake.operators.joins import key_filter
-from trustlake.sources.filesystem import glob, hadoop_path, literal_pattern, read_text, write_text
+from trustlake.sources.filesystem import write_text
+from trustlake.sources.folders import SNAPSHOT, Folder, TableFolders
 from trustlake.sources.scratch import scratch_folder
 
-# A table is rewritten only when its batches have this share of its size, so a row is rewritten a few times at most.
+# A table is rewritten only when its batches have this share of its size, or are too many to list quickly.
 _SNAPSHOT_SHARE = 0.25
+_MOST_BATCHES = 1024
 
 
 @dataclass(frozen=True)
@@ -63,14 +57,6 @@ class Revision:
         return self.changes.where("stored IS NOT NULL").selectExpr("stored.*")
 
 
-class _Folder(NamedTuple):
-    """The rows of the batch with this name or, without a name, all rows."""
-
-    number: int
-    batch: str
-    path: str
-
-
 class Lakehouse:
     """The tables under ``root``. Without a root they last only as long as the application."""
 
@@ -78,7 +64,7 @@ class Lakehouse:
         self.spark = spark
         self.root = (root or scratch_folder(spark)).rstrip("/")
         self.snapshot_every = snapshot_every
-        self._written: set[tuple[Table, int]] = set()
+        self._tables: dict[Table, TableFolders] = {}
 
     def path(self, table: Table) -> str:
         return f"{self.root}/{table.layer}/{table.name}"
@@ -89,18 +75,15 @@ class Lakehouse:
 
     def generation(self, table: Table) -> int:
         """A number that changes whenever the table is overwritten; 0 if it never was."""
-        return _generation(self._complete_folders(table))
+        return next((folder.number for folder in self._folders(table).since_overwrite() if not folder.suffix), 0)
 
     def exists(self, table: Table, before: str | None = None) -> bool:
-        return any(self._current_folders(table, before))
+        return any(self._folders(table).current(before))
 
     def read(self, table: Table, before: str | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The table's rows now, or as they were ``before`` a recent batch. Given ``keys``, only those rows."""
-        base, batches = self._current_folders(table, before)
-        select = self._current_rows_sql(table, base, batches)
-        parts = {"base": self._scan([base])} if base else {}
-        if batches:
-            parts["batches"] = self._scan([folder.path for folder in batches], _batch="integer", _deleted="boolean")
+        base, batches = self._folders(table).current(before)
+        select, parts = self._current_rows(table, base, batches)
         if keys is not None:
             near = F.lit(True) if all(map(fits_broadcast, parts.values())) else _touched_by(keys, table)
             only_wanted = key_filter(keys, table.key)
@@ -109,7 +92,7 @@ class Lakehouse:
 
     def overwrite(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace the table, its batches included, and return it as stored. If that fails, nothing has changed."""
-        return self._scan([self._write_whole(table, rows, "")])
+        return self._folders(table).scan(self._write_whole(table, rows))
 
     def append(self, table: Table, batch: str, rows: DataFrame) -> DataFrame:
         """Add the rows to a table without a key, unless it has this batch already. Returns the batch as stored."""
@@ -120,7 +103,7 @@ class Lakehouse:
 
         Unlike a merge it doesn't look at the stored rows.
         """
-        return self._scan([self._write_batch(table, batch, rows, delete)])
+        return self._folders(table).scan(self._write_batch(table, batch, rows, delete))
 
     def merge(
         self,
@@ -150,7 +133,7 @@ class Lakehouse:
             }
             rows = rows.where(f"stored IS NULL OR ({when})").withColumns(updated)
         written = self._write_batch(table, batch, rows, delete)
-        return Revision(self._scan([written], stored=schema, _deleted="boolean"))
+        return Revision(self._folders(table).scan(written, stored=schema, _deleted="boolean"))
 
     def publish(self, table: Table, schema_prefix: str = "") -> str:
         """Make the table available to SQL users as ``<layer>.<name>``, and return that name.
@@ -161,94 +144,63 @@ class Lakehouse:
         return self._define_view(table, schema_prefix)
 
     def superseded(self, table: Table) -> list[str]:
-        """The table's folders that no reader needs any more. Those of earlier runs are left for their owner to delete."""
-        needed = {folder.path for folder in self._needed_folders(table)}
-        return [path for path in self._glob(table, "[0-9]*") if path not in needed]
+        """The table's folders that no reader needs any more. A run removes its own; these are for the owner to."""
+        return [folder.path for folder in self._folders(table).superseded()]
+
+    def _folders(self, table: Table) -> TableFolders:
+        return self._tables.setdefault(table, TableFolders(self.spark, self.path(table)))
 
-    def _write_whole(self, table: Table, rows: DataFrame, suffix: str) -> str:
+    def _write_whole(self, table: Table, rows: DataFrame, suffix: str = "") -> Folder:
         order = [name for name in (table.partition, table.sorted_by) if name]
         rows = rows.hint("rebalance", table.partition) if table.partition in table.key else rows
-        path = self._new_folder(table, suffix, rows.schema)
-        self._write(table, rows.sortWithinPartitions(*order) if order else rows, path, table.partition)
-        self._remove_own_superseded(table)
-        return path
+        folder = self._folders(table).create(suffix, rows.schema)
+        self._write(table, rows.sortWithinPartitions(*order) if order else rows, folder, table.partition)
+        self._folders(table).remove_own_superseded()
+        return folder
 
-    def _write_batch(self, table: Table, batch: str, rows: DataFrame, delete: str) -> str:
+    def _write_batch(self, table: Table, batch: str, rows: DataFrame, delete: str) -> Folder:
         if not re.fullmatch(r"[\w.-]+", batch):
             raise ValueError(f"a batch name is made of letters, digits, '.', '_' and '-', unlike {batch!r}")
-        if repeated := [folder.path for folder in _since_overwrite(self._complete_folders(table)) if folder.batch == batch]:
+        folders = self._folders(table)
+        if repeated := [folder for folder in folders.since_overwrite() if folder.batch == batch]:
             self._refresh_views(table)
             return repeated[0]
-        path = self._new_folder(table, f"-{batch}", rows.drop("stored").schema)
-        self._write(table, rows.selectExpr("*", f"{_parsed(path).number} AS _batch", f"{delete} AS _deleted"), path)
-        base, batches = self._current_folders(table)
+        folder = folders.create(f"-{batch}", rows.drop("stored").schema)
+        self._write(table, rows.selectExpr("*", f"{folder.number} AS _batch", f"{delete} AS _deleted"), folder)
+        base, batches = folders.current()
         if table.key and len(batches) % self.snapshot_every == 0:
-            changed = estimated_bytes(self._scan([folder.path for folder in batches]))
-            if not base or changed >= _SNAPSHOT_SHARE * estimated_bytes(self._scan([base])):
-                self._write_whole(table, self.read(table), ".all")
-        return path
-
-    def _new_folder(self, table: Table, suffix: str, schema: StructType) -> str:
-        number = max([0, *[_parsed(path).number for path in self._glob(table, "[0-9]*")]]) + 1
-        write_text(self.spark, f"{self.path(table)}/{number}{suffix}/_schema", schema.json())
-        self._written.add((table, number))
-        return f"{self.path(table)}/{number}{suffix}"
-
-    def _write(self, table: Table, rows: DataFrame, path: str, partition: str | None = None) -> None:
-        rows.write.parquet(path, mode="append", partitionBy=partition)
-        self._refresh_views(table)
+            changed, whole = estimated_bytes(folders.scan(*batches)), estimated_bytes(folders.scan(base)) if base else 0
+            if changed >= _SNAPSHOT_SHARE * whole or len(batches) >= _MOST_BATCHES:
+                self._write_whole(table, self.read(table), SNAPSHOT)
+        return folder
 
-    def _remove_own_superseded(self, table: Table) -> None:
-        for path in self.superseded(table):
-            if (table, _parsed(path).number) in self._written:
-                system, own_folder = hadoop_path(self.spark, path)
-                system.delete(own_folder, True)
+    def _write(self, table: Table, rows: DataFrame, folder: Folder, partition: str | None = None) -> None:
+        rows.write.parquet(folder.path, mode="append", partitionBy=partition)
+        self._refresh_views(table)
 
     def _refresh_views(self, table: Table) -> None:
-        for marker in self._glob(table, "_published_*"):
+        for marker in self._folders(table).matching("_published_*"):
             self._define_view(table, marker.rpartition("/_published_")[2])
 
     def _define_view(self, table: Table, schema_prefix: str) -> str:
-        base, batches = self._current_folders(table)
-        select, whole = self._current_rows_sql(table, base, batches), None
-        if base:
-            # Partition values are read as text, and an empty table with partitions has no file at all.
-            stored = self._scan([base])
-            source = f"FROM parquet.`{base}`" if estimated_bytes(stored) > 1 else None
-            typed = [f"CAST({f'`{name}`' if source else 'NULL'} AS {kind}) AS `{name}`" for name, kind in stored.dtypes]
-            whole = f"(SELECT {', '.join(typed)} {source or 'WHERE false'})"
-        names = ",".join(f"{folder.number}-{folder.batch}" for folder in batches)
+        base, batches = self._folders(table).current()
+        select, parts = self._current_rows(table, base, batches)
+        names = ",".join(f"{folder.number}{folder.suffix}" for folder in batches)
+        whole = base and _as_relation(parts["base"], base.path)
         select = select.format(base=whole, batches=f"parquet.`{self.path(table)}/{{{names}}}`")
         schema, location = f"{schema_prefix}{table.layer}", f"{self.root}/{table.layer}".replace("'", r"\'")
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION '{location}'")
         self.spark.sql(f"CREATE OR REPLACE VIEW {schema}.{table.name} AS {select}")
         return f"{schema}.{table.name}"
 
-    def _glob(self, table: Table, pattern: str) -> list[str]:
-        return glob(self.spark, f"{literal_pattern(self.path(table))}/{pattern}")
-
-    def _complete_folders(self, table: Table) -> list[_Folder]:
-        return sorted(_parsed(marker.removesuffix("/_SUCCESS")) for marker in self._glob(table, "[0-9]*/_SUCCESS"))
-
-    def _needed_folders(self, table: Table) -> list[_Folder]:
-        """The current rows, the version before them for readers that are under way, and the batch names in use."""
-        folders = self._complete_folders(table)
-        previous, generation = [0, 0, *[folder.number for folder in folders if not folder.batch]][-2], _generation(folders)
-        return [folder for folder in folders if folder.number >= previous or folder.batch and folder.number > generation]
-
-    def _current_folders(self, table: Table, before: str | None = None) -> tuple[str | None, list[_Folder]]:
-        """The newest folder that holds all rows, if there is one, and the batches that came after it."""
-        folders = _since_overwrite(self._complete_folders(table))
-        end = next((folder.number for folder in folders if folder.batch == before), float("inf"))
-        whole = [folder for folder in folders if not folder.batch and folder.number < end]
-        start, base = (whole[-1].number, whole[-1].path) if whole else (0, None)
-        return base, [folder for folder in folders if folder.batch and start < folder.number < end]
-
-    def _current_rows_sql(self, table: Table, base: str | None, batches: list[_Folder]) -> str:
-        """SQL over ``{base}`` and ``{batches}``, shared by DataFrame readers and published views."""
+    def _current_rows(self, table: Table, base: Folder | None, batches: list[Folder]) -> tuple[str, dict]:
+        """SQL over ``{base}`` and ``{batches}``, shared by DataFrame readers and published views, and those scans."""
         if not base and not batches:
             raise FileNotFoundError(f"no complete table {table} under {self.root}")
-        columns = ", ".join(f"`{name}`" for name in self._schema(base or batches[0].path).names)
+        parts = {"base": self._folders(table).scan(base)} if base else {}
+        if batches:
+            parts["batches"] = self._folders(table).scan(*batches, _batch="integer", _deleted="boolean")
+        columns = ", ".join(f"`{name}`" for name in (parts["base"].columns if base else parts["batches"].columns[:-2]))
         older, newer = "{base}", "{batches} WHERE NOT _deleted"
         if table.key and batches:
             same_key = " AND ".join(f"old.{name} <=> new.{name}" for name in table.key)
@@ -257,31 +209,14 @@ class Lakehouse:
             age = f"row_number() OVER (PARTITION BY {', '.join(table.key)} ORDER BY _batch DESC)"
             newer = f"(SELECT *, {age} AS _age FROM {{batches}}) WHERE _age = 1 AND NOT _deleted"
         sources = [source for source, present in ((older, base), (newer, batches)) if present]
-        return " UNION ALL ".join(f"SELECT {columns} FROM {source}" for source in sources)
-
-    def _schema(self, path: str) -> StructType:
-        return StructType.fromJson(json.loads(read_text(self.spark, f"{path}/_schema")))
-
-    def _scan(self, paths: list[str], **bookkeeping: StructType | str) -> DataFrame:
-        schema = self._schema(paths[0])
-        for name, data_type in bookkeeping.items():
-            schema.add(name, data_type)
-        rows = self.spark.read.schema(schema).parquet(*paths)
-        return rows if rows.columns == schema.names else rows.select(schema.names)
-
-
-def _parsed(path: str) -> _Folder:
-    name = re.search(r"/(\d+)(?:-([^/]+)|[^/]*)$", path)
-    return _Folder(int(name[1]), name[2] or "", path)
-
-
-def _generation(folders: list[_Folder]) -> int:
-    return max((folder.number for folder in folders if folder.path.endswith(f"/{folder.number}")), default=0)
+        return " UNION ALL ".join(f"SELECT {columns} FROM {source}" for source in sources), parts
 
 
-def _since_overwrite(folders: list[_Folder]) -> list[_Folder]:
-    generation = _generation(folders)
-    return [folder for folder in folders if folder.number >= generation]
+def _as_relation(stored: DataFrame, path: str) -> str:
+    """SQL for a folder's rows. It reads partition values as text, and an empty table may have no file at all."""
+    has_files = estimated_bytes(stored) > 1
+    typed = [f"CAST({f'`{name}`' if has_files else 'NULL'} AS {kind}) AS `{name}`" for name, kind in stored.dtypes]
+    return f"(SELECT {', '.join(typed)} {f'FROM parquet.`{path}`' if has_files else 'WHERE false'})"
 
 
 def _touched_by(keys: DataFrame, table: Table) -> Column:
