@@ -1,6 +1,7 @@
 import random
 from collections import Counter
 
+import pytest
 import sentencepiece
 
 import corpus_pipeline
@@ -42,6 +43,25 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark):
     assert decoded == Counter((row["doc_id"], row["text"]) for row in records(mixed))
 
 
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [
+        ("language_id", [1, 1, 2, 3, None]),
+        ("line_dedup", [1, 1, 3, None, 4, 5, None]),
+        ("near_duplicates", [1, 3, None, 4, 5, None]),
+        ("source_mix", [1, 2, None] * 3 + [3]),
+        ("sentence_pieces", [1, 1, 2, 3, None, 4, 5, None]),
+    ],
+)
+def test_each_stage_by_itself_on_odd_rows(spark, name, kept):
+    rng = random.Random(24)
+    text, long = prose(rng, 30), prose(rng, 100_000, "ol")
+    rows = [(1, text, "ka", "a"), (1, text, "ka", "a"), (2, text, None, None), (3, long, "ol", "b")]
+    rows += [(None, prose(rng, 30), "ka", "a"), (4, None, "ka", "a"), (5, "", "ol", "b"), (None, None, None, None)]
+    result = dict(corpus_pipeline.STAGES)[name](spark, documents(spark, rows), "")
+    assert Counter(row["doc_id"] for row in records(result)) == Counter(kept)
+
+
 def test_an_empty_folder_of_documents(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert records(corpus_pipeline.run(spark, str(tmp_path))) == []

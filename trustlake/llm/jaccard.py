@@ -43,9 +43,9 @@ class JaccardJoin:
     Words are divided by ASCII white space, with A-Z in lower case. A text with fewer words is one shingle.
     Shingles are compared by 64-bit hashes, and the threshold in whole numbers, so a tie with it links.
 
-    A null or wordless text has an empty set and links with nothing. Rows without an id take no part. Rows that
-    share an id are one document, with the largest of their sets. Other columns are ignored, texts may be of any
-    length, and an empty table gives an empty result.
+    A null or wordless text has an empty set and links with nothing. Ids are whole numbers, and rows without one
+    take no part. Rows that share an id are one document, with the largest of their sets. Other columns are ignored,
+    texts may be of any length, and an empty table gives an empty result.
     """
 
     words: int = 5

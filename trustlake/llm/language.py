@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trustlake.llm.batches import PerWorker, map_texts, utf8
-from trustlake.operators.groups import top_per_group
 
 UNDETERMINED = "und"
 
@@ -45,8 +44,9 @@ class LanguageModel:
     ) -> Self:
         """Learn from a bounded sample: ``excerpt`` characters out of the middle of ``samples`` texts a language.
 
-        The sample is drawn by a hash of the content, so it doesn't depend on row order. Rows with a null label
-        or no letter are ignored. An empty table gives a model that knows no language.
+        Texts are hashed into that many slots and each slot keeps its least hash. So the sample is reduced inside the
+        tasks, and ignores row order and copies. Rows with a null label or no letter are ignored too. An empty table
+        gives a model that knows no language.
         """
         rows = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text")).where("lang IS NOT NULL")
         languages = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(MOST_LANGUAGES + 1)
@@ -55,7 +55,8 @@ class LanguageModel:
 
         middle = f"substring(text, int(greatest(length(text) - {excerpt}, 0) div 2 + 1), {excerpt}) AS text"
         excerpts = rows.selectExpr("lang", middle).where(F.col("text").rlike(r"\p{L}"))
-        sample = top_per_group(excerpts, ["lang"], [F.xxhash64("text"), "text"], samples).toArrow()
+        slots = excerpts.groupBy("lang", F.pmod(F.xxhash64("text"), F.lit(samples)))
+        sample = slots.agg(F.min_by("text", F.xxhash64("text")).alias("text")).toArrow()
         counts = {row.lang: Counter() for row in languages}
         for language, words in zip(sample["lang"].to_pylist(), _vocabularies(sample["text"].combine_chunks())):
             counts[language].update(words)

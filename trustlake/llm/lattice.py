@@ -1,6 +1,6 @@
 """Paths through the lattice of a vocabulary's pieces: the best by Viterbi, the next best by A* search."""
 
-import heapq
+from bisect import insort
 from collections.abc import Iterator, Mapping, Sequence
 from itertools import count
 
@@ -41,31 +41,34 @@ class Lattice:
         """For each two neighbouring characters, whether every path has a boundary between them."""
         return ~self._joined.take(_pair_slots(codes))
 
-    def paths(self, text: str) -> Iterator[tuple[int, list[int]]]:
-        """Every segmentation of a text with its score, best first.
+    def paths(self, text: str, most: int) -> list[tuple[int, list[int]]]:
+        """The ``most`` best segmentations of a text with their scores, or all there are, best first.
 
         The forward pass finds the best score from the start to each position. The search then grows paths from the
-        end with that score as its estimate of the rest. The estimate is exact, so no step is taken in vain.
+        end with that score as its estimate of the rest. The estimate is exact, so no step is taken in vain, and
+        the frontier need hold no more paths than are still wanted.
         """
         forward = [0]
         for end in range(1, len(text) + 1):
             forward.append(max(forward[start] + score for start, score, _ in self._edges_into(text, end)))
 
         # Among equal estimates the path nearest the start goes on, so ties don't widen the search.
-        order = count()
+        order, found = count(), []
         frontier = [(-forward[-1], len(text), next(order), 0, None)]
         while frontier:
-            _, end, _, gained, tail = heapq.heappop(frontier)
+            _, end, _, gained, tail = frontier.pop(0)
             if end == 0:
                 ids = []
                 while tail:
                     step, tail = tail
                     ids += step
-                yield gained, ids
+                found.append((gained, ids))
                 continue
             for start, score, step in self._edges_into(text, end):
                 total = gained + score
-                heapq.heappush(frontier, (-total - forward[start], start, next(order), total, (step, tail)))
+                insort(frontier, (-total - forward[start], start, next(order), total, (step, tail)))
+            del frontier[most - len(found) :]
+        return found
 
     def _edges_into(self, text: str, end: int) -> Iterator[tuple[int, int, list[int]]]:
         if (last := text[end - 1]) not in self._pieces:

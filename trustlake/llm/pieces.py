@@ -1,7 +1,7 @@
 """SentencePiece encoding with the N best segmentations of each whole text, and decoding."""
 
 from functools import lru_cache
-from itertools import islice, pairwise
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -191,7 +191,7 @@ class _Model:
         return (self._remembered if len(stretch) <= 4 * _SHORT_STRETCH else self._searched)(stretch, most)
 
     def _searched(self, stretch: bytes, most: int) -> list[tuple[int, list[int]]]:
-        return list(islice(self._lattice.paths(stretch.decode("utf-32-le")), most))
+        return self._lattice.paths(stretch.decode("utf-32-le"), most)
 
 
 def _smallest(values: np.ndarray, count: int) -> np.ndarray:

@@ -100,7 +100,7 @@ def _doubled(table: DataFrame, width: int, stride: int, crowded: bool) -> DataFr
     if crowded:
         placed = _places_by_counting(paired, ["rank"], ["next"], F.expr(f"next div {stride}"))
     else:
-        group = Window.partitionBy("rank", F.expr("if(open, 0, doc)")).orderBy("next")
+        group = Window.partitionBy("rank", F.expr("if(open, 0, xxhash64(doc))")).orderBy("next")
         equals = group.rangeBetween(Window.currentRow, Window.currentRow)
         placed = paired.withColumns({"before": F.rank().over(group) - 1, "tied": F.count("*").over(equals)})
 
