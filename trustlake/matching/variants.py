@@ -90,7 +90,7 @@ def in_both_word_orders(persons: DataFrame, rules: MatchRules = RULES) -> DataFr
 
     def reaching(minimum: float, on: list[str]) -> DataFrame:
         both = sides(spelled, "written", "spelling", on=on)
-        pairs = similar_join(*both, "crm_spelling", "case_spelling", minimum, on)
+        pairs = similar_join(*both, "crm_spelling", "case_spelling", minimum, on, few_blocks=on == ["form"])
         first_form = (F.col("form") == 0) | ~is_similar("crm_name", "case_name", minimum)
         return pairs.where(first_form & ~shares("email")).drop(*on, "crm_spelling", "case_spelling")
 

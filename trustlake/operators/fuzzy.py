@@ -54,19 +54,20 @@ def similar_join(
     on: Sequence[str] = (),
     *,
     self_join: bool = False,
+    few_blocks: bool = False,
 ) -> DataFrame:
     """Each pair of rows with equal ``on`` columns and a name similarity of at least ``minimum``, once.
 
     A block with a small side is compared directly, which costs a bounded number of comparisons per row.
-    Crowded blocks, and the whole tables if there is no key, go through the segment join. That takes half the
-    work in a ``self_join``, whose sides hold the same rows.
+    Crowded blocks, and the whole tables if they have no key or ``few_blocks``, go through the segment join. That
+    takes half the work in a ``self_join``, whose sides hold the same rows.
     """
 
     def by_segments(lefts: DataFrame, rights: DataFrame) -> DataFrame:
         names = materialize(similar_names(lefts, rights, left_name, right_name, minimum, on, self_join=self_join))
         return block_join(block_join(lefts, names, [*on, left_name]), rights, [*on, right_name])
 
-    if not on:
+    if few_blocks or not on:
         return by_segments(left, right)
     return pruned_block_join(left, right, on, by_segments).where(is_similar(left_name, right_name, minimum))
 

@@ -1,19 +1,21 @@
 """Listings and small reads through Hadoop's client, so that local, HDFS and object-store paths all work."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+_PATH = "org.apache.hadoop.fs.Path"
+
 # Files that are opened at once. An object store answers slowly, but many requests at a time.
 _OPEN_FILES = 16
 
 
 def hadoop_path(spark: SparkSession, path: str):
     """The JVM's handles for a path: its file system and the path itself."""
-    handle = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
+    handle = _java_class(spark, _PATH)(path)
     return handle.getFileSystem(_hadoop_settings(spark)), handle
 
 
@@ -23,14 +25,12 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(handle) or ())
 
 
-def files_in(spark: SparkSession, pattern: str) -> list[str]:
+def files_in(spark: SparkSession, pattern: str) -> Iterator[str]:
     """The files that match a pattern or lie in a folder that does, but for the hidden ones."""
     system, handle = hadoop_path(spark, pattern)
-    files = []
     for status in system.globStatus(handle) or ():
         path = status.getPath().toString()
-        files += [path] if status.isFile() else files_in(spark, f"{literal_pattern(path)}/[^_.]*")
-    return files
+        yield from [path] if status.isFile() else files_in(spark, f"{literal_pattern(path)}/[^_.]*")
 
 
 def literal_pattern(path: str) -> str:
@@ -52,11 +52,12 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def read_starts(spark: SparkSession, paths: Sequence[str], length: int, keep: re.Pattern[bytes]) -> list[bytes]:
     """What ``keep`` matches in the first ``length`` bytes of each file, unpacked if its name says it is compressed."""
-    codecs = _java_class(spark, "org.apache.hadoop.io.compress.CompressionCodecFactory")(_hadoop_settings(spark))
+    settings, as_handle = _hadoop_settings(spark), _java_class(spark, _PATH)
+    codecs = _java_class(spark, "org.apache.hadoop.io.compress.CompressionCodecFactory")(settings)
 
     def start_of(path: str) -> bytes:
-        system, handle = hadoop_path(spark, path)
-        codec, packed = codecs.getCodec(handle), system.open(handle)
+        handle = as_handle(path)
+        codec, packed = codecs.getCodec(handle), handle.getFileSystem(settings).open(handle)
         with closing(codec.createInputStream(packed) if codec else packed) as file:
             return keep.match(bytes(file.readNBytes(length)))[0]
 
