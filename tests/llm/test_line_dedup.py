@@ -15,7 +15,7 @@ LONG = "a line that is long enough to count as a run by itself"
 
 
 def test_ranks_and_common_prefixes_are_those_of_the_sorted_suffixes(spark):
-    texts = ["abaababaab", "abaababaab", "babaab", "aaaaaaa", "cabac"]
+    texts = ["abaababaab", "abaababaab", "babaab", "aaaaaaa", "cabac", "ab" * 20 + "c", "ab" * 18 + "ba"]
     rows = [(doc, 0, pos, ord(line), 0, 1) for doc, text in enumerate(texts) for pos, line in enumerate(text)]
     lines = literal_rows(spark, rows, "doc long, version long, pos int, line_hash long, line_crc long, weight int")
     array = SuffixArray.build(lines, len(rows))
@@ -26,8 +26,9 @@ def test_ranks_and_common_prefixes_are_those_of_the_sorted_suffixes(spark):
     assert all(row["rank"] == ordered.index(texts[row["doc"]][row["pos"] :]) for row in suffixes)
 
     places = {row["rank"]: (row["head"], row["doc"], 0, row["pos"]) for row in suffixes}
-    entries = [(rank, ordered.count(ordered[rank]), *place) for rank, place in places.items()]
-    entries = literal_rows(spark, entries, "rank long, copies long, head long, doc long, version long, pos int")
+    entries = [(rank, ordered.count(ordered[rank]), len(ordered[rank]), *place) for rank, place in places.items()]
+    schema = "rank long, copies long, length int, head long, doc long, version long, pos int"
+    entries = literal_rows(spark, entries, schema)
     expected = [(rank, len(os.path.commonprefix(ordered[rank - 1 : rank + 1])) if rank else 0) for rank in places]
     assert_same_rows(tuples(array.common_prefixes(entries).select("rank", "lcp")), expected)
 

@@ -57,7 +57,7 @@ def _later_copies(array: SuffixArray, min_chars: int) -> DataFrame:
     prefix of neighbours drops below that depth. Its earliest suffix is the original and all others are copies.
     """
     suffixes = materialize(_with_depths(array.suffixes, min_chars))
-    first = F.min(F.struct(*PLACE, "shallowest", "deepest")).alias("first")
+    first = F.min(F.struct(*PLACE, "length", "shallowest", "deepest")).alias("first")
     entries = suffixes.groupBy("rank", "head").agg(first, F.count("*").alias("copies"))
     entries = materialize(entries.select("rank", "head", "copies", "first.*"))
 
@@ -76,7 +76,7 @@ def _later_copies(array: SuffixArray, min_chars: int) -> DataFrame:
 
 
 def _with_depths(suffixes: DataFrame, min_chars: int) -> DataFrame:
-    """Add the range of run lengths at which a suffix is looked up. ``shallowest`` is null if it is too short.
+    """Add each suffix's ``length`` and the run lengths at which it is looked up. ``shallowest`` is null if none.
 
     A long enough run is covered by its parts that only just are, on losing their last line or their first. Those
     are at most two for each line of the corpus.
@@ -89,5 +89,10 @@ def _with_depths(suffixes: DataFrame, min_chars: int) -> DataFrame:
         {"span": F.count("*").over(needed).cast("int"), "enough": F.sum("weight").over(needed) >= min_chars}
     )
     until_next_suffices = F.lead(F.expr("if(enough, span, span + 1)"), 1, 1).over(suffix)
-    depths = {"shallowest": F.expr("if(enough, span, NULL)"), "deepest": F.greatest("span", until_next_suffices)}
+    last = F.max("pos").over(suffix.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    depths = {
+        "length": last - F.col("pos") + 1,
+        "shallowest": F.expr("if(enough, span, NULL)"),
+        "deepest": F.greatest("span", until_next_suffices),
+    }
     return sized.withColumns(depths).select(*PLACE, "rank", "head", *depths)

@@ -24,6 +24,9 @@ LINE_ID = ("line_hash", "line_crc")
 # A group of suffixes this small is sorted in one task, however little each task has to do.
 _SMALL_GROUP = 200
 
+# Common prefixes are measured in digits of this many bits, with one join for each.
+_DIGIT_BITS = 4
+
 
 @dataclass(frozen=True)
 class SuffixArray:
@@ -60,18 +63,23 @@ class SuffixArray:
     def common_prefixes(self, entries: DataFrame) -> DataFrame:
         """Add to each entry ``lcp``, the number of lines that it shares with the entry before it.
 
-        An entry has a ``rank``, its ``head``, its number of ``copies`` and the place of one of them. The lengths
-        are found bit by bit from the top: two suffixes advance by ``2 ** k`` lines if level ``k`` ranks them alike.
+        An entry has a ``rank``, its ``head``, its ``length``, its number of ``copies`` and the place of one of them.
+        The lengths are found digit by digit from the top: two suffixes advance by ``2 ** k`` lines as long as level
+        ``k`` ranks them alike. All steps of a digit are tried at once, so only every few levels are read.
         """
-        before = entries.selectExpr("rank + copies AS rank", "head", *[f"{name} AS other_{name}" for name in PLACE])
-        pairs = entries.select("rank", "head", *PLACE).join(before, ["rank", "head"]).withColumn("lcp", F.lit(0))
-        others = [f"other_{name}" for name in PLACE]
-        for power, level in reversed(list(enumerate(self.levels))):
-            pairs = pairs.join(level.toDF(*PLACE, "own"), list(PLACE), "left")
-            pairs = pairs.join(level.toDF(*others, "other"), others, "left")
-            step = F.expr(f"if(own = other, {2**power}, 0)")
-            pairs = pairs.withColumns({name: F.col(name) + step for name in ("lcp", "pos", "other_pos")})
-            pairs = pairs.drop("own", "other")
+        place = f"struct({', '.join(PLACE)})"
+        before = entries.selectExpr("rank + copies AS rank", "head", f"{place} AS other", "length AS other_length")
+        pair = (f"array({place}, other) AS places", "least(length, other_length) AS shorter", "0 AS lcp")
+        pairs = entries.join(before, ["rank", "head"]).selectExpr("rank", *pair)
+        for power in reversed(range(0, len(self.levels), _DIGIT_BITS)):
+            width, last_step = 2**power, 2**_DIGIT_BITS - 1
+            tried = f"explode(sequence(lcp, least(lcp + {last_step * width}, shorter), {width})) AS tried"
+            probes = pairs.selectExpr("*", tried).selectExpr("*", "inline(places)")
+            probes = probes.withColumn("pos", F.expr("pos + tried"))
+            probes = probes.join(self.levels[power].toDF(*PLACE, "found"), list(PLACE), "left").repartition("rank")
+            alike = F.expr("count(found) = 2 AND min(found) = max(found) AS alike")
+            unlike = probes.groupBy("rank", "places", "shorter", "tried").agg(alike).where("NOT alike")
+            pairs = materialize(unlike.groupBy("rank", "places", "shorter").agg(F.min("tried").alias("lcp")))
         return entries.join(pairs.select("rank", "lcp"), "rank", "left").fillna(0, "lcp")
 
 
