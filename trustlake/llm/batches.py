@@ -14,10 +14,10 @@ from pyspark.sql.pandas.types import from_arrow_type
 SLICE_BYTES = 1 << 20
 
 
-def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
-    """Cut a batch into runs of about ``slice_bytes``. A single text is never divided."""
+def slices(texts: pa.Array) -> Iterator[slice]:
+    """Cut a batch into runs of about ``SLICE_BYTES``. A single text is never divided."""
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
-    cuts = np.flatnonzero(np.diff(ends // slice_bytes)) + 1
+    cuts = np.flatnonzero(np.diff(ends // SLICE_BYTES)) + 1
     return (slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(texts)]) if end > start)
 
 
@@ -26,15 +26,16 @@ def utf8(texts: pa.Array) -> list[bytes]:
     return texts.fill_null("").cast(pa.large_binary()).to_pylist()
 
 
-def map_texts(
-    text: Column | str, compute: Callable[[pa.Array], pa.Array], result: pa.DataType, slice_bytes: int = SLICE_BYTES
-) -> Column:
+def map_texts(text: Column | str, compute: Callable[[pa.Array], pa.Array], result: pa.DataType) -> Column:
     """The column that ``compute`` makes of a text column, given one slice of it at a time."""
 
     @F.arrow_udf(from_arrow_type(result))
     def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield from (compute(texts[part]) for part in slices(texts, slice_bytes))
+            yield from (compute(texts[part]) for part in slices(texts))
+        # The worker outlives the task, and would sit on what it has freed while the executor needs it.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
     return over_texts(text)
 

@@ -29,6 +29,8 @@ _UNKNOWN_PENALTY = 10
 # Stretches of up to so many characters are solved together; the rare longer ones singly.
 _SHORT_STRETCH = 48
 
+_REMEMBERED_SEARCHES = 16_384
+
 
 class PieceCodec:
     """Column functions for a SentencePiece model, whose file is read where the session runs and broadcast.
@@ -54,7 +56,7 @@ class PieceCodec:
         if n_best < 1:
             raise ValueError("n_best must be at least 1")
         model = self._model
-        return map_texts(text, lambda texts: model.get().encode(texts, n_best), _ENCODED, slice_bytes=1 << 21)
+        return map_texts(text, lambda texts: model.get().encode(texts, n_best), _ENCODED)
 
     def decode(self, ids: Column | str) -> Column:
         """The text of an array of ids, or null for null. Control pieces stand for nothing; the unknown piece, a
@@ -103,7 +105,7 @@ class _Model:
         unknown_score = min(score for _, score in pieces.values()) - _UNKNOWN_PENALTY * _SCALE
         self._lattice = Lattice(pieces, byte_ids, model.unk_id(), unknown_score)
         self._normalise, self._unknown_id = model.normalize, model.unk_id()
-        self._remembered = lru_cache(1 << 16)(self._searched)
+        self._remembered = lru_cache(_REMEMBERED_SEARCHES)(self._lattice.paths)
 
         spellings = [b""] * len(model)
         spellings[model.unk_id()] = " ⁇ ".encode()
@@ -188,10 +190,8 @@ class _Model:
         return scores, leads, starts, counts, np.concatenate([ids, np.array(more, np.int32)])
 
     def _paths(self, stretch: bytes, most: int) -> list[tuple[int, list[int]]]:
-        return (self._remembered if len(stretch) <= 4 * _SHORT_STRETCH else self._searched)(stretch, most)
-
-    def _searched(self, stretch: bytes, most: int) -> list[tuple[int, list[int]]]:
-        return self._lattice.paths(stretch.decode("utf-32-le"), most)
+        text = stretch.decode("utf-32-le")
+        return (self._remembered if len(text) <= _SHORT_STRETCH else self._lattice.paths)(text, most)
 
 
 def _smallest(values: np.ndarray, count: int) -> np.ndarray:
