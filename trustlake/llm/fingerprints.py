@@ -5,7 +5,7 @@ around it and leaves all others as they were. A fingerprint is the set of a text
 """
 
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from trustlake.llm.batches import map_texts, offsets_of, scramble, utf8
+from trustlake.llm.batches import offsets_of, scramble, slices, utf8
 
 # An entry of a fingerprint has a digest in its upper 48 bits, and the chunk's length in these.
 _LENGTH = 0xFFFF
@@ -33,7 +33,14 @@ def fingerprint(text: Column | str, chunk_bytes: int = 64) -> Column:
     """
     if chunk_bytes not in [1 << bits for bits in range(6, 14)]:
         raise ValueError("chunk_bytes must be a power of two from 64 to 8192")
-    return map_texts(text, lambda texts: pa.array(_fingerprints(utf8(texts), chunk_bytes), pa.string()), pa.string())
+
+    # Taking a batch at a time, not a stream of them, lets one worker fingerprint all the columns of a query.
+    @F.arrow_udf("string")
+    def fingerprints(texts: pa.Array) -> pa.Array:
+        parts = (_fingerprints(utf8(texts[part]), chunk_bytes) for part in slices(texts))
+        return pa.array(chain.from_iterable(parts), pa.string())
+
+    return fingerprints(text)
 
 
 def containment(part: Column | str, whole: Column | str) -> Column:
