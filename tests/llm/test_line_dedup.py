@@ -67,6 +67,7 @@ def test_odd_rows_and_clashing_columns(spark):
     assert result.columns == ["doc_id", "text", "row", "doc", "deleted", "lines_removed", "removed_runs"]
     expected = [(id, kept, "x", None, 3) for id, _, kept in given_and_kept]
     assert_same_rows(tuples(result.drop("lines_removed", "removed_runs")), expected)
+    assert tuples(result.where("text LIKE '%line 59999'").select("doc_id")) == [(7,)]
 
 
 @pytest.mark.parametrize("rows", [[], [(1, "nothing\nrepeats")]])

@@ -34,8 +34,9 @@ def dedup_lines(docs: DataFrame, *, min_chars: int = 50, id: str = "doc_id", tex
 
     # The text travels beside the row, so it is blanked inside.
     joined = keyed.withColumn("row", F.col("row").withField(text, F.lit(""))).join(deleted, list(DOCUMENT), "left")
-    joined = joined.selectExpr("row", "text", "deleted", f"if(deleted IS NULL, NULL, {_LINES}) AS lines")
     kept = r"array_join(transform(array_except(sequence(0, size(lines) - 1), deleted), n -> lines[n]), '\n')"
+    # Bound by a lambda, the lines are split once. As a column, a later filter would inline them for every line.
+    kept = f"transform(array({_LINES}), lines -> {kept})[0]"
     starts, ends = (f"array_except(deleted, transform(deleted, n -> n + {step}))" for step in (1, -1))
     runs = f"zip_with({starts}, {ends}, (a, b) -> named_struct('start', a, 'lines', b - a + 1))"
     row = F.col("row").withField(text, F.expr(f"if(deleted IS NULL, text, {kept})"))
