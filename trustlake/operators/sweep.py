@@ -1,8 +1,8 @@
 """Comparing each name with all names of its block, for the cases that leave nothing to prune by.
 
 A task compares one name with a whole tile of others at a time, one bit per character (Myers, "A fast bit-vector
-algorithm for approximate string matching based on dynamic programming", JACM 1999). That is over ten times as fast
-as a join that scores row by row, and only the pairs that are wanted ever become rows.
+algorithm for approximate string matching based on dynamic programming", JACM 1999). Only the pairs that are wanted
+ever become rows.
 """
 
 from collections import defaultdict
