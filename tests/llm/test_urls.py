@@ -1,6 +1,6 @@
 import random
-from math import sqrt
 
+import numpy as np
 import pytest
 
 from tests.support import assert_same_rows, records, tuples
@@ -11,6 +11,13 @@ from trustlake.operators.groups import literal_rows
 PAGES, OUTCOMES = "page_id long, url string", "url string, bad boolean"
 
 
+def lower_bound(share: float, weight: float) -> float:
+    """The fifth percentile of a beta distribution, by adding up its density over a fine grid of log odds."""
+    odds = np.linspace(-40, 40, 8_000_001)
+    below = np.exp(weight * (share * odds - np.logaddexp(0, odds))).cumsum()
+    return 1 / (1 + np.exp(-odds[below.searchsorted(0.05 * below[-1])]))
+
+
 def test_the_longest_rule_decides_and_odd_urls_have_no_host(spark):
     rules = [UrlRule("allow", "test"), UrlRule("block", "a.test", "/en/"), UrlRule("allow", "www.a.test", "/en/")]
     rules += [UrlRule("allow", "tie.test"), UrlRule("block", "tie.test")]
@@ -53,8 +60,7 @@ def test_a_posterior_worked_out_by_hand(spark):
     pages = literal_rows(spark, [(1, "http://a.one.test/"), (2, "http://b.one.test/")], PAGES)
     own, sibling = (27.5018 / 31.0035, 31.0035), (27.6135 / 31.2270, 312.270 / 42.2270)
     for row, (share, weight) in zip(records(UrlFilter().judge(pages, outcomes).orderBy("page_id")), (own, sibling)):
-        low = share - 1.64485 * sqrt(share * (1 - share) / (weight + 1))
-        assert (row["bad_share"], row["bad_share_low"]) == pytest.approx((share, low), abs=1e-5)
+        assert (row["bad_share"], row["bad_share_low"]) == pytest.approx((share, lower_bound(share, weight)), abs=1e-5)
 
 
 def test_no_pages(spark):

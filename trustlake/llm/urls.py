@@ -8,12 +8,12 @@ all pages. How strongly is learned for each level from how much its members real
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
-from statistics import NormalDist
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trustlake.llm.beta import beta_quantile
 from trustlake.operators.joins import salted_join
 from trustlake.sources.scratch import materialize
 
@@ -66,7 +66,7 @@ class UrlFilter:
 
     def judge(self, pages: DataFrame, outcomes: DataFrame, *, id: str = "page_id", url: str = "url") -> DataFrame:
         """For each row of ``pages``: its id, ``host``, ``path``, ``rule``, ``verdict``, and its host's posterior
-        ``bad_share`` with the lower bound ``bad_share_low``, by the normal approximation to the beta distribution.
+        ``bad_share`` with the lower bound ``bad_share_low``, an exact quantile of the beta distribution.
 
         ``outcomes`` are labelled pages, with a URL and a boolean ``bad``. Every row of them counts, unless its
         label is null or it has no host. A host without outcomes gets its domain's standing, and so on upwards;
@@ -127,8 +127,9 @@ class UrlFilter:
             # A member varies around a share that is itself uncertain. This beta has both variances together.
             rows = rows.withColumn("weight", F.col("weight") * strength / (F.col("weight") + strength + 1))
         rows = _updated(rows, F.col("host_pages"), F.col("host_bad"))
-        deviation = F.expr("sqrt(bad_share * (1 - bad_share) / (weight + 1))")
-        low = F.greatest(F.col("bad_share") - NormalDist().inv_cdf(self.confidence) * deviation, F.lit(0.0))
+        low = beta_quantile(F.expr("bad_share * weight"), F.expr("(1 - bad_share) * weight"), 1 - self.confidence)
+        # A share so certain that it rounds to 0 or 1 is its own bound.
+        low = F.coalesce(low, "bad_share")
         return rows.select("host", "asked", "bad_share", (low if pages else F.lit(0.0)).alias("bad_share_low"))
 
 
