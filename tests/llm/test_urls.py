@@ -35,6 +35,18 @@ def test_the_longest_rule_decides_and_odd_urls_have_no_host(spark):
     assert_same_rows(tuples(judged), [(None, *row, 0.5, 0.0) for row in expected.values()] * 2)
 
 
+def test_a_block_list_of_a_hundred_thousand_rules(cramped):
+    rules = [UrlRule("block", f"site{number}.test") for number in range(0, 200_000, 2)]
+    rules += [UrlRule("allow", "test"), *[UrlRule("allow", "site4.test", f"/ok{number}/") for number in range(500)]]
+    expected = {f"http://www.site{n}.test/": (f"site{n}.test/", "block") for n in range(0, 100, 2)}
+    expected |= {f"http://site{n}.test/": ("test/", "allow") for n in range(1, 100, 2)}
+    expected |= {f"http://site4.test/ok{n}/a": (f"site4.test/ok{n}/", "allow") for n in range(400, 500)}
+    expected |= {f"http://{'a.' * 50_000}site4.test/ok500/": ("site4.test/", "block"), "http://site4/": (None, "allow")}
+    pages = literal_rows(cramped, list(enumerate(expected)), PAGES)
+    judged = UrlFilter(rules).judge(pages, literal_rows(cramped, [], OUTCOMES)).select("page_id", "rule", "verdict")
+    assert_same_rows(tuples(judged), [(id, *decided) for id, decided in enumerate(expected.values())])
+
+
 def test_evidence_is_shared_within_a_domain_and_weighed_by_its_amount(cramped):
     rng = random.Random(16)
     tallies = {f"h{host}.d{domain}.test": (40, rng.randint(0, 9)) for host in range(5) for domain in range(8)}

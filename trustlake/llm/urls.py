@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trustlake.llm.beta import beta_quantile
+from trustlake.operators.groups import literal_rows
 from trustlake.operators.joins import salted_join
 from trustlake.sources.scratch import materialize
 
@@ -25,6 +26,8 @@ COMPOUND_SUFFIXES = (
 
 _LEVELS = ("suffix", "domain", "host")
 
+_RULES = "ending string, rank int, path string, name string, verdict string"
+
 # A prior weighs as much as so many pages: at least, if its level has too few members to tell, and at most.
 _WEAKEST, _UNTOLD, _STRONGEST = 1.0, 10.0, 1000.0
 
@@ -57,6 +60,8 @@ def url_path(url: Column | str) -> Column:
 class UrlFilter:
     """The longest of the ``rules`` that fits a URL decides; of equally long ones, a block. Without one, a host is
     blocked if its share of bad pages exceeds ``most_bad`` with posterior probability ``confidence``.
+
+    Rules are joined to hosts, and a page is held only against those of its own, so they may be a whole block list.
     """
 
     rules: Sequence[UrlRule] = ()
@@ -78,22 +83,24 @@ class UrlFilter:
         located = pages.select(F.col(id).alias("id"), url_host(url).alias("host"), url_path(url).alias("path"))
         tallies = tallies.withColumn("asked", F.lit(0)).union(located.selectExpr("host", "0L", "0L", "1"))
         hosts = tallies.groupBy("host").agg(*[F.sum(name).alias(name) for name in ("pages", "bad", "asked")])
-        reputations = materialize(self._reputations(materialize(self._with_ancestors(hosts))))
+        hosts = materialize(self._with_ancestors(hosts))
+        standings = materialize(self._reputations(hosts).join(self._rules_by_host(hosts), "host", "left"))
 
-        judged = salted_join(located, reputations, ["host"], counted_in="asked").withColumn("rule", self._rule())
+        longest = F.expr("get(filter(rules, rule -> startswith(path, rule.path)), 0)")
+        judged = salted_join(located, standings, ["host"], counted_in="asked").withColumn("rule", longest)
         by_reputation = F.when(F.col("bad_share_low") > self.most_bad, "block").otherwise("allow")
         verdict = F.coalesce("rule.verdict", by_reputation).alias("verdict")
         shown = ("host", "path", F.col("rule.name").alias("rule"), verdict, "bad_share", "bad_share_low")
         return judged.select(F.col("id").alias(id), *shown)
 
-    def _rule(self) -> Column:
-        def fitted(rule: UrlRule) -> Column:
-            on_host = (F.col("host") == rule.host) | F.col("host").endswith(f".{rule.host}")
-            found = F.struct(F.lit(rule.name).alias("name"), F.lit(rule.verdict).alias("verdict"))
-            return F.when(on_host & F.col("path").startswith(rule.path), found)
-
-        ordered = sorted(self.rules, key=lambda rule: (-len(rule.name), rule.verdict != "block", rule.name))
-        return F.coalesce(*map(fitted, ordered), F.lit(None).cast("struct<name: string, verdict: string>"))
+    def _rules_by_host(self, hosts: DataFrame) -> DataFrame:
+        """Each host that rules are about, with those ``rules`` in the order in which they take precedence."""
+        ordered = sorted(set(self.rules), key=lambda rule: (-len(rule.name), rule.verdict != "block", rule.name))
+        ranked = [(rule.host, rank, rule.path, rule.name, rule.verdict) for rank, rule in enumerate(ordered)]
+        endings = [f"substring_index(host, '.', {-dots - 1})" for dots in {rule.host.count(".") for rule in ordered}]
+        named = hosts.selectExpr("host", f"explode(array_distinct(array({', '.join(['host', *endings])}))) AS ending")
+        fitted = salted_join(named, literal_rows(hosts.sparkSession, ranked, _RULES), ["ending"])
+        return fitted.groupBy("host").agg(F.expr("sort_array(collect_list(struct(rank, path, name, verdict))) rules"))
 
     def _with_ancestors(self, hosts: DataFrame) -> DataFrame:
         """Add each host's ``suffix`` and registered ``domain``. An IP address is a domain under an empty suffix."""
@@ -121,7 +128,7 @@ class UrlFilter:
         rows = materialize(rows)
 
         strengths = [_prior_strength(rows, parent, level) for parent, level in zip(("all", *_LEVELS), _LEVELS)]
-        rows = rows.withColumns({"bad_share": F.lit(0.5), "weight": F.lit(2.0)})
+        rows = rows.where("asked > 0").withColumns({"bad_share": F.lit(0.5), "weight": F.lit(2.0)})
         for level, member, strength in zip(("all", *_LEVELS), _LEVELS, strengths):
             rows = _updated(rows, *[F.col(f"{level}_{name}") - F.col(f"{member}_{name}") for name in ("pages", "bad")])
             # A member varies around a share that is itself uncertain. This beta has both variances together.
