@@ -1,6 +1,7 @@
 import random
 from collections import Counter, defaultdict
 from fractions import Fraction
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -69,6 +70,16 @@ def test_odd_rows_and_clashing_columns(spark):
     assert_same_rows(drawn, [(id, 1, None, 0) for id in [1, 1, None] * 3 + [4]])
 
 
+def test_an_often_repeated_row_is_reduced_before_the_shuffle(cramped, capsys):
+    docs = literal_rows(cramped, [(1, "a", "one two")] * 300 + [(2, "a", "three four")], SCHEMA)
+    mixed = Mixer({"a": 1}).mix(docs)
+    mixed.explain()
+    steps = capsys.readouterr().out.splitlines()
+    [after_reducing] = [above for above, step in pairwise(steps) if "partial_max(row" in step]
+    assert "Exchange" in after_reducing
+    assert_same_rows(tuples(mixed.select("doc_id", "text")), [(1, "one two"), (2, "three four")])
+
+
 def test_an_empty_table(spark):
     assert tuples(Mixer(rotating_weights).mix(literal_rows(spark, [], SCHEMA))) == []
 

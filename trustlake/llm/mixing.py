@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trustlake.limits import SHUFFLE_PARTITIONS
+from trustlake.limits import SHUFFLE_PARTITIONS, TILE_ROWS
 from trustlake.llm.batches import ranges, scramble
 from trustlake.llm.frames import hash_range, one_row_per, running_total
 from trustlake.operators.groups import literal_rows
@@ -84,8 +84,11 @@ class Mixer:
 
         ``shard``, ``position`` (from 0) and ``words`` are added, replacing any columns of these names.
         """
-        _, draws = self._draw(docs)
-        rows = docs.select(self._key(), F.struct("*").alias("row")).repartition("key")
+        documents, draws = self._draw(docs)
+        rows = docs.select(self._key(), F.struct("*").alias("row"))
+        # Reducing rows ahead of the shuffle sorts all texts twice, which pays only if some row is often repeated.
+        if documents.where(F.col("repeats") > TILE_ROWS.of(docs)).isEmpty():
+            rows = rows.repartition("key")
         drawn = one_row_per(rows, "key").join(draws, "key")
         shuffled = Window.partitionBy("shard").orderBy(F.xxhash64("key", "pass"), "key", "pass")
         drawn, row = drawn.withColumn("position", F.row_number().over(shuffled) - 1), F.col("row")
@@ -103,7 +106,7 @@ class Mixer:
         spark = docs.sparkSession
         size = F.coalesce(F.regexp_count(self.text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
         sized = docs.select(self._key(), F.col(self.source).cast("string").alias("source"), size.alias("size"))
-        sized = materialize(sized.distinct())
+        sized = materialize(sized.groupBy(*sized.columns).agg(F.count("*").alias("repeats")))
         sizes = _source_sizes(sized)
         weights = self.weights(list(sizes)) if callable(self.weights) else self.weights
         targets = capped_targets(sizes, weights, Fraction(self.share) * sum(sizes.values()), self.most_passes)
