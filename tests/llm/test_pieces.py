@@ -1,5 +1,6 @@
 import random
 import struct
+from collections import Counter
 from itertools import product
 
 import pytest
@@ -70,6 +71,16 @@ def test_a_unigram_model_gives_the_n_best_of_the_library(spark, tmp_path):
         assert [path["score"] for path in found] == pytest.approx(expected, abs=1e-3)
 
 
+def test_the_best_of_a_bpe_model_follows_its_merges(spark, codec, library, data_dir):
+    texts = [row["text"] for row in table_rows(data_dir, "documents")]
+    pairs = [(found[0]["ids"], library.encode(text)) for text, found, _ in written_out(spark, codec, texts, 1)]
+    shared = sum((Counter(best) & Counter(merged)).total() for best, merged in pairs)
+    assert shared > 0.99 * sum(len(merged) for _, merged in pairs)
+
+    tied = [f"1{letter * length}" for letter in "az" for length in (3, 5, 101)]
+    assert [found[0]["ids"] for _, found, _ in written_out(spark, codec, tied, 4)] == library.encode(tied)
+
+
 def test_odd_texts(spark, codec, library):
     texts = ["", " ", "\n\t\x00", "a𓀀b 🧿 梦", "<s> </s>", "twice", "twice"]
     texts += ["x" * 20_000, prose(random.Random(6), 100_000)]

@@ -52,11 +52,12 @@ class Lattice:
         for end in range(1, len(text) + 1):
             forward.append(max(forward[start] + score for start, score, _ in self._edges_into(text, end)))
 
-        # Among equal estimates the path nearest the start goes on, so ties don't widen the search.
+        # Among equal estimates the path of most pieces goes on, so ties don't widen the search. Short pieces are
+        # tried first, which leaves the long ones on the left, as merging from the left does.
         order, found = count(), []
-        frontier = [(-forward[-1], len(text), next(order), 0, None)]
+        frontier = [(-forward[-1], 0, next(order), len(text), 0, None)]
         while frontier:
-            _, end, _, gained, tail = frontier.pop(0)
+            _, level, _, end, gained, tail = frontier.pop(0)
             if end == 0:
                 ids = []
                 while tail:
@@ -66,7 +67,7 @@ class Lattice:
                 continue
             for start, score, step in self._edges_into(text, end):
                 total = gained + score
-                insort(frontier, (-total - forward[start], start, next(order), total, (step, tail)))
+                insort(frontier, (-total - forward[start], level - 1, next(order), start, total, (step, tail)))
             del frontier[most - len(found) :]
         return found
 
@@ -104,7 +105,7 @@ class Lattice:
                 cells, offered = column[end] + ending, best[column[start] + ending] + self._step_scores[pieces]
                 held = best[cells]
                 second[cells] = np.maximum(second[cells], np.minimum(held, offered))
-                wins = np.flatnonzero(offered >= held)
+                wins = np.flatnonzero(offered > held)
                 cells = cells[wins]
                 best[cells] = offered[wins]
                 last_id[cells], last_length[cells] = self._step_ids[pieces[wins]], end - start

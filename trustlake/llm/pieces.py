@@ -1,5 +1,6 @@
 """SentencePiece encoding with the N best segmentations of each whole text, and decoding."""
 
+from collections.abc import Mapping
 from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
@@ -23,7 +24,11 @@ _SPACE_MARK = "▁"
 # Scores are held in millionths.
 _SCALE = 10**6
 
-# How far an unknown character scores below the rarest piece.
+# What a BPE model's first merge gains, and the power of the rank by which later ones gain less. The fall is as steep
+# as it can be if the last merges are still to differ, and the score of the longest text is to fit 64 bits.
+_FIRST_GAIN, _GAIN_DECAY = 4000 * _SCALE, 1.5
+
+# How far an unknown character scores below the lowest piece.
 _UNKNOWN_PENALTY = 10
 
 # Stretches of up to so many characters are solved together; the rare longer ones singly.
@@ -35,9 +40,10 @@ _REMEMBERED_SEARCHES = 16_384
 class PieceCodec:
     """Column functions for a SentencePiece model, whose file is read where the session runs and broadcast.
 
-    A segmentation scores the sum of its pieces' log probabilities. A unigram model stores those. A BPE model only
-    ranks its pieces, so they get the probabilities that Zipf's law gives their ranks. Its best segmentation is
-    valid for the model and decodes alike, but need not be the one that applying its merges in order would reach.
+    A segmentation scores the sum of its pieces' scores. A unigram model stores those, as log probabilities. A BPE
+    model only ranks its merges, so a piece scores the merges that build it, early ones far above later ones. The
+    best segmentation then has over 99% of the ids that merging in order gives. The others are valid and decode
+    alike; they arise where several merges together outweigh a slightly earlier one.
     """
 
     def __init__(self, spark: SparkSession, model_file: str):
@@ -87,14 +93,24 @@ def segmentations(encoded: Column) -> Column:
 
 
 def piece_scores(model: sentencepiece.SentencePieceProcessor) -> dict[str, tuple[int, int]]:
-    """The id and the log probability, in millionths, of each piece that stands for text."""
+    """The id and the score, in millionths, of each piece that stands for text."""
     special = (model.is_control, model.is_unknown, model.is_byte, model.is_unused)
-    ids = [number for number in range(len(model)) if not any(is_kind(number) for is_kind in special)]
-    scores = np.array([model.get_score(number) for number in ids])
-    if (scores == scores.round()).all():
-        ranks = np.argsort(np.argsort(-scores, kind="stable")) + 1
-        scores = -np.log(ranks * (1 / ranks).sum())
-    return {model.id_to_piece(number): (number, round(score * _SCALE)) for number, score in zip(ids, scores.tolist())}
+    numbers = [number for number in range(len(model)) if not any(is_kind(number) for is_kind in special)]
+    ids = {model.id_to_piece(number): number for number in sorted(numbers, key=model.get_score, reverse=True)}
+    if not all(model.get_score(number).is_integer() for number in numbers):
+        return {piece: (number, round(model.get_score(number) * _SCALE)) for piece, number in ids.items()}
+    ranks = {piece: rank for rank, piece in enumerate(ids, 1)}
+    return {piece: (number, _merge_gains(piece, ranks)) for piece, number in ids.items()}
+
+
+def _merge_gains(piece: str, ranks: Mapping[str, int]) -> int:
+    """What the merges that build a piece gain. One that they don't reach is a reserved symbol, and outscores them."""
+    parts, gained = list(piece), 0
+    while merges := [(ranks[a + b], place) for place, (a, b) in enumerate(pairwise(parts)) if a + b in ranks]:
+        rank, place = min(merges)
+        parts[place : place + 2] = [parts[place] + parts[place + 1]]
+        gained += round(_FIRST_GAIN / rank**_GAIN_DECAY)
+    return gained if len(parts) == 1 else _FIRST_GAIN * len(piece)
 
 
 class _Model:
