@@ -53,13 +53,13 @@ def smallest_reachable(ids: Sequence[int], links: set[tuple[int, int]]) -> dict[
 
 
 def repeated_lines(texts: dict[int, str], min_chars: int) -> dict[int, set[int]]:
-    """The line numbers that lie in any long enough run that has occurred before, by trying every run."""
+    """The line numbers that lie in a run that has occurred before and has a word or is long enough, by trying all."""
     seen, deleted = set(), {id: set() for id in texts}
     for id, text in sorted(texts.items()):
         lines = text.split("\n")
         for start, end in combinations(range(len(lines) + 1), 2):
             run = tuple(lines[start:end])
-            if run in seen and sum(map(len, run)) + len(run) >= min_chars:
+            if run in seen and (any(map(str.isalnum, "".join(run))) or sum(map(len, run)) + len(run) >= min_chars):
                 deleted[id].update(range(start, end))
             seen.add(run)
     return deleted

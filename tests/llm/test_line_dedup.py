@@ -33,8 +33,19 @@ def test_ranks_and_common_prefixes_are_those_of_the_sorted_suffixes(spark):
     assert_same_rows(tuples(array.common_prefixes(entries).select("rank", "lcp")), expected)
 
 
-def test_equals_trying_every_run_with_a_hot_line_and_a_hot_document(cramped):
-    rng, alphabet = random.Random(1), ["", "}", "ab", "cde", "fghij", "a longer line"]
+def test_a_short_line_between_unique_lines_goes_if_it_has_a_word(spark):
+    # Made up for the test: boilerplate in many documents, and shorter lines in just two.
+    worded, wordless = ["Subscribe to our weekly letter"] * 25 + ["a", "7", "да", "李"] * 2, ["", " ", "}", "---"] * 2
+    lines = worded + wordless
+    rows = [(id, f"before {id}\n{line}\nafter {id}") for id, line in enumerate(lines)]
+    later = {id for id, line in enumerate(worded) if line in worded[:id]}
+    expected = [(id, f"before {id}\nafter {id}" if id in later else text) for id, text in rows]
+    assert_same_rows(tuples(dedup_lines(literal_rows(spark, rows, SCHEMA)).select("doc_id", "text")), expected)
+
+
+@pytest.mark.parametrize("longer", [["ab", "cde", "fghij", "a longer line"], ["--", "***", "=====", "#" * 13]])
+def test_equals_trying_every_run_with_a_hot_line_and_a_hot_document(cramped, longer):
+    rng, alphabet = random.Random(1), ["", "}", *longer]
     lines = [rng.choices([*alphabet, f"own {id}"], [9, 3, 3, 2, 2, 1, 2], k=rng.randint(1, 12)) for id in range(160)]
     texts = dict(zip(rng.sample(range(-50, 900), 240), map("\n".join, lines + lines[:1] * 80)))
     deleted = repeated_lines(texts, 9)
@@ -53,7 +64,7 @@ def test_odd_rows_and_clashing_columns(spark):
     given_and_kept = [
         (1, f"{LONG}\nshort\nown", f"{LONG}\nshort\nown"),
         (1, f"{LONG}\nshort\nown", f"{LONG}\nshort\nown"),
-        (2, f"short\nfirst\n{LONG}\nshort", "short\nfirst"),
+        (2, f"short\nfirst\n{LONG}\nshort", "first"),
         (2, f"{LONG}\nsecond", "second"),
         (3, LONG, ""),
         (None, LONG, LONG),

@@ -9,13 +9,16 @@ from trustlake.sources.scratch import materialize, materialize_counted
 
 _LINES = r"split(text, '\n', -1)"
 
+_HAS_WORD = r"line RLIKE '[\\p{L}\\p{N}]'"
+
 
 def dedup_lines(docs: DataFrame, *, min_chars: int = 50, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows of ``docs`` without the lines that lie in a later copy of a run of at least ``min_chars``.
+    """The rows of ``docs`` without the lines that lie in a later copy of a run of one or more whole lines.
 
-    A run is one or more whole lines, each counting with its line end. So a long line goes wherever it is
-    repeated, but a blank line or a closing brace only as part of a repeated passage. Earlier means a smaller id,
-    then a smaller line number; every distinct line survives at least once. Lines are compared by a 96-bit digest.
+    A run that holds a word, which is a letter or digit of any script, counts however short it is. One without
+    needs ``min_chars``, line ends included. So a line with a word goes wherever it is repeated, but a blank line
+    or a closing brace only as part of a repeated passage. Earlier means a smaller id, then a smaller line number;
+    every distinct line survives at least once. Lines are compared by a 96-bit digest.
 
     Two columns are added, replacing any of the same name: ``lines_removed``, and ``removed_runs`` with the
     ``start`` (from 0) and number of ``lines`` of each maximal deleted stretch. Other columns pass through.
@@ -29,7 +32,7 @@ def dedup_lines(docs: DataFrame, *, min_chars: int = 50, id: str = "doc_id", tex
     keyed = docs.select(F.struct("*").alias("row"), F.col(id).alias("doc"), F.col(text).alias("text"))
     keyed = keyed.withColumn("version", F.xxhash64("text"))
     with working_space(docs.sparkSession) as keep:
-        array = SuffixArray.build(*materialize_counted(_lines(keyed)))
+        array = SuffixArray.build(*materialize_counted(_lines(keyed, min_chars)))
         deleted = keep(_later_copies(array, min_chars))
 
     # The text travels beside the row, so it is blanked inside.
@@ -45,10 +48,11 @@ def dedup_lines(docs: DataFrame, *, min_chars: int = 50, id: str = "doc_id", tex
     return joined.select(row.alias("row")).select("row.*")
 
 
-def _lines(keyed: DataFrame) -> DataFrame:
+def _lines(keyed: DataFrame, min_chars: int) -> DataFrame:
+    """A run counts once the ``weight`` of its lines reaches ``min_chars``, which a line with a word does alone."""
     lines = keyed.where("doc IS NOT NULL").selectExpr(*DOCUMENT, f"posexplode({_LINES}) AS (pos, line)")
     identity = ("xxhash64(line) AS line_hash", "crc32(binary(line)) AS line_crc")
-    return lines.selectExpr(*PLACE, *identity, "length(line) + 1 AS weight")
+    return lines.selectExpr(*PLACE, *identity, f"if({_HAS_WORD}, {min_chars}, length(line) + 1) AS weight")
 
 
 def _later_copies(array: SuffixArray, min_chars: int) -> DataFrame:
