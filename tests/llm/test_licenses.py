@@ -1,4 +1,5 @@
 import random
+import re
 import textwrap
 
 import numpy as np
@@ -43,11 +44,39 @@ def test_coverage_and_spans(spark):
     texts = [altered, full[: len(full) // 2], "Released under the Walrus License.", two]
     found = evaluate(spark, license_matches, texts)
     assert [(match["license"], 0.9 < match["coverage"] < 0.95) for match in found[altered]] == [("MIT", True)]
-    assert found[texts[1]] == found[texts[2]] == []
+    assert [(match["license"], 0.45 < match["coverage"] < 0.55) for match in found[texts[1]]] == [("MIT", True)]
+    assert found[texts[2]] == []
     spans = [two[match["start"] : match["end"]] for match in found[two]]
     assert spans == ["All rights reserved", "Licensed under CC BY-NC 4.0"]
 
 
+def test_a_license_is_found_whole_around_long_added_clauses(spark):
+    rng, expected = random.Random(25), {}
+    # Made up for the test: licenses with one or two clauses of invented words, each alone and twice in a row.
+    for template in TEMPLATES[:4]:
+        words = template.text.rstrip(".").split()
+        for first, second in [(17, 0), (60, 0), (25, 25)]:
+            text = " ".join([*words[:45], prose(rng, first), *words[45:75], prose(rng, second), *words[75:]])
+            expected[text] = [(template.license, 1.0, 0, len(text))]
+            expected[f"{text} {text}"] = [*expected[text], (template.license, 1.0, len(text) + 1, 2 * len(text) + 1)]
+    for text, matches in evaluate(spark, license_matches, list(expected)).items():
+        found = [(match["license"], match["coverage"], match["start"], match["end"]) for match in matches]
+        assert found == expected[text]
+
+
+def test_long_parts_and_notices_between_them_are_reported(spark):
+    rng, full = random.Random(26), TEMPLATES[0].text
+    grant, disclaimer = full[: full.index("THE SOFTWARE IS")], full[full.index("THE SOFTWARE IS") :]
+    shares = [("MIT", len(re.findall(r"\w+", part)) / len(re.findall(r"\w+", full))) for part in (grant, disclaimer)]
+    # Made up for the test: a license whose parts lie far apart, and one with a notice in an added clause.
+    apart = f"{grant} {prose(rng, 1000)} {disclaimer}"
+    nested = f"{grant} 李 {prose(rng, 20)} All rights reserved. é {prose(rng, 20)} {disclaimer}"
+    expected = {grant: shares[:1], apart: shares, nested: [("MIT", 1.0), ("All-Rights-Reserved", 1.0)]}
+    found = evaluate(spark, license_matches, list(expected))
+    assert {text: [(match["license"], match["coverage"]) for match in found[text]] for text in found} == expected
+    assert [nested[match["start"] : match["end"]] for match in found[nested]] == [nested[:-1], "All rights reserved"]
+
+
 def test_odd_texts(spark):
     counts = {None: 0, "": 0, "all rights": 0, "reserved": 0, "All rights reserved. " * 2000: 2000}
     counts[f"{prose(random.Random(21), 300_000)} Released under the MIT License"] = 1

@@ -2,10 +2,13 @@
 
 The templates are winnowed to a few fingerprints each, which form an inverted index. A fingerprint found in a
 document names a template and where it would lie, and the two are then aligned word by word in a band around that.
+Alignments that follow each other are chained, so a license is still found whole around an added or missing clause.
 """
 
+from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +35,7 @@ def license_matches(
     templates: Sequence[Template] = TEMPLATES,
     *,
     min_coverage: float = 0.8,
+    partial_words: int = 25,
     gram_words: int = 3,
     window: int = 4,
     band: int = 16,
@@ -39,16 +43,20 @@ def license_matches(
     """The matches in text order, each with its ``license``, template ``kind``, ``coverage``, ``start`` and ``end``.
 
     Words are runs of ASCII letters and digits in any case, so punctuation, comment marks and wrapping don't matter.
-    Coverage is the share of the template's words that the alignment matches; it may stray ``band`` words from its
-    seed. Spans count code points from 0, and the end is excluded. Of overlapping matches the one with the higher
-    alignment score stays; ties go to the higher coverage, then to the earlier template.
+    Coverage is the share of the template's words that are matched. A match needs ``min_coverage``, or else
+    ``partial_words`` matched words. An alignment may stray ``band`` words from its seed, and alignments are chained
+    wherever they gain more than the gap between them costs; parts further apart are matches of their own.
+
+    Spans count code points from 0, and the end is excluded. Of overlapping matches the one with the higher alignment
+    score stays; ties go to the higher coverage, then to the earlier template. An added clause of more than ``band``
+    words may hold matches of its own.
 
     Any ``gram_words + window - 1`` words of a template in a row are sure to seed it; a notice needs just
     ``gram_words``. A null or empty text has no matches, and texts may be of any length.
     """
     if too_short := [template.license for template in templates if len(_hashed(template.text)) < gram_words]:
         raise ValueError(f"templates of {too_short} have fewer than {gram_words} words")
-    arguments = ([tuple(template) for template in templates], min_coverage, gram_words, window, band)
+    arguments = ([tuple(template) for template in templates], min_coverage, partial_words, gram_words, window, band)
     scanner = PerWorker(SparkSession.active(), _Scanner, *arguments)
     return map_texts(text, lambda texts: pa.array(scanner.get().scan(utf8(texts)), _MATCHES), _MATCHES)
 
@@ -90,13 +98,60 @@ def align(template: Sequence[int], words: Sequence[int], diagonal: int, band: in
     return score, pairs[::-1]
 
 
+def _chains(alignments: list[list[tuple[int, int]]], reach: int, band: int) -> Iterator[list[tuple[int, int]]]:
+    """The best paths through the pairs of one template's alignments, on any diagonals. No two share a word.
+
+    They are scored as alignments are, so no step can be longer than ``reach``, the highest possible score.
+    """
+    pairs = sorted({pair for alignment in alignments for pair in alignment}, key=lambda pair: pair[::-1])
+    columns, scores, links = [column for _, column in pairs], [], []
+    for pair in pairs:
+        near = range(bisect_left(columns, pair[1] - reach), bisect_left(columns, pair[1]))
+        steps = [(scores[other] - _gap(pairs[other], pair), other) for other in near if pairs[other][0] < pair[0]]
+        score, link = max((step for step in steps if step[0] > 0), default=(0, None))
+        scores.append(score + _MATCH)
+        links.append(link)
+
+    taken = set()
+    for place in sorted(range(len(pairs)), key=lambda place: -scores[place]):
+        chain = []
+        while place is not None and columns[place] not in taken:
+            chain.append(pairs[place])
+            place = links[place]
+        if chain:
+            chain.reverse()
+            taken |= _occupied(chain, band)
+            yield chain
+
+
+def _gap(earlier: tuple[int, int], later: tuple[int, int]) -> int:
+    """What the words between two matched pairs cost."""
+    return _MISS * (max(later[0] - earlier[0], later[1] - earlier[1]) - 1)
+
+
+def _occupied(pairs: list[tuple[int, int]], band: int) -> set[int]:
+    """The positions in the text that a match spans, except for its gaps of more than ``band`` words."""
+    steps = pairwise(column for _, column in pairs)
+    gaps = [range(before + 1, after) for before, after in steps]
+    return {column for _, column in pairs}.union(*[gap for gap in gaps if len(gap) <= band])
+
+
 def _hashed(text: str) -> np.ndarray:
     return Words([text.encode()], _FOLDING).hashes
 
 
 class _Scanner:
-    def __init__(self, templates: Sequence[tuple], min_coverage: float, gram_words: int, window: int, band: int):
-        self._min_coverage, self._gram_words, self._band = min_coverage, gram_words, band
+    def __init__(
+        self,
+        templates: Sequence[tuple],
+        min_coverage: float,
+        partial_words: int,
+        gram_words: int,
+        window: int,
+        band: int,
+    ):
+        self._min_coverage, self._partial_words = min_coverage, partial_words
+        self._gram_words, self._band = gram_words, band
         self._templates, self._index = [], defaultdict(list)
         for number, (license, kind, text, required) in enumerate(templates):
             grams = gram_hashes(words := _hashed(text), gram_words)
@@ -120,36 +175,51 @@ class _Scanner:
         results = [[] for _ in texts]
         for owner, votes in seeds.items():
             hashes = words.hashes[words.bounds[owner] : words.bounds[owner + 1]].tolist()
-            passed = characters = 0
-            for first, last, template, coverage in _without_overlaps(self._matches(hashes, votes), len(hashes)):
-                span = []
-                for byte in words.byte_span(owner, first, last):
-                    passed, characters = byte, characters + len(texts[owner][passed:byte].decode())
-                    span.append(characters)
-                results[owner].append((*self._templates[template][:2], coverage, *span))
+            matches = _without_overlaps(self._matches(hashes, votes), self._band)
+            spans = [words.byte_span(owner, first, last) for first, last, _, _ in matches]
+            edges = sorted({byte for span in spans for byte in span})
+            lengths = (len(texts[owner][start:end].decode()) for start, end in pairwise([0, *edges]))
+            characters = dict(zip(edges, accumulate(lengths)))
+            for (_, _, template, coverage), (start, end) in zip(matches, spans):
+                results[owner].append((*self._templates[template][:2], coverage, characters[start], characters[end]))
         return results
 
-    def _matches(self, words: list[int], seeds: Counter) -> Iterator[tuple[int, float, int, int, int]]:
-        """Align from the best supported seeds first, passing over those that an alignment has already run through."""
-        explained = set()
-        for (number, diagonal), _ in seeds.most_common():
+    def _matches(self, words: list[int], seeds: Counter) -> Iterator[tuple[int, float, int, list[tuple[int, int]]]]:
+        """The score, coverage, template and pairs of each chain that is long enough and has the required words."""
+        for number, alignments in self._alignments(words, seeds).items():
             _, _, template, required = self._templates[number]
-            band, needed = min(self._band, len(template) // 2), self._min_coverage * len(template) - 1e-9
-            nearby = set(words[max(diagonal - band, 0) : diagonal + len(template) + band])
-            if (number, diagonal) in explained or not required <= nearby:
+            chains = _chains(alignments, _MATCH * len(template), self._band) if len(alignments) > 1 else alignments
+            for pairs in chains:
+                if len(pairs) >= self._needed(template) and required <= {template[row] for row, _ in pairs}:
+                    score = _MATCH * len(pairs) - sum(_gap(*step) for step in pairwise(pairs))
+                    yield score, len(pairs) / len(template), number, pairs
+
+    def _alignments(self, words: list[int], seeds: Counter) -> dict[int, list[list[tuple[int, int]]]]:
+        """Align from the best supported seeds first, passing over those that a whole match has already run through."""
+        explained, found = set(), defaultdict(list)
+        for (number, diagonal), _ in seeds.most_common():
+            if (number, diagonal) in explained:
                 continue
-            if sum(word in nearby for word in template) < needed:
+            _, _, template, required = self._templates[number]
+            reach = _MATCH * len(template)
+            nearby = set(words[max(diagonal - reach, 0) : diagonal + len(template) + reach])
+            if not required <= nearby or sum(word in nearby for word in template) < self._needed(template):
                 continue
-            score, pairs = align(template, words, diagonal, band)
-            if pairs and len(pairs) >= needed and required <= {template[row] for row, _ in pairs}:
+            _, pairs = align(template, words, diagonal, min(self._band, len(template) // 2))
+            if pairs:
+                found[number].append(pairs)
+            if len(pairs) >= self._min_coverage * len(template) and required <= {template[row] for row, _ in pairs}:
                 explained.update((number, column - row) for row, column in pairs)
-                yield score, len(pairs) / len(template), number, pairs[0][1], pairs[-1][1]
+        return found
+
+    def _needed(self, template: list[int]) -> float:
+        return min(self._min_coverage * len(template) - 1e-9, self._partial_words)
 
 
-def _without_overlaps(matches: Iterator[tuple], word_count: int) -> list[tuple[int, int, int, float]]:
-    taken, kept = np.zeros(word_count, bool), []
-    for _, coverage, template, first, last in sorted(matches, key=lambda match: (-match[0], -match[1], *match[2:])):
-        if not taken[first : last + 1].any():
-            taken[first : last + 1] = True
-            kept.append((first, last, template, coverage))
+def _without_overlaps(matches: Iterator[tuple], band: int) -> list[tuple[int, int, int, float]]:
+    taken, kept = set(), []
+    for _, coverage, template, pairs in sorted(matches, key=lambda match: (-match[0], -match[1], *match[2:])):
+        if taken.isdisjoint(occupied := _occupied(pairs, band)):
+            taken |= occupied
+            kept.append((pairs[0][1], pairs[-1][1], template, coverage))
     return sorted(kept)
