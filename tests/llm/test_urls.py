@@ -65,6 +65,31 @@ def test_evidence_is_shared_within_a_domain_and_weighed_by_its_amount(cramped):
     assert all(0 <= row["bad_share_low"] < row["bad_share"] < 1 for row in judged.values())
 
 
+def test_a_new_subdomain_has_the_standing_of_its_own_site_under_any_public_suffix(spark):
+    suffixes = ["com.sg", "co.il", "ac.jp", "github.io", "pvt.k12.ma.us", "any.ck", "公司.cn", "xn--55qx5d.cn", "test"]
+    sites = {f"{name}.{suffix}": name == "spam" for suffix in suffixes for name in ("spam", "shop")}
+    # Exceptions to a wildcard are sites, not suffixes.
+    sites |= {"city.kobe.jp": True, "www.ck": False}
+    outcomes = [(f"http://h{n}.{site}/", bad) for site, bad in sites.items() for n in range(3)] * 20
+    pages = literal_rows(spark, [(1, f"http://new.{site}/") for site in sites], PAGES)
+    judged = UrlFilter().judge(pages, literal_rows(spark, outcomes, OUTCOMES)).select("host", "verdict")
+    assert dict(tuples(judged)) == {f"new.{site}": "block" if bad else "allow" for site, bad in sites.items()}
+
+
+def test_suffixes_and_domains_by_wildcards_and_their_exceptions(spark):
+    expected = [
+        ("a.b.c.kobe.jp", "c.kobe.jp", "b.c.kobe.jp"),
+        ("a.city.kobe.jp", "kobe.jp", "city.kobe.jp"),
+        ("kobe.jp", "jp", "kobe.jp"),
+        ("github.io", "github.io", "github.io"),
+        ("user@a.b.com.sg.:80", "com.sg", "b.com.sg"),
+        ("192.0.2.1:80", "", "192.0.2.1"),
+        ("", "", ""),
+    ]
+    hosts = literal_rows(spark, [row[:1] for row in expected], "host string")
+    assert_same_rows(tuples(UrlFilter()._with_ancestors(hosts)), expected)
+
+
 def test_a_posterior_worked_out_by_hand(spark):
     # One host tells nothing about how hosts differ, so each level has a strength of 10, and passing a weight of w
     # down leaves 10w / (w + 11). The uniform prior's 2 becomes 1.5385, 1.2270 for the domain and 1.0035 for the host.

@@ -7,7 +7,8 @@ all pages. How strongly is learned for each level from how much its members real
 
 import string
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from importlib.resources import files
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -18,16 +19,12 @@ from trustlake.operators.groups import literal_rows
 from trustlake.operators.joins import salted_join
 from trustlake.sources.scratch import materialize
 
-# Common public suffixes of more than one label. Any other host's suffix is its last label.
-COMPOUND_SUFFIXES = (
-    *("ac.uk", "co.uk", "gov.uk", "org.uk", "com.au", "edu.au", "gov.au", "net.au", "org.au"),
-    *("co.in", "co.jp", "co.kr", "co.nz", "co.za", "com.ar", "com.br", "com.cn", "com.mx", "com.tr"),
-)
-
 _LEVELS = ("suffix", "domain", "host")
 
 _RULES = "ending string, rank int, path string, name string, verdict string"
 
+_SUFFIXES = "ending string, exception boolean, labels int"
+
 # A prior weighs as much as so many pages: at least, if its level has too few members to tell, and at most.
 _WEAKEST, _UNTOLD, _STRONGEST = 1.0, 10.0, 1000.0
 
@@ -56,18 +53,27 @@ def url_path(url: Column | str) -> Column:
     return F.coalesce(F.regexp_extract(url, r"://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def public_suffixes() -> tuple[str, ...]:
+    """The rules of more than one label in the bundled Public Suffix List, those for private domains included."""
+    lines = files("trustlake.llm").joinpath("public_suffix_list.dat").read_text("utf-8").splitlines()
+    return tuple(line.split()[0] for line in lines if "." in line and not line.startswith("//"))
+
+
 @dataclass(frozen=True)
 class UrlFilter:
     """The longest of the ``rules`` that fits a URL decides; of equally long ones, a block. Without one, a host is
     blocked if its share of bad pages exceeds ``most_bad`` with posterior probability ``confidence``.
 
     Rules are joined to hosts, and a page is held only against those of its own, so they may be a whole block list.
+
+    ``compound_suffixes`` are written as in the Public Suffix List, with ``*.`` for any label and ``!`` for an
+    exception. The suffix of a host that fits none is its last label.
     """
 
     rules: Sequence[UrlRule] = ()
     most_bad: float = 0.25
     confidence: float = 0.95
-    compound_suffixes: Sequence[str] = COMPOUND_SUFFIXES
+    compound_suffixes: Sequence[str] = field(default_factory=public_suffixes, repr=False)
 
     def judge(self, pages: DataFrame, outcomes: DataFrame, *, id: str = "page_id", url: str = "url") -> DataFrame:
         """For each row of ``pages``: its id, ``host``, ``path``, ``rule``, ``verdict``, and its host's posterior
@@ -103,17 +109,23 @@ class UrlFilter:
         return fitted.groupBy("host").agg(F.expr("sort_array(collect_list(struct(rank, path, name, verdict))) rules"))
 
     def _with_ancestors(self, hosts: DataFrame) -> DataFrame:
-        """Add each host's ``suffix`` and registered ``domain``. An IP address is a domain under an empty suffix."""
-        name = F.regexp_replace("host", r"^.*@|\.?(:\d*)?$", "")
-        suffix, domain = F.substring_index(name, ".", -1), F.substring_index(name, ".", -2)
-        for labels in sorted({compound.count(".") + 1 for compound in self.compound_suffixes}):
-            ending = F.substring_index(name, ".", -labels)
-            listed = ending.isin(*self.compound_suffixes)
-            suffix = F.when(listed, ending).otherwise(suffix)
-            domain = F.when(listed, F.substring_index(name, ".", -labels - 1)).otherwise(domain)
-        numeric = name.rlike(r"^([\d.]+|\[.*\])$")
-        suffix, domain = F.when(numeric, "").otherwise(suffix), F.when(numeric, name).otherwise(domain)
-        return hosts.withColumns({"suffix": suffix, "domain": domain})
+        """Add each host's ``suffix`` and registered ``domain``. An IP address is a domain under an empty suffix.
+
+        Of the listed suffixes that fit a host, an exception decides, or else the longest.
+        """
+        listed = _suffix_rows(self.compound_suffixes)
+        longest = max((ending.count(".") + 1 for ending, _, _ in listed), default=1)
+        endings = F.array(*[F.lower(F.substring_index("name", ".", -labels)) for labels in range(1, longest + 1)])
+        named = hosts.withColumn("name", F.regexp_replace("host", r"^.*@|\.?(:\d*)?$", ""))
+        fitted = named.withColumn("ending", F.explode(F.array_distinct(endings)))
+        fitted = fitted.join(F.broadcast(literal_rows(hosts.sparkSession, listed, _SUFFIXES)), "ending", "left")
+        best = "max(if(labels <= size(split(name, '[.]')), struct(exception, labels), NULL))"
+        sized = fitted.groupBy(*named.columns).agg(F.expr(f"ifnull({best}.labels, 1) AS labels"))
+
+        numeric = F.col("name").rlike(r"^([\d.]+|\[.*\])$")
+        suffix = F.when(numeric, "").otherwise(F.expr("substring_index(name, '.', -labels)"))
+        domain = F.when(numeric, F.col("name")).otherwise(F.expr("substring_index(name, '.', -labels - 1)"))
+        return sized.select(*hosts.columns, suffix.alias("suffix"), domain.alias("domain"))
 
     def _reputations(self, hosts: DataFrame) -> DataFrame:
         """Each level's posterior is the next one's prior. It leaves out the pages of the member that it is the
@@ -140,6 +152,16 @@ class UrlFilter:
         return rows.select("host", "asked", "bad_share", (low if pages else F.lit(0.0)).alias("bad_share_low"))
 
 
+def _suffix_rows(suffixes: Sequence[str]) -> list[tuple[str, bool, int]]:
+    """Each rule's ending in Unicode and in Punycode, whether it is an exception, and how many labels its suffix has."""
+    rows = set()
+    for rule in suffixes:
+        ending, exception = rule.removeprefix("!").removeprefix("*."), rule.startswith("!")
+        encoded = [part if part.isascii() else f"xn--{part.encode('punycode').decode()}" for part in ending.split(".")]
+        rows.update((spelling, exception, rule.count(".") + 1 - exception) for spelling in (ending, ".".join(encoded)))
+    return sorted(rows)
+
+
 def _updated(beliefs: DataFrame, pages: Column, bad: Column) -> DataFrame:
     """A beta distribution, as its mean ``bad_share`` and its ``weight`` in pages, after seeing more pages."""
     weight = F.col("weight") + pages
