@@ -9,7 +9,13 @@ import pytest
 from tests import by_hand
 from tests.support import assert_same_rows, tuples
 from trustlake import tables
+from trustlake.exports import Exports
 from trustlake.functions.name_matrices import jaro_winklers, name_similarities
+from trustlake.learning.classifier import train
+from trustlake.learning.feedback import ReviewPool
+from trustlake.matching.blocking import candidate_pairs
+from trustlake.matching.persons import PAIR
+from trustlake.matching.scoring import scored
 from trustlake.operators.groups import literal_rows
 from trustlake.sources.lakehouse import Lakehouse
 
@@ -43,3 +49,16 @@ def test_a_record_leaves_the_audit_log_by_one_row_and_without_a_shuffle(cramped,
         assert_same_rows(tuples(current), [("a", "z", 6), ("b", "a", 3), ("c", "y", 7)])
         current.explain()
         assert "hashpartitioning" not in capsys.readouterr().out
+
+
+def test_doubtful_pairs_come_from_the_stored_rare_ones_unless_others_are_in_reach(cramped, messy_dir, capsys):
+    exports = Exports(cramped, messy_dir)
+    model = train(exports.labelled)
+    rated = tuples(scored(candidate_pairs(exports.persons, "state")).select(*PAIR, model.probability))
+    rated.sort(key=lambda pair: (abs(pair[2] - 0.5), pair))
+    closed = literal_rows(cramped, rated[:2], "crm_id string, case_id string")
+    for stored_per_record, formed_anew in [(0, True), (1000, False)]:
+        chosen = ReviewPool(exports.persons, stored_per_record).least_certain(model, 7, closed)
+        chosen.explain()
+        assert ("_left_keys" in capsys.readouterr().out) == formed_anew
+        assert tuples(chosen) == rated[2:9]
