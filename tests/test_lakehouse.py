@@ -1,5 +1,6 @@
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import assert_same_rows, tuples
@@ -103,3 +104,10 @@ def test_scratch_lies_in_the_checkpoint_folder_and_ends_with_its_scope(spark):
         assert passing.exists()
     assert lasting.exists() and not passing.exists()
     assert lasting.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
+
+
+def test_tables_and_their_batches_are_packed_with_zstandard(spark, lake):
+    lake.overwrite(BALANCES, balances(spark, ("kept", 1)))
+    lake.upsert(BALANCES, "may", balances(spark, ("new", 2)))
+    footers = [pq.read_metadata(file) for file in Path(lake.path(BALANCES)).rglob("part-*.parquet")]
+    assert [footer.row_group(0).column(0).compression for footer in footers if footer.num_rows] == ["ZSTD", "ZSTD"]
