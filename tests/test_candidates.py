@@ -7,19 +7,35 @@ import numpy as np
 import pytest
 
 from tests import by_hand
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, run_sql, tuples
 from trustlake import tables
 from trustlake.exports import Exports
 from trustlake.functions.name_matrices import jaro_winklers, name_similarities
 from trustlake.learning.classifier import train
 from trustlake.learning.feedback import ReviewPool
+from trustlake.matching import queries as matching
+from trustlake.matching import sql as matching_sql
 from trustlake.matching.blocking import candidate_pairs
 from trustlake.matching.persons import PAIR
 from trustlake.matching.scoring import scored
+from trustlake.operators import overlaps
 from trustlake.operators.groups import literal_rows
 from trustlake.sources.lakehouse import Lakehouse
 
 
+@pytest.fixture
+def tiled(monkeypatch) -> list[list[str]]:
+    """The columns that each comparison of tiles during the test gives."""
+    seen, map_tiles = [], overlaps.map_tiles
+
+    def watched(*arguments):
+        seen.append(arguments[-1].names)
+        return map_tiles(*arguments)
+
+    monkeypatch.setattr(overlaps, "map_tiles", watched)
+    return seen
+
+
 @pytest.mark.parametrize(
     ("of_all", "of_pair"), [(name_similarities, by_hand.similarity), (jaro_winklers, by_hand.jaro_winkler)]
 )
@@ -62,3 +78,12 @@ def test_doubtful_pairs_come_from_the_stored_rare_ones_unless_others_are_in_reac
         chosen.explain()
         assert ("_left_keys" in capsys.readouterr().out) == formed_anew
         assert tuples(chosen) == rated[2:9]
+
+
+def test_jaro_winkler_is_scored_in_tiles_under_common_keys(cramped, messy_dir, tiled):
+    expected = [
+        (pair["crm_id"], pair["case_id"], pair["name_sim"], by_hand.jaro_winkler(pair["crm_name"], pair["case_name"]))
+        for pair in run_sql(matching_sql.SCORED_PAIRS, messy_dir)
+    ]
+    assert_same_rows(tuples(matching.jaro_winkler_pairs(cramped, messy_dir)), expected)
+    assert [columns[-2:] for columns in tiled] == [["name_sim", "jaro_winkler"]]
