@@ -11,7 +11,7 @@ from tests.support import assert_same_rows, run_sql, tuples
 from trustlake import tables
 from trustlake.exports import Exports
 from trustlake.functions.name_matrices import jaro_winklers, name_similarities
-from trustlake.learning.classifier import train
+from trustlake.learning.classifier import resolve_with_model, train
 from trustlake.learning.feedback import ReviewPool
 from trustlake.matching import queries as matching
 from trustlake.matching import sql as matching_sql
@@ -87,3 +87,12 @@ def test_jaro_winkler_is_scored_in_tiles_under_common_keys(cramped, messy_dir, t
     ]
     assert_same_rows(tuples(matching.jaro_winkler_pairs(cramped, messy_dir)), expected)
     assert [columns[-2:] for columns in tiled] == [["name_sim", "jaro_winkler"]]
+
+
+def test_the_model_rates_every_candidate_from_scores_made_in_tiles(cramped, messy_dir, tmp_path, tiled):
+    exports, lake = Exports(cramped, messy_dir), Lakehouse(cramped, str(tmp_path))
+    model = train(exports.labelled)
+    resolve_with_model(lake, exports.persons, model)
+    one_by_one = scored(candidate_pairs(exports.persons, "state")).select(*PAIR, model.probability)
+    assert_same_rows(lake.read(tables.PAIR_PROBABILITIES), one_by_one)
+    assert [columns[-1] for columns in tiled] == ["name_sim"]
