@@ -96,3 +96,9 @@ def test_the_model_rates_every_candidate_from_scores_made_in_tiles(cramped, mess
     one_by_one = scored(candidate_pairs(exports.persons, "state")).select(*PAIR, model.probability)
     assert_same_rows(lake.read(tables.PAIR_PROBABILITIES), one_by_one)
     assert [columns[-1] for columns in tiled] == ["name_sim"]
+
+
+def test_decisions_under_common_keys_are_counted_without_becoming_rows(cramped, messy_dir, tiled):
+    summary = matching.match_decision_summary(cramped, messy_dir)
+    assert_same_rows(summary, run_sql(matching_sql.DECISION_SUMMARY, messy_dir))
+    assert tiled == [["name_sim", "same_email", "same_dob", "pairs"]]
