@@ -102,3 +102,8 @@ def test_decisions_under_common_keys_are_counted_without_becoming_rows(cramped,
     summary = matching.match_decision_summary(cramped, messy_dir)
     assert_same_rows(summary, run_sql(matching_sql.DECISION_SUMMARY, messy_dir))
     assert tiled == [["name_sim", "same_email", "same_dob", "pairs"]]
+
+
+def test_the_stored_audit_log_holds_each_pair_of_the_tiles_once(cramped, messy_dir, tiled):
+    assert_same_rows(matching.scored_pairs(cramped, messy_dir), run_sql(matching_sql.SCORED_PAIRS, messy_dir))
+    assert [columns[-1] for columns in tiled] == ["name_sim"]
