@@ -13,6 +13,7 @@ from trustlake.exports import Exports
 from trustlake.functions.name_matrices import jaro_winklers, name_similarities
 from trustlake.learning.classifier import resolve_with_model, train
 from trustlake.learning.feedback import ReviewPool
+from trustlake.learning.queries import match_weights_em
 from trustlake.matching import queries as matching
 from trustlake.matching import sql as matching_sql
 from trustlake.matching.blocking import candidate_pairs
@@ -107,3 +108,8 @@ def test_decisions_under_common_keys_are_counted_without_becoming_rows(cramped,
 def test_the_stored_audit_log_holds_each_pair_of_the_tiles_once(cramped, messy_dir, tiled):
     assert_same_rows(matching.scored_pairs(cramped, messy_dir), run_sql(matching_sql.SCORED_PAIRS, messy_dir))
     assert [columns[-1] for columns in tiled] == ["name_sim"]
+
+
+def test_weights_learned_from_counts_in_tiles_equal_those_from_single_pairs(spark, cramped, messy_dir, tiled):
+    assert_same_rows(match_weights_em(cramped, messy_dir), match_weights_em(spark, messy_dir))
+    assert tiled == [["name_sim", "same_email", "same_dob", "same_state", "pairs"]]
