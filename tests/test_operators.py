@@ -158,3 +158,15 @@ def test_accepted_edges_give_the_groups_of_the_greedy_sequence(session):
     everyone = [*nodes["large"], *nodes["small"]]
     expected = by_hand.groups(everyone, [edge[1:] for edge in edges], [pair[1:] for pair in apart])
     assert by_hand.groups(everyone, tuples(accepted)) == expected
+
+
+def test_bigrams_never_overstate_the_edits_and_rule_out_most_unlike_names(spark):
+    # Names made up for the test, each with a letter dropped, added and changed.
+    letters = random.Random(3)
+    names = ["".join(letters.choices("ABCDEFGHIJKLMNO é", k=length)) for length in (0, 1, 2, 3, 80, *[15] * 25)]
+    names += [edited for name in names for edited in (name[1:], name + "Z", name[:4] + "Z" + name[5:])]
+    rows = literal_rows(spark, list(zip(names)), "name string").select("name", fuzzy.bigram_bits("name"))
+    pairs = rows.toDF("one", "ours").crossJoin(rows.toDF("other", "theirs"))
+    found = tuples(pairs.select(fuzzy.fewest_edits("ours", "theirs"), F.levenshtein("one", "other")))
+    assert all(floor <= edits for floor, edits in found)
+    assert sum(floor > 4 for floor, _ in found) > 0.9 * sum(edits > 4 for _, edits in found)
