@@ -13,6 +13,8 @@ from trustlake.limits import BROADCAST_BYTES
 from trustlake.operators.groups import literal_rows
 from trustlake.operators.sieve import repeat_sieve
 from trustlake.session import small_splits, with_settings
+from trustlake.sources import lakehouse
+from trustlake.sources.lakehouse import Lakehouse, Table
 
 
 def test_the_sieve_holds_back_every_repeated_key_and_few_others(cramped):
@@ -41,3 +43,25 @@ def test_splits_stay_small_until_the_last_writer_ends(spark):
             assert session.conf.get(setting) == str(16 * 1024 * 1024)
         assert session.conf.get(setting) == str(16 * 1024 * 1024)
     assert session.conf.get(setting) == "1g"
+
+
+def test_a_large_merge_joins_only_the_rows_that_may_meet(cramped, tmp_path, monkeypatch):
+    def balances(accounts):
+        return literal_rows(cramped, [(account, 1) for account in accounts], "account long, balance int")
+
+    def watched_sieve(keys):
+        sieves.append(repeat_sieve(keys))
+        return sieves[-1]
+
+    sieves, lake = [], Lakehouse(cramped, str(tmp_path))
+    monkeypatch.setattr(lakehouse, "repeat_sieve", watched_sieve)
+    table = Table("gold", "balances", key=("account",), sorted_by="account")
+    lake.overwrite(table, balances([None, *range(0, 600, 2)]))
+    lake.upsert(table, "closed", balances([4]), delete="true")
+    arrivals = balances([None, 2, 4, *range(1, 600, 2)])
+    revision = lake.merge(table, "may", arrivals, update={"balance": "stored.balance + balance"})
+
+    assert_same_rows(tuples(revision.replaced), [(None, 1), (2, 1)])
+    assert_same_rows(tuples(lake.read(table)), [(key, 2 if key in (None, 2) else 1) for key in [None, *range(600)]])
+    [split] = sieves
+    assert split(arrivals)[1].count() < 10
