@@ -15,6 +15,8 @@ from trustlake.operators.sieve import repeat_sieve
 from trustlake.session import small_splits, with_settings
 from trustlake.sources import lakehouse
 from trustlake.sources.lakehouse import Lakehouse, Table
+from trustlake.sources.scratch import materialize
+from trustlake.streaming import transactions
 
 
 def test_the_sieve_holds_back_every_repeated_key_and_few_others(cramped):
@@ -65,3 +67,15 @@ def test_a_large_merge_joins_only_the_rows_that_may_meet(cramped, tmp_path, monk
     assert_same_rows(tuples(lake.read(table)), [(key, 2 if key in (None, 2) else 1) for key in [None, *range(600)]])
     [split] = sieves
     assert split(arrivals)[1].count() < 10
+
+
+def test_resends_are_combined_in_small_splits(spark, messy_dir, lake, tmp_path, monkeypatch):
+    def watched(rows):
+        splits.append(rows.sparkSession.conf.get("spark.sql.files.maxPartitionBytes"))
+        return materialize(rows)
+
+    splits, raw, landed = [], Exports(spark, messy_dir).raw(TRANSACTIONS), str(tmp_path / "landed")
+    monkeypatch.setattr(transactions, "materialize", watched)
+    raw.write.parquet(landed)
+    transactions.drop_resends(lake, spark.readStream.schema(raw.schema).parquet(landed)).awaitTermination()
+    assert splits == [str(16 * 1024 * 1024)]
