@@ -6,6 +6,9 @@ from tests.support import assert_same_rows, run_sql, tuples
 from trustlake import tables
 from trustlake.exports import Exports
 from trustlake.layers.feeds import FEEDS
+from trustlake.matching.blocking import candidate_pairs
+from trustlake.matching.queries import scored_pairs
+from trustlake.matching.scoring import MatchRules, scored
 from trustlake.matching.sql import SCORED_PAIRS
 from trustlake.operators.groups import literal_rows
 from trustlake.plans.rebuild import rebuild_all
@@ -31,3 +34,11 @@ def test_a_build_folds_its_log_and_sql_users_get_every_pair(cramped, messy_dir,
     lake.upsert(tables.SCORED_PAIRS, "withdrawn", withdrawal, delete="true")
     for log in (lake.read(tables.SCORED_PAIRS), cramped.table("folded_silver.er_scored_pairs")):
         assert_same_rows(log, [pair for pair in expected if pair["crm_id"] != gone])
+
+
+def test_a_folded_log_holds_the_decisions_of_the_rules_that_it_was_given(cramped, messy_dir, tmp_path):
+    rules = MatchRules(with_dob=0.5, name_only=0.625)
+    log = scored_pairs(cramped, messy_dir, str(tmp_path), rules)
+    one_by_one = scored(candidate_pairs(Exports(cramped, messy_dir).persons), rules)
+    assert log.dtypes == one_by_one.dtypes and sorted(tuples(log), key=str) == sorted(tuples(one_by_one), key=str)
+    assert log.count() > 2 * rows_on_disk(Lakehouse(cramped, str(tmp_path)))
