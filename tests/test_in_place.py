@@ -27,6 +27,14 @@ def test_the_sieve_holds_back_every_repeated_key_and_few_others(cramped):
     assert all(keys.count(key) == 1 for _, key in alone) and len(alone) > 290
 
 
+def test_a_crowded_sieve_still_lets_nearly_all_lone_keys_pass(cramped):
+    keys = cramped.range(20_000).union(cramped.range(4_000))
+    with with_settings(cramped, {BROADCAST_BYTES.setting: "64000"}):
+        _, others = repeat_sieve(keys)(keys)
+    assert others.where("id < 4000").count() == 8_000
+    assert others.where("id >= 4000").count() < 0.02 * 16_000
+
+
 @pytest.mark.parametrize(("room", "salted"), [(10**6, False), (0, True)])
 def test_transactions_meet_their_customers_only_if_many_are_unknown(cramped, messy_dir, capsys, room, salted):
     exports = Exports(cramped, messy_dir)
