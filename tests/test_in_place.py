@@ -77,6 +77,20 @@ def test_a_large_merge_joins_only_the_rows_that_may_meet(cramped, tmp_path, monk
     assert split(arrivals)[1].count() < 10
 
 
+def test_a_large_merge_counts_only_the_stored_keys_that_may_be_its_own(cramped, tmp_path, monkeypatch):
+    def watched_sieve(keys):
+        counted.append(keys.count())
+        return repeat_sieve(keys)
+
+    counted, lake, table = [], Lakehouse(cramped, str(tmp_path)), Table("gold", "balances", key=("id",))
+    monkeypatch.setattr(lakehouse, "repeat_sieve", watched_sieve)
+    lake.overwrite(table, cramped.range(10_000).selectExpr("id", "1 AS balance"))
+    revision = lake.merge(table, "may", cramped.range(0, 20_000, 100).selectExpr("id", "2 AS balance"))
+
+    assert_same_rows(tuples(revision.replaced), [(key, 1) for key in range(0, 10_000, 100)])
+    assert len(counted) == 1 and counted[0] < 1_000
+
+
 def test_resends_are_combined_in_small_splits(spark, messy_dir, lake, tmp_path, monkeypatch):
     def watched(rows):
         splits.append(rows.sparkSession.conf.get("spark.sql.files.maxPartitionBytes"))
