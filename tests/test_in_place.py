@@ -91,6 +91,28 @@ def test_a_large_merge_counts_only_the_stored_keys_that_may_be_its_own(cramped,
     assert len(counted) == 1 and counted[0] < 1_000
 
 
+@pytest.mark.parametrize("snapshot_every", [1, 32])
+def test_only_keys_written_twice_are_joined_with_their_originals(cramped, tmp_path, monkeypatch, snapshot_every):
+    def balances(accounts, balance):
+        return literal_rows(cramped, [(account, balance) for account in accounts], "account long, balance int")
+
+    def watched_join(table, rows, stored):
+        joined.append(rows.count() + stored.count())
+        return beside(table, rows, stored)
+
+    joined, beside = [], lakehouse._beside
+    monkeypatch.setattr(lakehouse, "_beside", watched_join)
+    lake, table = Lakehouse(cramped, str(tmp_path), snapshot_every), Table("gold", "balances", key=("account",))
+    lake.overwrite(table, balances([None, *range(300)], 1))
+    lake.upsert(table, "opened", balances([None, *range(299, 600)], 2))
+    lake.upsert(table, "closed", balances([0, 599, 700], 0), delete="true")
+
+    compared = lake.read_beside_original(table).selectExpr("account", "balance", "stored.balance AS was")
+    kept, opened = [(key, 1, 1) for key in range(1, 299)], [(key, 2, None) for key in range(300, 599)]
+    assert_same_rows(tuples(compared), [(None, 2, 1), (299, 2, 1), *kept, *opened])
+    assert len(joined) == 1 and joined[0] < 10
+
+
 def test_resends_are_combined_in_small_splits(spark, messy_dir, lake, tmp_path, monkeypatch):
     def watched(rows):
         splits.append(rows.sparkSession.conf.get("spark.sql.files.maxPartitionBytes"))

@@ -41,17 +41,17 @@ def _store_crm(lake: Lakehouse, exports: Exports) -> DataFrame:
     return store_silver(lake, TRANSACTIONS, exports.raw(TRANSACTIONS), customers)
 
 
-def _with_change(feed: Feed, start: DataFrame, end: DataFrame) -> DataFrame:
-    """The silver rows at the end, each with what happened to it since the start."""
-    parent_known = F.col(feed.parent.flag) if feed.parent else F.lit(True)
-    before = start.select(feed.key, F.struct(*feed.content).alias("was"), parent_known.alias("was_known"))
+def _with_change(lake: Lakehouse, feed: Feed) -> DataFrame:
+    """The stored silver rows, each with what happened to it since the table was last overwritten."""
+    was = F.struct(*[f"stored.{name}" for name in feed.content])
+    recovered = f"{feed.parent.flag} AND NOT stored.{feed.parent.flag}" if feed.parent else "false"
     change = (
-        F.when(F.isnull("was"), "inserted")
-        .when(F.col("was") != F.struct(*feed.content), "updated")
-        .when(parent_known & ~F.col("was_known"), "recovered")
+        F.when(F.isnull("stored"), "inserted")
+        .when(was != F.struct(*feed.content), "updated")
+        .when(F.expr(recovered), "recovered")
         .otherwise("unchanged")
     )
-    return end.join(before, feed.key, "left").select(*end.columns, change.alias("change"))
+    return lake.read_beside_original(feed.silver_table).withColumn("change", change).drop("stored")
 
 
 def silver_customers_upsert(
@@ -59,10 +59,10 @@ def silver_customers_upsert(
 ) -> DataFrame:
     """Merge new deliveries into the stored customers, never letting a stale version replace a newer one."""
     lake, exports = Lakehouse(spark, target), Exports(spark, data_dir)
-    start = store_silver(lake, CUSTOMERS, exports.between(None, batch_starts[0]).raw(CUSTOMERS))
+    store_silver(lake, CUSTOMERS, exports.between(None, batch_starts[0]).raw(CUSTOMERS))
     for batch, delivered in _batches(exports, batch_starts):
         upsert_silver(lake, CUSTOMERS, batch, delivered.raw(CUSTOMERS))
-    return _with_change(CUSTOMERS, start, lake.read(CUSTOMERS.silver_table))
+    return _with_change(lake, CUSTOMERS)
 
 
 def silver_transactions_upsert(
@@ -70,10 +70,10 @@ def silver_transactions_upsert(
 ) -> DataFrame:
     """Merge new and corrected transactions into the stored ones, and recover orphans whose customer came late."""
     lake, exports = Lakehouse(spark, target), Exports(spark, data_dir)
-    start = _store_crm(lake, exports.between(None, batch_starts[0]))
+    _store_crm(lake, exports.between(None, batch_starts[0]))
     for batch, delivered in _batches(exports, batch_starts):
         increments.upsert_crm(lake, batch, delivered.raw(CUSTOMERS), delivered.raw(TRANSACTIONS))
-    return _with_change(TRANSACTIONS, start, lake.read(TRANSACTIONS.silver_table))
+    return _with_change(lake, TRANSACTIONS)
 
 
 def fct_monthly_spend_refresh(
