@@ -123,3 +123,19 @@ def test_resends_are_combined_in_small_splits(spark, messy_dir, lake, tmp_path,
     raw.write.parquet(landed)
     transactions.drop_resends(lake, spark.readStream.schema(raw.schema).parquet(landed)).awaitTermination()
     assert splits == [str(16 * 1024 * 1024)]
+
+
+def test_a_stream_is_screened_in_small_splits_and_without_a_sort(cramped, messy_dir, tmp_path, monkeypatch, capsys):
+    def watched(rows):
+        splits.append(rows.sparkSession.conf.get("spark.sql.files.maxPartitionBytes"))
+        rows.explain()
+        return materialize(rows)
+
+    splits, exports, landed = [], Exports(cramped, messy_dir), str(tmp_path / "landed")
+    monkeypatch.setattr(transactions, "materialize", watched)
+    exports.raw(TRANSACTIONS).write.parquet(landed)
+    stream = cramped.readStream.schema(exports.raw(TRANSACTIONS).schema).parquet(landed)
+    with with_settings(cramped, {BROADCAST_BYTES.setting: str(10**6)}):
+        transactions.screen_transactions(Lakehouse(cramped), stream, exports.customer_ids).awaitTermination()
+    assert splits == [str(16 * 1024 * 1024)]
+    assert not re.search("Sort|hashpartitioning", capsys.readouterr().out)

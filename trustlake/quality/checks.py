@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from trustlake import tables
 from trustlake.layers import feeds
 from trustlake.layers.feeds import CUSTOMERS, LINEAGE, TRANSACTIONS, Feed
-from trustlake.layers.silver import cleaned, versions, with_flags
+from trustlake.layers.silver import cleaned, flagged_in_place, versions, with_flags
 from trustlake.operators.groups import spread_if_small
 from trustlake.operators.rules import Rule, broken_rules, failure_counts
 from trustlake.session import concurrently
@@ -53,7 +53,7 @@ def check_intake(raw: DataFrame, customers: DataFrame, rules: Sequence[Rule] = I
     """Every raw transaction untouched, repeats included, with the names of the rules it fails in ``failed_rules``."""
     rows = cleaned(TRANSACTIONS, spread_if_small(raw), F.struct(*TRANSACTIONS.raw_columns).alias("sent"))
     failed = broken_rules({rule.name: rule for rule in rules}).alias("failed_rules")
-    return with_flags(TRANSACTIONS, rows, customers).select("sent.*", *LINEAGE, failed)
+    return flagged_in_place(TRANSACTIONS, rows, customers, like=rows).select("sent.*", *LINEAGE, failed)
 
 
 def quarantine_transactions(
