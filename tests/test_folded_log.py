@@ -1,7 +1,10 @@
 """The audit log is stored in far fewer rows than it has pairs, and every reader still gets each pair."""
 
+import re
 from datetime import date
 
+from pyspark.sql import functions as F
+
 from tests.support import assert_same_rows, run_sql, tuples
 from trustlake import tables
 from trustlake.exports import Exports
@@ -12,6 +15,7 @@ from trustlake.matching.scoring import MatchRules, scored
 from trustlake.matching.sql import SCORED_PAIRS
 from trustlake.operators.groups import literal_rows
 from trustlake.plans.rebuild import rebuild_all
+from trustlake.session import with_settings
 from trustlake.sources.files import CSV_DIALECT
 from trustlake.sources.lakehouse import Lakehouse
 
@@ -42,3 +46,18 @@ def test_a_folded_log_holds_the_decisions_of_the_rules_that_it_was_given(cramped
     one_by_one = scored(candidate_pairs(Exports(cramped, messy_dir).persons), rules)
     assert log.dtypes == one_by_one.dtypes and sorted(tuples(log), key=str) == sorted(tuples(one_by_one), key=str)
     assert log.count() > 2 * rows_on_disk(Lakehouse(cramped, str(tmp_path)))
+
+
+def test_a_tile_is_not_unfolded_in_one_loop_that_holds_all_its_pairs(cramped, messy_dir, capsys):
+    scored_pairs(cramped, messy_dir).explain()
+    # A plan marks the steps of one fused loop with the same number.
+    to_pairs, to_customers = re.findall(r"(?:\*\((\d+)\) )?Generate ", capsys.readouterr().out)[:2]
+    assert to_pairs and to_pairs != to_customers
+
+
+def test_the_small_files_of_a_folded_log_are_not_packed_into_a_few_tasks(cramped, messy_dir, tmp_path):
+    with with_settings(cramped, {"spark.sql.shuffle.partitions": "16", "spark.sql.files.minPartitionNum": "2"}):
+        log = scored_pairs(cramped, messy_dir, str(tmp_path / "lake [1]"))
+        pairs_by_task = [pairs for _, pairs in tuples(log.groupBy(F.spark_partition_id()).count())]
+        assert max(pairs_by_task) < sum(pairs_by_task) / 4
+        assert_same_rows(log, run_sql(SCORED_PAIRS, messy_dir))
